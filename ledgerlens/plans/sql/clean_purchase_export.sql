@@ -1,0 +1 @@
+SELECT * EXCLUDE (row_key) FROM cleaned_export

@@ -1,0 +1 @@
+SELECT transaction_id, ga4_revenue, event_date, event_timestamp_utc FROM purchase_exports
