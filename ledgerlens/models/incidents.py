@@ -114,7 +114,7 @@ def _with_expectation(hours: DataFrame, cutover: datetime) -> DataFrame:
     # floor keeps a quiet segment from seeming perfectly regular.
     dispersion = F.try_divide(usual_sum((purchases - expected) ** 2), usual_sum(expected))
     return (
-        hours.repartition(*_SEGMENT)
+        _while_trading(hours)
         .withColumn("day_ratio", day_ratio)
         .withColumn("ordinary", ordinary)
         .withColumn("expected", orders * F.try_divide(usual_sum(purchases), usual_sum(orders)))
@@ -123,6 +123,14 @@ def _with_expectation(hours: DataFrame, cutover: datetime) -> DataFrame:
     )
 
 
+def _while_trading(hours: DataFrame) -> DataFrame:
+    """The hours from a segment's first order to its last; outside them there is no ratio."""
+    ordered_at = F.when(F.col("orders") > 0, F.col("hour"))
+    segment = Window.partitionBy(*_SEGMENT)
+    inside = F.col("hour").between(F.min(ordered_at).over(segment), F.max(ordered_at).over(segment))
+    return hours.withColumn("inside", inside).where("inside")
+
+
 def _deviating_spans(hours: DataFrame) -> DataFrame:
     """Page's cumulative sum test: a span runs from where evidence starts to build to its peak."""
     changes = [

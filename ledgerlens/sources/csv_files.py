@@ -26,10 +26,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, lineSep="\n", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
 
 
-def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
-    # Spark reads quoted empty text as null unless the null marker is something no cell holds.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.option("lineSep", line_end) if line_end else reader
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for the files at a path, whose line ending is taken from the first header.
+
+    Left to find the ending itself, Spark would also rewrite the line breaks inside quoted cells.
+    """
+    header = spark.read.text(path, lineSep="\n").first()
+    return spark.read.options(
+        **_DIALECT,
+        multiLine=True,
+        lineSep="\r\n" if header and header.value.endswith("\r") else "\n",
+        # Quoted empty text reads as null unless the null marker is something no cell holds.
+        nullValue=uuid.uuid4().hex,
+        # The default is the NUL character, which would then vanish from quoted cells.
+        charToEscapeQuoteEscaping='"',
+    )
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
@@ -37,13 +48,9 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     write_csv(ledger.select(*schemas.LEDGER_COLUMNS), path)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, line_end: str | None = "\n") -> DataFrame:
-    """Read ledger files with the declared schema, failing on a row that does not fit it.
-
-    With ``line_end=None`` each file's line ending is detected, at the price of turning such
-    endings inside quoted cells into line feeds.
-    """
-    return _reader(spark, line_end).schema(schemas.LEDGER).csv(path, mode="FAILFAST")
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read ledger files with the declared schema, failing on a row that does not fit it."""
+    return _reader(spark, path).schema(schemas.LEDGER).csv(path, mode="FAILFAST")
 
 
 def write_transactions_csv(purchases: DataFrame, path: str) -> None:
@@ -51,9 +58,9 @@ def write_transactions_csv(purchases: DataFrame, path: str) -> None:
     write_csv(purchases.select(*schemas.EXPORT_COLUMNS), path)
 
 
-def read_transactions_csv(spark: SparkSession, path: str, line_end: str | None = "\n") -> DataFrame:
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a purchase export with every cell as text and the header names stripped."""
-    cells = _reader(spark, line_end).csv(path)
+    cells = _reader(spark, path).csv(path)
     return cells.toDF(*[name.strip() for name in cells.columns])
 
 
