@@ -28,14 +28,14 @@ def tracked_revenue() -> Column:
 
 def repeats_key(key: str) -> Column:
     """Whether the list holds this key more than once; never null."""
-    occurrences = F.array_size(_KEYS) - F.array_size(F.array_remove(_KEYS, key))
-    return F.coalesce(occurrences > 1, F.lit(False))
+    first = F.array_position(_KEYS, key)
+    last = F.array_size(_KEYS) + 1 - F.array_position(F.reverse(_KEYS), key)
+    return F.coalesce((first > 0) & (first < last), F.lit(False))
 
 
 def repeated_keys(keys: Iterable[str]) -> Column:
-    """Those of ``keys`` that occur more than once, joined by commas; null if there are none."""
-    names = F.concat_ws(",", *[F.when(repeats_key(key), key) for key in keys])
-    return F.nullif(names, F.lit(""))
+    """Those of ``keys`` that occur more than once, joined by commas; empty if there are none."""
+    return F.concat_ws(",", *[F.when(repeats_key(key), key) for key in keys])
 
 
 def repeats_any_key() -> Column:

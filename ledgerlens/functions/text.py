@@ -25,15 +25,22 @@ def normalize_id(text: Column) -> Column:
 
 def url_host(url: Column) -> Column:
     """The text between ``://`` and the next ``/``, ``?`` or ``#``; null without ``://``."""
-    return F.when(url.contains("://"), F.regexp_extract(url, r"://([^/?#]*)", 1))
+    host = F.substr(url, F.instr(url, "://") + 3)
+    for end in "/?#":
+        host = F.substring_index(host, end, 1)
+    return F.when(url.contains("://"), host)
 
 
 def url_query_value(url: Column, name: str) -> Column:
-    """The first non-empty value of a query parameter, decoded once.
+    """The first non-empty value of a query parameter, as written; empty if there is none.
 
     ``parse_url`` refuses a whole address over one bad character, and tracked addresses are often
-    cut short. Here a value with a broken escape stays as written and the others still decode.
+    cut short.
     """
-    query = F.regexp_extract(url, r"\A[^?#]*+\?([^#]*+)", 1)
-    value = empty_to_null(F.regexp_extract(query, rf"(?:\A|&){re.escape(name)}=([^&]++)", 1))
-    return F.when(value.rlike("%(?![0-9A-Fa-f]{2})"), value).otherwise(F.try_url_decode(value))
+    return F.regexp_extract(url, rf"\A[^?#]*+\?(?:[^#]*?&)??{re.escape(name)}=([^&#]++)", 1)
+
+
+def url_decode(value: Column) -> Column:
+    """Decode a query value once. With a broken escape it stays as written; empty text is null."""
+    broken = value.contains("%") & value.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(broken, value).when(value != "", F.try_url_decode(value))

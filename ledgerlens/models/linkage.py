@@ -16,7 +16,7 @@ from ledgerlens.functions.params import param
 from ledgerlens.functions.text import empty_to_null, normalize_id
 from ledgerlens.functions.times import HOUR, MINUTE, SECOND, floor_div
 from ledgerlens.operators.matching import match_leftovers_by_time
-from ledgerlens.operators.ordered import running_maxima
+from ledgerlens.operators.ordered import Timeline
 from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.staging import purchase_events
 from ledgerlens.operators.timing import estimate_clock_offset
@@ -262,6 +262,7 @@ def _candidates(
         .withColumn("direction", F.explode(F.lit([1, -1])))
     )
     position = F.col("at") * F.col("direction")
-    passed = F.when(F.col("order").isNotNull(), F.struct(position, "order"))
-    found = running_maxima(timeline, [*FIELDS, "direction"], position, 10 * MINUTE, {"nearest": passed})
+    passed = F.when(F.col("order").isNotNull(), F.struct(-position, "order"))
+    lines = Timeline([*FIELDS, "direction"], position, 10 * MINUTE, F.col("purchase").isNotNull())
+    found = lines.minima(timeline, nearest=passed)
     return found.select("purchase", "nearest.order").dropna().distinct()

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from ledgerlens import rules
 from ledgerlens.functions.amounts import total
 from ledgerlens.functions.labels import is_purchase_event, is_tagged
-from ledgerlens.functions.ordering import first_by, nulls_last
+from ledgerlens.functions.ordering import nulls_last
 from ledgerlens.functions.params import param, tracked_revenue
-from ledgerlens.functions.text import url_host, url_query_value
+from ledgerlens.functions.text import url_decode, url_host, url_query_value
 from ledgerlens.functions.times import DAY, MINUTE, floor_div
-from ledgerlens.operators.ordered import running_maxima
+from ledgerlens.operators.ordered import Timeline
 from ledgerlens.operators.skew import repeat_rows
-from ledgerlens.sources.scratch import stash
 
 _BLOCK = 5 * MINUTE
 
@@ -25,8 +24,13 @@ def recover_utm_from_url(events: DataFrame) -> DataFrame:
     """The untagged events whose page address names a source, with the tags found there."""
     address = param("page_location")
     untagged = events.where(~is_tagged(param("utm_source")) & address.contains("utm_source="))
-    tags = [url_query_value(address, f"utm_{part}").alias(f"url_{part}") for part in rules.CHANNEL]
-    recovered = untagged.select("event_timestamp", "event_name", "user_pseudo_id", *tags)
+    written = {f"url_{part}": url_query_value(address, f"utm_{part}") for part in rules.CHANNEL}
+    tags = F.struct(*[url_decode(F.col(name)).alias(name) for name in written])
+    # A filter does not pass a generator. Pushed further down, it would parse each address again
+    # for every mention of the source.
+    recovered = untagged.withColumns(written).select(
+        "event_timestamp", "event_name", "user_pseudo_id", F.inline(F.array(tags))
+    )
     return recovered.where(is_tagged(F.col("url_source")))
 
 
@@ -35,27 +39,23 @@ def recover_last_touch(events: DataFrame, lookback_days: int = 30) -> DataFrame:
     at = F.col("event_timestamp")
     tagged = is_tagged(F.col("utm_source"))
     visitor_known = F.col("user_pseudo_id").isNotNull()
-    flat = _flatten(events).where(F.when(tagged, visitor_known).otherwise(_is_purchase()))
-    purchase = F.when(~tagged, F.struct("transaction_id", "ga4_revenue")).alias("purchase")
-    # Touches and purchases share one time line: a row per touch instant and per distinct purchase.
-    timeline = stash(
-        flat.groupBy("user_pseudo_id", at, purchase).agg(
-            first_by(["event_timestamp", *rules.CAMPAIGN_TAGS], tagged).alias("touch"),
-            F.count("*").alias("copies"),
-        )
-    )
-    touched = running_maxima(
-        timeline.where(visitor_known), ["user_pseudo_id"], at, _BLOCK, {"latest": F.col("touch")}
-    ).unionByName(timeline.where(~visitor_known), allowMissingColumns=True)
-
-    touch = F.when(F.col("latest.event_timestamp") >= at - lookback_days * DAY, F.col("latest"))
-    credited = touched.where(F.col("purchase").isNotNull()).select(
-        "purchase.transaction_id",
+    # Touches and purchases share one time line. It holds no touch without a visitor, so the
+    # purchases without one can share a line of their own and find nothing on it.
+    relevant = _flatten(events).where(F.when(tagged, visitor_known).otherwise(_is_purchase()))
+    timeline = relevant.groupBy(*relevant.columns).agg(F.count("*").alias("copies"))
+    timeline = timeline.withColumns({"visitor": F.struct("user_pseudo_id"), "age": -at})
+    # With the count in the touch, blocks and their summaries read the same shuffle of one scan.
+    touch = F.when(tagged, nulls_last(["age", *rules.CAMPAIGN_TAGS, "copies"]))
+    touched = Timeline(["visitor"], at, _BLOCK, wanted=~tagged).minima(timeline, latest=touch)
+
+    recent = F.when(-F.col("latest.age") >= at - lookback_days * DAY, F.col("latest"))
+    credited = touched.select(
+        "transaction_id",
         "user_pseudo_id",
         F.timestamp_micros(at).alias("event_timestamp_utc"),
-        "purchase.ga4_revenue",
-        F.timestamp_micros(touch["event_timestamp"]).alias("touch_at"),
-        *[touch[f"utm_{part}"].alias(f"touch_{part}") for part in rules.CHANNEL],
+        "ga4_revenue",
+        F.timestamp_micros(-recent["age"]).alias("touch_at"),
+        *[recent[f"utm_{part}"].alias(f"touch_{part}") for part in rules.CHANNEL],
         "copies",
     )
     return repeat_rows(credited, "copies")
@@ -101,19 +101,14 @@ def session_revenue(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def utm_loss_points(events: DataFrame) -> DataFrame:
     """Count sessions by the event name and host at which they first went on without their tags."""
     session = ["user_pseudo_id", "session_id"]
+    tagged = is_tagged(param("utm_source"))
     steps = events.select(
         "user_pseudo_id",
         param("session_id", "int_value").alias("session_id"),
         F.col("event_timestamp").alias("at"),
         "event_name",
-        is_tagged(param("utm_source")).alias("tagged"),
-        url_host(param("page_location")).alias("host"),
-    ).dropna(subset=session)
-    untagged_step = F.when(~F.col("tagged"), nulls_last(["at", "event_name", "host"]))
-    instants = steps.groupBy(*session, "at").agg(
-        F.min(F.when(F.col("tagged"), F.col("at"))).alias("tagged_at"),
-        F.min(untagged_step).alias("untagged"),
-        F.bool_or(is_purchase_event()).alias("bought"),
+        tagged.alias("tagged"),
+        F.when(~tagged, url_host(param("page_location"))).alias("host"),
     )
 
     def after_first_tag(step: str) -> Column:
@@ -122,14 +117,19 @@ def utm_loss_points(events: DataFrame) -> DataFrame:
     # A block offers two candidates: its first untagged event, which counts if an earlier block was
     # tagged, and its first untagged event after its own first tag.
     block = [*session, "block"]
+    first_tag = F.min(F.when(F.col("tagged"), F.col("at")))
     blocks = (
-        instants.withColumn("block", floor_div(F.col("at"), _BLOCK))
-        .withColumn("tagged_at", F.min("tagged_at").over(Window.partitionBy(*block)))
-        .groupBy(*block, "tagged_at")
+        steps.dropna(subset=session)
+        .distinct()
+        .withColumn("block", floor_div(F.col("at"), _BLOCK))
+        .withColumn("tagged_at", first_tag.over(Window.partitionBy(*block)))
+        .withColumn("untagged", F.when(~F.col("tagged"), nulls_last(["at", "event_name", "host"])))
+        .groupBy(*block)
         .agg(
+            F.min("tagged_at").alias("tagged_at"),
             F.min("untagged").alias("untagged"),
             F.min(after_first_tag("untagged")).alias("own_loss"),
-            F.bool_or("bought").alias("bought"),
+            F.bool_or(is_purchase_event()).alias("bought"),
         )
     )
     sessions = (

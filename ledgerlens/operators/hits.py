@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
@@ -40,8 +40,12 @@ DEFAULT_TARGETS = (
 
 
 def distinct_hits(hits: DataFrame) -> DataFrame:
-    """One row per ``hit_id``. A replay repeats the whole row, so any copy will do."""
-    return hits.dropDuplicates(["hit_id"])
+    """One row per ``hit_id``. A replay repeats the whole row, so any copy will do.
+
+    Spark applies the bound on the map side, and it is cheaper than aggregating the nested columns.
+    """
+    copy = F.row_number().over(Window.partitionBy("hit_id").orderBy("received_at"))
+    return hits.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def assign_event_id(hits: DataFrame) -> DataFrame:
@@ -59,17 +63,13 @@ def event_key() -> list[Column]:
     return [F.col("event_id"), F.when(F.col("event_id").isNull(), F.col("hit_id")).alias("own_id")]
 
 
-def first_arrival(columns: Sequence[str]) -> Column:
-    """Aggregate: the columns of the hit that was received first."""
-    return F.min_by(F.struct(*columns), F.struct("received_at", "hit_id"))
-
-
 def dedupe_dual_tagged(hits: DataFrame) -> DataFrame:
     """The first hit of each event from either feed, with ``event_id`` and its ``copies``."""
+    first = F.min_by(F.struct(*hits.columns), F.struct("received_at", "hit_id"))
     events = (
         assign_event_id(distinct_hits(hits))
         .groupBy(*event_key())
-        .agg(first_arrival(hits.columns).alias("first"), F.count("*").alias("copies"))
+        .agg(first.alias("first"), F.count("*").alias("copies"))
     )
     return events.select("first.*", "event_id", "copies")
 

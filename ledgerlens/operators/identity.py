@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
+from ledgerlens.functions.amounts import total
 from ledgerlens.operators.skew import lookup
 from ledgerlens.sources.scratch import stash, stash_counted
 
 MAX_COOKIES_PER_VISITOR = 5
 
-# Node names start with their kind, so equal text in different kinds stays apart.
-_VISITOR, _COOKIE, _ORDER, _CUSTOMER = "v:", "k:", "o:", "c:"
+_VISITOR = "user_pseudo_id"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,53 +62,56 @@ def stitch_visitor_identities(
     """Give each visitor the identity that server cookies and customers connect it to.
 
     A visitor id with more than ``max_cookies`` server cookies is shared between people and links
-    nothing. An order is a node between its visitors and its customers, so they are never paired.
+    nothing. The visitors of one cookie, order or customer are each linked to the first of them, so
+    the graph holds only visitors who meet another, and never all pairs of a group.
     """
-    sightings = stash(
-        hits.select("user_pseudo_id", "server_cookie_id", "transaction_id")
-        .where(F.col("user_pseudo_id").isNotNull())
-        .distinct()
+    seen = hits.select(_VISITOR, "server_cookie_id", "transaction_id")
+    sightings = stash(seen.dropna(subset=_VISITOR).distinct())
+    is_shared = F.count_distinct("server_cookie_id") > max_cookies
+    visitors, counts = stash_counted(
+        sightings.groupBy(_VISITOR).agg(is_shared.alias("is_shared")), shared=F.col("is_shared")
     )
-    visitors = sightings.groupBy("user_pseudo_id").agg(
-        (F.count_distinct("server_cookie_id") > max_cookies).alias("is_shared")
+    personal = lookup(
+        sightings, visitors.where("is_shared"), [_VISITOR], "left_anti", counts["shared"]
+    )
+    order_links, customers = _through_orders(personal, ledger)
+    components = connected_components(
+        order_links.union(_links(personal, "server_cookie_id")).union(
+            _links(customers, "customer_id")
+        )
     )
-    personal = stash(lookup(sightings, visitors.where("is_shared"), ["user_pseudo_id"], "left_anti"))
-    components = connected_components(_links(personal, ledger))
 
-    nodes = visitors.withColumn("node", _node(_VISITOR, "user_pseudo_id"))
+    # A customer is counted with its first visitor, whose identity it necessarily shares.
+    first_visitors = customers.groupBy("customer_id").agg(F.min(_VISITOR).alias(_VISITOR))
     members = stash(
-        nodes.join(components, "node", "full").withColumn("component", F.coalesce("component", "node"))
+        visitors.join(first_visitors.groupBy(_VISITOR).count(), _VISITOR, "left")
+        .join(components.withColumnRenamed("node", _VISITOR), _VISITOR, "left")
+        .withColumn("component", F.coalesce("component", _VISITOR))
     )
     identities = members.groupBy("component").agg(
-        F.min("user_pseudo_id").alias("identity_id"),
-        F.count("user_pseudo_id").alias("visitors"),
-        F.count_if(F.col("node").startswith(_CUSTOMER)).alias("customers"),
+        F.min(_VISITOR).alias("identity_id"),
+        F.count("*").alias("visitors"),
+        total("count").alias("customers"),
     )
-    people = members.dropna(subset="user_pseudo_id").drop("node")
-    return lookup(people, identities, ["component"]).select(
-        "user_pseudo_id", "identity_id", "visitors", "customers", "is_shared"
+    return lookup(members, identities, ["component"]).select(
+        _VISITOR, "identity_id", "visitors", "customers", "is_shared"
     )
 
 
-def _node(kind: str, column: str) -> Column:
-    return F.concat(F.lit(kind), F.col(column).cast("string"))
-
+def _links(sightings: DataFrame, hub: str) -> DataFrame:
+    """Edges from each visitor to the first visitor with the same value in column ``hub``."""
+    members = sightings.select(hub, F.col(_VISITOR).alias("a")).dropna()
+    groups = members.groupBy(hub).agg(F.min("a").alias("b"), F.max("a").alias("last"))
+    several = groups.where(F.col("b") != F.col("last"))
+    return lookup(members, several, [hub], "inner").select("a", "b")
 
-def _links(sightings: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Edges from visitors to cookies, and from visitors and customers to the orders they share."""
-    visitor = _node(_VISITOR, "user_pseudo_id").alias("a")
-    order = _node(_ORDER, "transaction_id").alias("b")
-    bought = sightings.where(~F.col("transaction_id").isin(*rules.PLACEHOLDER_IDS))
-    billed = ledger.select(F.col("order_id").alias("transaction_id"), "customer_id").dropna()
-    known_to_both = bought.select("transaction_id").distinct().join(
-        billed.select("transaction_id").distinct(), "transaction_id"
-    )
 
-    def to_orders(rows: DataFrame, node: Column) -> DataFrame:
-        return lookup(rows, known_to_both, ["transaction_id"], "left_semi").select(node, order)
-
-    return (
-        sightings.select(visitor, _node(_COOKIE, "server_cookie_id").alias("b"))
-        .unionByName(to_orders(bought, visitor))
-        .unionByName(to_orders(billed, _node(_CUSTOMER, "customer_id").alias("a")))
-    )
+def _through_orders(sightings: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links within each order that has a customer, and its customers beside its first visitor."""
+    order = "transaction_id"
+    billed = ledger.select(F.col("order_id").alias(order), "customer_id").dropna()
+    billed = billed.where(~F.col(order).isin(*rules.PLACEHOLDER_IDS))
+    bought = sightings.select(order, _VISITOR).dropna()
+    bought = stash(lookup(bought, billed.select(order).distinct(), [order], "left_semi"))
+    first_visitors = bought.groupBy(order).agg(F.min(_VISITOR).alias(_VISITOR))
+    return _links(bought, order), stash(lookup(billed, first_visitors, [order], "inner"))

@@ -12,7 +12,7 @@ from ledgerlens.functions.text import normalize_id
 from ledgerlens.functions.times import window_reach
 from ledgerlens.operators import nearest_pairs
 from ledgerlens.operators.detectors import sensor_ghosts, suppressed_orders
-from ledgerlens.operators.skew import pair_rows, slice_rows
+from ledgerlens.operators.skew import pair_rows
 from ledgerlens.operators.totals import per_transaction
 from ledgerlens.sources.scratch import stash, stash_counted
 
@@ -22,6 +22,9 @@ cloudpickle.register_pickle_by_value(nearest_pairs)
 # From six windows up, the closest open pair is clear of the block edges in one of two passes.
 _WINDOWS_PER_BLOCK = 8
 
+_ITEMS_PER_BUNDLE = 5_000
+_MIN_BUNDLES = 64
+
 
 def rematch_normalized_ids(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Pair the unmatched ids that differ only by padding, case or a leading hash sign."""
@@ -101,7 +104,7 @@ def _settle_blocks(items: DataFrame, item_count: int, reach: int, shifted: bool)
     width = _WINDOWS_PER_BLOCK * reach
     into_block = F.pmod(F.col("at") + (width // 2 if shifted else 0), F.lit(width))
     blocked = items.withColumn("block_start", F.col("at") - into_block)
-    bundles = item_count // slice_rows(items.sparkSession) + 1
+    bundles = max(item_count // _ITEMS_PER_BUNDLE, _MIN_BUNDLES)
     bundled = blocked.withColumn("bundle", F.pmod(F.xxhash64("amount", "block_start"), F.lit(bundles)))
     settle = nearest_pairs.settle_blocks
     settled = bundled.groupBy("bundle").applyInArrow(

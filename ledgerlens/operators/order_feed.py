@@ -12,7 +12,7 @@ from ledgerlens import rules
 from ledgerlens.functions.amounts import parse_price, total
 from ledgerlens.functions.labels import is_reversed
 from ledgerlens.functions.times import parse_iso_time, seconds_between
-from ledgerlens.operators.ordered import running_sums, sorted_blocks
+from ledgerlens.operators.ordered import Timeline, sorted_blocks
 
 UPDATE_COLUMNS = (
     "update_id",
@@ -144,9 +144,8 @@ def reversal_latency(updates: DataFrame, seconds: int = rules.MATCH_WINDOW_SECON
         .count()
     )
     statuses = delays.groupBy("financial_status").agg(F.sum("count").alias("order_count"))
-    ranked = running_sums(
-        delays, ["financial_status"], F.col("delay"), 3600, {"at_or_below": F.col("count")}
-    )
+    by_delay = Timeline(["financial_status"], F.col("delay"), block_width=3600)
+    ranked = by_delay.sums(delays, at_or_below=F.col("count"))
 
     def quantile(share_pct: int) -> Column:
         reached = F.col("at_or_below") * 100 >= F.col("order_count") * share_pct

@@ -5,6 +5,7 @@ block in parallel and pass only one summary row per block along the group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -49,61 +50,53 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return numbered.select(*rows.columns, position.alias(name)), starts[-1] - 1
 
 
-def running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    block_width: int,
-    values: Mapping[str, Column],
-) -> DataFrame:
-    """Add the sum of each value over the rows of the same keys at or before each position.
+@dataclass(frozen=True)
+class Timeline:
+    """Running values per ``keys`` along a whole-number ``position``; none of these may be null.
 
-    Keys and positions must not be null. Aggregate to a few rows per position first; a block then
-    holds a small multiple of ``block_width`` rows at most, however large the table is.
+    Reduce the input to a few rows per position first. A block then holds a small multiple of
+    ``block_width`` rows at most, however large the table is. With ``wanted``, only the rows that
+    meet it are returned, and blocks without one are never sorted.
     """
-    return _running(
-        rows, keys, position, block_width, values, F.sum, lambda a, b: or_zero(a) + or_zero(b)
-    )
-
 
-def running_maxima(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    block_width: int,
-    values: Mapping[str, Column],
-) -> DataFrame:
-    """Like :func:`running_sums` with the greatest non-null value.
+    keys: Sequence[str]
+    position: Column
+    block_width: int
+    wanted: Column | bool = True
+
+    def sums(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the sum of each value over the rows at or before each row's position."""
+        return self._run(rows, values, F.sum, lambda a, b: or_zero(a) + or_zero(b))
+
+    def minima(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the smallest non-null value so far.
+
+        Over a struct that starts with the negated position, this is an as-of lookup.
+        """
+        return self._run(rows, values, F.min, F.least)
+
+    def _run(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column],
+        aggregate: Callable[[Column], Column],
+        merge: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        block = [*self.keys, "_block"]
+        # For a nullable block the join would filter one branch, which then shares no shuffle.
+        blocked = rows.withColumn("_block", or_zero(floor_div(self.position, self.block_width)))
+        summaries = blocked.groupBy(*block).agg(
+            F.bool_or(F.lit(self.wanted)).alias("_wanted"),
+            *[aggregate(value).alias(name) for name, value in values.items()],
+        )
+        along = Window.partitionBy(*self.keys).orderBy("_block")
+        earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+        carried = summaries.withColumns({name: aggregate(name).over(earlier) for name in values})
 
-    Over a struct that starts with the position, this is an as-of lookup.
-    """
-    return _running(rows, keys, position, block_width, values, F.max, F.greatest)
-
-
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    block_width: int,
-    values: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
-    merge: Callable[[Column, Column], Column],
-) -> DataFrame:
-    block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", floor_div(position, block_width))
-    summaries = blocked.groupBy(*block).agg(
-        *[aggregate(value).alias(name) for name, value in values.items()]
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *block, *[aggregate(F.col(name)).over(earlier).alias(f"_before_{name}") for name in values]
-    )
-    so_far = Window.partitionBy(*block).orderBy(position)
-    carried = carried.dropna(how="all", subset=[f"_before_{name}" for name in values])
-    return blocked.join(carried, block, "left").select(
-        *rows.columns,
-        *[
-            merge(F.col(f"_before_{name}"), aggregate(value).over(so_far)).alias(name)
+        so_far = Window.partitionBy(*block).orderBy(self.position)
+        running = {
+            name: merge(F.col(name), aggregate(value).over(so_far))
             for name, value in values.items()
-        ],
-    )
+        }
+        joined = blocked.join(carried.where("_wanted"), block).withColumns(running)
+        return joined.where(F.lit(self.wanted)).select(*rows.columns, *values)

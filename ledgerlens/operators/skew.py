@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.times import floor_div
 
 SLICE_ROWS_SETTING = "spark.ledgerlens.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 20_000
+MAX_BROADCAST_SLICES = 5
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -63,11 +64,11 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows of a hot key are dealt
     into slices and its fact is copied to each. A caller that has counted the facts may pass
-    ``fact_count``; if they fit one slice they are broadcast instead.
+    ``fact_count``; if they fit a few slices they are broadcast instead.
     """
     keys = list(keys)
     per_slice = slice_rows(rows.sparkSession)
-    if fact_count is not None and fact_count <= per_slice:
+    if fact_count is not None and fact_count <= MAX_BROADCAST_SLICES * per_slice:
         joined = rows.join(F.broadcast(facts), keys, how)
     else:
         sizes = rows.select(*keys).dropna().groupBy(*keys).count()

@@ -34,7 +34,7 @@ PURCHASE_COLUMNS = (
 
 
 def ambiguous_keys(params: ParamColumns) -> Column:
-    """The keys of ``params`` that an event repeats, joined by commas; null if there are none."""
+    """The keys of ``params`` that an event repeats, joined by commas; empty if there are none."""
     return repeated_keys(dict.fromkeys(key for key, _ in params.values()))
 
 
@@ -46,7 +46,7 @@ def extract_params(events: DataFrame, params: ParamColumns, strict: bool = False
     if strict:
         repeated = ambiguous_keys(params)
         message = F.concat(F.lit("an event repeats the parameter "), repeated)
-        events = events.where(F.assert_true(repeated.isNull(), message).isNull())
+        events = events.where(F.assert_true(repeated == "", message).isNull())
     return events.withColumns({name: param(key, slot) for name, (key, slot) in params.items()})
 
 

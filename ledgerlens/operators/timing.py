@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens import rules
 from ledgerlens.functions.amounts import or_zero, total
 from ledgerlens.functions.times import HOUR, MINUTE, SECOND, floor_div, window_reach
-from ledgerlens.operators.ordered import running_sums
+from ledgerlens.operators.ordered import Timeline
 from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.totals import per_transaction
 from ledgerlens.sources.scratch import stash
@@ -121,11 +121,7 @@ def _sweep(instants: DataFrame) -> DataFrame:
     step = F.col("step")
     marks = instants.withColumn("step", F.explode(F.lit([1, 0, -1])))
     position = F.col("at") + F.when(step == 1, 1 - _reach()).when(step == -1, _reach()).otherwise(0)
-    counted = running_sums(
-        marks,
-        ["transaction_id", "window_seconds"],
-        position,
-        10 * MINUTE,
-        {"near_purchases": step * F.col("purchases"), "near_orders": step * F.col("orders")},
+    timeline = Timeline(["transaction_id", "window_seconds"], position, 10 * MINUTE, step == 0)
+    return timeline.sums(
+        marks, near_purchases=step * F.col("purchases"), near_orders=step * F.col("orders")
     )
-    return counted.where(step == 0)

@@ -11,7 +11,6 @@ from ledgerlens.operators.reconcile import classify_integrity, reconcile
 from ledgerlens.operators.staging import dedupe_purchases
 from ledgerlens.plans import inputs
 from ledgerlens.sources import csv_files
-from ledgerlens.sources.scratch import new_folder
 from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_table
 
@@ -32,8 +31,7 @@ def run_control_ledger(
     The ledger's make-up is logged and stored as ``control_summary``. No ledger is written if a
     price is missing.
     """
-    purchases = cleaning.clean_transactions(csv_files.read_transactions_csv(spark, export))
-    ledger = faults.inject_faults(purchases, suppress, reverse, seed)
+    ledger = faults.inject_faults(run_export_cleaning(spark, export), suppress, reverse, seed)
     summary = materialize(ledger_summary(ledger), f"{out_dir}/control_summary").first()
     _log.info("control ledger: %s", summary.asDict())
     if summary.null_price_orders:
@@ -42,24 +40,16 @@ def run_control_ledger(
     return ledger
 
 
-def build_control_ledger(
+def inject_faults(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
     *,
     suppress: float = rules.SUPPRESSION_RATE,
     reverse: float = rules.REVERSAL_RATE,
     seed: int = rules.SEED,
 ) -> DataFrame:
-    """Build a shuffled control ledger from the archived purchase export."""
-    return run_control_ledger(
-        spark,
-        _restore_export(spark, data_dir),
-        inputs.output_folder(spark, out_dir),
-        suppress=suppress,
-        reverse=reverse,
-        seed=seed,
-    )
+    """Derive a shuffled control ledger from the archived purchase export."""
+    return faults.inject_faults(clean_transactions(spark, data_dir), suppress, reverse, seed)
 
 
 def control_run_detection(
@@ -90,38 +80,38 @@ def control_run_detection(
     return faults.score_detection(ledger, materialize(classified, f"{out_dir}/control_classified"))
 
 
-def read_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the purchase export from CSV files, every cell as text."""
-    return csv_files.read_transactions_csv(spark, _restore_export(spark, data_dir))
+def run_export_cleaning(spark: SparkSession, export: str) -> DataFrame:
+    """Read the purchase CSV at a path, drop the rows without an id and type the rest."""
+    return cleaning.clean_transactions(csv_files.read_transactions_csv(spark, export))
 
 
-def clean_purchase_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the purchase export from CSV files, drop the rows without an id and type the rest."""
-    return cleaning.clean_transactions(read_transactions_csv(spark, data_dir))
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the rows of the archived purchase export that have no id, and type the rest."""
+    return cleaning.clean_transactions(read_table(spark, data_dir, "purchase_exports"))
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str, *, seed: int = rules.SEED) -> DataFrame:
     """Put the exported purchases in a repeatable random order."""
-    return faults.seeded_shuffle(_exported(spark, data_dir), seed)
+    return faults.seeded_shuffle(clean_transactions(spark, data_dir), seed)
 
 
 def impute_revenue(spark: SparkSession, data_dir: str, *, seed: int = rules.SEED) -> DataFrame:
     """Draw an amount for each exported purchase that has no positive one."""
-    return faults.impute_revenue(_exported(spark, data_dir), seed=seed)
+    return faults.impute_revenue(clean_transactions(spark, data_dir), seed=seed)
 
 
 def mark_reversals(
     spark: SparkSession, data_dir: str, *, rate: float = rules.REVERSAL_RATE, seed: int = rules.SEED
 ) -> DataFrame:
     """Mark an exact share of the exported purchases as voided or refunded."""
-    return faults.mark_reversals(_exported(spark, data_dir), rate, seed)
+    return faults.mark_reversals(clean_transactions(spark, data_dir), rate, seed)
 
 
 def derive_matched_orders(
     spark: SparkSession, data_dir: str, *, rate: float = rules.REVERSAL_RATE, seed: int = rules.SEED
 ) -> DataFrame:
     """Make the control order of each exported purchase."""
-    return faults.derive_matched_orders(_exported(spark, data_dir), rate, seed)
+    return faults.derive_matched_orders(clean_transactions(spark, data_dir), rate, seed)
 
 
 def bootstrap_unmatched_orders(
@@ -137,14 +127,3 @@ def combine_orders(
     """Add such untracked orders to the real ledger, to rehearse the alerts on realistic data."""
     planted = bootstrap_unmatched_orders(spark, data_dir, rate=rate, seed=seed)
     return faults.combine_orders(inputs.ledger(spark, data_dir), planted)
-
-
-def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(read_table(spark, data_dir, "purchase_exports"))
-
-
-def _restore_export(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived cells back out as the CSV files they came from, and return the folder."""
-    path = new_folder(spark, "purchase-export")
-    csv_files.write_transactions_csv(read_table(spark, data_dir, "purchase_exports"), path)
-    return path

@@ -42,7 +42,7 @@ def run_staging(
     """
     ambiguous = staging.ambiguous_keys(staging.PURCHASE_PARAMS).alias("repeated_keys")
     flat = staging.purchase_events(shards.scan_events(spark, events, start, end), carry=[ambiguous])
-    is_ambiguous = F.col("repeated_keys").isNotNull()
+    is_ambiguous = F.col("repeated_keys") != ""
     flat, counts = stash_counted(flat, ambiguous=is_ambiguous)
     materialize(flat.where(is_ambiguous), f"{out_dir}/repeated_keys")
     if counts["ambiguous"]:
@@ -60,7 +60,7 @@ def stage_purchases(
     end: str = rules.PERIOD_END,
 ) -> DataFrame:
     """Flatten the purchases of a date range of daily shards into a stored table."""
-    events = shards.daily_shards(spark, table_path(data_dir, "web_events"))
+    events = table_path(data_dir, "web_events")
     return run_staging(spark, events, inputs.output_folder(spark, out_dir), start=start, end=end)
 
 
@@ -82,15 +82,14 @@ def audit_event_shards(
     spark: SparkSession, data_dir: str, *, start: str = rules.PERIOD_START, end: str = "20210203"
 ) -> DataFrame:
     """Show for each day of a range whether its shard is missing, thin or holds other days."""
-    path = shards.daily_shards(spark, table_path(data_dir, "web_events"))
-    events = shards.scan_events(spark, path, start, end)
+    events = shards.scan_events(spark, table_path(data_dir, "web_events"), start, end)
     return audits.audit_event_shards(events, shards.shard_date(start), shards.shard_date(end))
 
 
 def extract_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the commonly used parameters of every event into typed columns."""
     events = staging.extract_params(read_table(spark, data_dir, "web_events"), _COMMON_PARAMS)
-    repeated = staging.ambiguous_keys(_COMMON_PARAMS).isNotNull().alias("repeated_key")
+    repeated = (staging.ambiguous_keys(_COMMON_PARAMS) != "").alias("repeated_key")
     return events.select(
         "event_date", "event_timestamp", "event_name", "user_pseudo_id", *_COMMON_PARAMS, repeated
     )

@@ -13,7 +13,7 @@ from ledgerlens.operators.stored import RunningReconciliation
 from ledgerlens.plans import inputs
 from ledgerlens.plans.events import run_staging
 from ledgerlens.sources.scratch import stash
-from ledgerlens.sources.shards import daily_shards, shard_date
+from ledgerlens.sources.shards import shard_date
 from ledgerlens.sources.sinks import materialize, publish_view
 from ledgerlens.sources.tables import read_ledger, table_path
 
@@ -54,7 +54,7 @@ def reconcile_to_channel_health(
     """The whole batch run: which channels report revenue from orders that were reversed?"""
     return run_reconciliation(
         spark,
-        daily_shards(spark, table_path(data_dir, "web_events")),
+        table_path(data_dir, "web_events"),
         table_path(data_dir, "ledger_orders"),
         inputs.output_folder(spark, out_dir),
         start=start,

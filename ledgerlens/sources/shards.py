@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.sources.folders import list_names
-from ledgerlens.sources.scratch import new_folder
 from ledgerlens.sources.sinks import materialize
 
 
@@ -21,7 +19,8 @@ def shard_date(text: str) -> date:
 def scan_events(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
     """The events of the shards from ``start`` to ``end``, both included.
 
-    Other shards stay unread, and a day without a shard simply adds no rows.
+    Other shards stay unread, and a day without a shard simply adds no rows. A flat export is read
+    the same way, skipping the row groups outside the range.
     """
     if shard_date(start) > shard_date(end):
         raise ValueError(f"the range {start} to {end} ends before it starts")
@@ -32,15 +31,3 @@ def scan_events(spark: SparkSession, path: str, start: str, end: str) -> DataFra
 def write_event_shards(events: DataFrame, path: str) -> None:
     """Store events as daily shards. An export arrives in date order, so it is not shuffled."""
     materialize(events, path, partition_by=["event_date"])
-
-
-def daily_shards(spark: SparkSession, path: str) -> str:
-    """The folder that holds the events at ``path`` as daily shards.
-
-    That is ``path`` itself for a sharded log. A flat export is first laid out in the shared folder.
-    """
-    if any(name.startswith("event_date=") for name in list_names(spark, path)):
-        return path
-    shards = new_folder(spark, "event-shards")
-    write_event_shards(spark.read.schema(schemas.WEB_EVENTS).parquet(path), shards)
-    return shards

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules
 from ledgerlens.functions.times import HOUR, MINUTE, floor_div
-from ledgerlens.operators.hits import assign_event_id, event_key, first_arrival, route_by_consent
+from ledgerlens.operators.hits import assign_event_id, event_key, route_by_consent
 from ledgerlens.sources.sinks import materialize, read_like, replace_partitions
 from ledgerlens.sources.upserts import UpsertTable
 from ledgerlens.streaming.runner import LiveJob, start_appending, start_batches
@@ -35,47 +35,56 @@ def collect_and_route(
     Hits received more than ``late_hours`` after their event go to ``late_hits`` instead.
     """
     is_late = _received_late(late_hours)
-    on_time = [feed.where(~is_late) for feed in feeds]
-    routed = route_by_consent(first_hits(on_time, f"{late_hours + disorder_hours} hours"))
+    on_time = [assign_event_id(feed.where(~is_late)) for feed in feeds]
+    announced = _announce_new_events(on_time, f"{late_hours + disorder_hours} hours")
     path = f"{out_dir}/routed"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), path, ["destination", "batch"])
+        routed = route_by_consent(_first_hits(batch)).withColumn("batch", F.lit(batch_id))
+        replace_partitions(routed, path, ["destination", "batch"])
 
     late = reduce(DataFrame.unionByName, feeds).where(is_late)
     queries = [
-        start_batches(routed, deliver, out_dir, "routed", every),
+        start_batches(announced, deliver, out_dir, "routed", every),
         start_appending(late, out_dir, "late_hits", every),
     ]
-    return LiveJob(queries, lambda: read_like(routed, path))
+    return LiveJob(queries, lambda: read_like(route_by_consent(on_time[0]), path))
 
 
-def first_hits(feeds: Sequence[DataFrame], memory: str) -> DataFrame:
-    """A stream, for update mode, of each event's first hit in the batch where it first shows.
+def _announce_new_events(feeds: Sequence[DataFrame], memory: str) -> DataFrame:
+    """All hits, and one more row that ``is_new`` in the batch where an event first shows.
 
-    ``dropDuplicates`` would keep an arbitrary copy within a batch, and copies can differ in
-    consent. An aggregate picks the earliest; an event is new if all its hits came in one batch.
+    Deduplicating the hits themselves would keep an arbitrary copy within a batch, and copies can
+    differ in consent. So the state only says which events are new, and holds nothing but keys.
 
     An event is remembered by its own time, which its copies share; a hit without an event id by
     its arrival. The slowest watermark rules, so a clock far in the future evicts nothing early.
     """
     identified = F.col("event_id").isNotNull()
-    clocks = ((identified, F.timestamp_micros("event_timestamp")), (~identified, F.col("received_at")))
-    anchored = [
-        assign_event_id(feed).where(part).withColumn("anchor", clock).withWatermark("anchor", memory)
+    clocks = [
+        (identified, F.timestamp_micros("event_timestamp")),
+        (~identified, F.col("received_at")),
+    ]
+    keys = [
+        feed.where(part).select(*event_key(), clock.alias("clock")).withWatermark("clock", memory)
         for feed in feeds
         for part, clock in clocks
     ]
-    events = (
-        reduce(DataFrame.unionByName, anchored)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("anchor", *event_key())
-        .agg(
-            first_arrival(feeds[0].columns).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+    new_events = reduce(DataFrame.unionByName, keys).dropDuplicates().drop("clock")
+    hits = reduce(DataFrame.unionByName, feeds)
+    return hits.select(*hits.drop("event_id").columns, *event_key()).unionByName(
+        new_events.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+
+
+def _first_hits(batch: DataFrame) -> DataFrame:
+    """The earliest hit of each announced event: the row that sorts right after the announcement."""
+    in_order = Window.partitionBy("event_id", "own_id").orderBy(
+        F.desc("is_new"), "received_at", "hit_id"
     )
-    return events.where("is_new").select("first.*", "event_id")
+    leading = batch.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= 2)
+    first = leading.withColumn("is_new", F.lag("is_new").over(in_order)).where("is_new")
+    return first.drop("own_id", "is_new", "place")
 
 
 def watch_server_feed(

@@ -22,6 +22,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job waits for the watermark to give results, so a batch without rows has nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

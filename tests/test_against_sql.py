@@ -5,6 +5,7 @@ import pytest
 from ledgerlens.plans import sql
 from ledgerlens.plans.catalog import jobs
 from tests.compare import assert_same, expected
+from tests.plans import assert_plan_scales
 
 # Jobs that return rows even without input, or that store, loop or stream on the way.
 EMPTY_INPUT_JOBS = (
@@ -34,7 +35,9 @@ EMPTY_INPUT_JOBS = (
 @pytest.mark.parametrize("name", sql.names())
 def test_on_the_shop_tables(spark, data_root, name):
     folder = str(data_root / "sf0.01")
-    assert_same(jobs()[name](spark, folder), expected(name, folder))
+    result = jobs()[name](spark, folder)
+    assert_same(result, expected(name, folder))
+    assert_plan_scales(result)
 
 
 @pytest.mark.parametrize("name", sql.names())

@@ -129,7 +129,7 @@ def test_query_values_are_decoded_once(spark):
         "/#?tag=no": None,
         "/tag=no": None,
     }
-    assert_maps(spark, lambda url: text.url_query_value(url, "tag"), cases)
+    assert_maps(spark, lambda url: text.url_decode(text.url_query_value(url, "tag")), cases)
 
 
 def test_a_very_long_csv_line_is_parsed_whole(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import skew
-from ledgerlens.operators.ordered import number_rows, running_maxima, running_sums
+from ledgerlens.operators.ordered import Timeline, number_rows
 from ledgerlens.operators.referrers import with_paid_source
 from ledgerlens.sources.scratch import checkpoint
 from tests.compare import assert_same
@@ -68,14 +68,15 @@ def test_numbering_equals_a_global_sort(crowded_spark):
     assert [tuple(row) for row in numbered.collect()] == wanted
 
 
-@pytest.mark.parametrize("running, aggregate", [(running_sums, F.sum), (running_maxima, F.max)])
+@pytest.mark.parametrize("running, aggregate", [(Timeline.sums, F.sum), (Timeline.minima, F.min)])
 def test_running_values_equal_a_plain_window(crowded_spark, running, aggregate):
     chance = random.Random(3)
     points = [(chance.choice("aab"), chance.randint(-40, 40), chance.randint(-9, 99)) for _ in range(150)]
     rows = frame(crowded_spark, "key string, at bigint, value bigint", points)
     plain = aggregate("value").over(Window.partitionBy("key").orderBy("at"))
-    blocked = running(rows, ["key"], F.col("at"), 7, {"so_far": F.col("value")})
-    assert_same(blocked, rows.withColumn("so_far", plain))
+    wanted = F.col("value") > 50
+    blocked = running(Timeline(["key"], F.col("at"), 7, wanted), rows, so_far=F.col("value"))
+    assert_same(blocked, rows.withColumn("so_far", plain).where(wanted))
 
 
 @pytest.mark.parametrize("max_inline_hosts", [0, 10])

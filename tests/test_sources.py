@@ -62,7 +62,6 @@ def test_shards_outside_the_range_are_never_opened(spark, tmp_path):
     shards.write_event_shards(events, str(tmp_path))
     for file in (tmp_path / "event_date=20210109").glob("*.parquet"):
         file.write_bytes(b"damaged on purpose")
-    assert shards.daily_shards(spark, str(tmp_path)) == str(tmp_path)
     scanned = shards.scan_events(spark, str(tmp_path), "20210106", "20210108")
     assert tuples(scanned, "event_date") == [("20210106",), ("20210108",)]
 
