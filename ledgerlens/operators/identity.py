@@ -16,15 +16,15 @@ _VISITOR = "user_pseudo_id"
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name the ``component`` of every ``node`` that an edge ``(a, b)`` links to another.
 
-    Each pass merges every node into the one of lowest hash among itself and its neighbours, and
-    goes on with the smaller graph of merged nodes. With fresh hashes in every pass a graph shrinks
-    by a steady factor whatever its shape, so even long paths take only logarithmically many passes
-    (local contraction: Łącki, Mirrokni and Włodarczyk, 2018).
+    Each pass merges every node into the one of lowest hash within two steps of it, and goes on
+    with the smaller graph of merged nodes. A star collapses at once, and with fresh hashes in every
+    pass even a long path takes only logarithmically many (local contraction: Łącki, Mirrokni and
+    Włodarczyk, 2018).
     """
     levels: list[tuple[DataFrame, int]] = []
     edges, size = stash_counted(edges.where(F.col("a") != F.col("b")))
     while size["rows"] or not levels:
-        merges, nodes = stash_counted(_merge_targets(edges, len(levels)))
+        merges, nodes = stash_counted(_merge_targets(edges, size["rows"], seed=len(levels)))
         levels.append((merges, nodes["rows"]))
         for end in ("a", "b"):
             edges = _follow(edges, end, *levels[-1])
@@ -39,14 +39,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("lower")
+    arcs = edges.select("a", "b").union(edges.select("b", "a"))
+    one_step = arcs.groupBy("b").agg(F.min(F.least(rank("a"), rank("b"))).alias("lowest"))
+    return (
+        lookup(arcs, one_step, ["b"], fact_count=2 * edge_count)
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min("lowest")["node"].alias("component"))
     )
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame, count: int) -> DataFrame:
