@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 
 from ledgerlens.plans.catalog import jobs
 from ledgerlens.session import build_session
+from ledgerlens.sources.scratch import stash_scope
 from ledgerlens.sources.sinks import materialize
 
 
@@ -37,11 +38,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
 
-    result = jobs()[name](build_session(master), **arguments)
-    if save:
-        result = materialize(result, f"{save}/{name}")
-    if show:
-        result.show(show, truncate=False)
+    spark = build_session(master)
+    with stash_scope(spark):
+        result = jobs()[name](spark, **arguments)
+        if save:
+            result = materialize(result, f"{save}/{name}")
+        if show:
+            result.show(show, truncate=False)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -85,7 +85,7 @@ def revenue_bridge(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
         purchases,
         ledger,
         keep_unkeyed=True,
-        tracked=total("ga4_revenue"),
+        tracked=total(F.col("ga4_revenue").cast(MONEY)),
         first=or_zero(F.min(F.when(F.col("is_purchase"), fire))["revenue"]),
         net=total("total_price", ~is_reversed()),
     )

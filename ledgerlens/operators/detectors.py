@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.functions.amounts import MONEY, finite, total
+from ledgerlens.functions.amounts import MONEY, finite, money_total, or_zero, total
 from ledgerlens.functions.draws import draw
-from ledgerlens.functions.labels import is_reversed, is_tagged
+from ledgerlens.functions.labels import is_purchase_event, is_reversed, is_tagged
+from ledgerlens.functions.params import param, tracked_revenue
 from ledgerlens.functions.times import utc_date
 from ledgerlens.operators.referrers import with_paid_source
 from ledgerlens.operators.skew import lookup, pair_rows
@@ -58,6 +59,57 @@ def duplicate_fires(purchases: DataFrame) -> DataFrame:
     return fires.where(F.col("fire_count") > 1)
 
 
+def duplicate_fire_causes(purchases: DataFrame) -> DataFrame:
+    """Per UTC day, the purchases that repeat an earlier one and the revenue they add, by cause.
+
+    A repeat at the very same instant is a double fire, which points at the tag. A later one is a
+    reload, which points at the confirmation page. Placeholder ids are left out, since their rows
+    are different sales.
+    """
+    instants = (
+        purchases.where(~F.col("transaction_id").isin(*rules.PLACEHOLDER_IDS))
+        .groupBy("transaction_id", "event_timestamp_utc")
+        .agg(
+            F.count("*").alias("rows"),
+            total("ga4_revenue").alias("revenue"),
+            F.min(or_zero("ga4_revenue")).alias("once"),
+        )
+    )
+    days = instants.groupBy("transaction_id", utc_date("event_timestamp_utc").alias("day")).agg(
+        *[F.sum(name).alias(name) for name in ("rows", "revenue", "once")],
+        F.count("*").alias("instants"),
+        F.min_by("once", "event_timestamp_utc").alias("earliest"),
+    )
+    is_first_day = F.col("day") == F.min("day").over(Window.partitionBy("transaction_id"))
+    return (
+        days.withColumn("original", F.when(is_first_day, F.col("earliest")))
+        .groupBy("day")
+        .agg(
+            F.sum("rows").alias("purchases"),
+            F.sum(F.col("rows") - F.col("instants")).alias("double_fires"),
+            F.sum(F.col("revenue") - F.col("once")).alias("double_fire_revenue"),
+            (F.sum("instants") - F.count("original")).alias("reloads"),
+            (F.sum("once") - total("original")).alias("reload_revenue"),
+        )
+    )
+
+
+def unreported_refunds(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The phantom ids for which the tracker has no refund event, and so still shows revenue."""
+    sales = events.where(F.col("event_name").isin(rules.PURCHASE_EVENT, rules.REFUND_EVENT)).select(
+        "event_name", param("transaction_id").alias("transaction_id"), tracked_revenue().alias("value")
+    )
+    tallies = per_transaction(
+        sales.dropna(subset="transaction_id"),
+        ledger,
+        refunds=F.count_if(~is_purchase_event()),
+        tracked_revenue=total("value"),
+        reversed_revenue=money_total("total_price", is_reversed()),
+    )
+    unreported = tallies.where((F.col("mode") == rules.PHANTOM) & (F.col("refunds") == 0))
+    return unreported.select("transaction_id", "purchase_rows", "tracked_revenue", "reversed_revenue")
+
+
 def amount_mismatches(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """The unreversed pairs whose amounts differ by a dollar or more.
 

@@ -6,7 +6,7 @@ however the input is ordered or split, and whichever tasks are retried.
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import rules, schemas
@@ -15,7 +15,7 @@ from ledgerlens.functions.draws import draw, draw_below, draw_price
 from ledgerlens.functions.labels import failure_mode, is_reversed
 from ledgerlens.functions.times import SECOND
 from ledgerlens.operators.ordered import number_rows
-from ledgerlens.operators.skew import slice_rows
+from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.totals import as_totals
 
 ROW_KEY = "row_key"
@@ -27,6 +27,8 @@ UNMATCHED_PRICES = (15, 250)
 MATCHED_DELAY = 300
 UNMATCHED_DELAY = 3600
 
+_ORDERS_PER_TASK = 250_000
+
 
 def with_row_key(rows: DataFrame) -> DataFrame:
     """Add ``row_key``, unless it is there: a rank by content that also tells copies apart."""
@@ -95,16 +97,15 @@ def bootstrap_unmatched_orders(
     """
     if not 0 <= rate < 1:
         raise ValueError(f"the suppression rate must be from 0 to below 1, not {rate}")
-    spark = matched.sparkSession
     wanted = int(matched.count() * rate / (1 - rate))
     dated = matched.select(F.unix_micros("created_at_utc").alias("micros")).dropna()
     times, time_count = number_rows(dated, ["micros"], "pick")
 
     serial = F.col("id")
-    serials = spark.range(0, wanted, 1, wanted // (10 * slice_rows(spark)) + 1)
+    serials = matched.sparkSession.range(0, wanted, 1, wanted // _ORDERS_PER_TASK + 1)
     picks = serials.withColumn("pick", draw_below(max(time_count, 1), seed, "pick", serial) + 1)
     delay = draw_below(UNMATCHED_DELAY, seed, "unmatched delay", serial) * SECOND
-    return picks.join(times, "pick", "left").select(
+    return lookup(picks, times, ["pick"], fact_count=time_count).select(
         F.format_string("%s%04d", F.lit(prefix), serial).alias("order_id"),
         draw_price(*UNMATCHED_PRICES, seed, "unmatched price", serial).alias("total_price"),
         F.lit("paid").alias("financial_status"),
@@ -154,7 +155,7 @@ def score_detection(control_ledger: DataFrame, classified: DataFrame) -> DataFra
         .agg(F.bool_or("is_planted").alias("planted"), (~F.bool_and("is_planted")).alias("detected"))
     )
 
-    def score(mode: str):
+    def score(mode: str) -> Column:
         was_planted, was_detected = (
             (F.col("mode") == mode) & F.col(name) for name in ("planted", "detected")
         )

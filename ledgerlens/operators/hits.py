@@ -105,6 +105,39 @@ def forward_events(hits: DataFrame, targets: Sequence[Target] = DEFAULT_TARGETS)
     return hits.select(*shared, F.inline(F.array(*views)))
 
 
+def forwarding_manifest(forwarded: DataFrame) -> DataFrame:
+    """What each target got of each hit: the keys of its entries, and the address."""
+    return forwarded.select(
+        "hit_id",
+        "target",
+        "event_name",
+        F.array_join("event_params.key", ",").alias("param_keys"),
+        F.array_join("user_properties.key", ",").alias("property_keys"),
+        "ip_address",
+    )
+
+
+def consent_conflicts(hits: DataFrame) -> DataFrame:
+    """The events with advertising consent on some hits but not on others.
+
+    Routing goes by the first hit. Where that one ``was_advertised``, the event went to advertisers
+    although another copy withheld consent; elsewhere a conversion was held back needlessly.
+    """
+    granted = is_granted("ad_storage")
+    first = F.min(F.struct("received_at", "hit_id", "feed", granted.alias("granted")))
+    events = (
+        distinct_hits(assign_event_id(hits).dropna(subset="event_id"))
+        .groupBy("event_id")
+        .agg(
+            F.count_if(granted).alias("granting_hits"),
+            F.count_if(~granted).alias("withholding_hits"),
+            first["feed"].alias("first_feed"),
+            first["granted"].alias("was_advertised"),
+        )
+    )
+    return events.where((F.col("granting_hits") > 0) & (F.col("withholding_hits") > 0))
+
+
 def feed_coverage(hits: DataFrame) -> DataFrame:
     """Per day, the conversions by the feeds that carried them and those withheld from ads."""
     conversions = (

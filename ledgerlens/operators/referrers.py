@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import lookup
+from ledgerlens.sources.scratch import stash
 
 MAX_INLINE_HOSTS = 200
 
@@ -20,7 +21,8 @@ def with_paid_source(
     preferred = hosts.orderBy(F.length("referrer_host").desc(), "referrer_host")
     listed = preferred.take(max_inline_hosts + 1)
     if len(listed) > max_inline_hosts:
-        return lookup(rows, _match_by_join(rows, hosts), ["page_referrer"])
+        stored = stash(rows)
+        return lookup(stored, _match_by_join(stored, hosts), ["page_referrer"])
     matches = [F.when(F.col("page_referrer").contains(host), source) for host, source in listed]
     return rows.withColumn("paid_source", F.coalesce(*matches, F.lit(None).cast("string")))
 

@@ -46,14 +46,12 @@ def forward_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     server_hits = _hit_log(spark, data_dir).where(F.col("feed") == rules.SERVER_FEED)
     forwarded = hits.forward_events(hits.distinct_hits(server_hits))
     path = f"{inputs.output_folder(spark, out_dir)}/forwarded"
-    return materialize(forwarded, path, partition_by=["target"]).select(
-        "hit_id",
-        "target",
-        "event_name",
-        F.array_join("event_params.key", ",").alias("param_keys"),
-        F.array_join("user_properties.key", ",").alias("property_keys"),
-        "ip_address",
-    )
+    return hits.forwarding_manifest(materialize(forwarded, path, partition_by=["target"]))
+
+
+def consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events whose copies disagree on advertising consent."""
+    return hits.consent_conflicts(_hit_log(spark, data_dir))
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,17 @@ def duplicate_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.duplicate_fires(inputs.purchases(spark, data_dir))
 
 
+def duplicate_fire_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each day's repeated purchases into double fires and reloads."""
+    return detectors.duplicate_fire_causes(inputs.purchases(spark, data_dir))
+
+
+def unreported_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reversed sales for which the tracker still has to be sent a refund event."""
+    events = read_table(spark, data_dir, "web_events")
+    return detectors.unreported_refunds(events, inputs.ledger(spark, data_dir))
+
+
 def sensor_ghosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the purchases for which the shop has no order."""
     purchases, ledger = inputs.both_sides(spark, data_dir)

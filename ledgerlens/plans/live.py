@@ -6,6 +6,7 @@ the same ``out_dir`` to resume, or give ``every`` (such as ``1 minute``) to keep
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators.hits import forwarding_manifest
 from ledgerlens.operators.staging import stage_purchases
 from ledgerlens.plans.inputs import output_folder
 from ledgerlens.streaming import collection, intraday, reconcile, verdicts
@@ -45,6 +46,15 @@ def stream_collect_and_route(
     return routed.select("hit_id", "destination", "event_id", "feed", "user_pseudo_id", "ip_address")
 
 
+def stream_forward_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Pass each arriving server hit once to every target, and list what each target got."""
+    hits = stream_table(spark, data_dir, "tag_hits", batch_bytes=None)
+    job = collection.forward_server_hits(hits, output_folder(spark, out_dir), every)
+    return forwarding_manifest(job.wait())
+
+
 def stream_server_feed_outages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:

@@ -50,6 +50,7 @@ def reconcile_to_channel_health(
     *,
     start: str = rules.PERIOD_START,
     end: str = rules.PERIOD_END,
+    view_prefix: str = "",
 ) -> DataFrame:
     """The whole batch run: which channels report revenue from orders that were reversed?"""
     return run_reconciliation(
@@ -59,6 +60,7 @@ def reconcile_to_channel_health(
         inputs.output_folder(spark, out_dir),
         start=start,
         end=end,
+        view_prefix=view_prefix,
     )
 
 
@@ -68,9 +70,10 @@ def reconcile_orders(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return materialize(_reconciled(spark, data_dir), path)
 
 
-def classify_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_integrity(spark: SparkSession, data_dir: str, *, view_prefix: str = "") -> DataFrame:
     """Publish every reconciled row with its status and revenue difference as a view."""
-    return publish_view(reconcile.classify_integrity(_reconciled(spark, data_dir)), CLASSIFIED_VIEW)
+    classified = reconcile.classify_integrity(_reconciled(spark, data_dir))
+    return publish_view(classified, view_prefix + CLASSIFIED_VIEW)
 
 
 def label_join_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +87,12 @@ def add_revenue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.add_revenue_delta(amounts.drop("join_bucket"))
 
 
-def publish_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, view_prefix: str = "all_"
+) -> DataFrame:
     """Publish both views over all dates, and return the channel view as SQL clients read it."""
-    _publish(reconcile_orders(spark, data_dir, out_dir))
-    return spark.sql(f"SELECT * FROM {CHANNEL_VIEW}")
+    _publish(reconcile_orders(spark, data_dir, out_dir), view_prefix)
+    return spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": view_prefix + CHANNEL_VIEW})
 
 
 def reconcile_within(
@@ -140,7 +145,7 @@ def _reconciled(
     return reconcile.reconcile(stash(purchases.select(*purchase_columns)), ledger.select(*order_columns))
 
 
-def _publish(reconciled: DataFrame, prefix: str = "") -> DataFrame:
+def _publish(reconciled: DataFrame, prefix: str) -> DataFrame:
     classified = publish_view(reconcile.classify_integrity(reconciled), prefix + CLASSIFIED_VIEW)
     ranked = channels.rank_channels(channels.channel_health(classified))
     return publish_view(ranked, prefix + CHANNEL_VIEW)

@@ -30,6 +30,16 @@ def rank_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.rank_channels(channel_health(spark, data_dir))
 
 
+def channel_health_as_of(
+    spark: SparkSession, data_dir: str, *, moment: datetime = rules.CUTOVER
+) -> DataFrame:
+    """Reproduce the channel report for a past moment, from the order statuses in force then."""
+    purchases = inputs.purchases(spark, data_dir).where(F.col("event_timestamp_utc") <= moment)
+    updates = inputs.valid_updates(spark, data_dir).where(F.col("updated_at_utc") <= moment)
+    tags = {name: F.col(name) for name in rules.CAMPAIGN_TAGS}
+    return channels.channel_health(reconciled_totals(purchases, latest_updates(updates), tags))
+
+
 def deduplicated_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each channel's revenue into verified, phantom and ghost, counting every id once."""
     return channels.deduplicated_channel_health(*inputs.both_sides(spark, data_dir))
@@ -77,11 +87,13 @@ def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.ledger_summary(inputs.ledger(spark, data_dir))
 
 
-def dashboard_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, view_prefix: str = ""
+) -> DataFrame:
     """Replace and publish ``leak_dashboard``: all subtotals by day, source and mode."""
     rollup = balances.dashboard_rollup(*inputs.both_sides(spark, data_dir))
     stored = materialize(rollup, f"{inputs.output_folder(spark, out_dir)}/leak_dashboard")
-    return publish_view(stored, "leak_dashboard")
+    return publish_view(stored, f"{view_prefix}leak_dashboard")
 
 
 def divergence_gate(

@@ -18,6 +18,7 @@ _SHARED = (
     "checked_updates",
     "latest_updates",
     "identified_hits",
+    "forwarded_hits",
     "cleaned_export",
     "matched_orders",
     "planted_orders",

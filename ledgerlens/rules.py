@@ -3,6 +3,7 @@
 from datetime import datetime, timezone
 
 PURCHASE_EVENT = "purchase"
+REFUND_EVENT = "refund"
 
 # Order statuses under which the shop keeps no money.
 REVERSED_STATUSES = ("voided", "refunded", "cancelled")

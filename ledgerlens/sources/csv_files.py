@@ -6,10 +6,11 @@ an empty cell, and empty text is a pair of quotes.
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.sources.scratch import stash
 
 _DIALECT = {
     "header": True,
@@ -67,10 +68,19 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw files as ``file_name``, ``line_no`` and ``line_text``, for loading with a quarantine.
 
-    Numbering lines takes a file as a whole, so this suits archives of many modest files.
+    A large file is read in several splits. Each numbers its own lines, and is then moved up by the
+    line counts of the splits before it.
     """
-    files = spark.read.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    numbered = files.select("_metadata.file_name", F.posexplode(lines).alias("index", "line_text"))
-    line_no = (F.col("index") + 1).cast("bigint")
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+    split = ["file_name", "file_block_start"]
+    lines = stash(
+        spark.read.text(path).select(
+            *[f"_metadata.{name}" for name in split],
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, split).select("file_name", line_no, "line_text")

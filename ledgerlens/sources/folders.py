@@ -1,22 +1,24 @@
 """Look at folders through Hadoop, so that paths may lie on any file system Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path on it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent or a file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.isDirectory(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -24,7 +26,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
@@ -36,5 +38,5 @@ def partition_folder(spark: SparkSession, path: str, column: str, value: str) ->
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)

@@ -2,12 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_stashes: ContextVar[list[str]] = ContextVar("scoped_stashes")
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -18,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not on_one_machine(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="ledgerlens-")
         context.setCheckpointDir(folder)
@@ -37,11 +49,12 @@ def stash(rows: DataFrame) -> DataFrame:
     sees the true size in place of an estimate that would compound over the passes of a loop.
     """
     path = new_folder(rows.sparkSession, "stash")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    _scoped_stashes.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stash_counted(rows: DataFrame, **conditions) -> tuple[DataFrame, dict[str, int]]:
+def stash_counted(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """:func:`stash`, counting in the same pass all ``rows`` and those meeting each condition."""
     counts = Observation()
     measures = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
@@ -49,6 +62,23 @@ def stash_counted(rows: DataFrame, **conditions) -> tuple[DataFrame, dict[str, i
     return stored, counts.get
 
 
+@contextmanager
+def stash_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stash` creates inside the block, once the block ends.
+
+    Results may be lazy views of such tables, so fetch or store them inside the block.
+    """
+    created: list[str] = []
+    token = _scoped_stashes.set(created)
+    try:
+        yield
+    finally:
+        _scoped_stashes.reset(token)
+        for path in created:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint, for rows whose partitions and order must stay as they are."""
     shared_folder(rows.sparkSession)

@@ -41,11 +41,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Name rows for SQL clients and return the view.
+    """Name rows for SQL clients, and return what they will see.
 
-    This session sees it as ``name``, every other session of the application as
-    ``global_temp.name``.
+    A plain name is a view that lasts as long as the application: ``name`` in this session and
+    ``global_temp.name`` in all others. A name like ``database.name`` must outlast it, so the rows
+    replace that table of the catalog.
     """
+    if "." in name:
+        rows.write.mode("overwrite").saveAsTable(name)
+        return rows.sparkSession.table(name)
     rows.createOrReplaceTempView(name)
     rows.createOrReplaceGlobalTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

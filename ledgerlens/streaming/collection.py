@@ -1,6 +1,6 @@
 """Live jobs on the browser and server feeds.
 
-Both expect files in order of ``received_at``, give or take ``disorder_hours``, and forget hits
+They expect files in order of ``received_at``, give or take ``disorder_hours``, and forget hits
 after that long. How the files are grouped into batches does not change their result.
 """
 
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules
 from ledgerlens.functions.times import HOUR, MINUTE, floor_div
-from ledgerlens.operators.hits import assign_event_id, event_key, route_by_consent
+from ledgerlens.operators.hits import (
+    DEFAULT_TARGETS,
+    Target,
+    assign_event_id,
+    event_key,
+    forward_events,
+    route_by_consent,
+)
 from ledgerlens.sources.sinks import materialize, read_like, replace_partitions
 from ledgerlens.sources.upserts import UpsertTable
 from ledgerlens.streaming.runner import LiveJob, start_appending, start_batches
@@ -87,14 +94,26 @@ def _first_hits(batch: DataFrame) -> DataFrame:
     return first.drop("own_id", "is_new", "place")
 
 
+def forward_server_hits(
+    hits: DataFrame,
+    out_dir: str,
+    every: str | None = None,
+    targets: Sequence[Target] = DEFAULT_TARGETS,
+    disorder_hours: int = DISORDER_HOURS,
+) -> LiveJob:
+    """Append each server hit once to every target's folder of ``forwarded``."""
+    server_hits = _without_replays(hits.where(F.col("feed") == rules.SERVER_FEED), disorder_hours)
+    forwarded = forward_events(server_hits, targets)
+    query = start_appending(forwarded, out_dir, "forwarded", every, partition_by=["target"])
+    return LiveJob([query], lambda: read_like(forwarded, f"{out_dir}/forwarded"))
+
+
 def watch_server_feed(
     hits: DataFrame, out_dir: str, every: str | None = None, disorder_hours: int = DISORDER_HOURS
 ) -> LiveJob:
     """Count each feed's hits per quarter hour and keep ``outages`` current."""
     counts = (
-        hits.select("hit_id", "feed", "received_at")
-        .withWatermark("received_at", f"{disorder_hours} hours")
-        .dropDuplicates(["hit_id", "received_at"])
+        _without_replays(hits.select("hit_id", "feed", "received_at"), disorder_hours)
         .groupBy(F.window("received_at", "15 minutes"))
         .agg(
             F.count_if(F.col("feed") == rules.BROWSER_FEED).alias("browser_hits"),
@@ -135,6 +154,12 @@ def outage_spells(quarters: DataFrame) -> DataFrame:
     )
 
 
+def _without_replays(hits: DataFrame, disorder_hours: int) -> DataFrame:
+    """A replay repeats its arrival time too, so with that in the key old hits can be forgotten."""
+    watched = hits.withWatermark("received_at", f"{disorder_hours} hours")
+    return watched.dropDuplicates(["hit_id", "received_at"])
+
+
 def _received_late(hours: int) -> Column:
     delay = F.unix_micros("received_at") - F.col("event_timestamp")
     return F.coalesce(delay > hours * HOUR, F.lit(False))

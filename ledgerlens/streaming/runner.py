@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens import schemas
 from ledgerlens.sources.folders import is_file
+from ledgerlens.sources.scratch import on_one_machine
 from ledgerlens.sources.tables import table_path
 from ledgerlens.sources.upserts import UpsertTable
 
@@ -74,10 +75,12 @@ def stream_table(
     return read_arrivals(spark, table_path(data_dir, name), schemas.TABLES[name], batch_bytes)
 
 
-def start_appending(rows: DataFrame, out_dir: str, name: str, every: str | None) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, out_dir: str, name: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to the Parquet table ``name``, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
-    return _start(rows.sparkSession, writer, out_dir, name, every)
+    return _start(rows.sparkSession, writer.partitionBy(*partition_by), out_dir, name, every)
 
 
 def start_batches(
@@ -109,9 +112,13 @@ def _start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are only changed that long."""
-    missing = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if on_one_machine(spark):
+        # State partitions are never merged, and each is a store that commits in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -12,6 +12,14 @@ from ledgerlens.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import add_files
 
+# Makes small tables behave like huge ones: keys get split and partitions stay apart.
+CROWDED = {
+    SLICE_ROWS_SETTING: "4",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -49,14 +57,8 @@ def settings(spark, values: dict[str, str]):
 
 @pytest.fixture
 def crowded_spark(spark):
-    """The session as it behaves on huge tables: keys get split and partitions stay apart."""
-    values = {
-        SLICE_ROWS_SETTING: "4",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, values):
+    """The session under the ``CROWDED`` settings."""
+    with settings(spark, CROWDED):
         yield spark
 
 

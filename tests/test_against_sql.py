@@ -1,52 +1,39 @@
 """Every job that has a SQL statement returns exactly what the statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerlens.plans import sql
 from ledgerlens.plans.catalog import jobs
 from tests.compare import assert_same, expected
+from tests.conftest import CROWDED, settings
 from tests.plans import assert_plan_scales
 
-# Jobs that return rows even without input, or that store, loop or stream on the way.
-EMPTY_INPUT_JOBS = (
-    "reconcile_to_channel_health",
-    "incremental_reconcile",
-    "audit_event_shards",
-    "merge_intraday_purchases",
-    "intraday_daily_parity",
-    "export_ledger_csv",
-    "upsert_ledger",
-    "risk_priority",
-    "phantom_exposure",
-    "conservation_check",
-    "revenue_balance",
-    "revenue_bridge",
-    "ledger_summary",
-    "divergence_gate",
-    "leak_drift",
-    "match_window_sweep",
-    "stitch_visitor_identities",
-    "trace_redirect_chains",
-    "control_run_detection",
-    "stream_collect_and_route",
-)
 
+@pytest.fixture(scope="module", params=["shop", "awkward", "empty"])
+def runs(request, spark, data_root, awkward_dir, empty_dir):
+    """A data folder and the finished runs of the selected jobs on it.
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_the_shop_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    result = jobs()[name](spark, folder)
-    assert_same(result, expected(name, folder))
-    assert_plan_scales(result)
+    Small jobs mostly wait, so they run side by side. The awkward tables run with hot keys split.
+    """
+    tables = request.param
+    folder = {"shop": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[tables]
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    names = [params["name"] for params in selected if params["runs"] == tables]
 
+    def run(name):
+        result = jobs()[name](spark, folder)
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_tables_with_hot_keys_split(crowded_spark, awkward_dir, name):
-    wanted = expected(name, awkward_dir)
-    assert wanted.num_rows > 0
-    assert_same(jobs()[name](crowded_spark, awkward_dir), wanted)
+    with settings(spark, CROWDED if tables == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.parametrize("name", EMPTY_INPUT_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same(jobs()[name](spark, empty_dir), expected(name, empty_dir))
+@pytest.mark.parametrize("name", sql.names())
+def test_job_equals_its_statement(runs, empty_dir, name):
+    folder, finished = runs
+    result, rows = finished[name].result()
+    assert_same(rows, expected(name, folder))
+    assert rows.num_rows > 0 or folder == empty_dir
+    assert_plan_scales(result)

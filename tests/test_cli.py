@@ -21,7 +21,7 @@ def test_the_help_lists_every_job():
     [
         ("leak_drift d --cutover 2021-02-01", "cutover", datetime(2021, 2, 1, tzinfo=timezone.utc)),
         ("match_window_sweep d --windows 5 10", "windows", [5, 10]),
-        ("build_control_ledger d --suppress 0.2", "suppress", 0.2),
+        ("run_control_ledger i o --suppress 0.2", "suppress", 0.2),
         ("stream_reconcile d --out-dir o", "out_dir", "o"),
     ],
 )

@@ -8,11 +8,13 @@ import pytest
 
 from ledgerlens import schemas
 from ledgerlens.sources import csv_files, shards
-from ledgerlens.sources.scratch import shared_folder
+from ledgerlens.sources.folders import exists
+from ledgerlens.sources.scratch import shared_folder, stash, stash_scope
 from ledgerlens.sources.sinks import publish_view
 from ledgerlens.sources.tables import read_ledger
 from ledgerlens.sources.upserts import UpsertTable
 from tests.compare import assert_same
+from tests.conftest import settings
 from tests.rows import event, frame, order, tuples
 
 DAY = 86_400
@@ -77,6 +79,28 @@ def test_a_view_is_visible_to_other_sessions(spark):
     assert spark.newSession().sql("SELECT * FROM global_temp.three_rows").count() == 3
 
 
+def test_a_qualified_name_is_published_to_the_catalog(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS reports")
+    for count in (2, 3):
+        publish_view(spark.range(count), "reports.some_rows")
+    assert not spark.catalog.getTable("reports.some_rows").isTemporary
+    assert spark.sql("SELECT * FROM reports.some_rows").count() == 3
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("".join(f"{n if n % 7 else ''}\n" for n in range(1, 901)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = tuples(csv_files.read_csv_lines(spark, str(tmp_path)))
+    assert lines == [("long.csv", n, str(n) if n % 7 else "") for n in range(1, 901)]
+
+
+def test_a_scope_removes_its_own_stashes_and_no_others(spark):
+    outside = stash(spark.range(1)).inputFiles()
+    with stash_scope(spark):
+        inside = stash(spark.range(1)).inputFiles()
+    assert exists(spark, outside[0]) and not exists(spark, inside[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

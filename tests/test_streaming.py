@@ -20,6 +20,7 @@ INPUTS = {
     "stream_validate_intraday": ["intraday_events"],
     "stream_duplicate_fires": ["intraday_events"],
     "stream_collect_and_route": ["tag_hits"],
+    "stream_forward_events": ["tag_hits"],
     "stream_server_feed_outages": ["tag_hits"],
     "stream_reconcile": ["web_events", "ledger_orders"],
     "stream_divergence_alerts": ["web_events", "ledger_orders"],
