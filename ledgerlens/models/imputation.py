@@ -43,7 +43,7 @@ def estimate_revenue(training: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def predict_source(training: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add ``predicted_source``: the commonest ``utm_source`` of the most similar training purchases.
+    """Add ``predicted_source``: the commonest ``utm_source`` of similar training purchases.
 
     This is a back-off model. It is only counts, so any number of sources and contexts will do, and
     it falls back from the full context to parts of it and at last to the overall majority.
@@ -68,6 +68,10 @@ def predict_source(training: DataFrame, purchases: DataFrame) -> DataFrame:
             .groupBy("context")
             .agg(F.when(F.sum("votes") >= support, majority).alias(guesses[-1]))
         )
-        scored = lookup(scored.withColumn("context", context), table, ["context"], fact_count=size["rows"])
+        scored = lookup(
+            scored.withColumn("context", context), table, ["context"], fact_count=size["rows"]
+        )
     overall = counts.groupBy("utm_source").agg(votes).agg(majority).first()[0]
-    return scored.select(*purchases.columns, F.coalesce(*guesses, F.lit(overall)).alias("predicted_source"))
+    return scored.select(
+        *purchases.columns, F.coalesce(*guesses, F.lit(overall)).alias("predicted_source")
+    )

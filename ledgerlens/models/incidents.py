@@ -62,18 +62,18 @@ def _segment_hours(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Purchases, their repeats and orders per segment and hour, with stream clocks corrected."""
     browser = F.coalesce("browser", F.lit(rules.NOT_SET)).alias("browser")
     real_id = ~F.col("transaction_id").isin(*rules.PLACEHOLDER_IDS)
+    repeats = F.count_if(real_id) - F.count_distinct(F.when(real_id, F.col("transaction_id")))
     offsets = estimate_clock_offset(purchases, ledger).select("stream_id", "offset_hours")
     tracked = (
         purchases.groupBy(browser, "stream_id", _hour("event_timestamp_utc"))
-        .agg(
-            F.count("*").alias("purchases"),
-            (F.count_if(real_id) - F.count_distinct(F.when(real_id, F.col("transaction_id")))).alias(
-                "repeats"
-            ),
-        )
+        .agg(F.count("*").alias("purchases"), repeats.alias("repeats"))
         .join(offsets, "stream_id", "left")
         .withColumn("hour", F.col("hour") + or_zero("offset_hours"))
-        .groupingSets([["hour"], ["hour", "browser"], ["hour", "stream_id"], ["hour", *_SEGMENT]], "hour", *_SEGMENT)
+        .groupingSets(
+            [["hour"], ["hour", "browser"], ["hour", "stream_id"], ["hour", *_SEGMENT]],
+            "hour",
+            *_SEGMENT,
+        )
         .agg(F.sum("purchases").alias("purchases"), F.sum("repeats").alias("repeats"))
     )
     ordered = (
@@ -83,7 +83,9 @@ def _segment_hours(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("orders"))
     )
     tracked = stash(tracked)
-    streams = tracked.dropna(subset="stream_id").select(F.struct("browser").alias("of"), "stream_id")
+    streams = tracked.dropna(subset="stream_id").select(
+        F.struct("browser").alias("of"), "stream_id"
+    )
     per_stream = ordered.withColumn("of", F.struct("browser")).join(streams.distinct(), "of")
     return (
         tracked.unionByName(ordered, allowMissingColumns=True)
@@ -148,7 +150,9 @@ def _deviating_spans(hours: DataFrame) -> DataFrame:
         .where(F.col("height") > 0)
         .withColumn(
             "peak",
-            F.min_by("hour", F.struct(-F.col("height"), "hour")).over(Window.partitionBy(*series, "climb")),
+            F.min_by("hour", F.struct(-F.col("height"), "hour")).over(
+                Window.partitionBy(*series, "climb")
+            ),
         )
     )
     spans = (

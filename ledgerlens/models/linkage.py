@@ -96,7 +96,9 @@ def learn_weights(
     outcomes = {field: _agrees(field) for field in FIELDS}
     outcomes |= {str(bound): F.abs(_gap()) <= bound * SECOND for bound in GAP_BOUNDS}
     m = _shares(sure_pairs, outcomes)
-    m |= _shares(by_rule, {"digits": _digits(F.col("transaction_id")) == _digits(F.col("order_id"))})
+    m |= _shares(
+        by_rule, {"digits": _digits(F.col("transaction_id")) == _digits(F.col("order_id"))}
+    )
     u, larger_side = _chance_shares(purchases, orders)
 
     def grades(share: dict[str, float]) -> list[float]:
@@ -134,7 +136,9 @@ def _order_records(ledger: DataFrame) -> DataFrame:
 
 def _purchase_records(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Purchase events with id and amount read from any slot, and their stream's clock corrected."""
-    any_id = F.coalesce(param("transaction_id"), param("transaction_id", "int_value").cast("string"))
+    any_id = F.coalesce(
+        param("transaction_id"), param("transaction_id", "int_value").cast("string")
+    )
     slots = ("int_value", "double_value", "string_value")
     any_amount = F.coalesce(*[param("value", slot).try_cast(PRICE) for slot in slots])
     details = [
@@ -159,11 +163,12 @@ def _purchase_records(events: DataFrame, orders: DataFrame) -> DataFrame:
 def _unmatched(
     records: DataFrame, key: tuple[str, ...], other_side: DataFrame, by_rule: DataFrame
 ) -> DataFrame:
-    """The distinct records that neither an id, exact or normalized, nor the time rule has paired."""
+    """The distinct records that no id, exact or normalized, and no time rule has paired."""
     known_ids = other_side.select("normalized_id").distinct()
     unknown = lookup(records, known_ids, ["normalized_id"], "left_anti")
     distinct = unknown.select(*key, *FIELDS, "at").distinct().withColumn("key", F.struct(*key))
-    return distinct.join(by_rule.select(F.struct(*key).alias("key")), "key", "left_anti").drop("key")
+    paired = by_rule.select(F.struct(*key).alias("key"))
+    return distinct.join(paired, "key", "left_anti").drop("key")
 
 
 def _sure_pairs(purchases: DataFrame, orders: DataFrame) -> DataFrame:
@@ -213,7 +218,9 @@ def _chance_shares(purchases: DataFrame, orders: DataFrame) -> tuple[dict[str, f
         .agg(total(F.col("a").cast("double") * F.col("b")), total("a"), total("b"))
         .collect()
     )
-    shares = dict.fromkeys(values, 0.5) | {name: (same + 1) / (a * b + 2) for name, same, a, b in counted}
+    shares = dict.fromkeys(values, 0.5) | {
+        name: (same + 1) / (a * b + 2) for name, same, a, b in counted
+    }
     return shares, max((max(a, b) for *_, a, b in counted), default=0)
 
 
@@ -246,19 +253,26 @@ def _candidates(
     offers = orders.select(F.struct("*").alias("order"), or_zero("at").alias("at"))
     for field in FIELDS:
         asked, offered = (F.concat(F.lit("="), f"{side}.{field}") for side in ("purchase", "order"))
-        ways = F.when(asked.isNull(), F.lit([_ANY])).otherwise(F.array(asked, F.lit(_MISSING), F.lit(_ANY)))
+        ways = F.when(asked.isNull(), F.lit([_ANY])).otherwise(
+            F.array(asked, F.lit(_MISSING), F.lit(_ANY))
+        )
         gain = (
             F.when(F.col(field) == asked, weights.agree[field])
             .when(asked.isNotNull() & (F.col(field) == _ANY), weights.differ[field])
             .otherwise(0.0)
         )
         askers = askers.withColumn(field, F.explode(ways)).withColumn("hope", F.col("hope") + gain)
-        offers = offers.withColumn(field, F.explode(F.array(F.coalesce(offered, F.lit(_MISSING)), F.lit(_ANY))))
+        offers = offers.withColumn(
+            field, F.explode(F.array(F.coalesce(offered, F.lit(_MISSING)), F.lit(_ANY)))
+        )
 
     needed = math.log(min_probability / (1 - min_probability))
     timeline = (
         askers.where(F.col("hope") >= needed)
-        .unionByName(offers.groupBy(*FIELDS, "at").agg(F.max("order").alias("order")), allowMissingColumns=True)
+        .unionByName(
+            offers.groupBy(*FIELDS, "at").agg(F.max("order").alias("order")),
+            allowMissingColumns=True,
+        )
         .withColumn("direction", F.explode(F.lit([1, -1])))
     )
     position = F.col("at") * F.col("direction")

@@ -40,9 +40,10 @@ def suppression_risk(
 def reversal_risk(training: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``reversal_probability``, from the way of paying, guest checkout and the price."""
     priced = F.col("total_price") > 0
+    price_level = F.round(F.log(F.col("total_price") / _TYPICAL_PRICE), 1)
     features = Features(
         {"gateway": F.col("gateway"), "guest": F.col("customer_id").isNull(), "priced": priced},
-        measure=F.when(priced, F.round(F.log(F.col("total_price") / _TYPICAL_PRICE), 1)).otherwise(0),
+        measure=F.when(priced, price_level).otherwise(0),
     )
     chance = fit_probability(training.dropna(subset="financial_status"), is_reversed(), features)
     return orders.withColumn("reversal_probability", chance)

@@ -11,16 +11,12 @@ from ledgerlens.functions.labels import is_purchase_event
 from ledgerlens.functions.params import SLOTS, param, repeats_any_key, tracked_revenue
 from ledgerlens.functions.times import SECOND, utc_date
 
-_SHARD_FORMAT = "yyyyMMdd"
-
 
 def audit_event_shards(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row per calendar day, showing shards that are missing, thin or hold other days' events."""
-    calendar = events.sparkSession.range(0, (last_day - first_day).days + 1, 1, 1).select(
-        F.date_format(F.date_add(F.lit(first_day), F.col("id").cast("int")), _SHARD_FORMAT).alias(
-            "event_date"
-        )
-    )
+    """One row per calendar day, showing shards that are missing, thin or hold other days."""
+    days = events.sparkSession.range(0, (last_day - first_day).days + 1, 1, 1)
+    nth_day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
+    calendar = days.select(F.date_format(nth_day, "yyyyMMdd").alias("event_date"))
     day = utc_date(F.timestamp_micros("event_timestamp"))
     day_number = F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
     shards = events.groupBy("event_date").agg(
@@ -66,7 +62,9 @@ def intraday_daily_parity(daily: DataFrame, intraday: DataFrame) -> DataFrame:
         finished.select(*identity, F.lit(True).alias("is_daily"))
         .union(intraday.select(*identity, F.lit(False)))
         .groupBy(*identity)
-        .agg(F.count_if("is_daily").alias("daily"), F.count_if(~F.col("is_daily")).alias("intraday"))
+        .agg(
+            F.count_if("is_daily").alias("daily"), F.count_if(~F.col("is_daily")).alias("intraday")
+        )
     )
     in_daily, in_intraday = F.col("daily") > 0, F.col("intraday") > 0
     names = events.groupBy("event_date", "event_name").agg(

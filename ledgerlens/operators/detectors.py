@@ -1,4 +1,4 @@
-"""One detector per failure mode. Each returns the offending rows, and their findings may overlap."""
+"""One detector per failure mode. Each returns the offending rows; findings may overlap."""
 
 from collections.abc import Sequence
 
@@ -97,7 +97,9 @@ def duplicate_fire_causes(purchases: DataFrame) -> DataFrame:
 def unreported_refunds(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """The phantom ids for which the tracker has no refund event, and so still shows revenue."""
     sales = events.where(F.col("event_name").isin(rules.PURCHASE_EVENT, rules.REFUND_EVENT)).select(
-        "event_name", param("transaction_id").alias("transaction_id"), tracked_revenue().alias("value")
+        "event_name",
+        param("transaction_id").alias("transaction_id"),
+        tracked_revenue().alias("value"),
     )
     tallies = per_transaction(
         sales.dropna(subset="transaction_id"),
@@ -107,7 +109,9 @@ def unreported_refunds(events: DataFrame, ledger: DataFrame) -> DataFrame:
         reversed_revenue=money_total("total_price", is_reversed()),
     )
     unreported = tallies.where((F.col("mode") == rules.PHANTOM) & (F.col("refunds") == 0))
-    return unreported.select("transaction_id", "purchase_rows", "tracked_revenue", "reversed_revenue")
+    return unreported.select(
+        "transaction_id", "purchase_rows", "tracked_revenue", "reversed_revenue"
+    )
 
 
 def amount_mismatches(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -208,7 +212,13 @@ def sample_discrepancies(
     picks = ids.withColumn("pick", F.row_number().over(by_luck)).where(F.col("pick") <= size)
     return (
         picks.unionByName(ids.groupBy("mode", "day").count(), allowMissingColumns=True)
-        .select("mode", "day", "pick", "transaction_id", F.max("count").over(stratum).alias("population"))
+        .select(
+            "mode",
+            "day",
+            "pick",
+            "transaction_id",
+            F.max("count").over(stratum).alias("population"),
+        )
         .dropna(subset="pick")
     )
 

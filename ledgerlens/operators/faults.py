@@ -152,7 +152,9 @@ def score_detection(control_ledger: DataFrame, classified: DataFrame) -> DataFra
     ids = (
         planted.union(detected)
         .groupBy("transaction_id", "mode")
-        .agg(F.bool_or("is_planted").alias("planted"), (~F.bool_and("is_planted")).alias("detected"))
+        .agg(
+            F.bool_or("is_planted").alias("planted"), (~F.bool_and("is_planted")).alias("detected")
+        )
     )
 
     def score(mode: str) -> Column:

@@ -81,13 +81,15 @@ def route_by_consent(hits: DataFrame) -> DataFrame:
     both consents are given.
     """
     may_advertise = is_granted("ad_storage")
-    destinations = F.when(may_advertise, F.lit([ANALYTICS, ADVERTISING])).otherwise(F.lit([ANALYTICS]))
+    allowed = F.when(may_advertise, F.lit([ANALYTICS, ADVERTISING])).otherwise(F.lit([ANALYTICS]))
     fully_consented = may_advertise & is_granted("analytics_storage")
-    routed = hits.withColumn("destination", F.explode(destinations)).withColumn(
+    routed = hits.withColumn("destination", F.explode(allowed)).withColumn(
         "anonymized", (F.col("destination") == ANALYTICS) & ~fully_consented
     )
     identified = ~F.col("anonymized")
-    return routed.withColumns({name: F.when(identified, F.col(name)) for name in IDENTIFYING_COLUMNS})
+    return routed.withColumns(
+        {name: F.when(identified, F.col(name)) for name in IDENTIFYING_COLUMNS}
+    )
 
 
 def forward_events(hits: DataFrame, targets: Sequence[Target] = DEFAULT_TARGETS) -> DataFrame:

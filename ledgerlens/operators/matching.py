@@ -105,7 +105,9 @@ def _settle_blocks(items: DataFrame, item_count: int, reach: int, shifted: bool)
     into_block = F.pmod(F.col("at") + (width // 2 if shifted else 0), F.lit(width))
     blocked = items.withColumn("block_start", F.col("at") - into_block)
     bundles = max(item_count // _ITEMS_PER_BUNDLE, _MIN_BUNDLES)
-    bundled = blocked.withColumn("bundle", F.pmod(F.xxhash64("amount", "block_start"), F.lit(bundles)))
+    bundled = blocked.withColumn(
+        "bundle", F.pmod(F.xxhash64("amount", "block_start"), F.lit(bundles))
+    )
     settle = nearest_pairs.settle_blocks
     settled = bundled.groupBy("bundle").applyInArrow(
         lambda table: settle(table, width, reach), bundled.schema

@@ -130,13 +130,13 @@ def suppression_by_browser(
     purchases: DataFrame, ledger: DataFrame, cutover: datetime = rules.CUTOVER
 ) -> DataFrame:
     """Untracked orders per browser and operating system, before and after a cutover."""
-    created = F.col("created_at_utc")
+    is_before = F.col("created_at_utc") < cutover
     groups = _suppression(
         purchases,
         ledger,
         browser=F.col("browser"),
         operating_system=F.col("operating_system"),
-        period=F.when(created < cutover, "before").when(created.isNull(), "undated").otherwise("after"),
+        period=F.when(is_before, "before").when(~is_before, "after").otherwise("undated"),
     )
     return groups.withColumn("suppressed_pct", percent(F.col("suppressed"), F.col("order_count")))
 

@@ -31,7 +31,9 @@ def settle_blocks(items: pa.Table, width: int, reach: int) -> pa.Table:
 
     matched, orders = take([event for event, _ in pairs]), take([order for _, order in pairs])
     for name in ORDER_FIELDS:
-        matched = matched.set_column(items.column_names.index(name), items.field(name), orders[name])
+        matched = matched.set_column(
+            items.column_names.index(name), items.field(name), orders[name]
+        )
     return pa.concat_tables([matched, take(doubtful)])
 
 

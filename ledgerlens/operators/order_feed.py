@@ -25,7 +25,7 @@ UPDATE_COLUMNS = (
 
 
 def parse_order_time(messages: DataFrame, column: str, strict: bool = False) -> DataFrame:
-    """Add ``<column>_utc`` from ISO 8601 text. Malformed text is null, or an error if ``strict``."""
+    """Add ``<column>_utc`` from ISO 8601 text. Bad text gives null, or an error if ``strict``."""
     text = F.col(column)
     instant = parse_iso_time(text)
     if strict:

@@ -41,9 +41,8 @@ def channel_reach(sketches: DataFrame) -> DataFrame:
         F.sum("events").alias("events"),
         F.theta_union_agg("visitor_sketch", REACH_SKETCH_BITS).alias("visitor_sketch"),
     )
-    return sketches.unionByName(period).select(
-        "source", "event_date", "events", F.theta_sketch_estimate("visitor_sketch").alias("visitors")
-    )
+    visitors = F.theta_sketch_estimate("visitor_sketch").alias("visitors")
+    return sketches.unionByName(period).select("source", "event_date", "events", visitors)
 
 
 def id_overlap(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -96,7 +95,9 @@ def hot_keys(events: DataFrame, share: float = 0.01) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {tracked_items})").alias("sketch"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")
-    counted = merged.select("kind", F.inline(leaders).alias("key_value", "estimated_rows"), "total_rows")
+    counted = merged.select(
+        "kind", F.inline(leaders).alias("key_value", "estimated_rows"), "total_rows"
+    )
     return counted.where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)
 
 
@@ -111,10 +112,10 @@ def match_lag_quantiles(
     tracked = purchases.select(
         "transaction_id", "stream_id", F.unix_micros("event_timestamp_utc").alias("tracked_at")
     )
-    ordered = ledger.select("order_id", F.unix_micros("created_at_utc").alias("ordered_at")).dropna()
+    ordered = ledger.select("order_id", F.unix_micros("created_at_utc").alias("ordered_at"))
     pairs = pair_rows(
         _condense_crowded(tracked, ["transaction_id", "stream_id"], "tracked_at", "purchases"),
-        _condense_crowded(ordered, ["order_id"], "ordered_at", "orders"),
+        _condense_crowded(ordered.dropna(), ["order_id"], "ordered_at", "orders"),
         ["transaction_id"],
         ["order_id"],
     )
@@ -157,9 +158,9 @@ def _distinct_sketch(text: Column, bits: int) -> Column:
 
 def _condense(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Replace each group by evenly ranked values of it, whose weights add up to its size."""
-    ranks = F.expr(
-        f"array({', '.join(f'{(i + 0.5) / _QUANTILE_POINTS}D' for i in range(_QUANTILE_POINTS))})"
-    )
+    middles = [(index + 0.5) / _QUANTILE_POINTS for index in range(_QUANTILE_POINTS)]
+    # One parsed expression is far quicker to build than hundreds of literals.
+    ranks = F.expr(f"array{tuple(middles)}").cast("array<double>")
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("size"), F.percentile_approx(value, ranks, 10_000).alias("points")
     )
@@ -177,4 +178,6 @@ def _condense_crowded(rows: DataFrame, keys: Sequence[str], value: str, weight:
     sizes = rows.groupBy(*keys).count()
     crowded = hottest(sizes.where(F.col("count") > 2 * _QUANTILE_POINTS), F.col("count"))
     ordinary = rows.join(crowded, keys, "left_anti").withColumn(weight, F.lit(1).cast("bigint"))
-    return ordinary.unionByName(_condense(rows.join(crowded, keys, "left_semi"), keys, value, weight))
+    return ordinary.unionByName(
+        _condense(rows.join(crowded, keys, "left_semi"), keys, value, weight)
+    )

@@ -97,7 +97,9 @@ def pair_rows(
     grid = _plan_grid(left.select(*left_keys), right.select(*right_keys))
     lines = _deal(left, left_keys, grid, own="left", other="right")
     columns = _deal(right, right_keys, grid, own="right", other="left")
-    equal = zip([*left_keys, "_left_own", "_left_other"], [*right_keys, "_right_other", "_right_own"])
+    equal = zip(
+        [*left_keys, "_left_own", "_left_other"], [*right_keys, "_right_other", "_right_own"]
+    )
     joined = lines.join(
         columns, [F.col(a) == F.col(b) for a, b in equal], "full" if keep_unpaired else "inner"
     )

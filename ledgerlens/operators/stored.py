@@ -139,7 +139,9 @@ class PurchasesByDate:
         return stored.fillna({"event_date": ""})
 
     def _replace_dates(self, events: DataFrame, origin: str) -> DataFrame:
-        columns = ("transaction_id", "ga4_revenue", "event_date", "event_timestamp_utc", "utm_source")
+        columns = (
+            "transaction_id", "ga4_revenue", "event_date", "event_timestamp_utc", "utm_source"
+        )
         purchases = stash(stage_purchases(events).select(*columns, F.lit(origin).alias("origin")))
         replace_partitions(purchases, self._rows, ["event_date"])
         return purchases

@@ -77,7 +77,9 @@ def match_window_sweep(
         .withColumns({"near_purchases": F.col("purchases"), "near_orders": F.col("orders")})
     )
     repeated = shared.where(~single).select("transaction_id")
-    swept = _sweep(lookup(dated, repeated, ["transaction_id"], "left_semi").select("*", each_window))
+    swept = _sweep(
+        lookup(dated, repeated, ["transaction_id"], "left_semi").select("*", each_window)
+    )
     everything = instants.agg(
         total("purchases").alias("all_purchases"), total("orders").alias("all_orders")
     ).select("*", each_window)

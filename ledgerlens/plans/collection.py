@@ -61,7 +61,9 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def server_recovered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each order missing from analytics whether the server feed can make up for it."""
-    return hits.server_recovered_orders(*inputs.both_sides(spark, data_dir), _hit_log(spark, data_dir))
+    return hits.server_recovered_orders(
+        *inputs.both_sides(spark, data_dir), _hit_log(spark, data_dir)
+    )
 
 
 def conversion_retractions(

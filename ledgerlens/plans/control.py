@@ -67,7 +67,9 @@ def control_run_detection(
     """
     out_dir = inputs.output_folder(spark, out_dir)
     export, ledger_files = f"{out_dir}/purchases_csv", f"{out_dir}/control_ledger_csv"
-    kept = materialize(dedupe_purchases(inputs.purchases(spark, data_dir)), f"{out_dir}/kept_purchases")
+    kept = materialize(
+        dedupe_purchases(inputs.purchases(spark, data_dir)), f"{out_dir}/kept_purchases"
+    )
     csv_files.write_transactions_csv(kept, export)
 
     # Ids are not stripped here: a changed id would be a fault that nobody planted.
@@ -75,7 +77,9 @@ def control_run_detection(
     planted = faults.inject_faults(exported, suppress, reverse, seed, faults.unused_prefix(kept))
     csv_files.write_ledger_csv(planted, ledger_files)
 
-    ledger = materialize(csv_files.read_ledger_csv(spark, ledger_files), f"{out_dir}/control_ledger")
+    ledger = materialize(
+        csv_files.read_ledger_csv(spark, ledger_files), f"{out_dir}/control_ledger"
+    )
     classified = classify_integrity(reconcile(kept, ledger))
     return faults.score_detection(ledger, materialize(classified, f"{out_dir}/control_classified"))
 
@@ -115,14 +119,22 @@ def derive_matched_orders(
 
 
 def bootstrap_unmatched_orders(
-    spark: SparkSession, data_dir: str, *, rate: float = rules.SUPPRESSION_RATE, seed: int = rules.SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rate: float = rules.SUPPRESSION_RATE,
+    seed: int = rules.SEED,
 ) -> DataFrame:
     """Make untracked orders whose times are resampled from the shop's real ledger."""
     return faults.bootstrap_unmatched_orders(inputs.ledger(spark, data_dir), rate, seed)
 
 
 def combine_orders(
-    spark: SparkSession, data_dir: str, *, rate: float = rules.SUPPRESSION_RATE, seed: int = rules.SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rate: float = rules.SUPPRESSION_RATE,
+    seed: int = rules.SEED,
 ) -> DataFrame:
     """Add such untracked orders to the real ledger, to rehearse the alerts on realistic data."""
     planted = bootstrap_unmatched_orders(spark, data_dir, rate=rate, seed=seed)

@@ -9,7 +9,9 @@ from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_table
 
 
-def approx_channel_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_channel_reach(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate each source's visitors per day and overall, from the stored ``reach_sketches``."""
     daily = sketches.daily_reach_sketches(read_table(spark, data_dir, "web_events"))
     stored = materialize(daily, f"{inputs.output_folder(spark, out_dir)}/reach_sketches")

@@ -16,6 +16,8 @@ from ledgerlens.sources.tables import read_table, table_path
 
 _log = logging.getLogger(__name__)
 
+_EVENT = ("event_date", "event_timestamp", "event_name", "user_pseudo_id")
+
 _COMMON_PARAMS = {
     "page_location": ("page_location", "string_value"),
     "page_referrer": ("page_referrer", "string_value"),
@@ -46,7 +48,9 @@ def run_staging(
     flat, counts = stash_counted(flat, ambiguous=is_ambiguous)
     materialize(flat.where(is_ambiguous), f"{out_dir}/repeated_keys")
     if counts["ambiguous"]:
-        _log.warning("%d purchases repeat a key; see %s/repeated_keys", counts["ambiguous"], out_dir)
+        _log.warning(
+            "%d purchases repeat a key; see %s/repeated_keys", counts["ambiguous"], out_dir
+        )
     purchases = flat.dropna(subset="transaction_id").select(*staging.PURCHASE_COLUMNS)
     return materialize(purchases, f"{out_dir}/purchases")
 
@@ -73,9 +77,7 @@ def scan_events(
 ) -> DataFrame:
     """List the events of a date range with their visitor, stream and traffic source."""
     events = shards.scan_events(spark, table_path(data_dir, "web_events"), start, end)
-    return events.select(
-        "event_date", "event_timestamp", "event_name", "user_pseudo_id", "stream_id", "traffic_source.*"
-    )
+    return events.select(*_EVENT, "stream_id", "traffic_source.*")
 
 
 def audit_event_shards(
@@ -90,9 +92,7 @@ def extract_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the commonly used parameters of every event into typed columns."""
     events = staging.extract_params(read_table(spark, data_dir, "web_events"), _COMMON_PARAMS)
     repeated = (staging.ambiguous_keys(_COMMON_PARAMS) != "").alias("repeated_key")
-    return events.select(
-        "event_date", "event_timestamp", "event_name", "user_pseudo_id", *_COMMON_PARAMS, repeated
-    )
+    return events.select(*_EVENT, *_COMMON_PARAMS, repeated)
 
 
 def normalize_event_time(

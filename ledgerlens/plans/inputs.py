@@ -17,7 +17,9 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ledger(spark, table_path(data_dir, "ledger_orders"))
 
 
-def both_sides(spark: SparkSession, data_dir: str, **staging_options) -> tuple[DataFrame, DataFrame]:
+def both_sides(
+    spark: SparkSession, data_dir: str, **staging_options
+) -> tuple[DataFrame, DataFrame]:
     """:func:`purchases` and :func:`ledger`."""
     return purchases(spark, data_dir, **staging_options), ledger(spark, data_dir)
 

@@ -46,7 +46,9 @@ def parse_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_feed.parse_order_time(messages, "created_at")
 
 
-def parse_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def parse_order_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Type each order message once into ``updates``; malformed ones go raw to ``quarantine``."""
     out_dir = inputs.output_folder(spark, out_dir)
     messages = read_table(spark, data_dir, "order_updates")
@@ -54,7 +56,9 @@ def parse_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     typed = order_feed.typed_updates(checked)
     is_valid = F.col("problem").isNull()
     materialize(typed.where(is_valid).drop("problem"), f"{out_dir}/updates")
-    materialize(checked.where(~is_valid).select(*messages.columns, "problem"), f"{out_dir}/quarantine")
+    materialize(
+        checked.where(~is_valid).select(*messages.columns, "problem"), f"{out_dir}/quarantine"
+    )
     return typed
 
 
@@ -62,14 +66,18 @@ def upsert_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge the change feed into the stored ``ledger``; invalid messages go to ``quarantine``."""
     out_dir = inputs.output_folder(spark, out_dir)
     messages = read_table(spark, data_dir, "order_updates")
-    append_new(order_feed.invalid_updates(messages).distinct(), f"{out_dir}/quarantine", ["update_id"])
+    append_new(
+        order_feed.invalid_updates(messages).distinct(), f"{out_dir}/quarantine", ["update_id"]
+    )
     ledger = StoredLedger(spark, f"{out_dir}/ledger")
     ledger.start_from(inputs.ledger(spark, data_dir))
     ledger.apply(order_feed.valid_updates(messages))
     return ledger.read()
 
 
-def order_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_status_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replace ``status_history``, from which a report can be reproduced as of any moment."""
     history = order_feed.order_status_history(inputs.valid_updates(spark, data_dir))
     return materialize(history, f"{inputs.output_folder(spark, out_dir)}/status_history")

@@ -43,7 +43,9 @@ def stream_collect_and_route(
     """Deliver one copy of each arriving event to the destinations that its consent allows."""
     hits = stream_table(spark, data_dir, "tag_hits", batch_bytes=None)
     routed = collection.collect_and_route([hits], output_folder(spark, out_dir), every).wait()
-    return routed.select("hit_id", "destination", "event_id", "feed", "user_pseudo_id", "ip_address")
+    return routed.select(
+        "hit_id", "destination", "event_id", "feed", "user_pseudo_id", "ip_address"
+    )
 
 
 def stream_forward_events(

@@ -18,7 +18,9 @@ from ledgerlens.sources.tables import read_table
 TRAIN_UNTIL = datetime(2021, 1, 25, tzinfo=timezone.utc)
 
 
-def suppression_risk_model(spark: SparkSession, data_dir: str, *, hold_out_every: int = 5) -> DataFrame:
+def suppression_risk_model(
+    spark: SparkSession, data_dir: str, *, hold_out_every: int = 5
+) -> DataFrame:
     """Score the chance of going untracked on held-out days, learning from the other days.
 
     A day is held out if its number in the month is a multiple of ``hold_out_every``.
@@ -26,7 +28,9 @@ def suppression_risk_model(spark: SparkSession, data_dir: str, *, hold_out_every
     orders = read_table(spark, data_dir, "ledger_orders")
     held_out = F.dayofmonth(utc_date("created_at_utc")) % hold_out_every == 0
     scored = order_risk.suppression_risk(orders.where(~held_out), orders.where(held_out))
-    return scored.select("order_id", "created_at_utc", "browser", "has_ga4_match", "miss_probability")
+    return scored.select(
+        "order_id", "created_at_utc", "browser", "has_ga4_match", "miss_probability"
+    )
 
 
 def reversal_risk_model(
@@ -51,7 +55,9 @@ def missing_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = inputs.purchases(spark, data_dir, extra_params={**basket, **FRACTIONAL_REVENUE_PARAM})
     fractional = finite(F.col("fractional_revenue"))
     held_out = F.when(fractional > 0, fractional).alias("held_out_value")
-    purchases = stash(staged.select("transaction_id", "event_timestamp_utc", *basket, held_out, "ga4_revenue"))
+    purchases = stash(
+        staged.select("transaction_id", "event_timestamp_utc", *basket, held_out, "ga4_revenue")
+    )
     unpriced = purchases.where(or_zero("ga4_revenue") <= 0).drop("ga4_revenue")
     return imputation.estimate_revenue(purchases, unpriced)
 

@@ -83,7 +83,9 @@ def label_join_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_revenue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """List both amounts of every reconciled row and how far the tracker fell short."""
-    amounts = _reconciled(spark, data_dir, ["transaction_id", "ga4_revenue"], ["order_id", "total_price"])
+    amounts = _reconciled(
+        spark, data_dir, ["transaction_id", "ga4_revenue"], ["order_id", "total_price"]
+    )
     return reconcile.add_revenue_delta(amounts.drop("join_bucket"))
 
 
@@ -120,7 +122,9 @@ def incremental_reconcile(
     A new load starts at each shard date in ``cuts``. The last one also takes the undated orders.
     """
     table = RunningReconciliation(spark, f"{inputs.output_folder(spark, out_dir)}/transactions")
-    spans = {f"{a or 'start'} to {b or 'end'}": (a, b) for a, b in pairwise([None, *sorted(cuts), None])}
+    spans = {
+        f"{a or 'start'} to {b or 'end'}": (a, b) for a, b in pairwise([None, *sorted(cuts), None])
+    }
     if not set(table.loads_done()) <= set(spans):
         raise ValueError(f"the table was started with other loads: {table.loads_done()}")
 
@@ -142,7 +146,9 @@ def _reconciled(
 ) -> DataFrame:
     """Purchases are stashed so that finding the hot ids costs no second scan of the event log."""
     purchases, ledger = inputs.both_sides(spark, data_dir)
-    return reconcile.reconcile(stash(purchases.select(*purchase_columns)), ledger.select(*order_columns))
+    return reconcile.reconcile(
+        stash(purchases.select(*purchase_columns)), ledger.select(*order_columns)
+    )
 
 
 def _publish(reconciled: DataFrame, prefix: str) -> DataFrame:

@@ -124,7 +124,9 @@ def gated_kpi_publish(
     return days
 
 
-def leak_drift(spark: SparkSession, data_dir: str, *, cutover: datetime = rules.CUTOVER) -> DataFrame:
+def leak_drift(
+    spark: SparkSession, data_dir: str, *, cutover: datetime = rules.CUTOVER
+) -> DataFrame:
     """Measure how each failure rate changed when server-side collection took over."""
     return monitoring.leak_drift(*inputs.both_sides(spark, data_dir), cutover)
 

@@ -121,7 +121,9 @@ def watch_server_feed(
         )
         .select(F.col("window.start").alias("quarter_start"), "browser_hits", "server_hits")
     )
-    quarters = UpsertTable(hits.sparkSession, f"{out_dir}/quarters", counts.schema, ["quarter_start"])
+    quarters = UpsertTable(
+        hits.sparkSession, f"{out_dir}/quarters", counts.schema, ["quarter_start"]
+    )
     path = f"{out_dir}/outages"
 
     def refresh(changes: DataFrame, batch_id: int) -> None:

@@ -37,7 +37,9 @@ def validate_events(events: DataFrame, out_dir: str, every: str | None = None) -
             F.count_if(F.greatest(*faults)).alias("faulty"),
         )
     )
-    table = UpsertTable(events.sparkSession, f"{out_dir}/hourly_faults", hourly.schema, ["hour_start"])
+    table = UpsertTable(
+        events.sparkSession, f"{out_dir}/hourly_faults", hourly.schema, ["hour_start"]
+    )
     queries = [
         start_appending(quarantined, out_dir, "quarantine", every),
         start_batches(hourly, upsert_into(table), out_dir, "hourly_faults", every),

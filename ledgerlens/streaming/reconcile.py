@@ -124,13 +124,15 @@ def _current(outcomes: DataFrame) -> DataFrame:
     """All outcomes but the unpaired rows that a later batch found a partner for."""
 
     def side(is_order: bool, key: str, time: str) -> Column:
-        return F.struct(F.lit(is_order).alias("is_order"), F.col(key).alias("id"), F.col(time).alias("at"))
+        return F.struct(
+            F.lit(is_order).alias("is_order"), F.col(key).alias("id"), F.col(time).alias("at")
+        )
 
     purchase = side(False, "ga4_transaction_id", "ga4_event_timestamp_utc")
     order = side(True, "shopify_order_id", "shopify_timestamp")
-    paired_later = outcomes.where("ends_a_wait").select(F.inline(F.array(purchase, order))).distinct()
+    paired_later = outcomes.where("ends_a_wait").select(F.inline(F.array(purchase, order)))
     is_pair = F.col("ends_a_wait").isNotNull()
     own_side = F.when(F.col("ga4_transaction_id").isNotNull(), purchase).otherwise(order)
     unpaired = outcomes.where(~is_pair).select(*OUTCOME_COLUMNS, F.inline(F.array(own_side)))
-    waiting = lookup(unpaired, paired_later, ["is_order", "id", "at"], "left_anti")
+    waiting = lookup(unpaired, paired_later.distinct(), ["is_order", "id", "at"], "left_anti")
     return outcomes.where(is_pair).select(*OUTCOME_COLUMNS).union(waiting.select(*OUTCOME_COLUMNS))

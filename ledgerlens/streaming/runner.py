@@ -96,7 +96,7 @@ def start_batches(
 
 
 def upsert_into(table: UpsertTable) -> Callable[[DataFrame, int], None]:
-    """A handler for :func:`start_batches`. A replayed batch writes the same rows over themselves."""
+    """A handler for :func:`start_batches`. A replayed batch just writes the same rows again."""
     return lambda changes, batch_id: table.upsert(changes, f"batch {batch_id}")
 
 

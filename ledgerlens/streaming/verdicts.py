@@ -27,7 +27,9 @@ def watch_divergence(
         stack_conversions(purchases, orders)
         .groupBy(F.window("occurred_at", "1 hour", "15 minutes"))
         .agg(*divergence_measures(threshold_pct))
-        .select(F.col("window.start").alias("window_start"), "purchase_count", "order_count", "alert")
+        .select(
+            F.col("window.start").alias("window_start"), "purchase_count", "order_count", "alert"
+        )
     )
     table = UpsertTable(
         purchases.sparkSession, f"{out_dir}/divergence_windows", windows.schema, ["window_start"]
@@ -61,7 +63,9 @@ def correct_phantoms(
     mode = failure_mode(F.lit(True), F.col("updated_at_utc").isNotNull(), is_reversed())
     verdicts = (
         transactions.where("tracked")
-        .select("transaction_id", "tracked_revenue", "latest.financial_status", "latest.updated_at_utc")
+        .select(
+            "transaction_id", "tracked_revenue", "latest.financial_status", "latest.updated_at_utc"
+        )
         .withColumn("mode", mode)
     )
     table = UpsertTable(

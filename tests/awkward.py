@@ -28,7 +28,9 @@ _ADDRESSES = [
     "app://",
     None,
 ]
-_REFERRERS = ["https://ads.find.example/x", "find.example", "FIND.example", "a.b b.a", "axb", "", None]
+_REFERRERS = [
+    "https://ads.find.example/x", "find.example", "FIND.example", "a.b b.a", "axb", "", None
+]
 
 
 class _Maker:
@@ -38,10 +40,14 @@ class _Maker:
 
     def seconds(self) -> float:
         base = self.pick([-5, 0, 0, 0, 1, 2, 8, 11, 26, 27, 30]) * DAY + self.pick([0, 0, -36_000])
-        return base + self.pick([0, 0, 1, 30, 31, 300, 300.9, 301, -301, -1e-6, 1800, 1800.000001, 3600, 18_000])
+        return base + self.pick(
+            [0, 0, 1, 30, 31, 300, 300.9, 301, -301, -1e-6, 1800, 1800.000001, 3600, 18_000]
+        )
 
     def id(self) -> str | None:
-        return self.pick([None, "HOT", "HOT", "HOT", self.pick(_IDS), *[f"T{self.pick(range(90))}"] * 5])
+        return self.pick(
+            [None, "HOT", "HOT", "HOT", self.pick(_IDS), *[f"T{self.pick(range(90))}"] * 5]
+        )
 
     def visitor(self) -> str | None:
         return self.pick([None, "", "shared", "shared", *[f"v{self.pick(range(40))}"] * 4])
@@ -49,7 +55,9 @@ class _Maker:
     def params(self) -> list | None:
         values = {
             "transaction_id": lambda: self.pick([self.id()] * 9 + [7]),
-            "value": lambda: self.pick([10, 10, 11, 20, 0, -1, 10.505, float("nan"), 1e300, "9", None]),
+            "value": lambda: self.pick(
+                [10, 10, 11, 20, 0, -1, 10.505, float("nan"), 1e300, "9", None]
+            ),
             "utm_source": lambda: self.pick(_SOURCES),
             "utm_medium": lambda: self.pick([None, "cpc", "none"]),
             "utm_campaign": lambda: self.pick([None, "sale"]),
@@ -66,7 +74,9 @@ class _Maker:
 
     def event(self) -> dict:
         seconds = self.seconds()
-        source = {"source": self.pick(["(direct)", "ads", None]), "medium": self.pick(["cpc", None])}
+        source = {
+            "source": self.pick(["(direct)", "ads", None]), "medium": self.pick(["cpc", None])
+        }
         return event(
             self.pick(["purchase", "purchase", "purchase", "Purchase", "page_view", "refund"]),
             seconds,
@@ -103,7 +113,9 @@ class _Maker:
 
     def hit(self, hit_id: int) -> dict:
         seconds = self.seconds()
-        properties = [{"key": "tier", "value": "gold"}, None, {"key": None}, {"key": ""}, {"key": "tier"}]
+        properties = [
+            {"key": "tier", "value": "gold"}, None, {"key": None}, {"key": ""}, {"key": "tier"}
+        ]
         return hit(
             hit_id,
             self.id(),
@@ -124,7 +136,8 @@ class _Maker:
         clock = self.pick([" 10:00:00", "T23:59:59.123456", " 10:00:00.1234567", " 10:00"])
         zone = self.pick([" UTC", "Z", "", "-05:00", "+05:30", " EST", " "])
         key = self.pick([self.id(), self.id(), "  ", "a\r\nb"])
-        return key, self.pick(_NUMBERS), self.pick(["20201205", "", None]), self.pick([day + clock + zone, None])
+        moment = self.pick([day + clock + zone, None])
+        return key, self.pick(_NUMBERS), self.pick(["20201205", "", None]), moment
 
     def csv_line(self) -> str:
         times = ["2020-12-05 10:00:00+00:00", '"2020-12-05 10:00:00.25-05:00"', ""] * 3
@@ -159,11 +172,22 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "purchase_exports": make.with_copies([make.export_row() for _ in range(150)]),
         "ledger_csv_lines": [(f"f{n % 3}.csv", n // 3 + 1, make.csv_line()) for n in range(180)],
         "url_redirects": [
-            (path, make.pick([*paths, "/", "/", "/end", "/0/"]), make.pick([True, True, False, None]))
+            (
+                path,
+                make.pick([*paths, "/", "/", "/end", "/0/"]),
+                make.pick([True, True, False, None]),
+            )
             for path in paths
         ],
         "ad_spend": [
-            (n, date(2021, 1, 5), make.pick(_SOURCES), "cpc", None, make.pick([Decimal(n - 9), None]))
+            (
+                n,
+                date(2021, 1, 5),
+                make.pick(_SOURCES),
+                "cpc",
+                None,
+                make.pick([Decimal(n - 9), None]),
+            )
             for n in range(30)
         ],
         "paid_referrers": [

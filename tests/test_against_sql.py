@@ -19,7 +19,9 @@ def runs(request, spark, data_root, awkward_dir, empty_dir):
     """
     tables = request.param
     folder = {"shop": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[tables]
-    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "runs" in item.fixturenames
+    ]
     names = [params["name"] for params in selected if params["runs"] == tables]
 
     def run(name):

@@ -32,7 +32,9 @@ def test_options_take_their_type_from_the_job(words, option, value):
 def test_the_batch_run_on_shards_and_a_csv_ledger(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     events, ledger, out_dir = (str(tmp_path / name) for name in ("events", "ledger", "out"))
-    write_event_shards(frame(spark, "web_events", [purchase("A", 8), purchase("B", 2, 86_400)]), events)
+    write_event_shards(
+        frame(spark, "web_events", [purchase("A", 8), purchase("B", 2, 86_400)]), events
+    )
     write_ledger_csv(frame(spark, "ledger_orders", [order("A", status="voided")]), ledger)
 
     options = ["--end", "20210105", "--ledger-format", "csv", "--save", out_dir]

@@ -31,7 +31,9 @@ def test_reach_is_close_and_blind_to_repeats(spark):
 
     events = visits(spark, 600_000, F.col("id") % 400_000)
     estimated = reach(events)
-    assert estimated == pytest.approx({"0": 200_000, "1": 200_000, "2": 200_000, "all": 400_000}, rel=0.05)
+    assert estimated == pytest.approx(
+        {"0": 200_000, "1": 200_000, "2": 200_000, "all": 400_000}, rel=0.05
+    )
     assert reach(events.union(events).repartition(3)) == estimated
 
 
@@ -50,12 +52,15 @@ def test_overlap_is_close_and_blind_to_repeats(spark):
     assert overlap[:2] == (500_000, 700_000)
     assert overlap[2:4] == pytest.approx((500_000, 700_000), rel=0.02)
     assert overlap[4:] == pytest.approx((400_000, 300_000, 100_000), abs=0.03 * 800_000)
-    assert sketches.id_overlap(purchases.union(purchases), ledger.coalesce(1)).first()[2:] == overlap[2:]
+    repeated = sketches.id_overlap(purchases.union(purchases), ledger.coalesce(1)).first()
+    assert repeated[2:] == overlap[2:]
 
 
 def test_small_overlap_is_exact(spark, awkward_dir, empty_dir):
     purchases, ledger = inputs.both_sides(spark, awkward_dir)
-    tracked, ordered = tuples(purchases, "transaction_id"), tuples(ledger.select("order_id").dropna())
+    tracked, ordered = tuples(purchases, "transaction_id"), tuples(
+        ledger.select("order_id").dropna()
+    )
     a, b = set(tracked), set(ordered)
     wanted = tuple(map(len, (tracked, ordered, a, b, a & b, b - a, a - b)))
     assert tuples(estimates.approx_id_overlap(spark, awkward_dir)) == [wanted]
@@ -73,14 +78,17 @@ def test_hot_keys_are_found_among_a_million_others(spark):
 def test_hot_transaction_ids_of_a_table(spark, awkward_dir):
     counts = Counter(key for key, in tuples(inputs.purchases(spark, awkward_dir), "transaction_id"))
     rows = estimates.approx_hot_keys(spark, awkward_dir).where("kind = 'transaction'").collect()
-    assert {key for key, n in counts.items() if n >= counts.total() / 100} <= {row.key_value for row in rows}
+    hot = {key for key, count in counts.items() if count >= counts.total() / 100}
+    assert hot and hot <= {row.key_value for row in rows}
     for _, key, estimate, total in rows:
         assert total == counts.total() and estimate == counts[key] >= total / 200
 
 
 def assert_ranks_hold(quantiles, lags_by_stream: dict):
     rows = tuples(quantiles)
-    assert [row[:2] for row in rows] == [(s, p) for s in sorted(lags_by_stream) for p in (1, 50, 90, 95, 99)]
+    assert [row[:2] for row in rows] == [
+        (s, p) for s in sorted(lags_by_stream) for p in (1, 50, 90, 95, 99)
+    ]
     for stream, percentile, pairs, seconds in rows:
         lags, lag = np.asarray(lags_by_stream[stream]), round(seconds * 1e6)
         assert pairs == lags.size and lag in lags
@@ -104,7 +112,11 @@ def test_lag_quantiles_of_an_id_with_millions_of_pairs(spark):
     purchases = [("", 1, at(int(second))) for second in tracked] + [("A", 1, at(0))]
     orders = [("", at(int(second))) for second in ordered] + [("A", at(0))]
     quantiles = sketches.match_lag_quantiles(
-        frame(spark, "transaction_id string, stream_id bigint, event_timestamp_utc timestamp", purchases),
+        frame(
+            spark,
+            "transaction_id string, stream_id bigint, event_timestamp_utc timestamp",
+            purchases,
+        ),
         frame(spark, "order_id string, created_at_utc timestamp", orders),
     )
     assert_ranks_hold(quantiles, {1: np.append(np.subtract.outer(ordered, tracked), 0) * 10**6})

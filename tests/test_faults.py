@@ -39,7 +39,9 @@ def test_draws_stay_in_their_ranges_and_differ_between_copies(control_ledger):
         prices = {row["total_price"] for row in orders}
         assert lowest_price <= min(prices) < 35 and 240 < max(prices) <= 250
         assert len(prices) > 0.9 * len(orders)
-        assert all(START <= row["created_at_utc"] < START + timedelta(seconds=delay) for row in orders)
+        assert all(
+            START <= row["created_at_utc"] < START + timedelta(seconds=delay) for row in orders
+        )
     assert {row["order_id"] for row in planted} == {f"GHOST_{n:04d}" for n in range(159)}
     assert {row["created_at_utc"] for row in rows if row["order_id"] == "undated"} == {None}
     assert {row["financial_status"] for row in rows} == {"paid", "voided", "refunded"}
@@ -64,7 +66,9 @@ def test_serial_numbers_outgrow_four_digits_and_times_may_be_unknown(spark):
     assert tuples(longest, "order_id", "created_at_utc") == [("GHOST_10000", None)]
 
 
-@pytest.mark.parametrize("plant, rate", [(faults.mark_reversals, -0.1), (faults.bootstrap_unmatched_orders, 1)])
+@pytest.mark.parametrize(
+    "plant, rate", [(faults.mark_reversals, -0.1), (faults.bootstrap_unmatched_orders, 1)]
+)
 def test_an_impossible_rate_is_refused(purchases, plant, rate):
     with pytest.raises(ValueError, match="rate"):
         plant(purchases, rate)

@@ -10,7 +10,9 @@ from tests.rows import frame, hit, order, tuples
 def test_a_chain_of_any_length_is_told_from_a_long_cycle(spark):
     chain = [(f"/a{n}", f"/a{n + 1}", n not in (300, 500)) for n in range(600)]
     cycle = [(f"/b{n}", f"/b{(n + 1) % 700}", True) for n in range(700)]
-    rules = frame(spark, "url_redirects", [*chain, *cycle, ("/into", "/b3", False), ("/self", "/self", None)])
+    rules = frame(
+        spark, "url_redirects", [*chain, *cycle, ("/into", "/b3", False), ("/self", "/self", None)]
+    )
     traced = {path: rest for path, *rest in tuples(trace_redirect_chains(rules))}
     for n in range(600):
         stripped_at = "/a300" if n <= 300 else "/a500" if n <= 500 else None
@@ -38,10 +40,14 @@ def test_shared_visitors_guests_and_placeholder_ids_link_nothing(spark):
         return hit(0, transaction_id, user_pseudo_id=visitor, server_cookie_id=cookie)
 
     hits = [seen("a", "k1"), seen("b", "k1", "T1"), seen("c", None, "T2"), seen("d", "k2", "guest")]
-    hits += [seen("e", None, "guest"), seen("f", None, ""), *[seen("kiosk", f"k{n}") for n in range(6)]]
+    hits += [
+        seen("e", None, "guest"), seen("f", None, ""), *[seen("kiosk", f"k{n}") for n in range(6)]
+    ]
     orders = [order(key, customer_id=1) for key in ("T1", "T2", "")]
     orders += [order("T2", customer_id=2), order("guest")]
-    stitched = stitch_visitor_identities(frame(spark, "tag_hits", hits), frame(spark, "ledger_orders", orders))
+    stitched = stitch_visitor_identities(
+        frame(spark, "tag_hits", hits), frame(spark, "ledger_orders", orders)
+    )
     assert tuples(stitched) == [
         *[(visitor, "a", 3, 2, False) for visitor in "abc"],
         *[(visitor, visitor, 1, 0, False) for visitor in "def"],

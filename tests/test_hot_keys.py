@@ -39,7 +39,9 @@ def test_pairing_equals_a_plain_join(crowded_spark, monkeypatch, how, max_hot_ke
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(crowded_spark, how):
     rows = keyed_rows(crowded_spark, "a", 90)
-    facts = frame(crowded_spark, "a_key string, fact int", [("hot", 1), ("", 2), (None, 3), ("z", 4)])
+    facts = frame(
+        crowded_spark, "a_key string, fact int", [("hot", 1), ("", 2), (None, 3), ("z", 4)]
+    )
     assert_same(skew.lookup(rows, facts, ["a_key"], how), rows.join(facts, "a_key", how))
 
 
@@ -71,7 +73,9 @@ def test_numbering_equals_a_global_sort(crowded_spark):
 @pytest.mark.parametrize("running, aggregate", [(Timeline.sums, F.sum), (Timeline.minima, F.min)])
 def test_running_values_equal_a_plain_window(crowded_spark, running, aggregate):
     chance = random.Random(3)
-    points = [(chance.choice("aab"), chance.randint(-40, 40), chance.randint(-9, 99)) for _ in range(150)]
+    points = [
+        (chance.choice("aab"), chance.randint(-40, 40), chance.randint(-9, 99)) for _ in range(150)
+    ]
     rows = frame(crowded_spark, "key string, at bigint, value bigint", points)
     plain = aggregate("value").over(Window.partitionBy("key").orderBy("at"))
     wanted = F.col("value") > 50
@@ -82,7 +86,11 @@ def test_running_values_equal_a_plain_window(crowded_spark, running, aggregate):
 @pytest.mark.parametrize("max_inline_hosts", [0, 10])
 def test_the_longest_then_smallest_host_wins(crowded_spark, max_inline_hosts):
     hosts = [("a.b", "first"), ("b.a", "second"), ("x.a.b", "longest"), ("", "any")]
-    wanted = [(None, None), ("", "any"), ("A.B axb", "any"), ("b.a.b", "first"), ("éx.a.b", "longest")]
+    wanted = [
+        (None, None), ("", "any"), ("A.B axb", "any"), ("b.a.b", "first"), ("éx.a.b", "longest")
+    ]
     referrers = frame(crowded_spark, "page_referrer string", [row[:1] for row in wanted])
-    found = with_paid_source(referrers, frame(crowded_spark, "paid_referrers", hosts), max_inline_hosts)
+    found = with_paid_source(
+        referrers, frame(crowded_spark, "paid_referrers", hosts), max_inline_hosts
+    )
     assert tuples(found) == wanted

@@ -24,7 +24,15 @@ ORDERS = "order_id string, created_at_utc timestamp, total_price decimal(18,2)"
 def one_at_a_time(events, orders, reach=timedelta(seconds=301)) -> set[tuple]:
     """List all candidates among ``(id, time, amount)`` rows and take the best free one in turn."""
     candidates = [
-        (abs(order[1] - event[1]), event[1], order[1], order, event[0] is None, event[0] or "", event)
+        (
+            abs(order[1] - event[1]),
+            event[1],
+            order[1],
+            order,
+            event[0] is None,
+            event[0] or "",
+            event,
+        )
         for event in set(events)
         for order in set(orders)
         if None not in (*event[1:], *order) and math.floor(order[2]) == event[2]
@@ -51,15 +59,23 @@ def test_leftovers_of_whole_tables(spark, data_root, awkward_dir, tables):
     ledger = read_table(spark, folder, "ledger_orders")
     orders = tuples(ledger, "order_id", "created_at_utc", "total_price")
     shared = {row[0] for row in events} & {row[0] for row in orders} - {None}
-    wanted = one_at_a_time(*[[row for row in side if row[0] not in shared] for side in (events, orders)])
+    wanted = one_at_a_time(
+        *[[row for row in side if row[0] not in shared] for side in (events, orders)]
+    )
     assert wanted and set(tuples(match_leftovers_by_time(spark, folder))) == wanted
 
 
 def test_a_crowded_amount_across_many_blocks(crowded_spark):
     chance = random.Random(4)
-    events = [(chance.choice([None, "a", "b"]), at(chance.randrange(400) * 20), 10) for _ in range(300)]
+    events = [
+        (chance.choice([None, "a", "b"]), at(chance.randrange(400) * 20), 10) for _ in range(300)
+    ]
     orders = [
-        (chance.choice("xyz"), at(chance.randrange(400) * 20), Decimal(chance.choice(["10.00", "10.99"])))
+        (
+            chance.choice("xyz"),
+            at(chance.randrange(400) * 20),
+            Decimal(chance.choice(["10.00", "10.99"])),
+        )
         for _ in range(300)
     ]
     assert_matches(crowded_spark, events, orders)
@@ -71,14 +87,19 @@ def test_a_chain_in_which_each_pair_depends_on_the_one_before(spark):
     assert_matches(spark, events, [("o", at(time), Decimal(10)) for time in times[1::2]])
 
 
-ITEMS = st.sets(st.tuples(st.sampled_from("ab"), st.integers(-40, 40), st.just(1)), min_size=1, max_size=40)
+ITEMS = st.sets(
+    st.tuples(st.sampled_from("ab"), st.integers(-40, 40), st.just(1)), min_size=1, max_size=40
+)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(ITEMS, ITEMS, st.integers(1, 6))
 def test_settling_shifted_blocks_ends_with_the_greedy_matching(events, orders, reach):
     blank = dict.fromkeys(["transaction_id", "order_id", "order_at", "total_price"])
-    rows = [dict(blank, amount=1, at=time, is_order=False, transaction_id=key) for key, time, _ in events]
+    rows = [
+        dict(blank, amount=1, at=time, is_order=False, transaction_id=key)
+        for key, time, _ in events
+    ]
     rows += [
         dict(blank, amount=1, at=time, is_order=True, order_id=key, order_at=time, total_price=1)
         for key, time, _ in orders
@@ -90,6 +111,8 @@ def test_settling_shifted_blocks_ends_with_the_greedy_matching(events, orders, r
         settled = settle_blocks(pa.Table.from_pylist(blocked, schema), width, reach).to_pylist()
         rows = [row for row in settled if row["is_order"] or row["order_id"] is None]
         matched = [row for row in settled if row not in rows]
-        pairs |= {(r["order_id"], r["order_at"], 1, r["transaction_id"], r["at"], 1) for r in matched}
+        pairs |= {
+            (r["order_id"], r["order_at"], 1, r["transaction_id"], r["at"], 1) for r in matched
+        }
         shift += width // 2
     assert pairs == one_at_a_time(events, orders, reach)

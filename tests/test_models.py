@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
@@ -26,6 +27,10 @@ def orders(shop) -> pd.DataFrame:
     return pd.read_parquet(f"{shop}/ledger_orders.parquet").dropna(subset="created_at_utc")
 
 
+def labelled(scored: DataFrame, label: str) -> pd.DataFrame:
+    return scored.dropna(subset=label).toPandas()
+
+
 def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
     hits, misses = positive.sum(), (~positive).sum()
     return (scores.rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)
@@ -36,7 +41,7 @@ def rate_by(training_values: pd.Series, label: pd.Series, values: pd.Series) ->
 
 
 def test_suppression_risk_ranks_better_than_the_browser_alone(spark, shop, orders):
-    scored = predictions.suppression_risk_model(spark, shop).dropna(subset="has_ga4_match").toPandas()
+    scored = labelled(predictions.suppression_risk_model(spark, shop), "has_ga4_match")
     training = orders[orders.created_at_utc.dt.day % 5 != 0].dropna(subset="has_ga4_match")
     missed = ~scored.has_ga4_match
     baseline = rate_by(training.browser, ~training.has_ga4_match.astype(bool), scored.browser)
@@ -45,23 +50,30 @@ def test_suppression_risk_ranks_better_than_the_browser_alone(spark, shop, order
 
 
 def test_reversal_risk_ranks_better_than_the_gateway_alone(spark, shop, orders):
-    scored = predictions.reversal_risk_model(spark, shop).dropna(subset="financial_status").toPandas()
-    training = orders[orders.created_at_utc < predictions.TRAIN_UNTIL].dropna(subset="financial_status")
-    label, outcome = (rows.financial_status.isin(rules.REVERSED_STATUSES) for rows in (training, scored))
+    scored = labelled(predictions.reversal_risk_model(spark, shop), "financial_status")
+    older = orders[orders.created_at_utc < predictions.TRAIN_UNTIL]
+    training = older.dropna(subset="financial_status")
+    label, outcome = (
+        rows.financial_status.isin(rules.REVERSED_STATUSES) for rows in (training, scored)
+    )
     baseline = area_under_curve(rate_by(training.gateway, label, scored.gateway), outcome)
     assert area_under_curve(scored.reversal_probability, outcome) > baseline + 0.02
 
 
 def test_estimated_revenue_beats_the_median(spark, shop):
-    scored = predictions.missing_revenue_model(spark, shop).dropna(subset="held_out_value").toPandas()
-    median = inputs.purchases(spark, shop).where("ga4_revenue > 0").agg(F.median("ga4_revenue")).first()[0]
+    scored = labelled(predictions.missing_revenue_model(spark, shop), "held_out_value")
+    priced = inputs.purchases(spark, shop).where("ga4_revenue > 0")
+    median = priced.agg(F.median("ga4_revenue")).first()[0]
     error = (scored.estimated_revenue - scored.held_out_value).abs().mean()
     assert error < 0.6 * (median - scored.held_out_value).abs().mean()
 
 
 def test_the_predicted_source_beats_the_session_source(spark, shop):
-    scored = predictions.missing_source_model(spark, shop).where("utm_source <> '(not set)'").toPandas()
-    right, baseline = ((scored[name] == scored.utm_source).sum() for name in ("predicted_source", "session_source"))
+    predicted = predictions.missing_source_model(spark, shop)
+    scored = predicted.where("utm_source <> '(not set)'").toPandas()
+    right, baseline = (
+        (scored[name] == scored.utm_source).sum() for name in ("predicted_source", "session_source")
+    )
     assert len(scored) > 1000 and right > baseline
 
 
@@ -120,7 +132,8 @@ def test_planted_incidents_are_pinned_to_their_segment_span_and_cause(spark, tmp
 
     folder = add_files(tmp_path, web_events=events, ledger_orders=ledger, tag_hits=hits)
     found = predictions.tracking_incident_detection(spark, folder)
-    assert tuples(found, "incident_start", "incident_end", "browser", "stream_id", "likely_cause") == [
+    span = ("incident_start", "incident_end")
+    assert tuples(found, *span, "browser", "stream_id", "likely_cause") == [
         (at(30 * HOUR), at(36 * HOUR), "Two", None, "browser_blocking"),
         (at(80 * HOUR), at(85 * HOUR), None, 1, "storefront_tag_outage"),
         (at(130 * HOUR), at(133 * HOUR), None, None, "export_loss"),
@@ -130,10 +143,16 @@ def test_planted_incidents_are_pinned_to_their_segment_span_and_cause(spark, tmp
 
 def test_linkage_finds_pairs_again_whose_ids_were_hidden(spark, shop):
     events, ledger = read_table(spark, shop, "web_events"), read_table(spark, shop, "ledger_orders")
-    unpriced = tuples(inputs.purchases(spark, shop).where("ga4_revenue IS NULL"), "event_timestamp_utc", "transaction_id")
+    unpriced = tuples(
+        inputs.purchases(spark, shop).where("ga4_revenue IS NULL"),
+        "event_timestamp_utc",
+        "transaction_id",
+    )
     known = {key for key, in tuples(ledger.where("order_id LIKE 'WS%7'"), "order_id")}
     truth = {moment: key for moment, key in unpriced if key in known}
-    hidden = F.filter("event_params", lambda p: ~p.value.string_value.isin(*truth.values()).eqNullSafe(True))
+    hidden = F.filter(
+        "event_params", lambda p: ~p.value.string_value.isin(*truth.values()).eqNullSafe(True)
+    )
 
     links = linkage.link_leftovers(events.withColumn("event_params", hidden), ledger)
     found = tuples(links, "event_timestamp_utc", "order_id")

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlens.operators.order_feed import status_as_of, valid_updates
 from ledgerlens.operators.stored import PurchasesByDate, RunningReconciliation, StoredLedger
-from ledgerlens.plans import collection, events, ledger, reconciliation, reports
+from ledgerlens.plans import collection, ledger, reconciliation, reports
 from ledgerlens.sources import upserts
 from tests.compare import assert_same, bag, expected
 from tests.rows import add_files, at, entry, event, frame, hit, message, order, purchase, tuples
@@ -31,7 +31,10 @@ def stop_before_marker(monkeypatch, markers_allowed: int) -> None:
 @pytest.mark.parametrize(
     "job, tables",
     [
-        (reconciliation.reconcile_to_channel_health, ["purchases", "repeated_keys", "reconciliation"]),
+        (
+            reconciliation.reconcile_to_channel_health,
+            ["purchases", "repeated_keys", "reconciliation"],
+        ),
         (reports.dashboard_rollup, ["leak_dashboard"]),
         (ledger.load_ledger_csv, ["ledger", "quarantine"]),
         (ledger.parse_order_updates, ["updates", "quarantine"]),
@@ -110,11 +113,15 @@ def test_the_ledger_ignores_old_updates_and_survives_a_stop(spark, tmp_path, mon
     assert apply(*newer, message(9, "A", "paid", 30), message(4, "A", "paid", 60)) == 0
     assert apply(message(7, "N", None, 60)) == 1
     table.start_from(frame(spark, "ledger_orders", [order("A")]))
-    assert statuses() == [("A", "refunded", "updated"), ("K", "paid", "kept"), ("N", None, "inserted")]
+    assert statuses() == [
+        ("A", "refunded", "updated"), ("K", "paid", "kept"), ("N", None, "inserted")
+    ]
 
 
 def test_a_finished_shard_replaces_its_whole_date_and_no_other(spark, tmp_path):
-    provisional = frame(spark, "web_events", [purchase(f"I{day}", 1, day * DAY) for day in range(3)])
+    provisional = frame(
+        spark, "web_events", [purchase(f"I{day}", 1, day * DAY) for day in range(3)]
+    )
     finished = frame(spark, "web_events", [purchase("D0"), event(seconds=DAY)])
     table = PurchasesByDate(spark, str(tmp_path))
     table.load_intraday(provisional)
@@ -136,7 +143,9 @@ def test_new_csv_files_are_added_and_bad_lines_keep_their_text(spark, tmp_path):
 
     loaded = tuples(stored(spark, out_dir, "ledger"), "file_name", "line_no", "order_id")
     assert loaded == [("a.csv", 2, "A"), ("b.csv", 2, "A")]
-    assert tuples(stored(spark, out_dir, "quarantine")) == [("a.csv", 4, "B,free,paid,,true", "price")]
+    assert tuples(stored(spark, out_dir, "quarantine")) == [
+        ("a.csv", 4, "B,free,paid,,true", "price")
+    ]
 
 
 def test_history_gives_the_status_at_any_moment(spark, tmp_path):

@@ -111,7 +111,9 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
     schema = "key string, value int"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=3)
     assert tuples(table.read()) == []
-    table.replace(frame(spark, schema, [("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 1)]), "start")
+    table.replace(
+        frame(spark, schema, [("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 1)]), "start"
+    )
     for number in range(4):
         table.upsert(frame(spark, schema, [("a", number), (f"n{number}", None)]), f"in/{number}-x")
         added = [(f"n{earlier}", None) for earlier in range(number + 1)]

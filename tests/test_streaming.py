@@ -65,12 +65,15 @@ def test_a_partner_that_comes_weeks_late_still_pairs(spark, tmp_path):
     before_midnight = 14 * HOUR - 1
     tracked = [purchase("A", 5, before_midnight), purchase("B", 5, 20 * DAY)]
     assert run(web_events=tracked, ledger_orders=[]) == [("A", None), ("B", None)]
-    assert run(ledger_orders=[order("A", seconds=before_midnight + 300)]) == [("A", "A"), ("B", None)]
+    after_midnight = order("A", seconds=before_midnight + 300)
+    assert run(ledger_orders=[after_midnight]) == [("A", "A"), ("B", None)]
 
 
 def test_two_feeds_deliver_each_event_once_and_set_late_hits_aside(spark, tmp_path):
     def run(browser, server):
-        folders = [add_files(tmp_path / "b", tag_hits=browser), add_files(tmp_path / "s", tag_hits=server)]
+        folders = [
+            add_files(tmp_path / "b", tag_hits=browser), add_files(tmp_path / "s", tag_hits=server)
+        ]
         feeds = [stream_table(spark, folder, "tag_hits") for folder in folders]
         routed = collection.collect_and_route(feeds, f"{tmp_path}/out").wait()
         return tuples(routed, "hit_id", "destination", "server_cookie_id")
@@ -80,7 +83,9 @@ def test_two_feeds_deliver_each_event_once_and_set_late_hits_aside(spark, tmp_pa
         [hit(1, "A", "browser", ad_storage="denied"), hit(2, "F", "browser", **wrong_clock)],
         [hit(3, "F", **wrong_clock)],
     )
-    routed = run([], [hit(4, "A", received=5), hit(5, "B", received=HOUR), hit(6, "C", received=HOUR + 1)])
+    routed = run(
+        [], [hit(4, "A", received=5), hit(5, "B", received=HOUR), hit(6, "C", received=HOUR + 1)]
+    )
     assert routed == [
         (1, "analytics", None),
         (2, "analytics", None),
@@ -92,7 +97,9 @@ def test_two_feeds_deliver_each_event_once_and_set_late_hits_aside(spark, tmp_pa
 
 def test_faulty_events_are_quarantined_with_their_faults(spark, tmp_path):
     events = [purchase("A", 5), purchase(None, 5), event(visitor=None, exported_at=at(301))]
-    live.stream_validate_intraday(spark, add_files(tmp_path, intraday_events=events), f"{tmp_path}/out")
+    live.stream_validate_intraday(
+        spark, add_files(tmp_path, intraday_events=events), f"{tmp_path}/out"
+    )
     faults = tuples(spark.read.parquet(f"{tmp_path}/out/quarantine"), "faults")
     assert faults == [(["missing_id"],), (["missing_visitor", "late"],)]
 

@@ -20,7 +20,9 @@ def purchases(spark):
     events = [
         purchase("A", 100, params=SALE),
         purchase("B", 50, params=SALE),
-        purchase("C", 30, params={"page_referrer": "https://search.example/"}, traffic_source=DIRECT),
+        purchase(
+            "C", 30, params={"page_referrer": "https://search.example/"}, traffic_source=DIRECT
+        ),
         purchase("C", 30, 30, traffic_source=DIRECT),
         purchase("D", traffic_source=DIRECT),
         purchase("E", 20, params={"utm_source": "(not set)"}),
