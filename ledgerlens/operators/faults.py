@@ -1,7 +1,8 @@
 """Derive a control ledger with a known number of faults from purchases, to measure the checks.
 
 Every draw is a hash of the seed and a row's rank by content. The result is therefore the same
-however the input is ordered or split, and whichever tasks are retried.
+however the input is ordered or split, and whichever tasks are retried. Ranking is a sort, so the
+derived orders carry their ``row_key`` on to the next step.
 """
 
 import re
@@ -82,6 +83,7 @@ def derive_matched_orders(
         "financial_status",
         F.timestamp_micros(F.unix_micros("event_timestamp_utc") + delay).alias("created_at_utc"),
         F.lit(True).alias("has_ga4_match"),
+        ROW_KEY,
     )
 
 
@@ -111,12 +113,13 @@ def bootstrap_unmatched_orders(
         F.lit("paid").alias("financial_status"),
         F.timestamp_micros(F.col("micros") + delay).alias("created_at_utc"),
         F.lit(False).alias("has_ga4_match"),
+        (-serial).alias(ROW_KEY),
     )
 
 
 def combine_orders(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """Both order tables as one ledger, aligned by column name. Repeats stay."""
-    return matched.unionByName(unmatched).select(*schemas.LEDGER_COLUMNS)
+    """Both order tables as one, with the columns of the first aligned by name. Repeats stay."""
+    return matched.union(unmatched.select(*matched.columns))
 
 
 def inject_faults(
@@ -129,7 +132,7 @@ def inject_faults(
     """The shuffled control ledger of typed purchases: matched and unmatched orders together."""
     matched = derive_matched_orders(purchases, reverse, seed)
     unmatched = bootstrap_unmatched_orders(matched, suppress, seed, prefix)
-    return seeded_shuffle(combine_orders(matched, unmatched), seed)
+    return seeded_shuffle(combine_orders(matched, unmatched), seed).drop(ROW_KEY)
 
 
 def unused_prefix(purchases: DataFrame, prefix: str = UNMATCHED_PREFIX) -> str:

@@ -13,7 +13,7 @@ from ledgerlens import rules
 from ledgerlens.functions.amounts import MONEY, or_zero
 from ledgerlens.functions.labels import failure_mode, integrity_status, is_reversed
 from ledgerlens.functions.times import floor_div, micros_between, seconds_between, window_reach
-from ledgerlens.operators.skew import lookup, pair_rows
+from ledgerlens.operators.skew import crowded_keys, lookup, pair_rows
 
 RECONCILED_COLUMNS = (
     "ga4_transaction_id",
@@ -76,26 +76,27 @@ def reconcile_within(
 ) -> DataFrame:
     """:func:`reconcile`, pairing only rows at most ``seconds`` apart; adds ``lag_seconds``.
 
-    Time is cut into spans twice as long as the window reaches, and the span is part of the join
-    key. A placeholder id is therefore only compared with its neighbours in time.
+    Ordinary ids take one full outer join. For a crowded id, such as a placeholder, that join would
+    try every pair in one task, so its rows are only compared with their neighbours in time.
     """
     reach = window_reach(seconds)
     tracked, ordered = _sides(purchases, ledger, "transaction_id", "order_id", carry)
-    nearby = pair_rows(
-        tracked.withColumn("_span", _span(F.unix_micros(_PURCHASE_TIME), reach)),
-        ordered.withColumn("_reached", F.explode(_reached_spans(_ORDER_TIME, reach))),
-        [_PURCHASE_ID, "_span"],
-        [_ORDER_ID, "_reached"],
+    crowded = crowded_keys(tracked.select(_PURCHASE_ID), ordered.select(_ORDER_ID))
+
+    def is_crowded(key: str) -> Column:
+        listed = F.col(key).isin([value for value in crowded if value is not None])
+        return F.when(F.col(key).isNull(), None in crowded).otherwise(listed)
+
+    rows = tracked.where(~is_crowded(_PURCHASE_ID)).join(
+        ordered.where(~is_crowded(_ORDER_ID)),
+        (F.col(_PURCHASE_ID) == F.col(_ORDER_ID)) & _in_reach(reach),
+        "full",
     )
-    rows = nearby.where(F.abs(micros_between(_PURCHASE_TIME, _ORDER_TIME)) < reach)
-    purchase_side, order_side = (_PURCHASE_ID, _PURCHASE_TIME), (_ORDER_ID, _ORDER_TIME)
-    for unpaired in (
-        _out_of_reach(tracked, *purchase_side, ordered.select(*order_side), reach),
-        _out_of_reach(ordered, *order_side, tracked.select(*purchase_side), reach),
-    ):
-        rows = rows.unionByName(unpaired, allowMissingColumns=True)
+    if crowded:
+        sides = tracked.where(is_crowded(_PURCHASE_ID)), ordered.where(is_crowded(_ORDER_ID))
+        rows = rows.unionByName(_join_by_spans(*sides, reach))
     lagged = rows.withColumn("lag_seconds", seconds_between(_PURCHASE_TIME, _ORDER_TIME))
-    return _arrange(label_join_bucket(lagged.drop("_span", "_reached")), RECONCILED_COLUMNS)
+    return _arrange(label_join_bucket(lagged), RECONCILED_COLUMNS)
 
 
 def label_join_bucket(
@@ -158,6 +159,28 @@ def _arrange(rows: DataFrame, leading: Sequence[str]) -> DataFrame:
     return rows.select(*known, *[name for name in present if name not in leading])
 
 
+def _in_reach(reach: int) -> Column:
+    return F.abs(micros_between(_PURCHASE_TIME, _ORDER_TIME)) < reach
+
+
+def _join_by_spans(tracked: DataFrame, ordered: DataFrame, reach: int) -> DataFrame:
+    """The full outer join in a window, with spans of twice its reach as part of the key."""
+    nearby = pair_rows(
+        tracked.withColumn("_span", _span(F.unix_micros(_PURCHASE_TIME), reach)),
+        ordered.withColumn("_reached", F.explode(_reached_spans(_ORDER_TIME, reach))),
+        [_PURCHASE_ID, "_span"],
+        [_ORDER_ID, "_reached"],
+    )
+    rows = nearby.where(_in_reach(reach)).drop("_span", "_reached")
+    purchase_side, order_side = (_PURCHASE_ID, _PURCHASE_TIME), (_ORDER_ID, _ORDER_TIME)
+    for unpaired in (
+        _out_of_reach(tracked, *purchase_side, ordered.select(*order_side), reach),
+        _out_of_reach(ordered, *order_side, tracked.select(*purchase_side), reach),
+    ):
+        rows = rows.unionByName(unpaired, allowMissingColumns=True)
+    return rows
+
+
 def _span(micros: Column, reach: int) -> Column:
     return floor_div(micros, 2 * reach)
 

@@ -110,29 +110,42 @@ def pair_rows(
     return joined.select(*left.columns, *right.columns)
 
 
+def crowded_keys(left_key: DataFrame, right_key: DataFrame) -> list:
+    """The values of a one-column key, null included, whose join gives more than a slice of rows."""
+    joined_rows = F.greatest("_lefts", F.lit(1.0)) * F.greatest("_rights", F.lit(1.0))
+    crowded = _key_counts(left_key, right_key).where(
+        joined_rows > slice_rows(left_key.sparkSession)
+    )
+    return [row[0] for row in crowded.orderBy(joined_rows.desc()).take(MAX_HOT_KEYS)]
+
+
+def _key_counts(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+    names = [f"_key{index}" for index in range(len(left_keys.columns))]
+    sides = left_keys.withColumn("_left", F.lit(True)).union(
+        right_keys.withColumn("_left", F.lit(False))
+    )
+    return (
+        sides.toDF(*names, "_left")
+        .groupBy(*names)
+        .agg(F.count_if("_left").alias("_lefts"), F.count_if(~F.col("_left")).alias("_rights"))
+    )
+
+
 def _plan_grid(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     """The hot keys, how many slices each side of them needs, and whether both sides have them."""
-    names = [f"_key{index}" for index in range(len(left_keys.columns))]
     per_cell = slice_rows(left_keys.sparkSession)
-    sides = (
-        left_keys.toDF(*names)
-        .withColumn("_is_left", F.lit(True))
-        .unionByName(right_keys.toDF(*names).withColumn("_is_left", F.lit(False)))
-    )
-    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    lefts, rights = F.col("_lefts"), F.col("_rights")
 
     def slices(own: Column, other: Column) -> Column:
         partners_per_cell = F.greatest(F.least(other, F.lit(math.isqrt(per_cell))), F.lit(1))
         return _slices(own * partners_per_cell, per_cell)
 
-    grid = (
-        sides.dropna()
-        .groupBy(*names)
-        .agg(
-            slices(lefts, rights).alias("_left_slices"),
-            slices(rights, lefts).alias("_right_slices"),
-            ((lefts > 0) & (rights > 0)).alias("_shared"),
-        )
+    grid = _key_counts(left_keys.dropna(), right_keys.dropna()).withColumns(
+        {
+            "_left_slices": slices(lefts, rights),
+            "_right_slices": slices(rights, lefts),
+            "_shared": (lefts > 0) & (rights > 0),
+        }
     )
     cells = F.col("_left_slices") * F.col("_right_slices")
     return hottest(grid.where(cells > 1), cells)

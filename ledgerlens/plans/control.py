@@ -115,7 +115,8 @@ def derive_matched_orders(
     spark: SparkSession, data_dir: str, *, rate: float = rules.REVERSAL_RATE, seed: int = rules.SEED
 ) -> DataFrame:
     """Make the control order of each exported purchase."""
-    return faults.derive_matched_orders(clean_transactions(spark, data_dir), rate, seed)
+    orders = faults.derive_matched_orders(clean_transactions(spark, data_dir), rate, seed)
+    return orders.drop(faults.ROW_KEY)
 
 
 def bootstrap_unmatched_orders(
@@ -126,7 +127,8 @@ def bootstrap_unmatched_orders(
     seed: int = rules.SEED,
 ) -> DataFrame:
     """Make untracked orders whose times are resampled from the shop's real ledger."""
-    return faults.bootstrap_unmatched_orders(inputs.ledger(spark, data_dir), rate, seed)
+    orders = faults.bootstrap_unmatched_orders(inputs.ledger(spark, data_dir), rate, seed)
+    return orders.drop(faults.ROW_KEY)
 
 
 def combine_orders(

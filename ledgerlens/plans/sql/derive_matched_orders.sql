@@ -1 +1 @@
-SELECT * FROM matched_orders
+SELECT * EXCLUDE (n) FROM matched_orders

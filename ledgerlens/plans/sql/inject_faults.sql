@@ -6,12 +6,11 @@ WITH combined AS (
            'paid',
            times[1 + ('0x' || md5('42|pick|' || n)[:15])::BIGINT % len(times)]
                + to_seconds(('0x' || md5('42|unmatched delay|' || n)[:15])::BIGINT % 3600),
-           false
+           false,
+           -n
     FROM (SELECT unnest(range(floor(count(*) * 0.15::DOUBLE / 0.85::DOUBLE)::BIGINT)) AS n,
                  list(created_at_utc ORDER BY created_at_utc) FILTER (created_at_utc IS NOT NULL) AS times
           FROM matched_orders)
 )
 SELECT row_number() OVER (ORDER BY md5('42|shuffle|' || n)) AS row_position, * EXCLUDE (n)
-FROM (SELECT *, row_number() OVER (ORDER BY order_id, total_price, financial_status,
-                                            created_at_utc NULLS FIRST, has_ga4_match) AS n
-      FROM combined)
+FROM combined

@@ -8,7 +8,8 @@ SELECT transaction_id AS order_id,
            AS financial_status,
        event_timestamp_utc + to_seconds(('0x' || md5('42|delay|' || n)[:15])::BIGINT % 300)
            AS created_at_utc,
-       true AS has_ga4_match
+       true AS has_ga4_match,
+       n
 FROM (SELECT *, row_number() OVER (ORDER BY transaction_id, ga4_revenue NULLS FIRST,
                                             event_timestamp_utc NULLS FIRST) AS n
       FROM cleaned_export)

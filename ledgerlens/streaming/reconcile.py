@@ -6,7 +6,7 @@ to its own rows. Pairs are final once found. A row without a partner is reported
 way when a pair that holds it is written.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
@@ -14,19 +14,20 @@ from ledgerlens.functions.times import HOUR, floor_div, window_reach
 from ledgerlens.operators.reconcile import classify_integrity, reconcile_within
 from ledgerlens.operators.skew import lookup
 from ledgerlens.sources.folders import exists
+from ledgerlens.sources.scratch import stash, stash_scope
 from ledgerlens.sources.sinks import materialize, no_rows, read_like, replace_partitions
 from ledgerlens.streaming.runner import LiveJob, start_batches
 
-OUTCOME_COLUMNS = (
-    "ga4_transaction_id",
-    "shopify_order_id",
-    "ga4_event_timestamp_utc",
-    "shopify_timestamp",
-    "ga4_revenue",
-    "shopify_revenue",
-    "revenue_delta",
-    "integrity_status",
-)
+OUTCOME_COLUMNS = {
+    "ga4_transaction_id": "string",
+    "shopify_order_id": "string",
+    "ga4_event_timestamp_utc": "timestamp",
+    "shopify_timestamp": "timestamp",
+    "ga4_revenue": "bigint",
+    "shopify_revenue": "decimal(18,2)",
+    "revenue_delta": "decimal(38,2)",
+    "integrity_status": "string",
+}
 
 
 def reconcile_stream(
@@ -36,29 +37,29 @@ def reconcile_stream(
     every: str | None = None,
     seconds: int = rules.MATCH_WINDOW_SECONDS,
 ) -> LiveJob:
-    """Write classified rows to ``outcomes``. At any time they equal a batch run on what arrived."""
-    arrivals = _stack(purchases, orders)
-    arrivals_path, outcomes_path = f"{out_dir}/arrivals", f"{out_dir}/outcomes"
+    """Write classified rows to ``outcomes``, which :func:`read_outcomes` reads."""
+    arrivals = f"{out_dir}/arrivals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            rows = new
+        with stash_scope(batch.sparkSession):
+            rows = new = stash(batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
             if batch_id > 0:
-                earlier = _neighbours(new, arrivals_path, window_reach(seconds))
-                rows = new.unionByName(earlier.where(F.col("batch") < batch_id)).persist()
-            materialize(_new_outcomes(rows, batch_id, seconds), f"{outcomes_path}/batch={batch_id}")
+                earlier = _neighbours(new, arrivals, window_reach(seconds))
+                rows = new.unionByName(stash(earlier.where(F.col("batch") < batch_id)))
+            outcomes = _new_outcomes(rows, batch_id, seconds)
+            materialize(outcomes, f"{out_dir}/outcomes/batch={batch_id}")
             pairable = new.dropna(subset=["id", "at"]).hint("rebalance", "day")
-            replace_partitions(pairable, arrivals_path, ["day", "batch"])
-        finally:
-            rows.unpersist()
-            new.unpersist()
+            replace_partitions(pairable, arrivals, ["day", "batch"])
 
-    def read() -> DataFrame:
-        nothing = no_rows(arrivals.sparkSession, arrivals.schema).withColumn("batch", F.lit(0))
-        return _current(read_like(_new_outcomes(nothing, 0, seconds), outcomes_path))
+    query = start_batches(_stack(purchases, orders), handle, out_dir, "outcomes", every)
+    return LiveJob([query], lambda: read_outcomes(purchases.sparkSession, out_dir))
 
-    return LiveJob([start_batches(arrivals, handle, out_dir, "outcomes", every)], read)
+
+def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current classified rows, which equal a batch run on everything that has arrived."""
+    fields = [f"{name} {kind}" for name, kind in OUTCOME_COLUMNS.items()]
+    stored = no_rows(spark, ", ".join([*fields, "ends_a_wait boolean"]))
+    return _current(read_like(stored, f"{out_dir}/outcomes"))
 
 
 def _stack(purchases: DataFrame, orders: DataFrame) -> DataFrame:
