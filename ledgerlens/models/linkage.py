@@ -54,6 +54,8 @@ def link_leftovers(
     Every leftover purchase proposes to its heaviest order, and an order accepts its likeliest
     proposal. A proposal's probability is shared with the rival orders found for that purchase.
     """
+    if not 0 < min_probability < 1:
+        raise ValueError(f"min_probability must lie between 0 and 1, not {min_probability}")
     orders = _order_records(ledger)
     purchases = _purchase_records(events, orders)
     by_rule = stash(match_leftovers_by_time(purchases, orders))
@@ -247,36 +249,45 @@ def _candidates(
     only asks, for each way of comparing that could reach the threshold, for the nearest such order
     before and after it. These are as-of lookups, however many orders share its amount.
     """
-    askers = purchases.select(
+    asks = _asks(purchases, weights, math.log(min_probability / (1 - min_probability)))
+    asked_for = lookup(_offers(orders), asks.select(*FIELDS).distinct(), FIELDS, "left_semi")
+    offers = asked_for.groupBy(*FIELDS, "at").agg(F.max("order").alias("order"))
+    both_ways = stash(asks.unionByName(offers, allowMissingColumns=True)).withColumn(
+        "direction", F.explode(F.lit([1, -1]))
+    )
+    position = F.col("at") * F.col("direction")
+    passed = F.when(F.col("order").isNotNull(), F.struct(-position, "order"))
+    lines = Timeline([*FIELDS, "direction"], position, 10 * MINUTE, F.col("purchase").isNotNull())
+    found = lines.minima(both_ways, nearest=passed)
+    return found.select("purchase", "nearest.order").dropna().distinct()
+
+
+def _asks(purchases: DataFrame, weights: Weights, needed: float) -> DataFrame:
+    """Each purchase with the kinds of order it looks for: per field its value, none or any."""
+    asks = purchases.select(
         F.struct("*").alias("purchase"), "at", F.lit(weights.prior + weights.gap[0]).alias("hope")
     )
-    offers = orders.select(F.struct("*").alias("order"), or_zero("at").alias("at"))
     for field in FIELDS:
-        asked, offered = (F.concat(F.lit("="), f"{side}.{field}") for side in ("purchase", "order"))
-        ways = F.when(asked.isNull(), F.lit([_ANY])).otherwise(
-            F.array(asked, F.lit(_MISSING), F.lit(_ANY))
-        )
+        own = _own_value("purchase", field)
+        ways = F.array(own, F.when(own.isNotNull(), _MISSING), F.lit(_ANY))
         gain = (
-            F.when(F.col(field) == asked, weights.agree[field])
-            .when(asked.isNotNull() & (F.col(field) == _ANY), weights.differ[field])
+            F.when(F.col(field) == own, weights.agree[field])
+            .when(own.isNotNull() & (F.col(field) == _ANY), weights.differ[field])
             .otherwise(0.0)
         )
-        askers = askers.withColumn(field, F.explode(ways)).withColumn("hope", F.col("hope") + gain)
-        offers = offers.withColumn(
-            field, F.explode(F.array(F.coalesce(offered, F.lit(_MISSING)), F.lit(_ANY)))
-        )
+        asks = asks.withColumn(field, F.explode(ways)).withColumn("hope", F.col("hope") + gain)
+    return asks.dropna(subset=FIELDS).where(F.col("hope") >= needed).drop("hope")
 
-    needed = math.log(min_probability / (1 - min_probability))
-    timeline = (
-        askers.where(F.col("hope") >= needed)
-        .unionByName(
-            offers.groupBy(*FIELDS, "at").agg(F.max("order").alias("order")),
-            allowMissingColumns=True,
-        )
-        .withColumn("direction", F.explode(F.lit([1, -1])))
-    )
-    position = F.col("at") * F.col("direction")
-    passed = F.when(F.col("order").isNotNull(), F.struct(-position, "order"))
-    lines = Timeline([*FIELDS, "direction"], position, 10 * MINUTE, F.col("purchase").isNotNull())
-    found = lines.minima(timeline, nearest=passed)
-    return found.select("purchase", "nearest.order").dropna().distinct()
+
+def _offers(orders: DataFrame) -> DataFrame:
+    """Each order under every kind that it answers to."""
+    offers = orders.select(F.struct("*").alias("order"), or_zero("at").alias("at"))
+    for field in FIELDS:
+        own = F.coalesce(_own_value("order", field), F.lit(_MISSING))
+        offers = offers.withColumn(field, F.explode(F.array(own, F.lit(_ANY))))
+    return offers
+
+
+def _own_value(side: str, field: str) -> Column:
+    """A field's value, marked so that it cannot be taken for ``_ANY`` or ``_MISSING``."""
+    return F.concat(F.lit("="), f"{side}.{field}")

@@ -9,7 +9,9 @@ Counting reads an input a second time, so pass stored or otherwise cheap inputs.
 """
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +39,19 @@ def _slices(work: Column, per_slice: int) -> Column:
     return F.greatest(F.least(F.ceil(work / per_slice), F.lit(MAX_SLICES)), F.lit(1))
 
 
-def _own_slice(rows: DataFrame, keys: Sequence[str], slices: str) -> Column:
-    """The one slice that a row goes to.
+def _with_own_slice(rows: DataFrame, keys: Sequence[str], slices: str, into: str) -> DataFrame:
+    """Deal the rows of hot keys to slices by their position, which spreads identical rows too.
 
-    The salt hashes the row with its input partition. That spreads identical rows too, and unlike
-    a random salt it is the same when a task is retried. Rows with a null key match nothing, so
-    they may go anywhere.
+    Each partition is first sorted by a hash of those rows, so that a retried task deals them the
+    same way. Rows with a null key match nothing and may go anywhere.
     """
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
-    unkeyed = F.array_contains(F.array(*[F.col(key).isNull() for key in keys]), True)
-    return F.when(unkeyed, salt).when(F.col(slices) > 1, F.pmod(salt, slices)).otherwise(0)
+    unkeyed = reduce(operator.or_, [F.col(key).isNull() for key in keys])
+    hot = F.col(slices) > 1
+    settled = rows.sortWithinPartitions(F.when(unkeyed | hot, F.xxhash64(*rows.columns)))
+    turn = F.xxhash64(into)
+    return settled.withColumn(into, F.monotonically_increasing_id()).withColumn(
+        into, F.when(unkeyed, turn).when(hot, F.pmod(turn, slices)).otherwise(0)
+    )
 
 
 def _every_slice(slices: str) -> Column:
@@ -74,7 +79,7 @@ def lookup(
         sizes = rows.select(*keys).dropna().groupBy(*keys).count()
         split = sizes.select(*keys, _slices(F.col("count"), per_slice).alias("_slices"))
         hot = hottest(split.where(F.col("_slices") > 1), F.col("_slices"))
-        dealt = rows.join(hot, keys, "left").withColumn("_salt", _own_slice(rows, keys, "_slices"))
+        dealt = _with_own_slice(rows.join(hot, keys, "left"), keys, "_slices", into="_salt")
         copied = facts.join(hot, keys, "left").withColumn("_salt", _every_slice("_slices"))
         joined = dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how)
     added = [name for name in joined.columns if name not in [*rows.columns, "_salt"]]
@@ -148,15 +153,13 @@ def _plan_grid(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
         }
     )
     cells = F.col("_left_slices") * F.col("_right_slices")
-    return hottest(grid.where(cells > 1), cells)
+    return hottest(grid.where(cells > 1).drop("_lefts", "_rights"), cells)
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], grid: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one slice of its own side and a copy for every slice of the other."""
     on_key = [F.col(key) == F.col(f"_key{index}") for index, key in enumerate(keys)]
-    placed = rows.join(grid, on_key, "left").withColumn(
-        f"_{own}_own", _own_slice(rows, keys, f"_{own}_slices")
-    )
+    placed = _with_own_slice(rows.join(grid, on_key, "left"), keys, f"_{own}_slices", f"_{own}_own")
     return placed.select(
         *rows.columns,
         f"_{own}_own",

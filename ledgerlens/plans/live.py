@@ -38,22 +38,34 @@ def stream_duplicate_fires(
 
 
 def stream_collect_and_route(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    disorder_hours: int = collection.DISORDER_HOURS,
 ) -> DataFrame:
     """Deliver one copy of each arriving event to the destinations that its consent allows."""
     hits = stream_table(spark, data_dir, "tag_hits", batch_bytes=None)
-    routed = collection.collect_and_route([hits], output_folder(spark, out_dir), every).wait()
-    return routed.select(
+    out_dir = output_folder(spark, out_dir)
+    job = collection.collect_and_route([hits], out_dir, every, disorder_hours=disorder_hours)
+    return job.wait().select(
         "hit_id", "destination", "event_id", "feed", "user_pseudo_id", "ip_address"
     )
 
 
 def stream_forward_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    disorder_hours: int = collection.DISORDER_HOURS,
 ) -> DataFrame:
     """Pass each arriving server hit once to every target, and list what each target got."""
     hits = stream_table(spark, data_dir, "tag_hits", batch_bytes=None)
-    job = collection.forward_server_hits(hits, output_folder(spark, out_dir), every)
+    out_dir = output_folder(spark, out_dir)
+    job = collection.forward_server_hits(hits, out_dir, every, disorder_hours=disorder_hours)
     return forwarding_manifest(job.wait())
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules
 from ledgerlens.operators import channels, reconcile
+from ledgerlens.operators.staging import stage_purchases
 from ledgerlens.operators.stored import RunningReconciliation
 from ledgerlens.plans import inputs
 from ledgerlens.plans.events import run_staging
 from ledgerlens.sources.scratch import stash
-from ledgerlens.sources.shards import shard_date
+from ledgerlens.sources.shards import read_events, shard_date
 from ledgerlens.sources.sinks import materialize, publish_view
 from ledgerlens.sources.tables import read_ledger, table_path
 
@@ -110,6 +111,18 @@ def reconcile_within(
     return rows.select(*rows.drop("join_bucket").columns, "join_bucket")
 
 
+def run_incremental_load(
+    spark: SparkSession, name: str, events: str, ledger: str, out_dir: str
+) -> DataFrame:
+    """Add one named load of new events and orders to the table per transaction.
+
+    A load whose name is already recorded is skipped, so it may be delivered twice.
+    """
+    table = RunningReconciliation(spark, f"{out_dir}/transactions")
+    table.load(name, stage_purchases(read_events(spark, events)), read_ledger(spark, ledger))
+    return table.read()
+
+
 def incremental_reconcile(
     spark: SparkSession,
     data_dir: str,
@@ -120,6 +133,7 @@ def incremental_reconcile(
     """Build the table per transaction load by load, skipping the loads that are already done.
 
     A new load starts at each shard date in ``cuts``. The last one also takes the undated orders.
+    Data that arrives after this backfill is added with :func:`run_incremental_load`.
     """
     table = RunningReconciliation(spark, f"{inputs.output_folder(spark, out_dir)}/transactions")
     spans = {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.sources.scratch import stash
+from ledgerlens.sources.sinks import check_replaceable
 
 _DIALECT = {
     "header": True,
@@ -23,6 +24,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files. Each task writes its own file, with its own header."""
+    check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(**_DIALECT)
     writer.csv(path, lineSep="\n", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
 

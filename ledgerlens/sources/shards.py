@@ -16,6 +16,11 @@ def shard_date(text: str) -> date:
     return datetime.strptime(text, "%Y%m%d").date()
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """All events at a path, with the declared schema."""
+    return spark.read.schema(schemas.WEB_EVENTS).parquet(path)
+
+
 def scan_events(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
     """The events of the shards from ``start`` to ``end``, both included.
 
@@ -24,8 +29,7 @@ def scan_events(spark: SparkSession, path: str, start: str, end: str) -> DataFra
     """
     if shard_date(start) > shard_date(end):
         raise ValueError(f"the range {start} to {end} ends before it starts")
-    events = spark.read.schema(schemas.WEB_EVENTS).parquet(path)
-    return events.where(F.col("event_date").between(start, end))
+    return read_events(spark, path).where(F.col("event_date").between(start, end))
 
 
 def write_event_shards(events: DataFrame, path: str) -> None:

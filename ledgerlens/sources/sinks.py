@@ -1,15 +1,28 @@
 """Store and publish results so that running a job again adds nothing."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlens.sources.folders import exists
+from ledgerlens.sources.folders import exists, is_file, list_names
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds anything but a table that Spark wrote, in case it is mistyped."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    foreign = [name for name in list_names(spark, path) if not re.match(r"part-|[_.]|\w+=", name)]
+    if foreign or is_file(spark, path):
+        raise FileExistsError(
+            f"{path} is not the output of an earlier run and will not be replaced"
+        )
 
 
 def materialize(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return the stored table."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_like(rows, path)
 

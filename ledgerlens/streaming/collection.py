@@ -1,7 +1,8 @@
 """Live jobs on the browser and server feeds.
 
-They expect files in order of ``received_at``, give or take ``disorder_hours``, and forget hits
-after that long. How the files are grouped into batches does not change their result.
+The two jobs that deliver hits expect files in order of ``received_at``, give or take
+``disorder_hours``, and forget a hit after that long. How the files are grouped into batches does
+not change any result.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.functions.times import HOUR, MINUTE, floor_div
+from ledgerlens.functions.times import HOUR, MINUTE, floor_div, floor_time
 from ledgerlens.operators.hits import (
     DEFAULT_TARGETS,
     Target,
@@ -20,8 +21,10 @@ from ledgerlens.operators.hits import (
     forward_events,
     route_by_consent,
 )
+from ledgerlens.sources.scratch import stash, stash_scope
 from ledgerlens.sources.sinks import materialize, read_like, replace_partitions
 from ledgerlens.sources.upserts import UpsertTable
+from ledgerlens.streaming.arrivals import ArrivalLog
 from ledgerlens.streaming.runner import LiveJob, start_appending, start_batches
 
 LATE_HOURS = 1
@@ -43,7 +46,7 @@ def collect_and_route(
     """
     is_late = _received_late(late_hours)
     on_time = [assign_event_id(feed.where(~is_late)) for feed in feeds]
-    announced = _announce_new_events(on_time, f"{late_hours + disorder_hours} hours")
+    announced = _announce_new_events(on_time, late_hours + disorder_hours)
     path = f"{out_dir}/routed"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +61,7 @@ def collect_and_route(
     return LiveJob(queries, lambda: read_like(route_by_consent(on_time[0]), path))
 
 
-def _announce_new_events(feeds: Sequence[DataFrame], memory: str) -> DataFrame:
+def _announce_new_events(feeds: Sequence[DataFrame], hours: int) -> DataFrame:
     """All hits, and one more row that ``is_new`` in the batch where an event first shows.
 
     Deduplicating the hits themselves would keep an arbitrary copy within a batch, and copies can
@@ -73,7 +76,7 @@ def _announce_new_events(feeds: Sequence[DataFrame], memory: str) -> DataFrame:
         (~identified, F.col("received_at")),
     ]
     keys = [
-        feed.where(part).select(*event_key(), clock.alias("clock")).withWatermark("clock", memory)
+        _remembered(feed.where(part), clock, hours).select(*event_key(), "clock")
         for feed in feeds
         for part, clock in clocks
     ]
@@ -102,38 +105,45 @@ def forward_server_hits(
     disorder_hours: int = DISORDER_HOURS,
 ) -> LiveJob:
     """Append each server hit once to every target's folder of ``forwarded``."""
-    server_hits = _without_replays(hits.where(F.col("feed") == rules.SERVER_FEED), disorder_hours)
-    forwarded = forward_events(server_hits, targets)
+    server_hits = hits.where(F.col("feed") == rules.SERVER_FEED)
+    # A replay repeats its arrival time too, so with that in the key old hits can be forgotten.
+    clocked = _remembered(server_hits, F.col("received_at"), disorder_hours)
+    forwarded = forward_events(clocked.dropDuplicates(["hit_id", "clock"]).drop("clock"), targets)
     query = start_appending(forwarded, out_dir, "forwarded", every, partition_by=["target"])
     return LiveJob([query], lambda: read_like(forwarded, f"{out_dir}/forwarded"))
 
 
-def watch_server_feed(
-    hits: DataFrame, out_dir: str, every: str | None = None, disorder_hours: int = DISORDER_HOURS
-) -> LiveJob:
-    """Count each feed's hits per quarter hour and keep ``outages`` current."""
-    counts = (
-        _without_replays(hits.select("hit_id", "feed", "received_at"), disorder_hours)
-        .groupBy(F.window("received_at", "15 minutes"))
-        .agg(
-            F.count_if(F.col("feed") == rules.BROWSER_FEED).alias("browser_hits"),
-            F.count_if(F.col("feed") == rules.SERVER_FEED).alias("server_hits"),
-        )
-        .select(F.col("window.start").alias("quarter_start"), "browser_hits", "server_hits")
-    )
+def watch_server_feed(hits: DataFrame, out_dir: str, every: str | None = None) -> LiveJob:
+    """Keep ``outages`` current, in whatever order hits and their replays arrive.
+
+    A batch recounts only the hours that it has hits for.
+    """
+    hits = hits.select("hit_id", "feed", "received_at")
+    log = ArrivalLog(f"{out_dir}/arrivals", "received_at")
     quarters = UpsertTable(
-        hits.sparkSession, f"{out_dir}/quarters", counts.schema, ["quarter_start"]
+        hits.sparkSession, f"{out_dir}/quarters", _count_quarters(hits).schema, ["quarter_start"]
     )
     path = f"{out_dir}/outages"
 
-    def refresh(changes: DataFrame, batch_id: int) -> None:
-        quarters.upsert(changes, f"batch {batch_id}")
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with stash_scope(batch.sparkSession):
+            new = stash(batch)
+            known = new.union(log.earlier_near(new, batch_id)).distinct()
+            quarters.upsert(_count_quarters(known), f"batch {batch_id}")
+            log.append(new, batch_id)
         materialize(outage_spells(quarters.read()), path)
 
-    query = start_batches(counts, refresh, out_dir, "outages", every)
+    query = start_batches(hits, refresh, out_dir, "outages", every)
     return LiveJob([query], lambda: read_like(outage_spells(quarters.read()), path))
 
 
+def _count_quarters(hits: DataFrame) -> DataFrame:
+    return hits.groupBy(floor_time(F.col("received_at"), _QUARTER).alias("quarter_start")).agg(
+        F.count_if(F.col("feed") == rules.BROWSER_FEED).alias("browser_hits"),
+        F.count_if(F.col("feed") == rules.SERVER_FEED).alias("server_hits"),
+    )
+
+
 def outage_spells(quarters: DataFrame) -> DataFrame:
     """Join up adjacent quarter hours in which the server saw under half of the browser's hits.
 
@@ -156,10 +166,10 @@ def outage_spells(quarters: DataFrame) -> DataFrame:
     )
 
 
-def _without_replays(hits: DataFrame, disorder_hours: int) -> DataFrame:
-    """A replay repeats its arrival time too, so with that in the key old hits can be forgotten."""
-    watched = hits.withWatermark("received_at", f"{disorder_hours} hours")
-    return watched.dropDuplicates(["hit_id", "received_at"])
+def _remembered(rows: DataFrame, clock: Column, hours: int) -> DataFrame:
+    """Add a watermarked ``clock``. A watermark starts at 1970, so earlier times are moved up."""
+    clocked = rows.withColumn("clock", F.greatest(clock, F.timestamp_seconds(F.lit(1))))
+    return clocked.withWatermark("clock", f"{hours} hours")
 
 
 def _received_late(hours: int) -> Column:

@@ -1,21 +1,20 @@
 """Reconcile purchases with orders continuously, inside the match window.
 
-A watermarked stream-to-stream join would drop late rows, and the export delivers some days late.
-So waiting rows are kept in a table by time instead, and each batch reads back only the hours next
-to its own rows. Pairs are final once found. A row without a partner is reported at once and gives
-way when a pair that holds it is written.
+A watermarked stream-to-stream join would drop late rows, so waiting rows are kept in an arrival
+log instead. Pairs are final once found. A row without a partner is reported at once, and gives way
+when a pair that holds it is written.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.functions.times import HOUR, floor_div, window_reach
+from ledgerlens.functions.times import window_reach
 from ledgerlens.operators.reconcile import classify_integrity, reconcile_within
 from ledgerlens.operators.skew import lookup
-from ledgerlens.sources.folders import exists
 from ledgerlens.sources.scratch import stash, stash_scope
-from ledgerlens.sources.sinks import materialize, no_rows, read_like, replace_partitions
+from ledgerlens.sources.sinks import materialize, no_rows, read_like
+from ledgerlens.streaming.arrivals import ArrivalLog
 from ledgerlens.streaming.runner import LiveJob, start_batches
 
 OUTCOME_COLUMNS = {
@@ -38,18 +37,18 @@ def reconcile_stream(
     seconds: int = rules.MATCH_WINDOW_SECONDS,
 ) -> LiveJob:
     """Write classified rows to ``outcomes``, which :func:`read_outcomes` reads."""
-    arrivals = f"{out_dir}/arrivals"
+    log = ArrivalLog(f"{out_dir}/arrivals", "at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with stash_scope(batch.sparkSession):
-            rows = new = stash(batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
+            new = stash(batch)
+            rows = new.withColumn("is_new", F.lit(True))
             if batch_id > 0:
-                earlier = _neighbours(new, arrivals, window_reach(seconds))
-                rows = new.unionByName(stash(earlier.where(F.col("batch") < batch_id)))
-            outcomes = _new_outcomes(rows, batch_id, seconds)
-            materialize(outcomes, f"{out_dir}/outcomes/batch={batch_id}")
-            pairable = new.dropna(subset=["id", "at"]).hint("rebalance", "day")
-            replace_partitions(pairable, arrivals, ["day", "batch"])
+                nearby = log.earlier_near(new, batch_id, window_reach(seconds))
+                waiting = stash(lookup(nearby, new.select("id").distinct(), ["id"], "left_semi"))
+                rows = rows.unionByName(waiting.withColumn("is_new", F.lit(False)))
+            materialize(_new_outcomes(rows, seconds), f"{out_dir}/outcomes/batch={batch_id}")
+            log.append(new.dropna(subset="id"), batch_id)
 
     query = start_batches(_stack(purchases, orders), handle, out_dir, "outcomes", every)
     return LiveJob([query], lambda: read_outcomes(purchases.sparkSession, out_dir))
@@ -76,29 +75,12 @@ def _stack(purchases: DataFrame, orders: DataFrame) -> DataFrame:
         "total_price",
         "financial_status",
     )
-    hour = floor_div(F.unix_micros("at"), HOUR)
-    stacked = tracked.unionByName(ordered, allowMissingColumns=True)
-    return stacked.withColumns({"hour": hour, "day": floor_div(hour, 24)})
-
-
-def _neighbours(new: DataFrame, path: str, reach: int) -> DataFrame:
-    """The stored rows that share an id with a new row and lie in an hour that one reaches."""
-    micros = F.unix_micros("at")
-    reached = F.sequence(floor_div(micros - reach, HOUR), floor_div(micros + reach, HOUR))
-    hours = [row[0] for row in new.select(F.explode(reached)).distinct().collect()]
-    folders = {f"{path}/day={hour // 24}" for hour in hours}
-    stored = [folder for folder in sorted(folders) if exists(new.sparkSession, folder)]
-    if not stored:
-        return new.limit(0)
-    nearby = new.sparkSession.read.schema(new.schema).option("basePath", path).parquet(*stored)
-    return lookup(
-        nearby.where(F.col("hour").isin(hours)), new.select("id").distinct(), ["id"], "left_semi"
-    )
+    return tracked.unionByName(ordered, allowMissingColumns=True)
 
 
-def _new_outcomes(rows: DataFrame, batch_id: int, seconds: int) -> DataFrame:
+def _new_outcomes(rows: DataFrame, seconds: int) -> DataFrame:
     """The classified rows in which a row of this batch takes part."""
-    is_new = F.col("batch") == batch_id
+    is_new = F.col("is_new")
     purchases = rows.where(~F.col("is_order")).select(
         F.col("id").alias("transaction_id"),
         F.col("at").alias("event_timestamp_utc"),

@@ -46,15 +46,28 @@ def test_lookup_equals_a_plain_join(crowded_spark, how):
 
 
 def test_copies_of_one_row_are_spread_over_the_tasks(crowded_spark):
-    copies = crowded_spark.range(0, 6400, 1, 64).select(F.lit("hot").alias("key"))
+    def copies(partitions):
+        rows = crowded_spark.range(0, 6400, 1, partitions)
+        return checkpoint(rows.select(F.lit("hot").alias("key")))
+
     other = frame(crowded_spark, "other string", [("hot",), ("cold",)])
     wide = {"spark.sql.shuffle.partitions": "16", skew.SLICE_ROWS_SETTING: "50"}
     with settings(crowded_spark, wide):
-        copies = checkpoint(copies)
-        assert largest_share(skew.pair_rows(copies, other, ["key"], ["other"], True)) < 0.25
-        assert largest_share(skew.lookup(copies, other.toDF("key"), ["key"], "inner")) < 0.25
-        assert largest_share(skew.repeat_rows(copies.groupBy("key").count(), "count")) < 0.25
-        assert largest_share(number_rows(copies, ["key"], "number")[0]) < 0.25
+        lump = copies(partitions=1)
+        assert largest_share(skew.pair_rows(lump, other, ["key"], ["other"], True)) < 0.2
+        assert largest_share(skew.lookup(lump, other.toDF("key"), ["key"], "inner")) < 0.2
+        assert largest_share(skew.repeat_rows(lump.groupBy("key").count(), "count")) < 0.2
+        assert largest_share(number_rows(copies(partitions=64), ["key"], "number")[0]) < 0.2
+
+
+def test_rows_reach_the_same_task_in_whatever_order_a_retry_reads_them(crowded_spark):
+    def placement(order):
+        rows = crowded_spark.range(0, 500, 1, 1).sortWithinPartitions(order)
+        keyed = checkpoint(rows.withColumn("key", F.when(F.col("id") % 5 > 0, "hot")))
+        joined = skew.lookup(keyed, frame(crowded_spark, "key string", [("hot",)]), ["key"])
+        return tuples(joined.select("id", F.spark_partition_id()))
+
+    assert placement(F.asc("id")) == placement(F.desc("id"))
 
 
 def test_repeating_undoes_a_count(crowded_spark):

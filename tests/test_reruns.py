@@ -94,6 +94,18 @@ def test_loads_resume_after_a_stop_and_count_once(spark, awkward_dir, tmp_path,
         run(["20210110"])
 
 
+def test_a_late_partner_corrects_the_mode_and_a_repeated_load_is_skipped(spark, tmp_path):
+    def load(name, events, orders):
+        folder = add_files(tmp_path / name, web_events=events, ledger_orders=orders)
+        paths = f"{folder}/web_events.parquet", f"{folder}/ledger_orders.parquet"
+        table = reconciliation.run_incremental_load(spark, name, *paths, f"{tmp_path}/out")
+        return tuples(table, "order_rows", "mode")
+
+    assert load("monday", [purchase("A")], []) == [(0, "FM-05")]
+    for _ in range(2):
+        assert load("tuesday", [], [order("A", status="voided")]) == [(1, "FM-03")]
+
+
 def test_the_ledger_ignores_old_updates_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def apply(*messages):
         return table.apply(valid_updates(frame(spark, "order_updates", list(messages))))

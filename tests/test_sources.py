@@ -10,7 +10,7 @@ from ledgerlens import schemas
 from ledgerlens.sources import csv_files, shards
 from ledgerlens.sources.folders import exists
 from ledgerlens.sources.scratch import shared_folder, stash, stash_scope
-from ledgerlens.sources.sinks import publish_view
+from ledgerlens.sources.sinks import materialize, publish_view
 from ledgerlens.sources.tables import read_ledger
 from ledgerlens.sources.upserts import UpsertTable
 from tests.compare import assert_same
@@ -74,6 +74,16 @@ def test_a_malformed_range_is_refused(spark, tmp_path, start, end):
         shards.scan_events(spark, str(tmp_path), start, end)
 
 
+@pytest.mark.parametrize("write", [materialize, csv_files.write_csv])
+def test_other_peoples_files_are_never_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_view_is_visible_to_other_sessions(spark):
     publish_view(spark.range(3), "three_rows")
     assert spark.newSession().sql("SELECT * FROM global_temp.three_rows").count() == 3

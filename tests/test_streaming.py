@@ -45,7 +45,8 @@ def forget_last_commit(out_dir: Path) -> None:
 @pytest.mark.parametrize("name", INPUTS)
 def test_restarts_and_replayed_batches_change_nothing(spark, tmp_path, name):
     tables = awkward_tables(seed=2)
-    tables["tag_hits"].sort(key=lambda row: (row["received_at"], row["hit_id"]))
+    if name in ("stream_collect_and_route", "stream_forward_events"):
+        tables["tag_hits"].sort(key=lambda row: (row["received_at"], row["hit_id"]))
     data_dir, out_dir = tmp_path / "data", tmp_path / "out"
     for part in range(3):
         for table in INPUTS[name]:
