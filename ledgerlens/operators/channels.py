@@ -1,6 +1,8 @@
 """How much of each marketing channel's reported revenue the shop really kept."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
@@ -75,6 +77,47 @@ def channel_roas(purchases: DataFrame, ledger: DataFrame, ad_spend: DataFrame) -
     )
 
 
+def suppression_adjusted_revenue(
+    purchases: DataFrame, ledger: DataFrame, cutover: datetime = rules.CUTOVER
+) -> DataFrame:
+    """Each channel's kept revenue, and its estimated share of the revenue that went untracked.
+
+    Blocking depends on the browser and changed at the cutover. So the untracked revenue of each
+    browser and period is shared out like its tracked orders; where there are none, it is left out.
+    """
+    tallies = per_transaction(
+        purchases,
+        ledger,
+        kept=first_by(["event_timestamp_utc", *rules.CAMPAIGN_TAGS], F.col("is_purchase")),
+        browser=F.min("browser"),
+        after_cutover=F.min("created_at_utc") >= cutover,
+        net=total("total_price"),
+    )
+    tracked = F.col("purchase_rows") > 0
+    cells = (
+        tallies.where((F.col("order_rows") > 0) & (F.col("reversed_rows") == 0))
+        .select("browser", "after_cutover", "purchase_rows", "net", "kept.*")
+        .groupBy("browser", "after_cutover", *channel())
+        .agg(
+            F.count_if(tracked).alias("orders"),
+            total("net", tracked).alias("seen"),
+            total("net", ~tracked).alias("unseen"),
+        )
+    )
+    stratum = Window.partitionBy("browser", "after_cutover")
+    share = F.try_divide("orders", F.sum("orders").over(stratum))
+    return (
+        cells.withColumn("allotted", F.sum("unseen").over(stratum).cast("double") * share)
+        .where(F.col("orders") > 0)
+        .groupBy(*rules.CHANNEL)
+        .agg(
+            F.sum("orders").alias("tracked_orders"),
+            money_total("seen").alias("ledger_revenue"),
+            F.sum("allotted").alias("estimated_untracked_revenue"),
+        )
+    )
+
+
 def restate_channel_leak(
     purchases: DataFrame, ledger: DataFrame, latest_updates: DataFrame
 ) -> DataFrame:

@@ -10,8 +10,31 @@ from ledgerlens.operators import balances, channels, monitoring
 from ledgerlens.operators.order_feed import latest_updates
 from ledgerlens.operators.totals import reconciled_totals
 from ledgerlens.plans import inputs
+from ledgerlens.sources.scratch import stash
 from ledgerlens.sources.sinks import materialize, publish_view
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_ledger, read_table
+
+
+def run_reports(spark: SparkSession, purchases: str, ledger: str, out_dir: str) -> DataFrame:
+    """Store the standard reports on a staged purchases table, and return the gate's verdict.
+
+    This is the cheap way to get many reports: the event log is read once, by staging.
+    """
+    sides = spark.read.parquet(purchases), read_ledger(spark, ledger)
+    groups = ("session_source", "session_medium", *rules.CAMPAIGN_TAGS)
+    totals = stash(reconciled_totals(*sides, {name: F.col(name) for name in groups}))
+    reports = {
+        "channel_health": channels.channel_health(totals),
+        "phantom_exposure": channels.phantom_exposure(totals),
+        "integrity_summary": balances.integrity_summary(totals),
+        "revenue_balance": balances.revenue_balance(totals),
+        "revenue_bridge": balances.revenue_bridge(*sides),
+        "conservation_check": balances.conservation_check(*sides),
+        "leak_control_chart": monitoring.leak_control_chart(*sides),
+    }
+    for name, report in reports.items():
+        materialize(report, f"{out_dir}/{name}")
+    return materialize(monitoring.divergence_gate(*sides), f"{out_dir}/divergence_gate")
 
 
 def default_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +74,14 @@ def channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_roas(*inputs.both_sides(spark, data_dir), spend)
 
 
+def suppression_adjusted_revenue(
+    spark: SparkSession, data_dir: str, *, cutover: datetime = rules.CUTOVER
+) -> DataFrame:
+    """Estimate how much revenue each channel earned in browsers that blocked the tracker."""
+    orders = read_table(spark, data_dir, "ledger_orders")
+    return channels.suppression_adjusted_revenue(inputs.purchases(spark, data_dir), orders, cutover)
+
+
 def restate_channel_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how later voids and refunds change each channel's phantom revenue."""
     latest = latest_updates(inputs.valid_updates(spark, data_dir))

@@ -33,5 +33,9 @@ def scan_events(spark: SparkSession, path: str, start: str, end: str) -> DataFra
 
 
 def write_event_shards(events: DataFrame, path: str) -> None:
-    """Store events as daily shards. An export arrives in date order, so it is not shuffled."""
-    materialize(events, path, partition_by=["event_date"])
+    """Store events as daily shards. An export arrives in date order, so it is not shuffled.
+
+    Files are sorted by event name, which lets a scan for purchases skip most of their pages.
+    """
+    by_name = events.sortWithinPartitions("event_date", "event_name")
+    materialize(by_name, path, partition_by=["event_date"])

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlens.operators.order_feed import status_as_of, valid_updates
 from ledgerlens.operators.stored import PurchasesByDate, RunningReconciliation, StoredLedger
-from ledgerlens.plans import collection, ledger, reconciliation, reports
+from ledgerlens.plans import collection, events, ledger, reconciliation, reports
 from ledgerlens.sources import upserts
 from tests.compare import assert_same, bag, expected
 from tests.rows import add_files, at, entry, event, frame, hit, message, order, purchase, tuples
@@ -65,6 +65,16 @@ def test_the_batch_run_reports_repeated_keys_and_publishes_its_views(spark, tmp_
     assert tuples(leak) == [(12, 5)]
 
 
+def test_reports_on_staged_purchases_equal_those_on_the_event_log(spark, awkward_dir, tmp_path):
+    events.stage_purchases(spark, awkward_dir, str(tmp_path), start="20200101", end="20220101")
+    orders = f"{awkward_dir}/ledger_orders.parquet"
+    reports.run_reports(spark, f"{tmp_path}/purchases", orders, f"{tmp_path}/reports")
+    names = [folder.name for folder in (tmp_path / "reports").iterdir()]
+    assert len(names) == 8
+    for name in names:
+        assert_same(stored(spark, tmp_path / "reports", name), expected(name, awkward_dir))
+
+
 def test_a_published_day_is_withdrawn_once_it_fails(spark, tmp_path):
     def run():
         reports.gated_kpi_publish(spark, str(tmp_path), f"{tmp_path}/out")
