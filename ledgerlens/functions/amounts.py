@@ -1,10 +1,13 @@
 """Money and percentages. Money stays decimal, so sums do not depend on partitioning."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PRICE = "decimal(18,2)"
 MONEY = "decimal(38,2)"
+CENT = Decimal("0.01")
 
 _PLAIN_DECIMAL = r"\A-?\d{1,16}(?:\.\d{1,2})?\z"
 

@@ -4,12 +4,10 @@
 MD5 any SQL engine can reproduce them.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.amounts import PRICE
+from ledgerlens.functions.amounts import CENT, PRICE
 
 
 def draw(seed: int, purpose: str, key: Column) -> Column:
@@ -27,4 +25,4 @@ def draw_price(low: float, high: float, seed: int, purpose: str, key: Column) ->
     """A uniform price in whole cents from ``low`` to ``high``."""
     first, last = round(low * 100), round(high * 100)
     cents = first + draw_below(last - first + 1, seed, purpose, key)
-    return (cents * F.lit(Decimal("0.01"))).cast(PRICE)
+    return (cents * F.lit(CENT)).cast(PRICE)

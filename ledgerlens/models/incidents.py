@@ -64,7 +64,7 @@ def _segment_hours(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     real_id = ~F.col("transaction_id").isin(*rules.PLACEHOLDER_IDS)
     repeats = F.count_if(real_id) - F.count_distinct(F.when(real_id, F.col("transaction_id")))
     offsets = estimate_clock_offset(purchases, ledger).select("stream_id", "offset_hours")
-    tracked = (
+    tracked = stash(
         purchases.groupBy(browser, "stream_id", _hour("event_timestamp_utc"))
         .agg(F.count("*").alias("purchases"), repeats.alias("repeats"))
         .join(offsets, "stream_id", "left")
@@ -82,11 +82,10 @@ def _segment_hours(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupingSets([["hour"], ["hour", "browser"]], "hour", "browser")
         .agg(F.count("*").alias("orders"))
     )
-    tracked = stash(tracked)
-    streams = tracked.dropna(subset="stream_id").select(
-        F.struct("browser").alias("of"), "stream_id"
-    )
-    per_stream = ordered.withColumn("of", F.struct("browser")).join(streams.distinct(), "of")
+    # In a struct, the null that stands for all browsers joins like any other value.
+    of_browser = F.struct("browser").alias("of")
+    streams = tracked.dropna(subset="stream_id").select(of_browser, "stream_id").distinct()
+    per_stream = ordered.select("*", of_browser).join(streams, "of")
     return (
         tracked.unionByName(ordered, allowMissingColumns=True)
         .unionByName(per_stream.drop("of"), allowMissingColumns=True)

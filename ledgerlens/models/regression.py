@@ -12,7 +12,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import or_zero, total
@@ -36,7 +36,7 @@ class Features:
             for name, value in self.traits.items()
         ]
 
-    def group(self, rows: DataFrame, *also: Column):
+    def group(self, rows: DataFrame, *also: Column) -> GroupedData:
         """The rows grouped by their features."""
         measure = self.measure.cast("double").alias("measure")
         return rows.groupBy(F.array(*self.trait_values()).alias("traits"), measure, *also)

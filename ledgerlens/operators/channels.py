@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.functions.amounts import money_total, rounded_percent, total
+from ledgerlens.functions.amounts import CENT, money_total, rounded_percent, total
 from ledgerlens.functions.labels import channel, is_reversed
 from ledgerlens.functions.ordering import first_by
 from ledgerlens.operators.ordered import number_rows
@@ -83,7 +83,8 @@ def suppression_adjusted_revenue(
     """Each channel's kept revenue, and its estimated share of the revenue that went untracked.
 
     Blocking depends on the browser and changed at the cutover. So the untracked revenue of each
-    browser and period is shared out like its tracked orders; where there are none, it is left out.
+    browser and period is shared out like its tracked orders, in whole cents. Where nothing was
+    tracked, it is left out.
     """
     tallies = per_transaction(
         purchases,
@@ -105,15 +106,16 @@ def suppression_adjusted_revenue(
         )
     )
     stratum = Window.partitionBy("browser", "after_cutover")
-    share = F.try_divide("orders", F.sum("orders").over(stratum))
+    cents = F.call_function("div", F.col("pool") * 100 * F.col("orders"), F.col("all_orders"))
     return (
-        cells.withColumn("allotted", F.sum("unseen").over(stratum).cast("double") * share)
+        cells.withColumn("pool", F.sum("unseen").over(stratum))
+        .withColumn("all_orders", F.sum("orders").over(stratum))
         .where(F.col("orders") > 0)
         .groupBy(*rules.CHANNEL)
         .agg(
             F.sum("orders").alias("tracked_orders"),
             money_total("seen").alias("ledger_revenue"),
-            F.sum("allotted").alias("estimated_untracked_revenue"),
+            money_total(cents * F.lit(CENT)).alias("estimated_untracked_revenue"),
         )
     )
 

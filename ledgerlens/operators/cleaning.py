@@ -10,7 +10,7 @@ from ledgerlens.functions.times import parse_export_time, parse_ledger_time
 
 # A quoted or a bare field. The quantifiers are possessive, so long lines never backtrack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
-_LEDGER_LINE = rf"\A{','.join([_FIELD] * len(schemas.LEDGER_COLUMNS))}\z"
+_LEDGER_LINE = rf"\A(?:{_FIELD},){{{len(schemas.LEDGER_COLUMNS)}}}\z"
 
 
 def type_transactions(cells: DataFrame) -> DataFrame:
@@ -40,15 +40,11 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     records = lines.where((F.col("line_no") != 1) & (text != ""))
-    split = records.select(
-        "*",
-        text.rlike(_LEDGER_LINE).alias("well_formed"),
-        *[
-            F.regexp_extract(text, _LEDGER_LINE, group).alias(name)
-            for group, name in enumerate(schemas.LEDGER_COLUMNS, start=1)
-        ],
+    closed = F.concat(text, F.lit(","))
+    written = F.when(closed.rlike(_LEDGER_LINE), F.regexp_extract_all(closed, F.lit(f"{_FIELD},")))
+    cells = records.withColumn("written", written).withColumns(
+        {name: _unquote(F.get("written", at)) for at, name in enumerate(schemas.LEDGER_COLUMNS)}
     )
-    cells = split.withColumns({name: _unquote(F.col(name)) for name in schemas.LEDGER_COLUMNS})
 
     flag = F.col("has_ga4_match")
     typed = {
@@ -63,7 +59,7 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
         return F.col(name).isNotNull() & typed[name].isNull()
 
     problem = (
-        F.when(~F.col("well_formed"), "shape")
+        F.when(F.col("written").isNull(), "shape")
         .when(unreadable("total_price"), "price")
         .when(unreadable("created_at_utc"), "time")
         .when(unreadable("has_ga4_match"), "flag")

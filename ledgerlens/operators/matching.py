@@ -1,7 +1,6 @@
 """Rules that pair what the exact id comparison leaves over."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -82,14 +81,13 @@ def match_nearest(
     is_pair = ~F.col("is_order") & F.col("order_at").isNotNull()
 
     outcome, counts = stash_counted(items.distinct(), open=~is_pair)
-    outcomes = [outcome.limit(0)]
-    for turn in count():
-        if not counts["open"]:
-            break
-        settled = _settle_blocks(outcome.where(~is_pair), counts["open"], reach, turn % 2 == 1)
+    pairs, shifted = [outcome.limit(0)], False
+    while counts["open"]:
+        settled = _settle_blocks(outcome.where(~is_pair), counts["open"], reach, shifted)
         outcome, counts = stash_counted(settled, open=~is_pair)
-        outcomes.append(outcome.where(is_pair))
-    return reduce(DataFrame.unionByName, outcomes).select(
+        pairs.append(outcome.where(is_pair))
+        shifted = not shifted
+    return reduce(DataFrame.unionByName, pairs).select(
         "order_id",
         F.timestamp_micros("order_at").alias("created_at_utc"),
         "total_price",

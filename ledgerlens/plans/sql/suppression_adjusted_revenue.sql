@@ -6,17 +6,20 @@ WITH standing AS (
     GROUP BY 1
     HAVING count(*) FILTER (financial_status IN ('voided', 'refunded', 'cancelled')) = 0
 ), credited AS (
-    SELECT *, ifnull(sum(net) FILTER (source IS NULL) OVER alike, 0)::DOUBLE
-                  / count(source) OVER alike AS allotted
+    SELECT source, medium, campaign, count(*) AS orders, sum(net) AS revenue,
+           (100 * ifnull(sum(sum(net)) FILTER (source IS NULL) OVER alike, 0))::HUGEINT * count(*)
+               // nullif(sum(count(source)) OVER alike, 0) AS allotted_cents
     FROM standing
     LEFT JOIN (SELECT DISTINCT ON (transaction_id) transaction_id, source, medium, campaign
                FROM purchases
                ORDER BY event_timestamp, utm_source, utm_medium, utm_campaign)
          ON transaction_id = order_id
+    GROUP BY browser, after_cutover, source, medium, campaign
     WINDOW alike AS (PARTITION BY browser, after_cutover)
 )
-SELECT source, medium, campaign, count(*) AS tracked_orders, sum(net) AS ledger_revenue,
-       fsum(allotted) AS estimated_untracked_revenue
+SELECT source, medium, campaign, sum(orders)::BIGINT AS tracked_orders,
+       sum(revenue) AS ledger_revenue,
+       (sum(allotted_cents)::DECIMAL(30, 0) * 0.01)::DECIMAL(38, 2) AS estimated_untracked_revenue
 FROM credited
 WHERE source IS NOT NULL
 GROUP BY 1, 2, 3

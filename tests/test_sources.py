@@ -15,7 +15,7 @@ from ledgerlens.sources.tables import read_ledger
 from ledgerlens.sources.upserts import UpsertTable
 from tests.compare import assert_same
 from tests.conftest import settings
-from tests.rows import event, frame, order, tuples
+from tests.rows import START, event, frame, order, tuples
 
 DAY = 86_400
 
@@ -51,6 +51,13 @@ def test_an_export_from_elsewhere_is_read_as_text(spark, tmp_path, line_end):
     assert tuples(cells) == [("007", " 12"), ("a,b", None), ("c", "5")]
 
 
+def test_a_ledger_csv_from_another_tool_is_read(spark, tmp_path):
+    lines = [",".join(schemas.LEDGER_COLUMNS), "007,40.0,paid,2021-01-05 10:00:00+00:00,True"]
+    (tmp_path / "orders.csv").write_text("\n".join(lines))
+    ledger = read_ledger(spark, f"{tmp_path}/orders.csv", "csv")
+    assert tuples(ledger) == [("007", 40, "paid", START, True)]
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
 def test_the_ledger_is_read_from_other_formats(spark, tmp_path, fmt):
     orders = frame(spark, "ledger_orders", [order("007", gateway="card", has_ga4_match=True)])
