@@ -22,6 +22,8 @@ MIN_SCORE = 12.0
 # The changes of the ratio that the search is tuned to; larger ones are found all the sooner.
 _CHANGES = {"drop": 0.5, "surge": 1.5}
 
+_MIN_DISPERSION = 0.5
+
 _SEGMENT = ("browser", "stream_id")
 _COUNTS = ("purchases", "repeats", "orders")
 
@@ -97,29 +99,33 @@ def _segment_hours(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
 def _with_expectation(hours: DataFrame, cutover: datetime) -> DataFrame:
     """Add the purchases ``expected`` at the segment's usual ratio, and its ``dispersion``.
 
-    Both are learned on each side of the cutover, leaving out the fifth of the days with the lowest
-    and the fifth with the highest ratio, so that incidents do not teach the baseline.
+    Both are learned on each side of the cutover, from days without an incident. A rough ratio from
+    the middle three fifths of the days tells which days those are; on its own it would be too low
+    for a quiet segment, whose few purchases all fall on the trimmed days.
     """
     era = [*_SEGMENT, F.timestamp_micros(F.col("hour") * HOUR) >= cutover]
     in_era = Window.partitionBy(*era)
     on_day = Window.partitionBy(*era, floor_div(F.col("hour"), 24))
-    day_ratio = F.sum("purchases").over(on_day) / F.greatest(F.sum("orders").over(on_day), F.lit(1))
-    by_ratio = in_era.orderBy("day_ratio")
-    ordinary = (F.cume_dist().over(by_ratio) >= 0.2) & (F.percent_rank().over(by_ratio) <= 0.8)
+    by_ratio = in_era.orderBy(F.col("day_purchases") / F.greatest("day_orders", F.lit(1)))
+    middling = (F.cume_dist().over(by_ratio) >= 0.2) & (F.percent_rank().over(by_ratio) <= 0.8)
 
     def usual_sum(value: Column) -> Column:
         return F.sum(F.when(F.col("ordinary"), value)).over(in_era)
 
     purchases, orders, expected = F.col("purchases"), F.col("orders"), F.col("expected")
-    # Purchases follow orders closely, so they scatter less than independent counts would. The
-    # floor keeps a quiet segment from seeming perfectly regular.
-    dispersion = F.try_divide(usual_sum((purchases - expected) ** 2), usual_sum(expected))
+    ratio = F.try_divide(usual_sum(purchases), usual_sum(orders))
+    rough = F.col("day_orders") * ratio
+    unsurprising = F.abs(F.col("day_purchases") - rough) <= 3 * F.sqrt(rough + 1)
+    # Purchases follow orders closely, so they scatter less than independent counts would; but a
+    # small share of the orders scatters at least as a binomial draw does.
+    scatter = F.try_divide(usual_sum((purchases - expected) ** 2), usual_sum(expected))
     return (
         _while_trading(hours)
-        .withColumn("day_ratio", day_ratio)
-        .withColumn("ordinary", ordinary)
-        .withColumn("expected", orders * F.try_divide(usual_sum(purchases), usual_sum(orders)))
-        .withColumn("dispersion", F.greatest(dispersion, F.lit(0.5)))
+        .withColumns({f"day_{name}": F.sum(name).over(on_day) for name in ("purchases", "orders")})
+        .withColumn("ordinary", middling)
+        .withColumn("ordinary", F.col("ordinary") | unsurprising)
+        .withColumn("expected", orders * ratio)
+        .withColumn("dispersion", F.greatest(scatter, 1 - ratio, F.lit(_MIN_DISPERSION)))
         .dropna(subset="expected")
     )
 
@@ -164,9 +170,9 @@ def _deviating_spans(hours: DataFrame) -> DataFrame:
             F.max("dispersion").alias("dispersion"),
         )
     )
-    # Half a purchase on both sides keeps the logarithm finite.
-    seen, expected = F.col("purchases") + 0.5, F.col("expected") + 0.5
-    score = (seen * F.log(seen / expected) - (seen - expected)) / F.col("dispersion")
+    # Expecting at least half a purchase keeps the logarithm finite where there were no orders.
+    seen, expected = F.col("purchases"), F.greatest("expected", F.lit(0.5))
+    score = (or_zero(seen * F.log(seen / expected)) - (seen - expected)) / F.col("dispersion")
     return spans.withColumn("score", score)
 
 

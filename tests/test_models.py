@@ -116,6 +116,10 @@ def test_the_shop_had_a_double_firing_day_and_an_outage(spark, shop):
     assert (found[1][1] - found[1][0]).total_seconds() == 5 * HOUR
 
 
+def test_a_quiet_shop_raises_no_false_alarm(spark, data_root):
+    assert predictions.tracking_incident_detection(spark, str(data_root / "sf0.001")).isEmpty()
+
+
 def test_planted_incidents_are_pinned_to_their_segment_span_and_cause(spark, tmp_path):
     chance = random.Random(9)
     events, ledger, hits = [], [], []
