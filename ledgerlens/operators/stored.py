@@ -35,6 +35,8 @@ class StoredLedger:
 
     def apply(self, updates: DataFrame) -> int:
         """Merge valid updates and return how many orders they changed."""
+        latest = stash(latest_updates(updates))
+        # For few updates Spark moves the semi-join below the aggregate, and the ledger stays put.
         stored = (
             self._table.read()
             .groupBy("order_id")
@@ -42,12 +44,12 @@ class StoredLedger:
                 F.max(recency()).alias("stored_recency"),
                 F.bool_or(F.col("outcome") != "inserted").alias("in_snapshot"),
             )
+            .join(latest.select("order_id"), "order_id", "left_semi")
         )
         newer = F.col("stored_recency").isNull() | (recency() > F.col("stored_recency"))
         outcome = F.when(F.col("in_snapshot"), "updated").otherwise("inserted")
         changes, counts = stash_counted(
-            latest_updates(updates)
-            .join(stored, "order_id", "left")
+            latest.join(stored, "order_id", "left")
             .where(newer)
             .select(*self.COLUMNS, outcome.alias("outcome"), "updated_at_utc", "update_id")
         )

@@ -40,3 +40,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()

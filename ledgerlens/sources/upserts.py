@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.operators.skew import lookup
-from ledgerlens.sources.folders import create_marker, list_names
-from ledgerlens.sources.sinks import no_rows
+from ledgerlens.sources.folders import create_marker, list_names, size_in_bytes
+from ledgerlens.sources.sinks import materialize, no_rows
 
 _FULL, _CHANGE = "full", "change"
 
 
 class _Commit(NamedTuple):
+    """A finished write. It supersedes the earlier ones from number ``since`` on."""
+
     number: int
+    since: int
     kind: str
     label: str
 
 
 class UpsertTable:
-    """A table for one writer: its latest full copy, overlaid by the changes made since.
+    """A table for one writer: a full copy, if any, overlaid by the changes made since.
 
     Every write goes to a new folder and counts only once its marker file exists, so a job that
     stops halfway leaves the table as it was. The marker carries a label, by which a job knows the
-    loads or batches that it has already done. Superseded folders are never removed here, because
-    a reader may still be using them.
+    loads that it has already done.
     """
 
     def __init__(
@@ -50,54 +52,73 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. Their keys may repeat or be null."""
-        self._write(rows, _FULL, label)
+        self._write(self._commits(), rows, _FULL, label, since=1)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, one per non-null key, each in place of all stored rows with its key."""
-        self._write(rows, _CHANGE, label)
-        if len(self._live()) > self.compact_after:
-            self.replace(self.read())
+        commits = self._write(self._commits(), rows, _CHANGE, label)
+        if len(live := _live(commits)) > self.compact_after:
+            recent = self._worth_merging(live)
+            self._write(commits, self._overlay(recent), recent[0].kind, since=recent[0].number)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        live = self._live()
-        if not live:
-            return no_rows(self.spark, self.schema)
-        if live[0].kind == _CHANGE:
-            return self._latest(live)
-        full = self._scan(live[:1]).drop("_commit")
-        if len(live) == 1:
-            return full
-        changed = self._latest(live[1:])
-        return lookup(full, changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split("-", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(number), kind, unquote(label)) for number, kind, label in markers]
+        live = _live(self._commits())
+        return self._overlay(live) if live else no_rows(self.spark, self.schema)
 
-    def _live(self) -> list[_Commit]:
+    def superseded_folders(self) -> list[str]:
+        """The folders that may be expired once no earlier reader is running."""
         commits = self._commits()
-        full_copies = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
-        return commits[max(full_copies, default=0) :]
+        return [self._folder(old.number) for old in sorted(set(commits) - set(_live(commits)))]
+
+    def _commits(self) -> list[_Commit]:
+        markers = (name.split("-", 3) for name in list_names(self.spark, f"{self.path}/_commits"))
+        return [
+            _Commit(int(number), int(since), kind, unquote(label))
+            for number, since, kind, label in markers
+        ]
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/_commit={number}"
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        rows.write.mode("overwrite").parquet(self._folder(number))
-        marker = f"{number:010d}-{kind}-{quote(label, safe='')}"
+    def _write(
+        self, commits: list[_Commit], rows: DataFrame, kind: str, label: str = "", since: int = 0
+    ) -> list[_Commit]:
+        number = commits[-1].number + 1 if commits else 1
+        commit = _Commit(number, since or number, kind, label)
+        materialize(rows, self._folder(number))
+        marker = f"{number:010d}-{commit.since}-{kind}-{quote(label, safe='')}"
         create_marker(self.spark, f"{self.path}/_commits/{marker}")
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[self._folder(commit.number) for commit in commits])
-
-    def _latest(self, changes: Sequence[_Commit]) -> DataFrame:
-        versions = self._scan(changes)
+        return [*commits, commit]
+
+    def _worth_merging(self, live: list[_Commit]) -> list[_Commit]:
+        """The latest writes, leaving alone the old ones that outweigh everything after them."""
+        sizes = [size_in_bytes(self.spark, self._folder(commit.number)) for commit in live]
+        first = 0
+        while first < len(live) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        return live[first:]
+
+    def _overlay(self, commits: list[_Commit]) -> DataFrame:
+        if len(commits) == 1:
+            return self._scan(commits).drop("_commit")
+        if commits[0].kind == _FULL:
+            full, changed = self._overlay(commits[:1]), self._overlay(commits[1:])
+            unchanged = lookup(full, changed.select(*self.keys), self.keys, "left_anti")
+            return unchanged.unionByName(changed)
+        versions = self._scan(commits)
         columns = versions.drop("_commit").columns
-        if len(changes) == 1:
-            return versions.select(*columns)
         values = F.struct(*[name for name in columns if name not in self.keys])
         latest = versions.groupBy(*self.keys).agg(F.max_by(values, "_commit").alias("latest"))
         return latest.select(*self.keys, "latest.*").select(*columns)
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[self._folder(commit.number) for commit in commits])
+
+
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    live: list[_Commit] = []
+    for commit in commits:
+        live = [earlier for earlier in live if earlier.number < commit.since] + [commit]
+    return live

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.sources import csv_files, shards
@@ -137,3 +138,18 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
         assert tuples(table.read()) == [(None, 1), ("a", number), ("b", 1), ("b", 1), *added]
     assert table.labels() == ["start", "in/0-x", "in/1-x", "in/2-x", "in/3-x"]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    large = spark.range(50_000).select("id", F.md5(F.col("id").cast("string")).alias("value"))
+    table = UpsertTable(spark, str(tmp_path), large.schema, ["id"], compact_after=3)
+    table.replace(large)
+    for value in "abcde":
+        table.upsert(frame(spark, "id bigint, value string", [(1, value), (-ord(value), value)]))
+
+    changed = [(-ord(value), value) for value in "edcba"] + [(1, "e")]
+    assert tuples(table.read().where(F.length("value") == 1)) == changed
+    assert table.read().count() == 50_005
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert in_use == {"_commit=1", "_commit=8"}
+    assert table.superseded_folders() == [f"{tmp_path}/_commit={n}" for n in range(2, 8)]
