@@ -176,7 +176,7 @@ def _condense(rows: DataFrame, keys: Sequence[str], value: str, weight: str) ->
 def _condense_crowded(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """:func:`_condense` the largest groups; every other row stays, with a weight of 1."""
     sizes = rows.groupBy(*keys).count()
-    crowded = hottest(sizes.where(F.col("count") > 2 * _QUANTILE_POINTS), F.col("count"))
+    crowded = F.broadcast(hottest(sizes.where(F.col("count") > 2 * _QUANTILE_POINTS), "count"))
     ordinary = rows.join(crowded, keys, "left_anti").withColumn(weight, F.lit(1).cast("bigint"))
     return ordinary.unionByName(
         _condense(rows.join(crowded, keys, "left_semi"), keys, value, weight)

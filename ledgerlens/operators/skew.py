@@ -13,6 +13,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +25,18 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 20_000
 MAX_BROADCAST_SLICES = 5
 
+_CELLS_PER_TASK = 50
+_MAX_GRID_TASKS = 200_000
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one key a task should handle before the key is split."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def hottest(keys: DataFrame, heat: Column) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` rows, the hottest first, marked for broadcast."""
-    return F.broadcast(keys.orderBy(heat.desc(), *keys.columns).limit(MAX_HOT_KEYS))
+def hottest(keys: DataFrame, heat: str) -> DataFrame:
+    """The ``MAX_HOT_KEYS`` rows of greatest ``heat``, which are few enough to broadcast."""
+    return keys.orderBy(F.desc(heat), *keys.columns).limit(MAX_HOT_KEYS)
 
 
 def _slices(work: Column, per_slice: int) -> Column:
@@ -78,7 +82,7 @@ def lookup(
     else:
         sizes = rows.select(*keys).dropna().groupBy(*keys).count()
         split = sizes.select(*keys, _slices(F.col("count"), per_slice).alias("_slices"))
-        hot = hottest(split.where(F.col("_slices") > 1), F.col("_slices"))
+        hot = F.broadcast(hottest(split.where(F.col("_slices") > 1), "_slices"))
         dealt = _with_own_slice(rows.join(hot, keys, "left"), keys, "_slices", into="_salt")
         copied = facts.join(hot, keys, "left").withColumn("_salt", _every_slice("_slices"))
         joined = dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how)
@@ -95,19 +99,24 @@ def pair_rows(
 ) -> DataFrame:
     """An inner join, or with ``keep_unpaired`` a full outer join, where both sides repeat keys.
 
-    The two sides must not share a column name. A hot key becomes a grid: each left row goes to
-    one line of it and each right row to one column, so every pair meets in exactly one cell and
-    no cell gives much more than a slice of rows.
+    The two sides must not share a column name. Without a hot key this is a plain join. A hot key
+    becomes a grid: each left row goes to one line of it and each right row to one column, so every
+    pair meets in exactly one cell and no cell gives much more than a slice of rows.
     """
-    grid = _plan_grid(left.select(*left_keys), right.select(*right_keys))
-    lines = _deal(left, left_keys, grid, own="left", other="right")
-    columns = _deal(right, right_keys, grid, own="right", other="left")
-    equal = zip(
-        [*left_keys, "_left_own", "_left_other"], [*right_keys, "_right_other", "_right_own"]
-    )
-    joined = lines.join(
-        columns, [F.col(a) == F.col(b) for a, b in equal], "full" if keep_unpaired else "inner"
-    )
+    how = "full" if keep_unpaired else "inner"
+    planned = _plan_grid(left.select(*left_keys), right.select(*right_keys))
+    if not planned.num_rows:
+        return left.join(right, _all_equal(left_keys, right_keys), how)
+
+    grid = F.broadcast(left.sparkSession.createDataFrame(planned))
+    left_cell = [*left_keys, "_left_own", "_left_other"]
+    right_cell = [*right_keys, "_right_other", "_right_own"]
+    # Cells are small going in and large coming out. A fixed number of tasks keeps Spark from
+    # merging them again, or from broadcasting one side to a few tasks of the other.
+    tasks = _tasks_for(left.sparkSession, cells=sum(planned["_cells"].to_pylist()))
+    lines = _deal(left, left_keys, grid, "left", "right").repartition(tasks, *left_cell)
+    columns = _deal(right, right_keys, grid, "right", "left").repartition(tasks, *right_cell)
+    joined = lines.join(columns, _all_equal(left_cell, right_cell), how)
     if keep_unpaired:
         # A row alone in its cell is not unpaired if its key has partners in other cells.
         met = F.col("_left_own").isNotNull() & F.col("_right_own").isNotNull()
@@ -116,49 +125,51 @@ def pair_rows(
 
 
 def crowded_keys(left_key: DataFrame, right_key: DataFrame) -> list:
-    """The values of a one-column key, null included, whose join gives more than a slice of rows."""
-    joined_rows = F.greatest("_lefts", F.lit(1.0)) * F.greatest("_rights", F.lit(1.0))
-    crowded = _key_counts(left_key, right_key).where(
-        joined_rows > slice_rows(left_key.sparkSession)
-    )
-    return [row[0] for row in crowded.orderBy(joined_rows.desc()).take(MAX_HOT_KEYS)]
+    """The values of a one-column key, null included, that :func:`pair_rows` would split."""
+    return _plan_grid(left_key, right_key)["_key0"].to_pylist()
 
 
-def _key_counts(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
-    names = [f"_key{index}" for index in range(len(left_keys.columns))]
-    sides = left_keys.withColumn("_left", F.lit(True)).union(
-        right_keys.withColumn("_left", F.lit(False))
-    )
-    return (
-        sides.toDF(*names, "_left")
-        .groupBy(*names)
-        .agg(F.count_if("_left").alias("_lefts"), F.count_if(~F.col("_left")).alias("_rights"))
-    )
+def _all_equal(left: Sequence[str], right: Sequence[str]) -> list[Column]:
+    return [F.col(a) == F.col(b) for a, b in zip(left, right, strict=True)]
+
+
+def _grid_keys(count: int) -> list[str]:
+    return [f"_key{index}" for index in range(count)]
+
+
+def _tasks_for(spark: SparkSession, cells: int) -> int:
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    usual = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual)
+    return max(int(usual), min(cells // _CELLS_PER_TASK, _MAX_GRID_TASKS))
 
 
-def _plan_grid(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+def _plan_grid(left_keys: DataFrame, right_keys: DataFrame) -> pa.Table:
     """The hot keys, how many slices each side of them needs, and whether both sides have them."""
     per_cell = slice_rows(left_keys.sparkSession)
-    lefts, rights = F.col("_lefts"), F.col("_rights")
+    keys = _grid_keys(len(left_keys.columns))
+    sides = left_keys.select("*", F.lit(True)).union(right_keys.select("*", F.lit(False)))
+    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
 
     def slices(own: Column, other: Column) -> Column:
         partners_per_cell = F.greatest(F.least(other, F.lit(math.isqrt(per_cell))), F.lit(1))
         return _slices(own * partners_per_cell, per_cell)
 
-    grid = _key_counts(left_keys.dropna(), right_keys.dropna()).withColumns(
-        {
-            "_left_slices": slices(lefts, rights),
-            "_right_slices": slices(rights, lefts),
-            "_shared": (lefts > 0) & (rights > 0),
-        }
+    grid = (
+        sides.toDF(*keys, "_is_left")
+        .groupBy(*keys)
+        .agg(
+            slices(lefts, rights).alias("_left_slices"),
+            slices(rights, lefts).alias("_right_slices"),
+            ((lefts > 0) & (rights > 0)).alias("_shared"),
+        )
+        .withColumn("_cells", F.col("_left_slices") * F.col("_right_slices"))
     )
-    cells = F.col("_left_slices") * F.col("_right_slices")
-    return hottest(grid.where(cells > 1).drop("_lefts", "_rights"), cells)
+    return hottest(grid.where(F.col("_cells") > 1), "_cells").toArrow()
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], grid: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one slice of its own side and a copy for every slice of the other."""
-    on_key = [F.col(key) == F.col(f"_key{index}") for index, key in enumerate(keys)]
+    on_key = _all_equal(keys, _grid_keys(len(keys)))
     placed = _with_own_slice(rows.join(grid, on_key, "left"), keys, f"_{own}_slices", f"_{own}_own")
     return placed.select(
         *rows.columns,

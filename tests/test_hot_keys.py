@@ -60,6 +60,12 @@ def test_copies_of_one_row_are_spread_over_the_tasks(crowded_spark):
         assert largest_share(number_rows(copies(partitions=64), ["key"], "number")[0]) < 0.2
 
 
+def test_small_inputs_that_multiply_are_spread_under_default_settings(spark):
+    left = frame(spark, "a string", [("",)] * 1000).coalesce(1)
+    pairs = skew.pair_rows(left, left.toDF("b"), ["a"], ["b"])
+    assert pairs.count() == 1_000_000 and largest_share(pairs) < 0.3
+
+
 def test_rows_reach_the_same_task_in_whatever_order_a_retry_reads_them(crowded_spark):
     def placement(order):
         rows = crowded_spark.range(0, 500, 1, 1).sortWithinPartitions(order)
