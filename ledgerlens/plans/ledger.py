@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerlens import schemas
 from ledgerlens.operators import cleaning, order_feed
 from ledgerlens.operators.stored import StoredLedger
 from ledgerlens.plans import inputs
@@ -91,7 +93,7 @@ def reversal_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     parsed = stash(cleaning.parse_ledger_lines(lines))
     is_good = F.col("problem").isNull()
-    good = parsed.where(is_good).drop("line_text", "problem")
+    good = parsed.where(is_good).to(StructType.fromDDL(schemas.LOADED_LEDGER))
     bad = parsed.where(~is_good).select(*_LINE_KEY, "line_text", "problem")
     orders = append_new(good, f"{out_dir}/ledger", _LINE_KEY)
     quarantined = append_new(bad, f"{out_dir}/quarantine", _LINE_KEY)

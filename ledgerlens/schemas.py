@@ -28,6 +28,9 @@ LEDGER_COLUMNS = ("order_id", "total_price", "financial_status", "created_at_utc
 LEDGER_ORDERS = f"""{LEDGER},
     customer_id bigint, browser string, operating_system string, gateway string"""
 
+# Ledger rows loaded from CSV files, with the line that each came from.
+LOADED_LEDGER = f"file_name string, line_no bigint, {LEDGER}"
+
 ORDER_UPDATES = """update_id bigint, order_id string, total_price string, financial_status string,
     created_at string, updated_at string, received_at timestamp"""
 

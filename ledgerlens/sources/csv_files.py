@@ -13,6 +13,8 @@ from ledgerlens import schemas
 from ledgerlens.sources.scratch import stash
 from ledgerlens.sources.sinks import check_replaceable
 
+LARGE_FILE_BYTES = 256 * 2**20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,11 +35,15 @@ def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     """A reader for the files at a path, whose line ending is taken from the first header.
 
     Left to find the ending itself, Spark would also rewrite the line breaks inside quoted cells.
+    Cells that span lines force a file into one task, so large files are first checked for them.
     """
-    header = spark.read.text(path, lineSep="\n").first()
+    lines = spark.read.text(path, lineSep="\n")
+    header = lines.first()
+    large = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     return spark.read.options(
         **_DIALECT,
-        multiLine=True,
+        multiLine=large.isEmpty() or not unclosed.isEmpty(),
         lineSep="\r\n" if header and header.value.endswith("\r") else "\n",
         # Quoted empty text reads as null unless the null marker is something no cell holds.
         nullValue=uuid.uuid4().hex,

@@ -52,6 +52,20 @@ def test_an_export_from_elsewhere_is_read_as_text(spark, tmp_path, line_end):
     assert tuples(cells) == [("007", " 12"), ("a,b", None), ("c", "5")]
 
 
+@pytest.mark.parametrize("status, splittable", [('a,"b"\r', True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_cell_spans_lines(
+    spark, tmp_path, monkeypatch, status, splittable
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    orders = [order(key, status=status) for key in (None, "", " #1")] * 50
+    ledger = frame(spark, schemas.LEDGER, orders + [{}]).coalesce(1)
+    csv_files.write_ledger_csv(ledger, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read_back = csv_files.read_ledger_csv(spark, str(tmp_path))
+        assert_same(read_back, ledger)
+        assert (read_back.rdd.getNumPartitions() > 1) == splittable
+
+
 def test_a_ledger_csv_from_another_tool_is_read(spark, tmp_path):
     lines = [",".join(schemas.LEDGER_COLUMNS), "007,40.0,paid,2021-01-05 10:00:00+00:00,True"]
     (tmp_path / "orders.csv").write_text("\n".join(lines))
