@@ -12,6 +12,9 @@ from ledgerlens.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import add_files
 
+# Hundreds of tiny jobs never repay the optimizing compiler.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Makes small tables behave like huge ones: keys get split and partitions stay apart.
 CROWDED = {
     SLICE_ROWS_SETTING: "4",
@@ -28,7 +31,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.maxMetadataStringLength": "1000",
