@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that count keys, number rows or loop start Spark jobs when they are called.
+"""

@@ -61,7 +61,7 @@ def reconcile(
     """Pair purchases and orders on exactly equal ids, keeping the unpaired rows of both.
 
     The result has those ``RECONCILED_COLUMNS`` that the inputs supply, then the ``carry`` columns
-    of either side. Null ids never pair.
+    of either side. Null ids never pair. The ids are counted first, so pass stored purchases.
     """
     tracked, ordered = _sides(purchases, ledger, left_key, right_key, carry)
     joined = pair_rows(tracked, ordered, [_PURCHASE_ID], [_ORDER_ID], keep_unpaired=True)

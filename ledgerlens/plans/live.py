@@ -73,7 +73,7 @@ def stream_server_feed_outages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Report the spells in which the server feed falls far behind the browser feed."""
-    hits = stream_table(spark, data_dir, "tag_hits", batch_bytes=None)
+    hits = stream_table(spark, data_dir, "tag_hits")
     return collection.watch_server_feed(hits, output_folder(spark, out_dir), every).wait()
 
 

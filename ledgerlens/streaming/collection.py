@@ -71,14 +71,16 @@ def _announce_new_events(feeds: Sequence[DataFrame], hours: int) -> DataFrame:
     its arrival. The slowest watermark rules, so a clock far in the future evicts nothing early.
     """
     identified = F.col("event_id").isNotNull()
-    clocks = [
-        (identified, F.timestamp_micros("event_timestamp")),
-        (~identified, F.col("received_at")),
-    ]
+    # Every arrival must advance the second watermark, or a feed of identified hits would stall it.
+    # No clock is negative, but a filter that names the clock is not moved ahead of the watermark.
+    unidentified = ~identified | (F.unix_micros("clock") < 0)
     keys = [
-        _remembered(feed.where(part), clock, hours).select(*event_key(), "clock")
+        part.select(*event_key(), "clock")
         for feed in feeds
-        for part, clock in clocks
+        for part in (
+            _remembered(feed.where(identified), F.timestamp_micros("event_timestamp"), hours),
+            _remembered(feed, F.col("received_at"), hours).where(unidentified),
+        )
     ]
     new_events = reduce(DataFrame.unionByName, keys).dropDuplicates().drop("clock")
     hits = reduce(DataFrame.unionByName, feeds)

@@ -139,6 +139,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize(
+    "master, conf, chosen",
+    [("yarn", {"spark.checkpoint.dir": "/shared"}, "/shared"), ("local[2]", {}, "ledgerlens-")],
+)
+def test_only_a_local_session_falls_back_to_a_temporary_folder(master, conf, chosen):
+    folders = [None]
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append, master=master
+    )
+    assert chosen in shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
     schema = "key string, value int"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=3)

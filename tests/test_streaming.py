@@ -96,6 +96,15 @@ def test_two_feeds_deliver_each_event_once_and_set_late_hits_aside(spark, tmp_pa
     assert tuples(spark.read.parquet(f"{tmp_path}/out/late_hits"), "hit_id") == [(6,)]
 
 
+def test_old_events_are_forgotten_on_a_feed_of_purchases_only(spark, tmp_path):
+    for week in range(3):
+        folder = add_files(tmp_path, tag_hits=[hit(week, seconds=week * 7 * DAY)])
+        feed = stream_table(spark, folder, "tag_hits")
+        job = collection.collect_and_route([feed], f"{tmp_path}/out")
+        assert job.wait().count() == 2 * (week + 1)
+    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_faulty_events_are_quarantined_with_their_faults(spark, tmp_path):
     events = [purchase("A", 5), purchase(None, 5), event(visitor=None, exported_at=at(301))]
     live.stream_validate_intraday(
