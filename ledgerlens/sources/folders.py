@@ -46,3 +46,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under a path."""
     file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to code that lacks Spark's default file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()

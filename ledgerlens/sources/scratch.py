@@ -5,15 +5,21 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import settings
 from ledgerlens.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Shuffle files otherwise stay on the executors' disks until their plan is garbage-collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_stashes: ContextVar[list[str]] = ContextVar("scoped_stashes")
+_stash_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -47,11 +53,27 @@ def stash(rows: DataFrame) -> DataFrame:
 
     This cuts lineage as ``checkpoint`` does. Later reads can also prune columns, and the planner
     sees the true size in place of an estimate that would compound over the passes of a loop.
+    The shuffle files that led to the table are released as soon as it is written.
     """
-    path = new_folder(rows.sparkSession, "stash")
-    rows.write.parquet(path, mode="errorifexists")
+    spark = rows.sparkSession
+    path = new_folder(spark, "stash")
+    with settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, mode="errorifexists", compression="zstd")
     _scoped_stashes.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stash_paths[stored] = path
+    return stored
+
+
+def discard(*stashed: DataFrame) -> None:
+    """Remove tables that :func:`stash` returned and that nothing will read again."""
+    for table in stashed:
+        _remove_stash(table.sparkSession, _stash_paths.pop(table))
+
+
+def _remove_stash(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
 
 
 def stash_counted(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -75,8 +97,7 @@ def stash_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_stashes.reset(token)
         for path in created:
-            file_system, location = locate(spark, path)
-            file_system.delete(location, True)
+            _remove_stash(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from ledgerlens import schemas
 from ledgerlens.operators.skew import SLICE_ROWS_SETTING
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, settings
 from tests.awkward import awkward_tables
 from tests.rows import add_files
 
@@ -42,22 +41,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield spark
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture
 def crowded_spark(spark):
     """The session under the ``CROWDED`` settings."""

@@ -6,8 +6,9 @@ import pytest
 
 from ledgerlens.plans import sql
 from ledgerlens.plans.catalog import jobs
+from ledgerlens.session import settings
 from tests.compare import assert_same, expected
-from tests.conftest import CROWDED, settings
+from tests.conftest import CROWDED
 from tests.plans import assert_plan_scales
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import skew
 from ledgerlens.operators.ordered import Timeline, number_rows
 from ledgerlens.operators.referrers import with_paid_source
+from ledgerlens.session import settings
 from ledgerlens.sources.scratch import checkpoint
 from tests.compare import assert_same
-from tests.conftest import settings
 from tests.rows import frame, tuples
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.session import settings
 from ledgerlens.sources import csv_files, shards
 from ledgerlens.sources.folders import exists
 from ledgerlens.sources.scratch import shared_folder, stash, stash_scope
@@ -15,7 +16,6 @@ from ledgerlens.sources.sinks import materialize, publish_view
 from ledgerlens.sources.tables import read_ledger
 from ledgerlens.sources.upserts import UpsertTable
 from tests.compare import assert_same
-from tests.conftest import settings
 from tests.rows import START, event, frame, order, tuples
 
 DAY = 86_400

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 
 from ledgerlens.plans import live
+from ledgerlens.session import settings
 from ledgerlens.streaming import collection, intraday
 from ledgerlens.streaming.runner import stream_table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, expected
-from tests.conftest import settings
 from tests.rows import add_files, at, event, hit, message, order, purchase, tuples
 
 HOUR, DAY = 3600, 86_400
