@@ -51,13 +51,23 @@ def _with_own_slice(rows: DataFrame, keys: Sequence[str], slices: str, into: str
     """
     unkeyed = reduce(operator.or_, [F.col(key).isNull() for key in keys])
     hot = F.col(slices) > 1
-    settled = rows.sortWithinPartitions(F.when(unkeyed | hot, F.xxhash64(*rows.columns)))
+    settled = rows.sortWithinPartitions(F.when(unkeyed | hot, _row_hash(rows)))
     turn = F.xxhash64(into)
     return settled.withColumn(into, F.monotonically_increasing_id()).withColumn(
         into, F.when(unkeyed, turn).when(hot, F.pmod(turn, slices)).otherwise(0)
     )
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes maps and variants only by way of their text."""
+    return F.xxhash64(
+        *[
+            F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+            for name, kind in rows.dtypes
+        ]
+    )
+
+
 def _every_slice(slices: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(slices, F.lit(1)) - 1))
 
@@ -72,17 +82,17 @@ def lookup(
     """Join ``rows`` to ``facts``, which holds at most one row per key and is read once.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows of a hot key are dealt
-    into slices and its fact is copied to each. A caller that has counted the facts may pass
-    ``fact_count``; if they fit a few slices they are broadcast instead.
+    into slices and its fact is copied to each; without a hot key this is a plain join. A caller that
+    has counted the facts may pass ``fact_count``; if they fit a few slices they are broadcast, so
+    pass it only for facts of small, fixed width.
     """
     keys = list(keys)
     per_slice = slice_rows(rows.sparkSession)
     if fact_count is not None and fact_count <= MAX_BROADCAST_SLICES * per_slice:
         joined = rows.join(F.broadcast(facts), keys, how)
+    elif (hot := _hot_keys(rows.select(*keys), per_slice)) is None:
+        joined = rows.join(facts, keys, how)
     else:
-        sizes = rows.select(*keys).dropna().groupBy(*keys).count()
-        split = sizes.select(*keys, _slices(F.col("count"), per_slice).alias("_slices"))
-        hot = F.broadcast(hottest(split.where(F.col("_slices") > 1), "_slices"))
         dealt = _with_own_slice(rows.join(hot, keys, "left"), keys, "_slices", into="_salt")
         copied = facts.join(hot, keys, "left").withColumn("_salt", _every_slice("_slices"))
         joined = dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how)
@@ -90,6 +100,13 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def _hot_keys(keys: DataFrame, per_slice: int) -> DataFrame | None:
+    """The keys, null ones included, that need several ``_slices``, if there are any."""
+    split = keys.groupBy(*keys.columns).agg(_slices(F.count("*"), per_slice).alias("_slices"))
+    hot = hottest(split.where(F.col("_slices") > 1), "_slices").toArrow()
+    return F.broadcast(keys.sparkSession.createDataFrame(hot, split.schema)) if len(hot) else None
+
+
 def pair_rows(
     left: DataFrame,
     right: DataFrame,
