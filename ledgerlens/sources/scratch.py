@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -85,15 +85,23 @@ def stash_counted(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dic
 
 
 @contextmanager
-def stash_scope(spark: SparkSession) -> Iterator[None]:
+def stash_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that :func:`stash` creates inside the block, once the block ends.
 
-    Results may be lazy views of such tables, so fetch or store them inside the block.
+    Results may be lazy views of such tables, so fetch or store them inside the block. The block is
+    given a function that spares one such table and leaves it to the enclosing scope.
     """
     created: list[str] = []
+    enclosing = _scoped_stashes.get([])
+
+    def spare(table: DataFrame) -> DataFrame:
+        created.remove(_stash_paths[table])
+        enclosing.append(_stash_paths[table])
+        return table
+
     token = _scoped_stashes.set(created)
     try:
-        yield
+        yield spare
     finally:
         _scoped_stashes.reset(token)
         for path in created:
