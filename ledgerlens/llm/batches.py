@@ -37,7 +37,9 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def annotate(rows: DataFrame, source: Column, fields: str, worker: Worker) -> DataFrame:
+def annotate(
+    rows: DataFrame, source: Column, fields: str, worker: Worker, max_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Add the columns declared in ``fields``, computed from ``source`` without a shuffle.
 
     Each task calls ``worker`` once with an iterator over slices of the source column. For each
@@ -47,7 +49,8 @@ def annotate(rows: DataFrame, source: Column, fields: str, worker: Worker) -> Da
     arrow_fields = list(to_arrow_type(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in worker(part for batch in batches for part in slices(batch)):
+        parts = (part for batch in batches for part in slices(batch, max_rows))
+        for values in worker(parts):
             columns = [_as_type(values[field.name], field.type) for field in arrow_fields]
             yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
@@ -63,11 +66,15 @@ def _as_type(values: object, kind: pa.DataType) -> pa.Array:
 
 
 def slices(
-    array: pa.Array, max_size: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
+    array: pa.Array, max_rows: int = SLICE_ROWS, max_size: int = SLICE_BYTES
 ) -> Iterator[pa.Array]:
-    """Cut an array of texts or lists between rows. A larger row is a slice of its own."""
-    is_list = pa.types.is_list(array.type) or pa.types.is_large_list(array.type)
-    sizes = array.value_lengths() if is_list else pc.binary_length(array)
+    """Cut an array of texts, lists or structs that begin with one between rows.
+
+    A row above ``max_size`` is a slice of its own.
+    """
+    sized = array.field(0) if pa.types.is_struct(array.type) else array
+    is_list = pa.types.is_list(sized.type) or pa.types.is_large_list(sized.type)
+    sizes = sized.value_lengths() if is_list else pc.binary_length(sized)
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(array):
