@@ -8,9 +8,18 @@ Vocabulary files are read from ``tokenizer_dir``, by default the variable ``TOKE
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe
+from ledgerlens.llm import byte_bpe, toxicity
+from ledgerlens.llm.domains import fit_domain_model
+from ledgerlens.llm.language import fit_language_model, identify_languages
+from ledgerlens.llm.mixing import plan_mix
+from ledgerlens.llm.neighbour_graph import build_graph
+from ledgerlens.llm.neighbour_search import nearest_neighbours
+from ledgerlens.llm.quality import fit_quality_model, judge_quality
+from ledgerlens.llm.repeats import find_repeats
+from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import read_token_files, write_token_files
+from ledgerlens.llm.training import is_held_out
 from ledgerlens.llm.vocabulary import tokenizer_file
 from ledgerlens.sources.scratch import new_folder
 from ledgerlens.sources.tables import table_path
@@ -18,6 +27,9 @@ from ledgerlens.sources.tables import table_path
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 512
+DOMAIN_LABEL = "lang"
+NEIGHBOURS = 5
+QUERY_ID_DIVISOR = 50
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -28,6 +40,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "documents", "doc_id", "text")
 
 
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return _read(spark, data_dir, "labels", "doc_id", label).where(~is_held_out())
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens and flag those that exceed the context length."""
     counted = count_tokens(_texts(spark, data_dir), tokenizer_file(TOKENIZER, tokenizer_dir))
@@ -60,3 +76,86 @@ def token_files(
     write_token_files(_texts(spark, data_dir), folder, tokenizer_file(TOKENIZER, tokenizer_dir))
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each document and say whether the fixed rules and the boosted trees keep it."""
+    docs = _texts(spark, data_dir)
+    model = fit_quality_model(docs, _training_labels(spark, data_dir, "quality"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "score")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, having learned from those that are not held out."""
+    docs = _read(spark, data_dir, "documents", "doc_id", "text", "lang")
+    model = fit_language_model(docs.where(~is_held_out()))
+    identified = identify_languages(docs.drop("lang"), model)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity and quote its worst offending sentence."""
+    docs = _texts(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    by_score = F.transform("offending", lambda found: found.dropFields("start", "end"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("offending").alias("n_offending"),
+        F.array_max(by_score)["sentence"].alias("worst_sentence"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), keep=["doc_id"])
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return groups.select("row.doc_id", digits, "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the repeated passages out of each document, giving their size and a digest of the rest."""
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    # The casts only relabel the bytes, which need not be whole characters.
+    rest = F.array_join(F.col("kept").cast("array<string>"), "").cast("binary")
+    return find_repeats(_texts(spark, data_dir), keep=["doc_id"]).select(
+        "row.doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(rest, 256).alias("kept_sha256"),
+    )
+
+
+def domain_mix(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Give each document the rate and number of copies that bring the domains to their targets.
+
+    ``domain`` is its likeliest domain and ``membership`` the probability of that. The last two
+    columns are the tokens that the mix should give that domain, and those it is expected to give.
+    """
+    docs = _read(spark, data_dir, "documents", "doc_id", "text", "source", DOMAIN_LABEL)
+    model, tokenizer = fit_domain_model(docs, DOMAIN_LABEL), tokenizer_file(TOKENIZER, tokenizer_dir)
+    plan, rates = plan_mix(docs, model, tokenizer, keep=["doc_id", "source"])
+    likeliest = F.array_position("posterior", F.array_max("posterior")) - 1
+    return plan.select(
+        "row.*",
+        F.lit(model.domains)[likeliest].alias("domain"),
+        F.array_max("posterior").alias("membership"),
+        "n_tokens",
+        "rate",
+        "copies",
+        F.lit(rates.target_tokens.tolist())[likeliest].alias("domain_target_tokens"),
+        F.lit(rates.expected_tokens.tolist())[likeliest].alias("domain_expected_tokens"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest to each whose id is divisible by 50."""
+    vectors = _read(spark, data_dir, "embeddings", "vec_id", "embedding")
+    asked = vectors.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0)
+    return nearest_neighbours(build_graph(vectors), asked, NEIGHBOURS)

@@ -24,6 +24,16 @@ ODD_TEXTS = [
     "same row",
 ]
 
+# Invented syllables under real language codes. Languages of one family share most of them.
+LANGUAGES = {
+    "da": "hed ing ske lig af øj",
+    "no": "hed ing ske lig av øy",
+    "sv": "hed ing ske lig och ä",
+    "es": "ci do que ra ón ñ",
+    "pt": "ci do que ra ão nh",
+    "xx": "да ко ли мы не ту",
+}
+
 
 def prose(words: int, seed: int, syllables: str = "ka lo mi ne ru ta vo shi pel dan or is") -> str:
     """Sentences of invented words."""
