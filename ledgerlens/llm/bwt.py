@@ -7,6 +7,7 @@ Cox, Rosone and Sciortino, 2012). Both arrays live in files. A round reads them
 back and writes their successors; it holds one chunk of them and a few numbers per string.
 
 Every string ends in a marker of its own that sorts before all bytes, so no match crosses strings.
+The markers of longer strings come first.
 """
 
 import uuid
