@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import Fields, annotate, whole_groups
-from ledgerlens.llm.ragged import Ragged, index_in_run, ranges, run_starts
+from ledgerlens.llm.ragged import Ragged, index_in_run, run_starts
 from ledgerlens.sources.scratch import discard, stash, stash_counted
 
 DEGREE = 32
@@ -25,9 +25,10 @@ MAX_ROUNDS = 30
 _LINK = np.dtype([("node", "<i8"), ("distance", "<f4")])
 _LISTS = "node long, code binary, links binary, neighbours array<long>, reach float, changed int"
 _OFFERS_PER_MEETING = 6
+_MEETINGS_PER_LINK = 4
 _RANDOM_GROUPINGS = 2
 _LONG_LINKS = 4
-_ENTRIES = 4
+_ENTRIES = 256
 
 
 @dataclass(frozen=True)
@@ -69,15 +70,16 @@ def build_graph(
     lists = first = stash(_improved(unlinked, strangers, degree, offers=degree))
 
     for turn in range(max_rounds):
-        before, meetings = lists, _around_each_node(lists, degree, turn, "code", "reach")
+        before, meetings = lists, _meetings(lists, degree, turn)
         lists = stash(_improved(lists, meetings, degree, _OFFERS_PER_MEETING))
         if before is not first:
             discard(before)
         if (lists.agg(F.avg("changed")).first()[0] or 0) < settled_share * degree:
             break
 
-    far = first.select(F.col("node").alias("hub"), F.explode(F.slice("neighbours", 1, _LONG_LINKS)))
-    links = _around_each_node(lists, degree, 0).union(far)
+    far = first.withColumn("neighbours", F.slice("neighbours", 1, _LONG_LINKS))
+    incoming = lists.select(F.explode("neighbours").alias("hub"), "node")
+    links = _around_each_hub(_outgoing(lists), incoming, degree, turn=0).union(_outgoing(far))
     edges = stash(links.groupBy("hub").agg(F.collect_set("node")).toDF("node", "neighbours"))
     discard(*{first, lists})
     entries = [row.node for row in nodes.select("node").orderBy("node").take(_ENTRIES)]
@@ -107,6 +109,12 @@ def to_matrix(codes: pa.Array) -> np.ndarray:
     return matrix
 
 
+def first_of_each(rows: DataFrame, group: str, order: Column | str, count: int) -> DataFrame:
+    """The first rows of each group. Spark cuts a group down in every task before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
 def _directions(parts: Iterator[pa.Array]) -> Iterator[Fields]:
     for vectors in map(Ragged.from_list_array, parts):
         norms = np.hypot.reduceat(abs(vectors.values), vectors.offsets[:-1])
@@ -114,21 +122,30 @@ def _directions(parts: Iterator[pa.Array]) -> Iterator[Fields]:
         yield {"code": Ragged(units, vectors.offsets).to_binary()}
 
 
-def _around_each_node(lists: DataFrame, degree: int, turn: int, *carried: str) -> DataFrame:
-    """For each ``hub``, each ``node`` it links to and a fresh draw of those that link to it.
+def _outgoing(lists: DataFrame) -> DataFrame:
+    return lists.select(F.col("node").alias("hub"), F.explode("neighbours").alias("node"))
+
+
+def _draw(turn: int) -> Column:
+    return F.xxhash64("hub", "node", F.lit(turn))
+
+
+def _around_each_hub(outgoing: DataFrame, incoming: DataFrame, degree: int, turn: int) -> DataFrame:
+    """For each ``hub``, each ``node`` that it links to and a draw of those that link to it."""
+    links = outgoing.unionByName(incoming.withColumn("draw", _draw(turn)), allowMissingColumns=True)
+    return first_of_each(links, "hub", F.asc_nulls_first("draw"), 2 * degree).drop("draw")
+
+
+def _meetings(lists: DataFrame, degree: int, turn: int) -> DataFrame:
+    """The nodes around each hub with their ``code`` and ``reach``, the distance to beat.
 
-    The draw is made in every task before the shuffle, so a node that is near to most others costs
-    no more than any other.
+    As in all NN-descent, reverse links are drawn afresh in each round. So a node that is near to
+    most others neither hosts a larger meeting nor attends many more than any other.
     """
-    ends = lists.select("node", F.explode("neighbours").alias("other"), *carried)
-    outgoing = ends.select(F.col("node").alias("hub"), F.col("other").alias("node"))
-    if carried:
-        outgoing = outgoing.join(lists.select("node", *carried), "node")
-    incoming = ends.withColumnRenamed("other", "hub")
-    drawn = incoming.withColumn("draw", F.xxhash64("hub", "node", F.lit(turn)))
-    rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.asc_nulls_first("draw")))
-    ranked = outgoing.unionByName(drawn, allowMissingColumns=True).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= 2 * degree).select("hub", "node", *carried)
+    invited = first_of_each(_outgoing(lists), "node", _draw(turn), _MEETINGS_PER_LINK * degree)
+    outgoing = invited.join(lists.select("node", "code", "reach"), "node")
+    incoming = lists.select(F.explode("neighbours").alias("hub"), "node", "code", "reach")
+    return _around_each_hub(outgoing, incoming, degree, turn)
 
 
 def _improved(lists: DataFrame, meetings: DataFrame, degree: int, offers: int) -> DataFrame:

@@ -5,15 +5,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.neighbour_graph import NeighbourGraph, to_matrix, usable_rows
+from ledgerlens.llm.neighbour_graph import NeighbourGraph, first_of_each, to_matrix, usable_rows
 from ledgerlens.operators.skew import lookup
 from ledgerlens.sources.scratch import stash, stash_counted
 
 BEAM_WIDTH = 128
 
+_ENTRIES_PER_QUERY = 4
 _WALKS = "query long, code binary, beam array<long>, distances array<float>, frontier array<long>"
 
 
@@ -41,12 +42,12 @@ def nearest_neighbours(
     reached = beams.join(distinct.select("query", "wanted"), "query")
     scored = (
         reached.select("query", "wanted", F.explode("beam").alias("node"))
-        .join(_first(rows, "node", "id", k + 1), "node")
+        .join(first_of_each(rows, "node", "id", k + 1), "node")
         .select("query", F.struct((-_cosine("wanted", "vector")).alias("loss"), "id", "node"))
         .toDF("query", "match")
     )
     matches = F.array_sort(F.collect_list("match")).alias("matches")
-    best = _first(scored, "query", "match", k + 1).groupBy("query").agg(matches)
+    best = first_of_each(scored, "query", "match", k + 1).groupBy("query").agg(matches)
 
     def is_another(match: Column) -> Column:
         return (match["id"] != F.col("query_id")) | (match["node"] != F.col("query"))
@@ -67,7 +68,9 @@ def _walk(graph: NeighbourGraph, queries: DataFrame, beam_width: int) -> DataFra
     All queries hop together. A hop joins the nodes that just entered a beam with their neighbours,
     and the nearest of those displace others. A query that is itself a node also starts there.
     """
-    starts = F.array("query", *[F.lit(entry).cast("long") for entry in graph.entries])
+    entries = F.expr(f"array({', '.join(map(str, graph.entries))})").cast("array<long>")
+    first = F.pmod("query", F.lit(max(len(graph.entries) - _ENTRIES_PER_QUERY, 1))).cast("int") + 1
+    starts = F.array_append(F.slice(entries, first, _ENTRIES_PER_QUERY), F.col("query"))
     walks = queries.withColumns(
         {
             "beam": F.array().cast("array<long>"),
@@ -116,12 +119,6 @@ def _hop(beam_width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return hop
 
 
-def _first(rows: DataFrame, group: str, order: str, count: int) -> DataFrame:
-    """The first rows of each group. Spark cuts a group down in every task before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-
-
 def _cosine(first: str, second: str) -> Column:
     def dot(left: str, right: str) -> Column:
         terms = F.zip_with(left, right, lambda x, y: F.coalesce(x * y, F.lit(0.0)))
