@@ -44,7 +44,8 @@ def cut_pieces(strings: Ragged, width: int, stride: int) -> Pieces:
     ends = np.minimum(starts + stride, np.repeat(bounds[1:], parts))
     owners, again = np.repeat(owners, parts), np.flatnonzero(recurs & ~cuts[:-1])
     periodic = again.searchsorted(ends) > again.searchsorted(starts + 1)
-    return Pieces(owners, starts - strings.offsets[owners], ends - starts, anchors[starts], periodic)
+    places = starts - strings.offsets[owners]
+    return Pieces(owners, places, ends - starts, anchors[starts], periodic)
 
 
 def _anchors(data: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:

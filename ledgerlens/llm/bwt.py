@@ -156,7 +156,7 @@ class _Scan:
 
 
 def _range_minima(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """``values[low:high].min()`` for each pair. The empty range at the end has the type's maximum."""
+    """``values[low:high].min()`` for each pair. An empty range at the end has the maximum."""
     padded = np.append(values, values.dtype.type(np.iinfo(values.dtype).max))
     # In descending order, reduceat has nothing to do between one range and the next.
     order = lows.argsort()[::-1]
@@ -206,7 +206,9 @@ class _Generations:
         return [f"{self._folder}/{self._round}.{kind}" for kind in ("bwt", "lcp")]
 
 
-def _read_with_gaps(file: pa.NativeFile, dtype: np.dtype, size: int, gaps: np.ndarray) -> np.ndarray:
+def _read_with_gaps(
+    file: pa.NativeFile, dtype: np.dtype, size: int, gaps: np.ndarray
+) -> np.ndarray:
     """The file's next values as an array of ``size``, with a zero in each of the slots ``gaps``."""
     values = np.frombuffer(file.read_buffer((size - len(gaps)) * dtype.itemsize), dtype)
     runs = Ragged(values, np.concatenate([[0], gaps - np.arange(len(gaps)), [len(values)]]))

@@ -30,7 +30,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", packed: bool =
         transducer = Transducer(merges)
         encoder = PieceMemo(PreTokenizer(), lambda pieces: transducer.encode(pieces.to_pylist()))
         for ids in map(encoder.encode, slices):
-            yield {"n_tokens": ids.lengths, "ids": ids.to_binary() if packed else ids.to_list_array()}
+            column = ids.to_binary() if packed else ids.to_list_array()
+            yield {"n_tokens": ids.lengths, "ids": column}
 
     fields = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
     return annotate(docs, whole_text(text), fields, encode_slices)

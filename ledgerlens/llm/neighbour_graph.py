@@ -204,7 +204,8 @@ def _keep_nearest(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         chosen, distance = order[nearest], distance[nearest]
 
         sizes = np.bincount(owner[chosen], minlength=node_index[-1] + 1)
-        kept = Ragged.from_lengths(np.rec.fromarrays([links["node"][chosen], distance], _LINK), sizes)
+        neighbours = links["node"][chosen]
+        kept = Ragged.from_lengths(np.rec.fromarrays([neighbours, distance], _LINK), sizes)
         reach = np.full(len(kept), np.inf, np.float32)
         reach[sizes == degree] = distance[kept.offsets[1:][sizes == degree] - 1]
         yield pa.record_batch(
@@ -212,7 +213,7 @@ def _keep_nearest(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "node": batch["node"].filter(is_own),
                 "code": batch["code"].filter(is_own),
                 "links": kept.to_binary().cast(pa.binary()),
-                "neighbours": Ragged(links["node"][chosen], kept.offsets).to_list_array(),
+                "neighbours": Ragged(neighbours, kept.offsets).to_list_array(),
                 "reach": reach,
                 "changed": kept.sums(is_new[chosen]).astype(np.int32),
             }

@@ -53,8 +53,8 @@ def nearest_neighbours(
         return (match["id"] != F.col("query_id")) | (match["node"] != F.col("query"))
 
     answered = lookup(asked.select("query_id", "query"), best, ["query"], "inner")
-    ranked = answered.select("query_id", F.posexplode(F.slice(F.filter("matches", is_another), 1, k)))
-    return ranked.select(
+    others = F.slice(F.filter("matches", is_another), 1, k)
+    return answered.select("query_id", F.posexplode(others)).select(
         "query_id",
         (F.col("pos") + 1).alias("rank"),
         F.col("col.id").alias("vec_id"),

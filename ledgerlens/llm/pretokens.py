@@ -39,7 +39,8 @@ class PreTokenizer:
             cuts[start + 1 : end] = False
         bounds = np.flatnonzero(cuts)
         coded = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        return coded.dictionary, Ragged(coded.indices.to_numpy(), bounds.searchsorted(texts.offsets))
+        usage = Ragged(coded.indices.to_numpy(), bounds.searchsorted(texts.offsets))
+        return coded.dictionary, usage
 
     def _find_specials(self, texts: Ragged) -> list[tuple[int, int]]:
         data = memoryview(texts.values)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.batches import Fields, annotate, slices, whole_text
 from ledgerlens.llm.boosting import Booster, Forest
 from ledgerlens.llm.characters import LETTER, NUMBER, CharacterClasses
-from ledgerlens.llm.ragged import Ragged
+from ledgerlens.llm.ragged import Ragged, distinct_pairs
 from ledgerlens.llm.training import SAMPLE_BYTES, sample_marked_texts
 from ledgerlens.llm.words import Words, cut_after
 
@@ -142,11 +142,11 @@ def _line_counts(texts: Ragged, words: Words) -> Counts:
     worded = np.flatnonzero(np.diff(words.starts.searchsorted(lines.offsets)))
     content = pc.ascii_rtrim(lines.to_binary().take(worded).view(pa.large_string()), "\n")
     owners = by_text.owners[worded]
-    distinct = np.unique(owners << 32 | content.dictionary_encode().indices.to_numpy())
+    distinct, _ = distinct_pairs(owners, content.dictionary_encode().indices.to_numpy())
     n_lines = np.bincount(owners, minlength=len(texts))
     return {
         "n_lines": n_lines,
-        "n_dup_lines": n_lines - np.bincount(distinct >> 32, minlength=len(texts)),
+        "n_dup_lines": n_lines - np.bincount(distinct, minlength=len(texts)),
     }
 
 

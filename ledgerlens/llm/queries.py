@@ -117,7 +117,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the repeated passages out of each document, giving their size and a digest of the rest."""
+    """Cut repeated passages out of each document, giving their size and a digest of the rest."""
     removed = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
     )
@@ -139,7 +139,8 @@ def domain_mix(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = N
     columns are the tokens that the mix should give that domain, and those it is expected to give.
     """
     docs = _read(spark, data_dir, "documents", "doc_id", "text", "source", DOMAIN_LABEL)
-    model, tokenizer = fit_domain_model(docs, DOMAIN_LABEL), tokenizer_file(TOKENIZER, tokenizer_dir)
+    model = fit_domain_model(docs, DOMAIN_LABEL)
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     plan, rates = plan_mix(docs, model, tokenizer, keep=["doc_id", "source"])
     likeliest = F.array_position("posterior", F.array_max("posterior")) - 1
     return plan.select(

@@ -138,7 +138,8 @@ class _Search:
         is_shared = (F.sum("copies") > 1) | F.bool_or("periodic")
         anchors = pieces.groupBy("anchor").agg(is_shared.alias("is_shared"))
         shared, count = stash_counted(anchors.where("is_shared").select("anchor"))
-        uses = stash(lookup(pieces.drop("periodic"), shared, ["anchor"], "left_semi", count["rows"]))
+        chosen = lookup(pieces.drop("periodic"), shared, ["anchor"], "left_semi", count["rows"])
+        uses = stash(chosen)
         discard(pieces, shared)
         return uses
 
@@ -194,7 +195,9 @@ def _cut(width: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             )
 
 
-def _match(width: int, work_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match(
+    width: int, work_dir: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Index each batch of whole anchors, and list the runs of windows that have a match."""
     for batch in whole_groups(batches, "anchor"):
         pieces = Ragged.from_binary(batch["data"])

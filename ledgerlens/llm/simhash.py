@@ -35,7 +35,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per document: ``row``, ``fingerprint``, ``component_id`` and ``is_first``.
 
-    ``row`` is a struct of the columns in ``keep``. Documents are linked if their fingerprints differ
+    ``row`` is a struct of the columns in ``keep``. Documents link if their fingerprints differ
     in at most ``max_distance`` bits, and ``component_id`` is the smallest id that links lead to.
     Exactly one row with that id ``is_first``, even among repeated rows. Texts without a word, null
     ones included, have the fingerprint 0 and so form one group. A null id counts as the largest.
@@ -94,7 +94,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(from_bits(2 * votes > shingles).view(np.int64))
 
 
-def hamming_links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Edges ``(a, b)`` that connect distinct fingerprints as all pairs within the radius would.
 
     A bucket above ``bucket_size`` deals the bits on which its members vary into ``radius + 1``

@@ -32,7 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
             pieces, usage = splitter.split(texts)
             symbols = merger.surviving_symbols(Ragged.from_binary(pieces))
             symbols[np.flatnonzero(pc.is_in(pieces, pa.array(specials, pieces.type)))] = 1
-            yield {"n_bytes": pc.binary_length(texts), "n_tokens": usage.sums(symbols[usage.values])}
+            tokens = usage.sums(symbols[usage.values])
+            yield {"n_bytes": pc.binary_length(texts), "n_tokens": tokens}
 
     return annotate(docs, whole_text(text), "n_bytes long, n_tokens long", count)
 
@@ -95,7 +96,8 @@ class ArrayMerger:
             stale[at] = stale[at - 1] = True
 
             kept = np.flatnonzero(keep)
-            symbols, merged, is_last, stale = symbols[kept], merged[kept], is_last[kept], stale[kept]
+            symbols, merged = symbols[kept], merged[kept]
+            is_last, stale = is_last[kept], stale[kept]
             active = active[lowest != NO_MERGE]
             counts[active] = lengths = np.diff(np.flatnonzero(is_last), prepend=-1)
         return counts

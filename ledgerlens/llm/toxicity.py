@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.llm.batches import Fields, annotate, slices, whole_text
 from ledgerlens.llm.characters import LETTER, NUMBER, SPACE, CharacterClasses
-from ledgerlens.llm.ragged import Ragged
+from ledgerlens.llm.ragged import Ragged, distinct_pairs
 from ledgerlens.llm.training import SAMPLE_BYTES, Sample, sample_marked_texts, sigmoid
 from ledgerlens.llm.words import Words, cut_after
 
@@ -53,11 +53,10 @@ class Sentences:
         self._words = Ragged(words.ids.values, words.starts.searchsorted(self.spans.offsets))
 
     def occurrences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and one of the given words in it, as two index arrays."""
+        """The distinct pairs of a sentence and one of these words in it, as two index arrays."""
         known = pc.index_in(self.vocabulary, words).fill_null(-1).to_numpy()[self._words.values]
         at = np.flatnonzero(known >= 0)
-        pairs = np.unique(self._words.owners[at] << 32 | known[at], return_counts=True)[0]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        return distinct_pairs(self._words.owners[at], known[at])
 
 
 @dataclass(frozen=True)
@@ -184,8 +183,8 @@ def _suspect_words(sample: Sample) -> pa.Array:
         counts = np.zeros(len(words))
         for sentences in (Sentences(part, characters) for part in slices(texts)):
             sentence, word = sentences.occurrences(words)
-            pairs = np.unique(sentences.by_text.owners[sentence] << 32 | word, return_counts=True)[0]
-            counts += np.bincount(pairs & 0xFFFFFFFF, minlength=len(words))
+            _, word = distinct_pairs(sentences.by_text.owners[sentence], word)
+            counts += np.bincount(word, minlength=len(words))
         return counts
 
     clean = sample.texts.filter(~sample.marked)

@@ -25,7 +25,7 @@ class Words:
         starts = np.flatnonzero(in_word & ~continues[:-1])
         ends = np.flatnonzero(in_word & ~continues[1:]) + 1
         words_and_gaps = Ragged(texts.values, np.append(0, np.column_stack([starts, ends])))
-        coded = words_and_gaps.to_binary().take(np.arange(1, 2 * len(starts), 2)).dictionary_encode()
+        coded = words_and_gaps.to_binary().take(2 * np.arange(len(starts)) + 1).dictionary_encode()
         ids = Ragged(coded.indices.to_numpy(), starts.searchsorted(texts.offsets))
         return cls(coded.dictionary.cast(pa.large_string()), ids, starts)
 

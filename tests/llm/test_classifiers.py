@@ -48,8 +48,8 @@ def marks(spark, name: str, values):
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_the_partitions(spark):
-    texts = {"big": [f"text {i}" for i in range(900)] + ["copy"] * 900, "small": ["x", "y"], None: ["z"]}
-    table = labelled(spark, texts)
+    big = [f"text {i}" for i in range(900)] + ["copy"] * 900
+    table = labelled(spark, {"big": big, "small": ["x", "y"], None: ["z"]})
     sample = sample_texts(table, "lang", "text", per_label=50)
     assert sample.labels == ["big", "small"] and 10 < len(sample.texts) <= 100
     assert sample.weights[sample.classes == 1].sum() / len(sample.texts) == pytest.approx(2 / 1802)
@@ -119,7 +119,8 @@ def test_document_labels_teach_which_sentence_offends(spark):
     rows = by_id(score_toxicity(with_clashing_columns(documents(spark, scored)), model))
     assert [row.score >= 0.3 for row in rows] == [True, True] + [False] * (len(scored) - 2)
     first, second = rows[0].offending
-    assert (first.sentence, second.sentence, rows[0].n_sentences) == ("You GROZZ, you! ", "Snerk", 4)
+    assert (first.sentence, second.sentence) == ("You GROZZ, you! ", "Snerk")
+    assert rows[0].n_sentences == 4
     assert insulting.encode()[first.start : first.end].decode() == first.sentence
     assert rows[0].score == pytest.approx(1 - (1 - first.score) * (1 - second.score), abs=1e-3)
     assert [found.sentence for found in rows[1].offending] == ["blarg"]
@@ -140,7 +141,7 @@ def test_constrained_trees_are_monotonic_where_free_ones_are_not():
     labels = signal + draw.normal(0, 0.3, len(signal)) > 0.5
 
     def changes(forest, feature: int) -> np.ndarray:
-        swept = [np.where(np.arange(3) == feature, x, features[:200]) for x in np.linspace(0, 1, 40)]
+        swept = [np.where(np.arange(3) == feature, x / 40, features[:200]) for x in range(41)]
         return np.diff([forest.probability(rows) for rows in swept], axis=0)
 
     free, bound = (Booster().fit(features, labels, np.ones(2000), d) for d in ([0] * 3, [1, -1, 0]))
@@ -167,10 +168,10 @@ def test_quality_of_odd_rows(spark):
 
 def test_held_out_accuracy_of_the_jobs(spark, data_root):
     folder = str(data_root / "sf0.1")
-    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    labels = labels.where(is_held_out())
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(is_held_out())
 
-    rows = queries.language_id(spark, folder).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    rows = queries.language_id(spark, folder).join(languages, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.99
 

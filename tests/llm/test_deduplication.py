@@ -111,10 +111,12 @@ def test_one_row_stays_of_repeated_rows_and_ids(spark):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(7, one), (7, other), (None, third)])
+    wanted = Counter([(7, one), (7, other), (None, third)])
+    assert Counter(row[:2] for row in kept.collect()) == wanted
 
 
-byte_strings = st.lists(st.lists(st.sampled_from(b"\x00aab\xff"), max_size=25).map(bytes), min_size=1)
+few_bytes = st.sampled_from(b"\x00aab\xff")
+byte_strings = st.lists(st.lists(few_bytes, max_size=25).map(bytes), min_size=1)
 
 
 @given(byte_strings, st.integers(1, 60))

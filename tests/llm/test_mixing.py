@@ -25,7 +25,8 @@ def fitted(spark, tokens, posteriors, targets: Targets) -> np.ndarray:
 def test_soft_members_reach_the_targets_with_rates_at_their_bounds(spark):
     draw = np.random.default_rng(1)
     tokens, posteriors = draw.integers(0, 1000, 500), draw.dirichlet([1.5, 0.4, 0.2], 500)
-    rates = fitted(spark, tokens, posteriors, Targets({"a": 2, "b": 2, "c": 1}, budget=0.5, max_rate=2))
+    targets = Targets({"a": 2, "b": 2, "c": 1}, budget=0.5, max_rate=2)
+    rates = fitted(spark, tokens, posteriors, targets)
     assert (rates.min(), rates.max()) == (0, 2)
     assert (rates * tokens) @ posteriors / tokens.sum() == pytest.approx([0.2, 0.2, 0.1], abs=0.003)
 
@@ -48,7 +49,11 @@ def test_impossible_weights_are_refused(weights):
 
 def test_mixing_a_hot_source_and_odd_rows(spark):
     sizes = {"web": ("da", 600), "books": ("es", 150), "code": ("xx", 100)}
-    texts = [(prose(30, i, LANGUAGES[like]), name) for name, (like, n) in sizes.items() for i in range(n)]
+    texts = [
+        (prose(30, seed, LANGUAGES[like]), name)
+        for name, (like, count) in sizes.items()
+        for seed in range(count)
+    ]
     texts += [(text, None) for text in ODD_TEXTS]
     rows = [*((i, *text) for i, text in enumerate(texts)), *[(None, *texts[-20])] * 2]
     docs = with_clashing_columns(spark.createDataFrame(rows, SOURCES).coalesce(2))
@@ -71,7 +76,8 @@ def test_mixing_a_hot_source_and_odd_rows(spark):
 
 @pytest.mark.parametrize("texts", [[], [None], ["short", prose(400_000, 1)]], ids=len)
 def test_without_labels_the_corpus_stays_as_it_is(spark, texts):
-    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], SOURCES).coalesce(1)
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SOURCES).coalesce(1)
     model = fit_domain_model(docs, "source")
     assert model.domains == [UNLABELLED]
     assert apply_mix(plan_mix(docs, model, TOKENIZER)[0]).collect() == docs.collect()

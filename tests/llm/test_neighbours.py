@@ -64,7 +64,8 @@ def test_ties_copies_and_unusable_vectors(crowded_spark):
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, count):
-    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(count)], VECTORS).coalesce(1)
+    rows = [(i, [1.0, float(i)]) for i in range(count)]
+    vectors = spark.createDataFrame(rows, VECTORS).coalesce(1)
     assert nearest_neighbours(build_graph(vectors), vectors, k=5).count() == count * (count - 1)
 
 

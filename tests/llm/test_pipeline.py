@@ -48,7 +48,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 @pytest.mark.parametrize("count", [0, 5])
 def test_a_run_leaves_only_its_result_behind(spark, tmp_path, count):
     rows = [(i, prose(50, i), "en", "web", None) for i in range(count)]
-    spark.createDataFrame(rows, DOCUMENTS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     before = list_names(spark, shared_folder(spark))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(row.doc_id for row in encoded.collect()) == list(range(count))

@@ -30,6 +30,7 @@ from tests.llm.texts import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_
 TOKENIZER = tokenizer_file(queries.TOKENIZER)
 RANKS = tokenizer_file(queries.TOKEN_RANKS)
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+BORDER_BYTES = b"a\x80\x90\x9f\xa0\xbf\xc1\xc2\xe0\xe1\xed\xf0\xf4\xff"
 
 LONG_WORD = "".join(random.Random(1).choices("etaoinshr", k=20_000))
 TEXTS = [*ODD_TEXTS, LONG_WORD, prose(400_000, seed=1)]
@@ -44,10 +45,14 @@ tricky_texts = st.lists(
 )
 
 
+def plain_encoding(pattern: str, ranks: dict) -> tiktoken.Encoding:
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def library_encoding(path: str) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return plain_encoding(SPLIT_PATTERN, ranks)
 
 
 @pytest.fixture(scope="module")
@@ -62,10 +67,12 @@ def encoders(request):
     return library_encoding(path), Transducer(merges, max_transitions=500), ArrayMerger(merges)
 
 
-@pytest.mark.parametrize(("kind", "pattern"), [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")])
+@pytest.mark.parametrize(
+    "kind, pattern", [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")]
+)
 def test_every_character_has_the_class_that_tiktoken_gives_it(kind, pattern):
     text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
-    finder = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    finder = plain_encoding(pattern, SINGLE_BYTES)
     data = np.frombuffer(text.encode(), np.uint8)
     assert data[CharacterClasses().of_bytes(data) == kind].tolist() == finder.encode_ordinary(text)
 
@@ -84,7 +91,7 @@ def test_transducer_and_array_merging_agree_with_tiktoken(encoders, texts):
     assert usage.sums(counts[usage.values]).tolist() == list(map(len, expected))
 
 
-@pytest.mark.parametrize("word", [LONG_WORD[:3000], "a" * 1001, "=" * 1001], ids=["random", "a", "="])
+@pytest.mark.parametrize("word", [LONG_WORD[:3000], "a" * 1001, "=" * 999], ids=len)
 def test_the_transducer_holds_back_a_bounded_number_of_bytes(word):
     library, emitted, settled = library_encoding(RANKS), [], 0
     steps = Transducer(read_rank_file(RANKS)).stream(letter.encode() for letter in word)
@@ -95,7 +102,7 @@ def test_the_transducer_holds_back_a_bounded_number_of_bytes(word):
     assert emitted == library.encode_ordinary(word)
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc1\xc2\xe0\xe1\xed\xf0\xf4\xff\x90"))))
+@given(st.lists(st.lists(st.sampled_from(BORDER_BYTES))))
 @settings(max_examples=500, deadline=None)
 def test_the_utf8_machine_decodes_any_chunks_as_python_decodes_the_whole(chunks):
     stream, chunks = Utf8Stream(), list(map(bytes, chunks))
@@ -202,7 +209,7 @@ def test_the_token_jobs_match_the_libraries(spark, data_root, tokenizer):
     ids = [np.array(encoding.ids, "<u4") for encoding in tokenizer.encode_batch(texts)]
 
     counted = by_id(queries.token_counts(spark, folder))
-    assert [(row.n_tokens, row.over_limit) for row in counted] == [(len(i), len(i) > 512) for i in ids]
+    assert [row[2:] for row in counted] == [(len(i), len(i) > 512) for i in ids]
     coded = by_id(queries.bpe_round_trip(spark, folder))
     assert [row.ids_sha256 for row in coded] == [sha256(i).hexdigest() for i in ids]
     assert [row.decoded_sha256 for row in coded] == [sha256(t.encode()).hexdigest() for t in texts]
