@@ -32,7 +32,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out the passages that still occur twice, and drop the documents that were nothing else."""
+    """Cut out the passages that still occur twice, and drop documents that were nothing else."""
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
