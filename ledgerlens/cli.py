@@ -51,9 +51,13 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
+        return
     kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=_instant if kind is datetime else kind,
         nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
         default=parameter.default,

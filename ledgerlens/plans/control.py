@@ -25,13 +25,15 @@ def run_control_ledger(
     suppress: float = rules.SUPPRESSION_RATE,
     reverse: float = rules.REVERSAL_RATE,
     seed: int = rules.SEED,
+    splittable: bool = False,
 ) -> DataFrame:
     """Turn the purchase CSV at a path into ``control_ledger_csv``, with known shares of faults.
 
     The ledger's make-up is logged and stored as ``control_summary``. No ledger is written if a
     price is missing.
     """
-    ledger = faults.inject_faults(run_export_cleaning(spark, export), suppress, reverse, seed)
+    purchases = run_export_cleaning(spark, export, splittable=splittable)
+    ledger = faults.inject_faults(purchases, suppress, reverse, seed)
     summary = materialize(ledger_summary(ledger), f"{out_dir}/control_summary").first()
     _log.info("control ledger: %s", summary.asDict())
     if summary.null_price_orders:
@@ -84,9 +86,12 @@ def control_run_detection(
     return faults.score_detection(ledger, materialize(classified, f"{out_dir}/control_classified"))
 
 
-def run_export_cleaning(spark: SparkSession, export: str) -> DataFrame:
-    """Read the purchase CSV at a path, drop the rows without an id and type the rest."""
-    return cleaning.clean_transactions(csv_files.read_transactions_csv(spark, export))
+def run_export_cleaning(spark: SparkSession, export: str, *, splittable: bool = False) -> DataFrame:
+    """Read the purchase CSV at a path, drop the rows without an id and type the rest.
+
+    With ``splittable``, which promises that no cell spans lines, many tasks share a large file.
+    """
+    return cleaning.clean_transactions(csv_files.read_transactions_csv(spark, export, splittable))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,24 @@
 """CSV files that read back without loss.
 
 The dialect is RFC 4180 with a header: quotes are doubled and a quoted cell may span lines. Null is
-an empty cell, and empty text is a pair of quotes.
+an empty cell, and empty text is a pair of quotes. Each file may end its lines in LF or in CRLF.
+
+Because cells may span lines, one task reads a whole file. For huge files without such cells, pass
+``splittable=True`` to read each in parallel; lines of only white space then count as blank.
 """
 
+import re
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.sources.scratch import stash
 from ledgerlens.sources.sinks import check_replaceable
 
-LARGE_FILE_BYTES = 256 * 2**20
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -31,25 +35,43 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, lineSep="\n", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader for the files at a path, whose line ending is taken from the first header.
+def _read(
+    spark: SparkSession, path: str, splittable: bool, schema: str | None = None, **options
+) -> DataFrame:
+    """The files at a path, with the header names stripped.
 
-    Left to find the ending itself, Spark would also rewrite the line breaks inside quoted cells.
-    Cells that span lines force a file into one task, so large files are first checked for them.
+    Left to find the line ending itself, Spark would also rewrite the line breaks inside quoted
+    cells. So the files of each ending are read apart.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    header = lines.first()
-    large = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
-    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return spark.read.options(
-        **_DIALECT,
-        multiLine=large.isEmpty() or not unclosed.isEmpty(),
-        lineSep="\r\n" if header and header.value.endswith("\r") else "\n",
-        # Quoted empty text reads as null unless the null marker is something no cell holds.
-        nullValue=uuid.uuid4().hex,
-        # The default is the NUL character, which would then vanish from quoted cells.
-        charToEscapeQuoteEscaping='"',
+    parts = []
+    for ending, files in _by_line_ending(spark, path).items():
+        reader = spark.read.options(
+            **_DIALECT,
+            **options,
+            lineSep=ending,
+            # Quoted empty text reads as null unless the null marker is something no cell holds.
+            nullValue=uuid.uuid4().hex,
+            # The default is the NUL character, which would then vanish from quoted cells.
+            charToEscapeQuoteEscaping='"',
+        )
+        cells = reader.csv(files, schema or reader.csv(files).schema, multiLine=not splittable)
+        parts.append(cells.toDF(*[name.strip() for name in cells.columns]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _by_line_ending(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths to read, by how each file's header ends."""
+    starts = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    lines = starts.select(
+        "_metadata.file_path",
+        F.col("value").endswith("\r").alias("is_crlf"),
+        F.monotonically_increasing_id().alias("serial"),
     )
+    files: dict[str, list[str]] = {}
+    for file, is_crlf in lines.groupBy("file_path").agg(F.min_by("is_crlf", "serial")).collect():
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file))
+        files.setdefault("\r\n" if is_crlf else "\n", []).append(literal)
+    return files if len(files) > 1 else {min(files, default="\n"): [path]}
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
@@ -57,9 +79,9 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     write_csv(ledger.select(*schemas.LEDGER_COLUMNS), path)
 
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Read ledger files with the declared schema, failing on a row that does not fit it."""
-    return _reader(spark, path).schema(schemas.LEDGER).csv(path, mode="FAILFAST")
+    return _read(spark, path, splittable, schemas.LEDGER, mode="FAILFAST")
 
 
 def write_transactions_csv(purchases: DataFrame, path: str) -> None:
@@ -67,10 +89,9 @@ def write_transactions_csv(purchases: DataFrame, path: str) -> None:
     write_csv(purchases.select(*schemas.EXPORT_COLUMNS), path)
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Read a purchase export with every cell as text and the header names stripped."""
-    cells = _reader(spark, path).csv(path)
-    return cells.toDF(*[name.strip() for name in cells.columns])
+    return _read(spark, path, splittable)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
