@@ -3,45 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import lookup
-from ledgerlens.sources.scratch import stash
+MAX_HOSTS = 10_000
 
-MAX_INLINE_HOSTS = 200
 
-
-def with_paid_source(
-    rows: DataFrame, paid_referrers: DataFrame, max_inline_hosts: int = MAX_INLINE_HOSTS
-) -> DataFrame:
+def with_paid_source(rows: DataFrame, paid_referrers: DataFrame) -> DataFrame:
     """Add the ``paid_source`` of the longest host that ``page_referrer`` contains; else null.
 
-    Ties go to the smallest host. A short host list becomes one expression and needs no shuffle.
-    A longer one is matched by an equi-join on pieces of the referrers.
+    Ties go to the smallest host. The hosts are a list kept by hand, which becomes one expression
+    and needs no shuffle. A list of more than ``MAX_HOSTS`` is refused.
     """
     hosts = paid_referrers.select("referrer_host", "paid_source")
-    preferred = hosts.orderBy(F.length("referrer_host").desc(), "referrer_host")
-    listed = preferred.take(max_inline_hosts + 1)
-    if len(listed) > max_inline_hosts:
-        stored = stash(rows)
-        return lookup(stored, _match_by_join(stored, hosts), ["page_referrer"])
+    listed = hosts.orderBy(F.length("referrer_host").desc(), "referrer_host").take(MAX_HOSTS + 1)
+    if len(listed) > MAX_HOSTS:
+        raise ValueError(f"there may be at most {MAX_HOSTS} paid referrers")
     matches = [F.when(F.col("page_referrer").contains(host), source) for host, source in listed]
     return rows.withColumn("paid_source", F.coalesce(*matches, F.lit(None).cast("string")))
-
-
-def _match_by_join(rows: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Cut each distinct referrer into pieces as long as a host and look the pieces up."""
-    lengths = hosts.agg(F.collect_set(F.length("referrer_host"))).first()[0]
-    last_start = F.length("page_referrer") - F.col("length") + 1
-    pieces = (
-        rows.select("page_referrer")
-        .distinct()
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("referrer_host", F.substring("page_referrer", F.col("start"), F.col("length")))
-    )
-    preference = F.struct(-F.col("length"), "referrer_host")
-    return (
-        lookup(pieces, hosts, ["referrer_host"], "inner")
-        .groupBy("page_referrer")
-        .agg(F.min_by("paid_source", preference).alias("paid_source"))
-    )

@@ -24,6 +24,7 @@ DEFAULT_SLICE_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 20_000
 MAX_BROADCAST_SLICES = 5
+BLOOM_WORDS = 1 << 21
 
 _CELLS_PER_TASK = 50
 _MAX_GRID_TASKS = 200_000
@@ -82,9 +83,9 @@ def lookup(
     """Join ``rows`` to ``facts``, which holds at most one row per key and is read once.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows of a hot key are dealt
-    into slices and its fact is copied to each; without a hot key this is a plain join. A caller that
-    has counted the facts may pass ``fact_count``; if they fit a few slices they are broadcast, so
-    pass it only for facts of small, fixed width.
+    into slices and its fact is copied to each; without a hot key this is a plain join. A caller
+    that has counted the facts may pass ``fact_count``; if they fit a few slices they are broadcast,
+    so pass it only for facts of small, fixed width.
     """
     keys = list(keys)
     per_slice = slice_rows(rows.sparkSession)
@@ -107,6 +108,22 @@ def _hot_keys(keys: DataFrame, per_slice: int) -> DataFrame | None:
     return F.broadcast(keys.sparkSession.createDataFrame(hot, split.schema)) if len(hot) else None
 
 
+def possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and a few others, without a shuffle of the rows.
+
+    This is a Bloom filter in which a key sets four bits of one word, so at most ``BLOOM_WORDS``
+    numbers are broadcast. Beyond some ten million keys it lets more and more others through.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(BLOOM_WORDS)).alias("_word")
+    places = [F.pmod(F.shiftright(digest, shift), F.lit(64)) for shift in (32, 40, 48, 56)]
+    flags = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    own = reduce(Column.bitwiseOR, flags)
+    words = wanted.groupBy(word).agg(F.bit_or(own).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(own) == own)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def pair_rows(
     left: DataFrame,
     right: DataFrame,
@@ -196,10 +213,11 @@ def _deal(rows: DataFrame, keys: Sequence[str], grid: DataFrame, own: str, other
     )
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
     """Undo a count: repeat each row as often as column ``times`` says, and drop that column.
 
-    A large count is cut into slices that different tasks write out.
+    A large count is cut into slices that different tasks write out. If a column ``number`` is
+    named, it counts each row's copies from 1.
     """
     per_slice = slice_rows(rows.sparkSession)
     kept = [name for name in rows.columns if name != times]
@@ -207,4 +225,6 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     sliced = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
     size = F.least(F.col(times) - F.col("_slice") * per_slice, F.lit(per_slice))
     spread = sliced.repartition(*kept, "_slice")
-    return spread.select(*kept, F.explode(F.sequence(F.lit(1), size))).select(*kept)
+    before = F.col("_slice") * per_slice
+    copies = spread.select(*kept, F.explode(F.sequence(before + 1, before + size)).alias("_number"))
+    return copies.withColumnRenamed("_number", number) if number else copies.drop("_number")

@@ -36,15 +36,13 @@ class StoredLedger:
     def apply(self, updates: DataFrame) -> int:
         """Merge valid updates and return how many orders they changed."""
         latest = stash(latest_updates(updates))
-        # For few updates Spark moves the semi-join below the aggregate, and the ledger stays put.
         stored = (
-            self._table.read()
+            self._table.read(touching=latest)
             .groupBy("order_id")
             .agg(
                 F.max(recency()).alias("stored_recency"),
                 F.bool_or(F.col("outcome") != "inserted").alias("in_snapshot"),
             )
-            .join(latest.select("order_id"), "order_id", "left_semi")
         )
         newer = F.col("stored_recency").isNull() | (recency() > F.col("stored_recency"))
         outcome = F.when(F.col("in_snapshot"), "updated").otherwise("inserted")
@@ -95,17 +93,10 @@ class RunningReconciliation:
         return self._table.read().drop("reversed_rows")
 
     def _added_to_stored(self, tallies: DataFrame) -> DataFrame:
-        touched = self._table.read().join(tallies, "transaction_id", "left_semi")
         counts = ("purchase_rows", "order_rows", "reversed_rows", "tracked_revenue")
-        summed = (
-            touched.unionByName(tallies)
-            .groupBy("transaction_id")
-            .agg(
-                *[F.sum(name).alias(name) for name in counts],
-                money_total("ledger_revenue").alias("ledger_revenue"),
-            )
-        )
-        return summed.withColumn("mode", transaction_mode())
+        sums = {name: F.sum(name) for name in counts}
+        sums["ledger_revenue"] = money_total("ledger_revenue")
+        return self._table.merged_with(tallies, **sums).withColumn("mode", transaction_mode())
 
 
 class PurchasesByDate:

@@ -32,10 +32,13 @@ def build_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[SparkSession]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Change session settings for the length of a block.
+
+    One that already has its value is left alone, so of overlapping blocks only the first resets it.
+    """
+    before = {key: old for key in values if (old := spark.conf.get(key, None)) != values[key]}
+    for key in before:
+        spark.conf.set(key, values[key])
     try:
         yield spark
     finally:

@@ -49,6 +49,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, which means the same to code that lacks Spark's default file system."""
+    """The path as a full URI, for code that does not know Spark's default file system."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()

@@ -1,15 +1,15 @@
-"""Upserts into plain Parquet, at a cost that follows the size of the change."""
+"""Upserts into Parquet that shuffle only the change, however long the history is."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.operators.skew import lookup
-from ledgerlens.sources.folders import create_marker, list_names, size_in_bytes
+from ledgerlens.operators.skew import lookup, possibly_matching
+from ledgerlens.sources.folders import create_marker, list_names, locate, size_in_bytes
 from ledgerlens.sources.sinks import materialize, no_rows
 
 _FULL, _CHANGE = "full", "change"
@@ -29,7 +29,11 @@ class UpsertTable:
 
     Every write goes to a new folder and counts only once its marker file exists, so a job that
     stops halfway leaves the table as it was. The marker carries a label, by which a job knows the
-    loads that it has already done.
+    loads that it has already done. The folders are hidden, so that reading the path as plain
+    Parquet fails and cannot mix versions.
+
+    A writer expires the folders that it wrote itself, one merge after they were superseded. Without
+    ``keep_labels`` it expires their markers too, which suits a stream that only asks for the last.
     """
 
     def __init__(
@@ -39,12 +43,15 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = 24,
+        keep_labels: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.keep_labels = keep_labels
+        self._own: set[_Commit] = set()
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -58,18 +65,33 @@ class UpsertTable:
         """Add ``rows``, one per non-null key, each in place of all stored rows with its key."""
         commits = self._write(self._commits(), rows, _CHANGE, label)
         if len(live := _live(commits)) > self.compact_after:
+            self._expire(self._own - set(live))
             recent = self._worth_merging(live)
             self._write(commits, self._overlay(recent), recent[0].kind, since=recent[0].number)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the keys that the stored rows ``touching`` have.
+
+        Other keys are then filtered out during the scan, before any version is shuffled.
+        """
         live = _live(self._commits())
-        return self._overlay(live) if live else no_rows(self.spark, self.schema)
+        if not live:
+            return no_rows(self.spark, self.schema)
+        rows = self._overlay(live, touching)
+        if touching is None:
+            return rows
+        return lookup(rows, touching.select(*self.keys), self.keys, "left_semi")
+
+    def merged_with(self, changes: DataFrame, **aggregates: Column) -> DataFrame:
+        """For each key of the stored ``changes``, aggregates over its change and its row."""
+        both = self.read(touching=changes).unionByName(changes).groupBy(*self.keys)
+        return both.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
     def superseded_folders(self) -> list[str]:
-        """The folders that may be expired once no earlier reader is running."""
-        commits = self._commits()
-        return [self._folder(old.number) for old in sorted(set(commits) - set(_live(commits)))]
+        """The old folders that are still there. They may go once no earlier reader is running."""
+        commits, present = self._commits(), list_names(self.spark, f"{self.path}/_versions")
+        old = sorted(set(commits) - set(_live(commits)))
+        return [self._folder(commit) for commit in old if f"_commit={commit.number}" in present]
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split("-", 3) for name in list_names(self.spark, f"{self.path}/_commits"))
@@ -78,43 +100,56 @@ class UpsertTable:
             for number, since, kind, label in markers
         ]
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/_commit={number}"
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/_versions/_commit={commit.number}"
+
+    def _marker(self, commit: _Commit) -> str:
+        name = f"{commit.number:010d}-{commit.since}-{commit.kind}-{quote(commit.label, safe='')}"
+        return f"{self.path}/_commits/{name}"
 
     def _write(
         self, commits: list[_Commit], rows: DataFrame, kind: str, label: str = "", since: int = 0
     ) -> list[_Commit]:
         number = commits[-1].number + 1 if commits else 1
         commit = _Commit(number, since or number, kind, label)
-        materialize(rows, self._folder(number))
-        marker = f"{number:010d}-{commit.since}-{kind}-{quote(label, safe='')}"
-        create_marker(self.spark, f"{self.path}/_commits/{marker}")
+        materialize(rows, self._folder(commit))
+        create_marker(self.spark, self._marker(commit))
+        self._own.add(commit)
         return [*commits, commit]
 
+    def _expire(self, own: set[_Commit]) -> None:
+        paths = [self._folder(commit) for commit in own]
+        paths += [self._marker(commit) for commit in own if not (self.keep_labels and commit.label)]
+        for path in paths:
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+        self._own -= own
+
     def _worth_merging(self, live: list[_Commit]) -> list[_Commit]:
         """The latest writes, leaving alone the old ones that outweigh everything after them."""
-        sizes = [size_in_bytes(self.spark, self._folder(commit.number)) for commit in live]
+        sizes = [size_in_bytes(self.spark, self._folder(commit)) for commit in live]
         first = 0
         while first < len(live) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
         return live[first:]
 
-    def _overlay(self, commits: list[_Commit]) -> DataFrame:
+    def _overlay(self, commits: list[_Commit], touching: DataFrame | None = None) -> DataFrame:
         if len(commits) == 1:
-            return self._scan(commits).drop("_commit")
+            return self._scan(commits, touching).drop("_commit")
         if commits[0].kind == _FULL:
-            full, changed = self._overlay(commits[:1]), self._overlay(commits[1:])
+            full, changed = (self._overlay(part, touching) for part in (commits[:1], commits[1:]))
             unchanged = lookup(full, changed.select(*self.keys), self.keys, "left_anti")
             return unchanged.unionByName(changed)
-        versions = self._scan(commits)
+        versions = self._scan(commits, touching)
         columns = versions.drop("_commit").columns
         values = F.struct(*[name for name in columns if name not in self.keys])
         latest = versions.groupBy(*self.keys).agg(F.max_by(values, "_commit").alias("latest"))
         return latest.select(*self.keys, "latest.*").select(*columns)
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[self._folder(commit.number) for commit in commits])
+    def _scan(self, commits: list[_Commit], touching: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/_versions")
+        versions = reader.parquet(*map(self._folder, commits))
+        return versions if touching is None else possibly_matching(versions, touching, self.keys)
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:

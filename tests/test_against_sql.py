@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns exactly what the statement gives."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,7 +10,7 @@ from ledgerlens.plans.catalog import jobs
 from ledgerlens.session import settings
 from tests.compare import assert_same, expected
 from tests.conftest import CROWDED
-from tests.plans import assert_plan_scales
+from tests.plans import assert_plan_scales, plan_of, recording_writes
 
 
 @pytest.fixture(scope="module", params=["shop", "awkward", "empty"])
@@ -27,16 +28,19 @@ def runs(request, spark, data_root, awkward_dir, empty_dir):
 
     def run(name):
         result = jobs()[name](spark, folder)
-        return result, result.toArrow()
+        rows, steps = result.toArrow(), [result, *written.pop(threading.get_ident(), [])]
+        return rows, [plan_of(step) for step in steps]
 
-    with settings(spark, CROWDED if tables == "awkward" else {}), ThreadPoolExecutor(6) as pool:
-        return folder, {name: pool.submit(run, name) for name in names}
+    with settings(spark, CROWDED if tables == "awkward" else {}), recording_writes() as written:
+        with ThreadPoolExecutor(6) as pool:
+            return folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", sql.names())
 def test_job_equals_its_statement(runs, empty_dir, name):
     folder, finished = runs
-    result, rows = finished[name].result()
+    rows, plans = finished[name].result()
     assert_same(rows, expected(name, folder))
     assert rows.num_rows > 0 or folder == empty_dir
-    assert_plan_scales(result)
+    for plan in plans:
+        assert_plan_scales(plan)

@@ -12,6 +12,7 @@ from ledgerlens.operators.referrers import with_paid_source
 from ledgerlens.session import settings
 from ledgerlens.sources.scratch import checkpoint
 from tests.compare import assert_same
+from tests.plans import plan_of
 from tests.rows import frame, tuples
 
 
@@ -45,6 +46,17 @@ def test_lookup_equals_a_plain_join(crowded_spark, how):
     assert_same(skew.lookup(rows, facts, ["a_key"], how), rows.join(facts, "a_key", how))
 
 
+def test_lookup_without_a_hot_key_is_one_plain_join(crowded_spark):
+    plan = plan_of(skew.lookup(crowded_spark.range(50), crowded_spark.range(9), ["id"], "inner"))
+    assert plan.count("Join") == 1 and "_salt" not in plan
+
+
+def test_the_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BLOOM_WORDS", 256)
+    passed = skew.possibly_matching(spark.range(50_000), spark.range(1000), ["id"])
+    assert passed.where("id < 1000").count() == 1000 < passed.count() < 1500
+
+
 def test_copies_of_one_row_are_spread_over_the_tasks(crowded_spark):
     def copies(partitions):
         rows = crowded_spark.range(0, 6400, 1, partitions)
@@ -102,14 +114,13 @@ def test_running_values_equal_a_plain_window(crowded_spark, running, aggregate):
     assert_same(blocked, rows.withColumn("so_far", plain).where(wanted))
 
 
-@pytest.mark.parametrize("max_inline_hosts", [0, 10])
-def test_the_longest_then_smallest_host_wins(crowded_spark, max_inline_hosts):
+@pytest.mark.parametrize("more_hosts", [0, 300])
+def test_the_longest_then_smallest_host_wins(crowded_spark, more_hosts):
     hosts = [("a.b", "first"), ("b.a", "second"), ("x.a.b", "longest"), ("", "any")]
+    hosts += [(f"unused-{number}.example", "unused") for number in range(more_hosts)]
     wanted = [
         (None, None), ("", "any"), ("A.B axb", "any"), ("b.a.b", "first"), ("éx.a.b", "longest")
     ]
     referrers = frame(crowded_spark, "page_referrer string", [row[:1] for row in wanted])
-    found = with_paid_source(
-        referrers, frame(crowded_spark, "paid_referrers", hosts), max_inline_hosts
-    )
+    found = with_paid_source(referrers, frame(crowded_spark, "paid_referrers", hosts))
     assert tuples(found) == wanted
