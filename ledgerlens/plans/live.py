@@ -10,7 +10,7 @@ from ledgerlens.operators.hits import forwarding_manifest
 from ledgerlens.operators.staging import stage_purchases
 from ledgerlens.plans.inputs import output_folder
 from ledgerlens.streaming import collection, intraday, reconcile, verdicts
-from ledgerlens.streaming.runner import stream_table
+from ledgerlens.streaming.runner import LiveJob, read_arrivals, stream_table
 
 
 def stream_stage_purchases(
@@ -38,34 +38,22 @@ def stream_duplicate_fires(
 
 
 def stream_collect_and_route(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    disorder_hours: int = collection.DISORDER_HOURS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Deliver one copy of each arriving event to the destinations that its consent allows."""
-    hits = stream_table(spark, data_dir, "tag_hits", batch_bytes=None)
-    out_dir = output_folder(spark, out_dir)
-    job = collection.collect_and_route([hits], out_dir, every, disorder_hours=disorder_hours)
+    hits = stream_table(spark, data_dir, "tag_hits")
+    job = collection.collect_and_route([hits], output_folder(spark, out_dir), every)
     return job.wait().select(
         "hit_id", "destination", "event_id", "feed", "user_pseudo_id", "ip_address"
     )
 
 
 def stream_forward_events(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    disorder_hours: int = collection.DISORDER_HOURS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Pass each arriving server hit once to every target, and list what each target got."""
-    hits = stream_table(spark, data_dir, "tag_hits", batch_bytes=None)
-    out_dir = output_folder(spark, out_dir)
-    job = collection.forward_server_hits(hits, out_dir, every, disorder_hours=disorder_hours)
+    hits = stream_table(spark, data_dir, "tag_hits")
+    job = collection.forward_server_hits(hits, output_folder(spark, out_dir), every)
     return forwarding_manifest(job.wait())
 
 
@@ -96,9 +84,17 @@ def stream_divergence_alerts(
 def stream_phantom_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep each tracked id's verdict current as voids and refunds arrive, in any order."""
-    sides = _purchases(spark, data_dir), stream_table(spark, data_dir, "order_updates")
-    return verdicts.correct_phantoms(*sides, output_folder(spark, out_dir), every).wait()
+    """Keep each tracked id's verdict current as voids and refunds arrive, in any order.
+
+    The event log is first staged into the table ``purchases``, which the verdicts are read against.
+    """
+    out_dir, events = output_folder(spark, out_dir), stream_table(spark, data_dir, "web_events")
+    stored = intraday.stream_purchases(events, out_dir).wait()
+    purchases = read_arrivals(spark, f"{out_dir}/purchases", stored.schema.toDDL())
+    messages = stream_table(spark, data_dir, "order_updates")
+    job = verdicts.correct_phantoms(purchases, messages, out_dir, every)
+    staging = intraday.stream_purchases(events, out_dir, every).queries if every else []
+    return LiveJob([*staging, *job.queries], job.read).wait()
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,15 +29,32 @@ class ArrivalLog:
 
     def earlier_near(self, rows: DataFrame, batch_id: int, reach: int = 0) -> DataFrame:
         """What earlier batches filed for the whole hours within ``reach`` microseconds of a row."""
-        spark = rows.sparkSession
-        hours = self._hours(rows, reach) if exists(spark, self.path) else []
-        days = sorted({f"{self.path}/day={hour // 24}" for hour in hours})
-        stored = [folder for folder in days if exists(spark, folder)]
-        if not stored:
-            return rows.limit(0)
-        reader = spark.read.schema(self._filed(rows, batch_id).schema).option("basePath", self.path)
+        hours = self._hours(rows, reach) if exists(rows.sparkSession, self.path) else []
+        filed = self._read(rows, {hour // 24 for hour in hours})
         wanted = F.col("hour").isin(hours) & (F.col("batch") < batch_id)
-        return reader.parquet(*stored).where(wanted).select(*rows.columns)
+        return filed.where(wanted).select(*rows.columns)
+
+    def whole_days(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        """All that is filed under the days of some rows, with its ``day``, and those days."""
+        days = {hour // 24 for hour in self._hours(rows, 0)}
+        return self._read(rows, days).select(*rows.columns, "day"), days
+
+    def first_seen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
+        """File the stored rows, one per key, and return those whose key no earlier batch filed.
+
+        Rows with one key must have the same time. Only the key and the time are kept.
+        """
+        keys = rows.select(key, self.time)
+        known = self.earlier_near(keys, batch_id)
+        self.append(keys, batch_id)
+        return rows.join(known, key, "left_anti").select(*rows.columns)
+
+    def _read(self, like: DataFrame, days: set[int]) -> DataFrame:
+        spark, nothing = like.sparkSession, self._filed(like, 0).limit(0)
+        folders = (f"{self.path}/day={day}" for day in sorted(days))
+        stored = [folder for folder in folders if exists(spark, folder)]
+        reader = spark.read.schema(nothing.schema).option("basePath", self.path)
+        return reader.parquet(*stored) if stored else nothing
 
     def _filed(self, rows: DataFrame, batch_id: int) -> DataFrame:
         hour = floor_div(F.unix_micros(self.time), HOUR)

@@ -1,8 +1,7 @@
 """Live jobs on the browser and server feeds.
 
-The two jobs that deliver hits expect files in order of ``received_at``, give or take
-``disorder_hours``, and forget a hit after that long. How the files are grouped into batches does
-not change any result.
+No job here has a watermark. Each looks up the hits that it has seen in a log filed by time, so a
+file may come weeks out of order and its hits are still delivered, and delivered once.
 """
 
 from collections.abc import Sequence
@@ -17,18 +16,17 @@ from ledgerlens.operators.hits import (
     DEFAULT_TARGETS,
     Target,
     assign_event_id,
+    distinct_hits,
     event_key,
     forward_events,
     route_by_consent,
 )
-from ledgerlens.sources.scratch import stash, stash_scope
+from ledgerlens.sources.scratch import stash
 from ledgerlens.sources.sinks import materialize, read_like, replace_partitions
-from ledgerlens.sources.upserts import UpsertTable
 from ledgerlens.streaming.arrivals import ArrivalLog
-from ledgerlens.streaming.runner import LiveJob, start_appending, start_batches
+from ledgerlens.streaming.runner import LiveJob, start_batches, table_like
 
 LATE_HOURS = 1
-DISORDER_HOURS = 24
 
 _QUARTER = 15 * MINUTE
 
@@ -38,65 +36,38 @@ def collect_and_route(
     out_dir: str,
     every: str | None = None,
     late_hours: int = LATE_HOURS,
-    disorder_hours: int = DISORDER_HOURS,
 ) -> LiveJob:
     """Deliver the first hit of each event to ``routed``, one folder per allowed destination.
 
-    Hits received more than ``late_hours`` after their event go to ``late_hits`` instead.
+    Hits received more than ``late_hours`` after their event go to ``late_hits`` instead. If files
+    come in order of ``received_at``, their grouping into batches does not change the result.
     """
-    is_late = _received_late(late_hours)
-    on_time = [assign_event_id(feed.where(~is_late)) for feed in feeds]
-    announced = _announce_new_events(on_time, late_hours + disorder_hours)
-    path = f"{out_dir}/routed"
+    hits, is_late = reduce(DataFrame.unionByName, feeds), _received_late(late_hours)
+    log, path = ArrivalLog(f"{out_dir}/arrivals", "clock"), f"{out_dir}/routed"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        routed = route_by_consent(_first_hits(batch)).withColumn("batch", F.lit(batch_id))
+        new = stash(batch).withColumn("batch", F.lit(batch_id))
+        replace_partitions(new.where(is_late), f"{out_dir}/late_hits", ["batch"])
+        events = log.first_seen(stash(_first_hits(new.where(~is_late))), "event", batch_id)
+        routed = route_by_consent(events.drop("event", "clock"))
         replace_partitions(routed, path, ["destination", "batch"])
 
-    late = reduce(DataFrame.unionByName, feeds).where(is_late)
-    queries = [
-        start_batches(announced, deliver, out_dir, "routed", every),
-        start_appending(late, out_dir, "late_hits", every),
-    ]
-    return LiveJob(queries, lambda: read_like(route_by_consent(on_time[0]), path))
+    query = start_batches(hits, deliver, out_dir, "routed", every)
+    return LiveJob([query], lambda: read_like(route_by_consent(assign_event_id(hits)), path))
 
 
-def _announce_new_events(feeds: Sequence[DataFrame], hours: int) -> DataFrame:
-    """All hits, and one more row that ``is_new`` in the batch where an event first shows.
+def _first_hits(hits: DataFrame) -> DataFrame:
+    """The earliest hit of each ``event``, with a ``clock`` that all of its copies share.
 
-    Deduplicating the hits themselves would keep an arbitrary copy within a batch, and copies can
-    differ in consent. So the state only says which events are new, and holds nothing but keys.
-
-    An event is remembered by its own time, which its copies share; a hit without an event id by
-    its arrival. The slowest watermark rules, so a clock far in the future evicts nothing early.
+    That is the event's own time, or for a hit without an event id its arrival. Spark applies the
+    bound on the rank before the shuffle, so the copies of one row do not pile up in a task.
     """
-    identified = F.col("event_id").isNotNull()
-    # Every arrival must advance the second watermark, or a feed of identified hits would stall it.
-    # No clock is negative, but a filter that names the clock is not moved ahead of the watermark.
-    unidentified = ~identified | (F.unix_micros("clock") < 0)
-    keys = [
-        part.select(*event_key(), "clock")
-        for feed in feeds
-        for part in (
-            _remembered(feed.where(identified), F.timestamp_micros("event_timestamp"), hours),
-            _remembered(feed, F.col("received_at"), hours).where(unidentified),
-        )
-    ]
-    new_events = reduce(DataFrame.unionByName, keys).dropDuplicates().drop("clock")
-    hits = reduce(DataFrame.unionByName, feeds)
-    return hits.select(*hits.drop("event_id").columns, *event_key()).unionByName(
-        new_events.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-
-
-def _first_hits(batch: DataFrame) -> DataFrame:
-    """The earliest hit of each announced event: the row that sorts right after the announcement."""
-    in_order = Window.partitionBy("event_id", "own_id").orderBy(
-        F.desc("is_new"), "received_at", "hit_id"
+    own_time = F.when(F.col("event_id").isNotNull(), F.timestamp_micros("event_timestamp"))
+    keyed = assign_event_id(hits).withColumns(
+        {"event": F.struct(*event_key()), "clock": F.coalesce(own_time, "received_at")}
     )
-    leading = batch.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= 2)
-    first = leading.withColumn("is_new", F.lag("is_new").over(in_order)).where("is_new")
-    return first.drop("own_id", "is_new", "place")
+    place = F.row_number().over(Window.partitionBy("event").orderBy("received_at", "hit_id"))
+    return keyed.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def forward_server_hits(
@@ -104,15 +75,19 @@ def forward_server_hits(
     out_dir: str,
     every: str | None = None,
     targets: Sequence[Target] = DEFAULT_TARGETS,
-    disorder_hours: int = DISORDER_HOURS,
 ) -> LiveJob:
     """Append each server hit once to every target's folder of ``forwarded``."""
     server_hits = hits.where(F.col("feed") == rules.SERVER_FEED)
-    # A replay repeats its arrival time too, so with that in the key old hits can be forgotten.
-    clocked = _remembered(server_hits, F.col("received_at"), disorder_hours)
-    forwarded = forward_events(clocked.dropDuplicates(["hit_id", "clock"]).drop("clock"), targets)
-    query = start_appending(forwarded, out_dir, "forwarded", every, partition_by=["target"])
-    return LiveJob([query], lambda: read_like(forwarded, f"{out_dir}/forwarded"))
+    # A replay repeats the arrival time too, so only the hours of a batch are looked up.
+    log, path = ArrivalLog(f"{out_dir}/arrivals", "received_at"), f"{out_dir}/forwarded"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        new = log.first_seen(stash(distinct_hits(batch)), "hit_id", batch_id)
+        forwarded = forward_events(new, targets).withColumn("batch", F.lit(batch_id))
+        replace_partitions(forwarded, path, ["target", "batch"])
+
+    query = start_batches(server_hits, deliver, out_dir, "forwarded", every)
+    return LiveJob([query], lambda: read_like(forward_events(server_hits, targets), path))
 
 
 def watch_server_feed(hits: DataFrame, out_dir: str, every: str | None = None) -> LiveJob:
@@ -122,17 +97,13 @@ def watch_server_feed(hits: DataFrame, out_dir: str, every: str | None = None) -
     """
     hits = hits.select("hit_id", "feed", "received_at")
     log = ArrivalLog(f"{out_dir}/arrivals", "received_at")
-    quarters = UpsertTable(
-        hits.sparkSession, f"{out_dir}/quarters", _count_quarters(hits).schema, ["quarter_start"]
-    )
+    quarters = table_like(_count_quarters(hits), f"{out_dir}/quarters", "quarter_start")
     path = f"{out_dir}/outages"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        with stash_scope(batch.sparkSession):
-            new = stash(batch)
-            known = new.union(log.earlier_near(new, batch_id)).distinct()
-            quarters.upsert(_count_quarters(known), f"batch {batch_id}")
-            log.append(new, batch_id)
+        new = stash(batch)
+        quarters.upsert(_count_quarters(new.union(log.earlier_near(new, batch_id)).distinct()))
+        log.append(new, batch_id)
         materialize(outage_spells(quarters.read()), path)
 
     query = start_batches(hits, refresh, out_dir, "outages", every)
@@ -168,12 +139,6 @@ def outage_spells(quarters: DataFrame) -> DataFrame:
     )
 
 
-def _remembered(rows: DataFrame, clock: Column, hours: int) -> DataFrame:
-    """Add a watermarked ``clock``. A watermark starts at 1970, so earlier times are moved up."""
-    clocked = rows.withColumn("clock", F.greatest(clock, F.timestamp_seconds(F.lit(1))))
-    return clocked.withWatermark("clock", f"{hours} hours")
-
-
 def _received_late(hours: int) -> Column:
     delay = F.unix_micros("received_at") - F.col("event_timestamp")
     return F.coalesce(delay > hours * HOUR, F.lit(False))

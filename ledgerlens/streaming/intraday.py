@@ -7,9 +7,20 @@ from ledgerlens.functions.labels import is_purchase_event
 from ledgerlens.functions.times import HOUR, floor_time
 from ledgerlens.operators.audits import event_faults
 from ledgerlens.operators.staging import stage_purchases
-from ledgerlens.sources.sinks import read_like
-from ledgerlens.sources.upserts import UpsertTable
-from ledgerlens.streaming.runner import LiveJob, start_appending, start_batches, upsert_into
+from ledgerlens.sources.scratch import stash
+from ledgerlens.sources.sinks import no_rows, read_like
+from ledgerlens.streaming.arrivals import ArrivalLog
+from ledgerlens.streaming.runner import (
+    LiveJob,
+    start_appending,
+    start_batches,
+    sum_into,
+    table_like,
+    upsert_into,
+)
+
+_FIRES = """transaction_id string, fire_count bigint, distinct_times bigint,
+    first_fire_at timestamp, last_fire_at timestamp"""
 
 
 def stream_purchases(events: DataFrame, out_dir: str, every: str | None = None) -> LiveJob:
@@ -37,9 +48,7 @@ def validate_events(events: DataFrame, out_dir: str, every: str | None = None) -
             F.count_if(F.greatest(*faults)).alias("faulty"),
         )
     )
-    table = UpsertTable(
-        events.sparkSession, f"{out_dir}/hourly_faults", hourly.schema, ["hour_start"]
-    )
+    table = table_like(hourly, f"{out_dir}/hourly_faults", "hour_start")
     queries = [
         start_appending(quarantined, out_dir, "quarantine", every),
         start_batches(hourly, upsert_into(table), out_dir, "hourly_faults", every),
@@ -50,25 +59,40 @@ def validate_events(events: DataFrame, out_dir: str, every: str | None = None) -
 def flag_duplicate_fires(events: DataFrame, out_dir: str, every: str | None = None) -> LiveJob:
     """Keep ``duplicate_fires`` current with every id that has had a second purchase event.
 
-    A fire counts however late it is, so ids are never forgotten. Distinct times are counted through
-    one state row per id and time; a set per id would grow without bound for a placeholder id.
+    A fire counts however late it is, so the counts of all ids are kept, in the table ``fires``.
+    Whether an id's time is new is looked up in a log filed by time.
     """
-    fires = stage_purchases(events).select("transaction_id", "event_timestamp_utc")
-    new_times = fires.dropDuplicates().withColumn("is_fire", F.lit(False))
-    flagged = (
-        fires.withColumn("is_fire", F.lit(True))
-        .unionByName(new_times)
-        .groupBy("transaction_id")
-        .agg(
-            F.count_if("is_fire").alias("fire_count"),
-            F.count_if(~F.col("is_fire")).alias("distinct_times"),
-            F.min("event_timestamp_utc").alias("first_fire_at"),
-            F.max("event_timestamp_utc").alias("last_fire_at"),
-        )
-        .where(F.col("fire_count") > 1)
+    instant = ["transaction_id", "event_timestamp_utc"]
+    log = ArrivalLog(f"{out_dir}/arrivals", "event_timestamp_utc")
+    fires, flagged = (
+        table_like(no_rows(events.sparkSession, _FIRES), f"{out_dir}/{name}", "transaction_id")
+        for name in ("fires", "duplicate_fires")
     )
-    table = UpsertTable(
-        events.sparkSession, f"{out_dir}/duplicate_fires", flagged.schema, ["transaction_id"]
+
+    def summarize(batch: DataFrame, batch_id: int) -> DataFrame:
+        counted = stash(batch.groupBy(*instant).count())
+        known = log.earlier_near(counted.select(*instant), batch_id).distinct()
+        log.append(counted.select(*instant), batch_id)
+        return (
+            counted.join(known.withColumn("known", F.lit(True)), instant, "left")
+            .groupBy("transaction_id")
+            .agg(
+                F.sum("count").alias("fire_count"),
+                F.count_if(F.col("known").isNull()).alias("distinct_times"),
+                F.min("event_timestamp_utc").alias("first_fire_at"),
+                F.max("event_timestamp_utc").alias("last_fire_at"),
+            )
+        )
+
+    combine = {
+        "fire_count": F.sum("fire_count"),
+        "distinct_times": F.sum("distinct_times"),
+        "first_fire_at": F.min("first_fire_at"),
+        "last_fire_at": F.max("last_fire_at"),
+    }
+    handle = sum_into(
+        fires, summarize, combine, lambda ids: flagged.upsert(ids.where(F.col("fire_count") > 1))
     )
-    query = start_batches(flagged, upsert_into(table), out_dir, "duplicate_fires", every)
-    return LiveJob([query], table.read)
+    purchases = stage_purchases(events).select(*instant)
+    query = start_batches(purchases, handle, out_dir, "duplicate_fires", every)
+    return LiveJob([query], flagged.read)

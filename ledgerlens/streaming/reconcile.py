@@ -1,8 +1,8 @@
 """Reconcile purchases with orders continuously, inside the match window.
 
 A watermarked stream-to-stream join would drop late rows, so waiting rows are kept in an arrival
-log instead. Pairs are final once found. A row without a partner is reported at once, and gives way
-when a pair that holds it is written.
+log instead. Pairs are final once found, and are appended. A row without a partner is reported at
+once, in a folder for its day that is written anew when more rows wait or a wait ends.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,8 @@ from ledgerlens import rules
 from ledgerlens.functions.times import window_reach
 from ledgerlens.operators.reconcile import classify_integrity, reconcile_within
 from ledgerlens.operators.skew import lookup
-from ledgerlens.sources.scratch import stash, stash_scope
-from ledgerlens.sources.sinks import materialize, no_rows, read_like
+from ledgerlens.sources.scratch import stash
+from ledgerlens.sources.sinks import materialize, no_rows, read_like, replace_partitions
 from ledgerlens.streaming.arrivals import ArrivalLog
 from ledgerlens.streaming.runner import LiveJob, start_batches
 
@@ -28,6 +28,9 @@ OUTCOME_COLUMNS = {
     "integrity_status": "string",
 }
 
+_PURCHASE_SIDE = ("ga4_transaction_id", "ga4_event_timestamp_utc")
+_ORDER_SIDE = ("shopify_order_id", "shopify_timestamp")
+
 
 def reconcile_stream(
     purchases: DataFrame,
@@ -36,29 +39,32 @@ def reconcile_stream(
     every: str | None = None,
     seconds: int = rules.MATCH_WINDOW_SECONDS,
 ) -> LiveJob:
-    """Write classified rows to ``outcomes``, which :func:`read_outcomes` reads."""
-    log = ArrivalLog(f"{out_dir}/arrivals", "at")
+    """Keep the Parquet table ``outcomes`` equal to a batch run on everything that has arrived."""
+    log, waits = ArrivalLog(f"{out_dir}/arrivals", "at"), ArrivalLog(f"{out_dir}/waits", "at")
+    path = f"{out_dir}/outcomes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with stash_scope(batch.sparkSession):
-            new = stash(batch)
-            rows = new.withColumn("is_new", F.lit(True))
-            if batch_id > 0:
-                nearby = log.earlier_near(new, batch_id, window_reach(seconds))
-                waiting = stash(lookup(nearby, new.select("id").distinct(), ["id"], "left_semi"))
-                rows = rows.unionByName(waiting.withColumn("is_new", F.lit(False)))
-            materialize(_new_outcomes(rows, seconds), f"{out_dir}/outcomes/batch={batch_id}")
-            log.append(new.dropna(subset="id"), batch_id)
+        new = stash(batch)
+        rows = new.withColumn("is_new", F.lit(True))
+        if batch_id > 0:
+            nearby = log.earlier_near(new, batch_id, window_reach(seconds))
+            known = stash(lookup(nearby, new.select("id").distinct(), ["id"], "left_semi"))
+            rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
+        outcomes = stash(_new_outcomes(rows, seconds))
+        waits.append(changes := _wait_changes(outcomes), batch_id)
+        _rewrite_waiting(*waits.whole_days(changes), path)
+        final = outcomes.where(~_may_still_pair()).select(*OUTCOME_COLUMNS)
+        materialize(final, f"{path}/part=batch-{batch_id}")
+        log.append(new.dropna(subset="id"), batch_id)
 
     query = start_batches(_stack(purchases, orders), handle, out_dir, "outcomes", every)
     return LiveJob([query], lambda: read_outcomes(purchases.sparkSession, out_dir))
 
 
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current classified rows, which equal a batch run on everything that has arrived."""
-    fields = [f"{name} {kind}" for name, kind in OUTCOME_COLUMNS.items()]
-    stored = no_rows(spark, ", ".join([*fields, "ends_a_wait boolean"]))
-    return _current(read_like(stored, f"{out_dir}/outcomes"))
+    """The classified rows without their partition column; none before the first batch."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in OUTCOME_COLUMNS.items())
+    return read_like(no_rows(spark, schema), f"{out_dir}/outcomes")
 
 
 def _stack(purchases: DataFrame, orders: DataFrame) -> DataFrame:
@@ -103,19 +109,39 @@ def _new_outcomes(rows: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def _current(outcomes: DataFrame) -> DataFrame:
-    """All outcomes but the unpaired rows that a later batch found a partner for."""
+def _side(is_order: bool) -> Column:
+    """What tells the purchase or the order of an outcome from rows that pair differently."""
+    key, time = _ORDER_SIDE if is_order else _PURCHASE_SIDE
+    return F.struct(
+        F.lit(is_order).alias("is_order"), F.col(key).alias("id"), F.col(time).alias("at")
+    )
+
+
+def _only_side() -> Column:
+    return F.when(F.col("ga4_transaction_id").isNotNull(), _side(False)).otherwise(_side(True))
+
+
+def _may_still_pair() -> Column:
+    is_complete = _only_side()["id"].isNotNull() & _only_side()["at"].isNotNull()
+    return F.col("ends_a_wait").isNull() & is_complete
+
+
+def _wait_changes(outcomes: DataFrame) -> DataFrame:
+    """The rows that begin to wait, and the sides of those whose wait has ``ended``."""
+    own_side = F.inline(F.array(_only_side()))
+    begun = outcomes.where(_may_still_pair()).select(*OUTCOME_COLUMNS, own_side)
+    ended = outcomes.where("ends_a_wait").select(F.inline(F.array(_side(False), _side(True))))
+    return begun.withColumn("ended", F.lit(False)).unionByName(
+        ended.distinct().withColumn("ended", F.lit(True)), allowMissingColumns=True
+    )
 
-    def side(is_order: bool, key: str, time: str) -> Column:
-        return F.struct(
-            F.lit(is_order).alias("is_order"), F.col(key).alias("id"), F.col(time).alias("at")
-        )
 
-    purchase = side(False, "ga4_transaction_id", "ga4_event_timestamp_utc")
-    order = side(True, "shopify_order_id", "shopify_timestamp")
-    paired_later = outcomes.where("ends_a_wait").select(F.inline(F.array(purchase, order)))
-    is_pair = F.col("ends_a_wait").isNotNull()
-    own_side = F.when(F.col("ga4_transaction_id").isNotNull(), purchase).otherwise(order)
-    unpaired = outcomes.where(~is_pair).select(*OUTCOME_COLUMNS, F.inline(F.array(own_side)))
-    waiting = lookup(unpaired, paired_later.distinct(), ["is_order", "id", "at"], "left_anti")
-    return outcomes.where(is_pair).select(*OUTCOME_COLUMNS).union(waiting.select(*OUTCOME_COLUMNS))
+def _rewrite_waiting(changes: DataFrame, days: set[int], path: str) -> None:
+    """Replace the folders of some days by the rows that all their changes leave waiting."""
+    side = ["is_order", "id", "at"]
+    ended = changes.where("ended").select(*side).distinct()
+    waiting = stash(lookup(changes.where(~F.col("ended")), ended, side, "left_anti"))
+    part = F.format_string("waiting-%d", "day").alias("part")
+    replace_partitions(waiting.select(*OUTCOME_COLUMNS, part), path, ["part"])
+    for day in days - {row.day for row in waiting.select("day").distinct().collect()}:
+        materialize(waiting.select(*OUTCOME_COLUMNS).limit(0), f"{path}/part=waiting-{day}")

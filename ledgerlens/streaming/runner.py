@@ -1,32 +1,20 @@
 """Read arriving files, start queries and wait for them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens import schemas
 from ledgerlens.sources.folders import is_file
-from ledgerlens.sources.scratch import on_one_machine
+from ledgerlens.sources.scratch import stash, stash_scope
 from ledgerlens.sources.tables import table_path
 from ledgerlens.sources.upserts import UpsertTable
 
 # A backlog is worked off in batches of this size, so a stop loses little work.
 BATCH_BYTES = 256 * 2**30
 
-# Used where the session has made no choice of its own.
-_STATE_DEFAULTS = {
-    # State grows with the ids seen, so it belongs on disk and not on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job waits for the watermark to give results, so a batch without rows has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -51,16 +39,14 @@ class LiveJob:
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that arrive at ``path``, as a stream.
-
-    With ``batch_bytes=None`` each batch takes all waiting files. Jobs with a watermark need that
-    for a backlog whose files are not in order of arrival.
-    """
-    reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    """The Parquet files that arrive at ``path``, as a stream, in batches of ``batch_bytes``."""
+    reader = spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes,
+        # By default a file is ignored if it was last changed a week before the newest.
+        maxFileAge="36500d",
+    )
     if is_file(spark, path):
         # A stream reads a folder or a pattern, so a lone file is named by a pattern.
         folder, _, name = path.rpartition("/")
@@ -69,7 +55,7 @@ def read_arrivals(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """One table of a data folder as a stream, with its declared schema."""
     return read_arrivals(spark, table_path(data_dir, name), schemas.TABLES[name], batch_bytes)
@@ -80,7 +66,7 @@ def start_appending(
 ) -> StreamingQuery:
     """Append a stream to the Parquet table ``name``, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
-    return _start(rows.sparkSession, writer.partitionBy(*partition_by), out_dir, name, every)
+    return _start(writer.partitionBy(*partition_by), out_dir, name, every)
 
 
 def start_batches(
@@ -91,36 +77,48 @@ def start_batches(
     every: str | None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``handle``, which may be given a batch twice."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(rows.sparkSession, writer, out_dir, name, every)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with stash_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
+    return _start(writer, out_dir, name, every)
+
+
+def table_like(rows: DataFrame, path: str, key: str) -> UpsertTable:
+    """A table for a stream to keep current, with the columns of ``rows``."""
+    return UpsertTable(rows.sparkSession, path, rows.schema, [key], keep_labels=False)
 
 
 def upsert_into(table: UpsertTable) -> Callable[[DataFrame, int], None]:
     """A handler for :func:`start_batches`. A replayed batch just writes the same rows again."""
-    return lambda changes, batch_id: table.upsert(changes, f"batch {batch_id}")
+    return lambda changes, batch_id: table.upsert(changes)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, out_dir: str, name: str, every: str | None
-) -> StreamingQuery:
+def sum_into(
+    totals: UpsertTable,
+    summarize: Callable[[DataFrame, int], DataFrame],
+    combine: Mapping[str, Column],
+    publish: Callable[[DataFrame], None],
+) -> Callable[[DataFrame, int], None]:
+    """A handler that keeps sums per key in a table, where stream state would grow with the keys.
+
+    Each batch is summarized on its own and combined with the stored rows of its keys. The new rows
+    are published first and stored last, so a batch that is given twice counts once.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch {batch_id}"
+        if label not in totals.labels():
+            merged = stash(totals.merged_with(stash(summarize(batch, batch_id)), **combine))
+            publish(merged)
+            totals.upsert(merged, label)
+
+    return handle
+
+
+def _start(writer: DataStreamWriter, out_dir: str, name: str, every: str | None) -> StreamingQuery:
     """Run a batch at each interval ``every``, or without one until the waiting files are done."""
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
-        return paced.option("checkpointLocation", f"{out_dir}/checkpoints/{name}").start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are only changed that long."""
-    defaults = dict(_STATE_DEFAULTS)
-    if on_one_machine(spark):
-        # State partitions are never merged, and each is a store that commits in every batch.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    return paced.option("checkpointLocation", f"{out_dir}/checkpoints/{name}").start()

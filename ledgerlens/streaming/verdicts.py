@@ -8,8 +8,14 @@ from ledgerlens.functions.amounts import total
 from ledgerlens.functions.labels import failure_mode, is_reversed
 from ledgerlens.operators.monitoring import divergence_measures, stack_conversions
 from ledgerlens.operators.order_feed import invalid_updates, valid_updates
-from ledgerlens.sources.upserts import UpsertTable
-from ledgerlens.streaming.runner import LiveJob, start_appending, start_batches, upsert_into
+from ledgerlens.streaming.runner import (
+    LiveJob,
+    start_appending,
+    start_batches,
+    sum_into,
+    table_like,
+    upsert_into,
+)
 
 
 def watch_divergence(
@@ -31,9 +37,7 @@ def watch_divergence(
             F.col("window.start").alias("window_start"), "purchase_count", "order_count", "alert"
         )
     )
-    table = UpsertTable(
-        purchases.sparkSession, f"{out_dir}/divergence_windows", windows.schema, ["window_start"]
-    )
+    table = table_like(windows, f"{out_dir}/divergence_windows", "window_start")
     query = start_batches(windows, upsert_into(table), out_dir, "divergence_windows", every)
     return LiveJob([query], table.read)
 
@@ -43,36 +47,40 @@ def correct_phantoms(
 ) -> LiveJob:
     """Keep ``verdicts`` current as order messages arrive; invalid ones go to ``quarantine``.
 
-    The stored purchases are read as a stream too. They enter the state once, beside each order's
-    latest update, so a batch costs its own rows and not another scan of all purchases.
+    The stored purchases are read as a stream too. Each is summed once into the table
+    ``transactions``, beside its order's latest update, so a batch never scans all purchases again.
     """
     updates = valid_updates(messages).select(
         F.col("order_id").alias("transaction_id"),
         F.struct("updated_at_utc", "update_id", "financial_status").alias("update"),
     )
-    transactions = (
-        purchases.select("transaction_id", "ga4_revenue")
-        .unionByName(updates, allowMissingColumns=True)
-        .groupBy("transaction_id")
-        .agg(
-            F.bool_or(F.col("update").isNull()).alias("tracked"),
-            total("ga4_revenue").alias("tracked_revenue"),
-            F.max("update").alias("latest"),
-        )
-    )
-    mode = failure_mode(F.lit(True), F.col("updated_at_utc").isNotNull(), is_reversed())
-    verdicts = (
-        transactions.where("tracked")
-        .select(
-            "transaction_id", "tracked_revenue", "latest.financial_status", "latest.updated_at_utc"
-        )
-        .withColumn("mode", mode)
-    )
-    table = UpsertTable(
-        purchases.sparkSession, f"{out_dir}/verdicts", verdicts.schema, ["transaction_id"]
+    sales = purchases.select("transaction_id", F.col("ga4_revenue").alias("tracked_revenue"))
+    rows = sales.unionByName(updates, allowMissingColumns=True).withColumn(
+        "tracked", F.col("update").isNull()
     )
+    combine = {
+        "tracked": F.bool_or("tracked"),
+        "tracked_revenue": total("tracked_revenue"),
+        "update": F.max("update"),
+    }
+
+    def summarize(batch: DataFrame, batch_id: int = 0) -> DataFrame:
+        measures = [aggregate.alias(name) for name, aggregate in combine.items()]
+        return batch.groupBy("transaction_id").agg(*measures)
+
+    transactions = table_like(summarize(rows), f"{out_dir}/transactions", "transaction_id")
+    verdicts = table_like(_verdicts(summarize(rows)), f"{out_dir}/verdicts", "transaction_id")
+    handle = sum_into(transactions, summarize, combine, lambda ids: verdicts.upsert(_verdicts(ids)))
     queries = [
-        start_batches(verdicts, upsert_into(table), out_dir, "verdicts", every),
+        start_batches(rows, handle, out_dir, "verdicts", every),
         start_appending(invalid_updates(messages), out_dir, "quarantine", every),
     ]
-    return LiveJob(queries, table.read)
+    return LiveJob(queries, verdicts.read)
+
+
+def _verdicts(transactions: DataFrame) -> DataFrame:
+    tracked = transactions.where("tracked").select(
+        "transaction_id", "tracked_revenue", "update.financial_status", "update.updated_at_utc"
+    )
+    mode = failure_mode(F.lit(True), F.col("updated_at_utc").isNotNull(), is_reversed())
+    return tracked.withColumn("mode", mode)

@@ -1,5 +1,6 @@
 """Streams give the batch result, however the input is cut up and however often they restart."""
 
+import os
 import time
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from ledgerlens.plans import live
 from ledgerlens.session import settings
 from ledgerlens.streaming import collection, intraday
+from ledgerlens.streaming.reconcile import OUTCOME_COLUMNS
 from ledgerlens.streaming.runner import stream_table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, expected
@@ -42,10 +44,15 @@ def forget_last_commit(out_dir: Path) -> None:
             file.unlink()
 
 
+def route_one_feed(hits, out_dir: str):
+    return collection.collect_and_route([hits], out_dir)
+
+
 @pytest.mark.parametrize("name", INPUTS)
 def test_restarts_and_replayed_batches_change_nothing(spark, tmp_path, name):
     tables = awkward_tables(seed=2)
-    if name in ("stream_collect_and_route", "stream_forward_events"):
+    if name == "stream_collect_and_route":
+        # Which copy of an event comes first is defined by the order of arrival.
         tables["tag_hits"].sort(key=lambda row: (row["received_at"], row["hit_id"]))
     data_dir, out_dir = tmp_path / "data", tmp_path / "out"
     for part in range(3):
@@ -61,6 +68,8 @@ def test_restarts_and_replayed_batches_change_nothing(spark, tmp_path, name):
 def test_a_partner_that_comes_weeks_late_still_pairs(spark, tmp_path):
     def run(**tables):
         outcomes = live.stream_reconcile(spark, add_files(tmp_path, **tables), f"{tmp_path}/out")
+        stored = spark.read.parquet(f"{tmp_path}/out/outcomes").select(*OUTCOME_COLUMNS)
+        assert_same(stored, expected("stream_reconcile", tmp_path))
         return tuples(outcomes, "ga4_transaction_id", "shopify_order_id")
 
     before_midnight = 14 * HOUR - 1
@@ -68,6 +77,8 @@ def test_a_partner_that_comes_weeks_late_still_pairs(spark, tmp_path):
     assert run(web_events=tracked, ledger_orders=[]) == [("A", None), ("B", None)]
     after_midnight = order("A", seconds=before_midnight + 300)
     assert run(ledger_orders=[after_midnight]) == [("A", "A"), ("B", None)]
+    forget_last_commit(tmp_path / "out")
+    assert run() == [("A", "A"), ("B", None)]
 
 
 def test_two_feeds_deliver_each_event_once_and_set_late_hits_aside(spark, tmp_path):
@@ -96,13 +107,25 @@ def test_two_feeds_deliver_each_event_once_and_set_late_hits_aside(spark, tmp_pa
     assert tuples(spark.read.parquet(f"{tmp_path}/out/late_hits"), "hit_id") == [(6,)]
 
 
-def test_old_events_are_forgotten_on_a_feed_of_purchases_only(spark, tmp_path):
-    for week in range(3):
-        folder = add_files(tmp_path, tag_hits=[hit(week, seconds=week * 7 * DAY)])
-        feed = stream_table(spark, folder, "tag_hits")
-        job = collection.collect_and_route([feed], f"{tmp_path}/out")
-        assert job.wait().count() == 2 * (week + 1)
-    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+@pytest.mark.parametrize("start", [collection.forward_server_hits, route_one_feed])
+def test_files_that_are_weeks_out_of_order_are_delivered_once(spark, tmp_path, start):
+    def run():
+        hits = stream_table(spark, str(tmp_path), "tag_hits", batch_bytes=1)
+        job = start(hits, f"{tmp_path}/out")
+        delivered = tuples(job.wait(), "hit_id")
+        assert not job.queries[0].lastProgress.stateOperators
+        return delivered
+
+    old = [hit(1, "A"), hit(2, None)]
+    add_files(tmp_path, tag_hits=old)
+    add_files(tmp_path, tag_hits=[hit(3, "B", seconds=30 * DAY)])
+    run()
+    add_files(tmp_path, tag_hits=[*old, hit(4, "C", seconds=-DAY), hit(5, None), hit(5, None)])
+    os.utime(max(tmp_path.glob("tag_hits.parquet/*")), (0, time.time() - 30 * DAY))
+    run()
+    forget_last_commit(tmp_path / "out")
+    assert run() == [(hit_id,) for hit_id in range(1, 6) for _ in range(2)]
+    assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]*"))) == 3
 
 
 def test_faulty_events_are_quarantined_with_their_faults(spark, tmp_path):
