@@ -69,7 +69,7 @@ def link_leftovers(
         .groupBy("purchase")
         .agg(
             F.max(F.struct("weight", -F.abs(_gap()), "order")).alias("best"),
-            F.sum(F.exp("weight")).alias("all_odds"),
+            F.sum(F.col("order.rivals") * F.exp("weight")).alias("all_odds"),
         )
         .select("purchase", "best.order", "best.weight", "all_odds")
         .withColumn("probability", F.round(F.exp("weight") / (1 + F.col("all_odds")), 9))
@@ -280,8 +280,15 @@ def _asks(purchases: DataFrame, weights: Weights, needed: float) -> DataFrame:
 
 
 def _offers(orders: DataFrame) -> DataFrame:
-    """Each order under every kind that it answers to."""
-    offers = orders.select(F.struct("*").alias("order"), or_zero("at").alias("at"))
+    """Each order under every kind that it answers to.
+
+    Orders that no comparison tells apart are offered as one, which knows how many ``rivals`` it is.
+    """
+    alike = orders.groupBy(*FIELDS, "at").agg(
+        F.max(F.struct(*_ORDER_KEY)).alias("key"), F.count("*").alias("rivals")
+    )
+    order = F.struct("key.*", *FIELDS, "at", "rivals")
+    offers = alike.select(order.alias("order"), or_zero("at").alias("at"))
     for field in FIELDS:
         own = F.coalesce(_own_value("order", field), F.lit(_MISSING))
         offers = offers.withColumn(field, F.explode(F.array(own, F.lit(_ANY))))

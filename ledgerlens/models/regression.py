@@ -5,6 +5,7 @@ optimizer's passes do not read the table again. A fitted model is returned as a
 which scores any table or stream without a join or a user-defined function.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.amounts import or_zero, total
 from ledgerlens.sources.scratch import stash
 
-# The most common trait values get a coefficient; rarer and unseen ones score as the average.
-MAX_TRAIT_VALUES = 1000
+# Every trait value is hashed to one of this many coefficients, which bounds a model's size.
+TRAIT_SLOTS = 1 << 20
+
+_EFFECTS_PER_MAP = 8
 
 
 @dataclass(frozen=True)
@@ -30,9 +33,9 @@ class Features:
     measure: Column
 
     def trait_values(self) -> list[Column]:
-        """Each trait as ``name=value``."""
+        """Each trait as the slot of its name and value."""
         return [
-            F.concat_ws("=", F.lit(name), value.cast("string"))
+            F.pmod(F.xxhash64(F.lit(name), value.cast("string")), F.lit(TRAIT_SLOTS)).cast("string")
             for name, value in self.traits.items()
         ]
 
@@ -68,20 +71,20 @@ def fit_mean(training: DataFrame, label: Column, features: Features) -> Column:
 
 def _fit(estimator: Estimator, cells: DataFrame, size: int, features: Features) -> Column:
     """The linear predictor. Its ridge penalty weighs as one row, which tames rare values only."""
-    common = (
-        cells.select(F.explode("traits").alias("value"), "weight")
-        .groupBy("value")
-        .agg(F.sum("weight").alias("rows"))
-        .orderBy(F.desc("rows"), "value")
-        .take(MAX_TRAIT_VALUES)
-    )
-    values = [row.value for row in common]
+    values = sorted(row.col for row in cells.select(F.explode("traits")).distinct().collect())
     encoded = CountVectorizerModel.from_vocabulary(values, "traits", "flags").transform(cells)
     vectors = VectorAssembler(inputCols=["flags", "measure"], outputCol="features")
     estimator.setParams(weightCol="weight", regParam=1 / size, standardization=False)
     model = estimator.fit(vectors.transform(encoded))
 
     *by_value, slope = model.coefficients.toArray().tolist()
-    effects = F.map_from_arrays(F.lit(values), F.lit(by_value))
-    terms = [or_zero(F.try_element_at(effects, value)) for value in features.trait_values()]
+    # Spark searches a map entry by entry, so the effects are dealt to many small ones.
+    maps = [{} for _ in range(len(values) // _EFFECTS_PER_MAP + 1)]
+    for slot, effect in zip(values, by_value, strict=True):
+        maps[int(slot) % len(maps)][slot] = effect
+    effects = F.from_json(F.lit(json.dumps(maps)), "array<map<string, double>>")
+    terms = [
+        or_zero(F.try_element_at(effects[slot.cast("int") % len(maps)], slot))
+        for slot in features.trait_values()
+    ]
     return sum(terms, model.intercept + slope * features.measure.cast("double"))

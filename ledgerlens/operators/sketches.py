@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.amounts import total
 from ledgerlens.functions.labels import is_purchase_event
 from ledgerlens.functions.params import param
-from ledgerlens.functions.times import SECOND, floor_div
-from ledgerlens.operators.skew import hottest, pair_rows
+from ledgerlens.functions.times import MINUTE, SECOND, floor_div
+from ledgerlens.operators.ordered import Timeline
+from ledgerlens.operators.skew import lookup, pair_rows
+from ledgerlens.sources.scratch import stash
 
 # A theta sketch of 2**bits entries has a standard error of 2**(-bits / 2): 0.8% and 0.4% here.
 # Unlike a HyperLogLog estimate, its estimate does not depend on the order of the rows.
@@ -106,16 +108,16 @@ def match_lag_quantiles(
 ) -> DataFrame:
     """Per ``stream_id``, percentiles of order time minus event time over all same-id pairs.
 
-    The times of a crowded id are first condensed on each side, so its pairs are weighed and not
-    listed. Every answer is a real lag, within 0.4 percentage points of its rank.
+    The times of every id are first thinned on each side, so a crowded id's pairs are weighed and
+    not listed. Every answer is a real lag, within 0.4 percentage points of its rank.
     """
     tracked = purchases.select(
         "transaction_id", "stream_id", F.unix_micros("event_timestamp_utc").alias("tracked_at")
     )
     ordered = ledger.select("order_id", F.unix_micros("created_at_utc").alias("ordered_at"))
     pairs = pair_rows(
-        _condense_crowded(tracked, ["transaction_id", "stream_id"], "tracked_at", "purchases"),
-        _condense_crowded(ordered.dropna(), ["order_id"], "ordered_at", "orders"),
+        _thin(tracked, ["transaction_id", "stream_id"], "tracked_at", "purchases"),
+        _thin(ordered.dropna(), ["order_id"], "ordered_at", "orders"),
         ["transaction_id"],
         ["order_id"],
     )
@@ -173,11 +175,21 @@ def _condense(rows: DataFrame, keys: Sequence[str], value: str, weight: str) ->
     return points.select(*keys, value, share.alias(weight)).where(F.col(weight) > 0)
 
 
-def _condense_crowded(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """:func:`_condense` the largest groups; every other row stays, with a weight of 1."""
-    sizes = rows.groupBy(*keys).count()
-    crowded = F.broadcast(hottest(sizes.where(F.col("count") > 2 * _QUANTILE_POINTS), "count"))
-    ordinary = rows.join(crowded, keys, "left_anti").withColumn(weight, F.lit(1).cast("bigint"))
-    return ordinary.unionByName(
-        _condense(rows.join(crowded, keys, "left_semi"), keys, value, weight)
+def _thin(rows: DataFrame, keys: Sequence[str], time: str, weight: str) -> DataFrame:
+    """Keep every n-th row of each group in order of time, weighing as the rows that it stands for.
+
+    The step n is the group's size over twice ``_QUANTILE_POINTS``, rounded up.
+    """
+    instants = stash(rows.groupBy(*keys, time).count())
+    sizes = instants.groupBy(*keys).agg(F.sum("count").alias("size"))
+    ranked = Timeline(keys, F.col(time), 10 * MINUTE).sums(
+        lookup(instants, sizes, keys), rank=F.col("count")
     )
+    step = F.ceil(F.col("size") / (2 * _QUANTILE_POINTS))
+
+    def covered(rank: Column) -> Column:
+        nearest = F.least(F.round(rank / step).cast("bigint") * step, F.col("size"))
+        return F.when(rank == F.col("size"), rank).otherwise(nearest)
+
+    share = covered(F.col("rank")) - covered(F.col("rank") - F.col("count"))
+    return stash(ranked.select(*keys, time, share.alias(weight)).where(F.col(weight) > 0))

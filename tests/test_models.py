@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.models import imputation, linkage, order_risk
+from ledgerlens.models import imputation, linkage, order_risk, regression
 from ledgerlens.plans import inputs, matching, predictions
 from ledgerlens.sources.tables import read_table
 from tests.rows import add_files, at, frame, hit, order, purchase, tuples
@@ -172,3 +172,25 @@ def test_links_are_one_to_one_and_apart_from_the_rule_based_pairs(spark, data_ro
     assert len(links) > 10 and links.match_probability.between(linkage.MIN_PROBABILITY, 1).all()
     assert not both.duplicated(["order_id", "created_at_utc"]).any()
     assert not both.duplicated(["transaction_id", "event_timestamp_utc"]).any()
+
+
+def test_a_rare_one_of_five_thousand_trait_values_gets_its_own_effect(spark):
+    rows = [(f"shop {number % 5000}", 10.0) for number in range(50_000)] + [("rare", 110.0)] * 4
+    training = frame(spark, "shop string, amount double", rows)
+    features = regression.Features({"shop": F.col("shop")}, F.lit(0))
+    estimate = regression.fit_mean(training, F.col("amount"), features)
+    shops = frame(spark, "shop string", [("rare",), ("shop 1",), ("unseen",)])
+    rare, *others = (row[0] for row in shops.select(estimate).collect())
+    assert 80 < rare < 110 and others == pytest.approx([10, 10], abs=0.5)
+
+
+@pytest.mark.parametrize("rivals, links", [(1, 1), (2, 0)])
+def test_a_toss_up_between_equal_orders_is_not_linked(spark, shop, rivals, links):
+    moment = 400 * 24 * HOUR
+    lost = purchase(None, None, moment, params={"value": 98_765.5})
+    equal = [order(f"rival-{'ab'[n]}", "98765.50", seconds=moment + 5) for n in range(rivals)]
+    linked = linkage.link_leftovers(
+        read_table(spark, shop, "web_events").union(frame(spark, "web_events", [lost])),
+        read_table(spark, shop, "ledger_orders").union(frame(spark, "ledger_orders", equal)),
+    )
+    assert linked.where(F.col("order_id").startswith("rival")).count() == links
