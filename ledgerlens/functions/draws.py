@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import CENT, PRICE
 
+DRAW_BITS = 60
+
 
 def draw(seed: int, purpose: str, key: Column) -> Column:
-    """A uniform 60-bit number. Draws for different purposes are independent."""
+    """A uniform number of ``DRAW_BITS`` bits. Draws for different purposes are independent."""
     digest = F.md5(F.concat(F.lit(f"{seed}|{purpose}|"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(digest, 1, DRAW_BITS // 4), 16, 10).cast("bigint")
 
 
 def draw_below(bound: int, seed: int, purpose: str, key: Column) -> Column:

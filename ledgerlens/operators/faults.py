@@ -1,8 +1,8 @@
 """Derive a control ledger with a known number of faults from purchases, to measure the checks.
 
-Every draw is a hash of the seed and a row's rank by content. The result is therefore the same
-however the input is ordered or split, and whichever tasks are retried. Ranking is a sort, so the
-derived orders carry their ``row_key`` on to the next step.
+Every draw is a hash of the seed, a row's content and its number among its copies. The result is
+therefore the same however the input is ordered or split, and whichever tasks are retried. Counting
+copies is a shuffle, so the derived orders carry their ``row_key`` on to the next step.
 """
 
 import re
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules
 from ledgerlens.functions.amounts import PRICE
-from ledgerlens.functions.draws import draw, draw_below, draw_price
+from ledgerlens.functions.draws import DRAW_BITS, draw, draw_below, draw_price
 from ledgerlens.functions.labels import failure_mode, is_reversed
 from ledgerlens.functions.times import SECOND
 from ledgerlens.operators.ordered import number_rows
-from ledgerlens.operators.skew import lookup
+from ledgerlens.operators.skew import lookup, repeat_rows, slice_rows
 from ledgerlens.operators.totals import as_totals
+from ledgerlens.sources.scratch import stash
 
 ROW_KEY = "row_key"
 UNMATCHED_PREFIX = "GHOST_"
@@ -29,19 +30,28 @@ MATCHED_DELAY = 300
 UNMATCHED_DELAY = 3600
 
 _ORDERS_PER_TASK = 250_000
+_BITS_PER_PASS = 12
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
-    """Add ``row_key``, unless it is there: a rank by content that also tells copies apart."""
+    """Add ``row_key``, unless it is there: a digest of the row and its number among its copies."""
     if ROW_KEY in rows.columns:
         return rows
-    return number_rows(rows, rows.columns, ROW_KEY)[0]
+    cells = [
+        (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string")
+        for name, kind in rows.dtypes
+    ]
+    framed = [F.concat_ws(":", F.octet_length(cell), cell, F.lit("|")) for cell in cells]
+    copies = repeat_rows(rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")), "_n", "_copy")
+    key = F.concat_ws("#", F.md5(F.concat(*framed)), "_copy")
+    return stash(copies.select(*rows.columns, key.alias(ROW_KEY)))
 
 
 def seeded_shuffle(rows: DataFrame, seed: int = rules.SEED) -> DataFrame:
     """All rows in a repeatable random order, numbered by ``row_position``."""
-    shuffled, _ = _in_random_order(rows, seed, "shuffle")
-    return shuffled.select(F.col("_place").alias("row_position"), *rows.columns)
+    order = [draw(seed, "shuffle", F.col(ROW_KEY)), ROW_KEY]
+    shuffled, _ = number_rows(with_row_key(rows), order, "row_position")
+    return shuffled.select("row_position", *rows.columns)
 
 
 def impute_revenue(
@@ -64,10 +74,11 @@ def mark_reversals(
     """Add ``financial_status``: voided or refunded on exactly floor(n × rate) rows, else paid."""
     if not 0 <= rate <= 1:
         raise ValueError(f"the reversal rate must be from 0 to 1, not {rate}")
-    shuffled, count = _in_random_order(rows, seed, "reverse")
+    keyed = with_row_key(rows)
+    is_drawn = _among_lowest(keyed, draw(seed, "reverse", F.col(ROW_KEY)), rate)
     kind = F.when(draw_below(2, seed, "kind", F.col(ROW_KEY)) == 0, "voided").otherwise("refunded")
-    status = F.when(F.col("_place") <= int(count * rate), kind).otherwise("paid")
-    return shuffled.select(*rows.columns, status.alias("financial_status"))
+    status = F.when(is_drawn, kind).otherwise("paid")
+    return keyed.select(*rows.columns, status.alias("financial_status"))
 
 
 def derive_matched_orders(
@@ -113,7 +124,7 @@ def bootstrap_unmatched_orders(
         F.lit("paid").alias("financial_status"),
         F.timestamp_micros(F.col("micros") + delay).alias("created_at_utc"),
         F.lit(False).alias("has_ga4_match"),
-        (-serial).alias(ROW_KEY),
+        serial.cast("string").alias(ROW_KEY),
     )
 
 
@@ -176,6 +187,26 @@ def score_detection(control_ledger: DataFrame, classified: DataFrame) -> DataFra
     return ids.agg(scores.alias("scores")).select(F.inline("scores"))
 
 
-def _in_random_order(rows: DataFrame, seed: int, purpose: str) -> tuple[DataFrame, int]:
-    """The rows with their ``row_key`` and their ``_place`` in a seeded order, and their count."""
-    return number_rows(with_row_key(rows), [draw(seed, purpose, F.col(ROW_KEY)), ROW_KEY], "_place")
+def _among_lowest(rows: DataFrame, number: Column, rate: float) -> Column:
+    """Whether a row is among the floor(n × rate) with the lowest draws, found without a sort.
+
+    Each pass counts the rows by the next bits of their draw and goes on in the one bucket where the
+    border lies. Only the last bucket, of at most a slice of rows, is ranked.
+    """
+    bucket, bits, wanted = rows.select(number.alias("number"), ROW_KEY), DRAW_BITS, None
+    while True:
+        bits -= _BITS_PER_PASS
+        leading = F.shiftright("number", bits)
+        sizes = sorted(bucket.groupBy(leading).count().collect())
+        if wanted is None:
+            wanted = int(sum(size for _, size in sizes) * rate)
+        if not wanted:
+            return F.lit(False)
+        for border, size in sizes:
+            if wanted <= size:
+                break
+            wanted -= size
+        bucket = bucket.where(leading == border)
+        if size <= slice_rows(rows.sparkSession) or not bits:
+            last, last_key = sorted(bucket.collect())[wanted - 1]
+            return (number < last) | ((number == last) & (F.col(ROW_KEY) <= last_key))

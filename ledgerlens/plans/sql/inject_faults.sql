@@ -7,7 +7,7 @@ WITH combined AS (
            times[1 + ('0x' || md5('42|pick|' || n)[:15])::BIGINT % len(times)]
                + to_seconds(('0x' || md5('42|unmatched delay|' || n)[:15])::BIGINT % 3600),
            false,
-           -n
+           n::VARCHAR
     FROM (SELECT unnest(range(floor(count(*) * 0.15::DOUBLE / 0.85::DOUBLE)::BIGINT)) AS n,
                  list(created_at_utc ORDER BY created_at_utc) FILTER (created_at_utc IS NOT NULL) AS times
           FROM matched_orders)

@@ -1,7 +1,11 @@
--- The typed export rows that have an id, ranked by content.
+-- The typed export rows that have an id, keyed by content and number among copies.
 SELECT *,
-       row_number() OVER (ORDER BY transaction_id, ga4_revenue NULLS FIRST, event_date NULLS FIRST,
-                                   event_timestamp_utc NULLS FIRST) AS row_key
+       md5(list_aggregate([concat_ws(':', strlen(cell), cell, '|') FOR cell IN
+                           [transaction_id, ga4_revenue::VARCHAR, event_date,
+                            epoch_us(event_timestamp_utc)::VARCHAR]],
+                          'string_agg', ''))
+           || '#' || row_number() OVER (PARTITION BY transaction_id, ga4_revenue, event_date,
+                                                     event_timestamp_utc) AS row_key
 FROM (SELECT regexp_replace(transaction_id, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS transaction_id,
              try_cast(regexp_extract(ga4_revenue, '^[\s\pZ]*(-?\d{1,16}(\.\d{1,2})?)[\s\pZ]*$', 1)
                       AS DECIMAL(18, 2)) AS ga4_revenue,

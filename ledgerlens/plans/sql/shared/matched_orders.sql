@@ -10,6 +10,11 @@ SELECT transaction_id AS order_id,
            AS created_at_utc,
        true AS has_ga4_match,
        n
-FROM (SELECT *, row_number() OVER (ORDER BY transaction_id, ga4_revenue NULLS FIRST,
-                                            event_timestamp_utc NULLS FIRST) AS n
+FROM (SELECT *,
+             md5(list_aggregate([concat_ws(':', strlen(cell), cell, '|') FOR cell IN
+                                 [transaction_id, ga4_revenue::VARCHAR,
+                                  epoch_us(event_timestamp_utc)::VARCHAR]],
+                                'string_agg', ''))
+                 || '#' || row_number() OVER (PARTITION BY transaction_id, ga4_revenue,
+                                                           event_timestamp_utc) AS n
       FROM cleaned_export)
