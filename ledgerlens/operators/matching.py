@@ -1,5 +1,6 @@
 """Rules that pair what the exact id comparison leaves over."""
 
+import math
 from functools import reduce
 
 from pyspark import cloudpickle
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules
 from ledgerlens.functions.text import normalize_id
-from ledgerlens.functions.times import window_reach
+from ledgerlens.functions.times import floor_div, window_reach
 from ledgerlens.operators import nearest_pairs
 from ledgerlens.operators.detectors import sensor_ghosts, suppressed_orders
-from ledgerlens.operators.skew import pair_rows
+from ledgerlens.operators.skew import pair_rows, slice_rows
 from ledgerlens.operators.totals import per_transaction
 from ledgerlens.sources.scratch import stash, stash_counted
 
@@ -60,7 +61,8 @@ def match_nearest(
 
     The result is that of taking the best free pair again and again, but no candidates are listed.
     Each amount's time line is cut into blocks that are settled in parallel. What the block edges
-    leave in doubt goes to the next pass, whose blocks are shifted by half.
+    leave in doubt goes to the next pass, whose blocks are shifted by half. While some block is
+    crowded, narrower ones are used, for as long as they thin it out.
     """
     reach = window_reach(seconds)
     tracked = events.select(
@@ -81,9 +83,12 @@ def match_nearest(
     is_pair = ~F.col("is_order") & F.col("order_at").isNotNull()
 
     outcome, counts = stash_counted(items.distinct(), open=~is_pair)
-    pairs, shifted = [outcome.limit(0)], False
+    pairs, shifted, last_cuts = [outcome.limit(0)], False, math.inf
     while counts["open"]:
-        settled = _settle_blocks(outcome.where(~is_pair), counts["open"], reach, shifted)
+        waiting, width = outcome.where(~is_pair), _WINDOWS_PER_BLOCK * reach
+        cuts = _cuts_needed(waiting, counts["open"], width) if last_cuts > 1 else 1
+        last_cuts = cuts if cuts < last_cuts else 1
+        settled = _settle_blocks(waiting, counts["open"], width // last_cuts, reach, shifted)
         outcome, counts = stash_counted(settled, open=~is_pair)
         pairs.append(outcome.where(is_pair))
         shifted = not shifted
@@ -97,9 +102,19 @@ def match_nearest(
     )
 
 
-def _settle_blocks(items: DataFrame, item_count: int, reach: int, shifted: bool) -> DataFrame:
+def _cuts_needed(items: DataFrame, item_count: int, width: int) -> int:
+    """Into how many parts the fullest block must be cut to leave a slice of rows in each."""
+    per_slice = slice_rows(items.sparkSession)
+    if item_count <= per_slice:
+        return 1
+    blocks = items.groupBy("amount", floor_div(F.col("at"), width)).count()
+    return min(math.ceil(blocks.agg(F.max("count")).first()[0] / per_slice), width)
+
+
+def _settle_blocks(
+    items: DataFrame, item_count: int, width: int, reach: int, shifted: bool
+) -> DataFrame:
     """One pass. Most blocks are tiny, so many share one call into Python."""
-    width = _WINDOWS_PER_BLOCK * reach
     into_block = F.pmod(F.col("at") + (width // 2 if shifted else 0), F.lit(width))
     blocked = items.withColumn("block_start", F.col("at") - into_block)
     bundles = max(item_count // _ITEMS_PER_BUNDLE, _MIN_BUNDLES)

@@ -4,12 +4,14 @@ import math
 import random
 from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerlens.operators import matching
 from ledgerlens.operators.matching import match_nearest
 from ledgerlens.operators.nearest_pairs import settle_blocks
 from ledgerlens.operators.staging import purchase_events
@@ -81,6 +83,15 @@ def test_a_crowded_amount_across_many_blocks(crowded_spark):
     assert_matches(crowded_spark, events, orders)
 
 
+def test_a_burst_within_one_block_is_settled_in_narrow_blocks(crowded_spark):
+    events = [("e", at(step), 10) for step in range(200)]
+    orders = [("o", at(step + 0.01), Decimal(10)) for step in range(200)]
+    with patch.object(matching, "_settle_blocks", wraps=matching._settle_blocks) as settle:
+        assert_matches(crowded_spark, events, orders)
+    passes = [call.args[1:4] for call in settle.call_args_list]
+    assert all(items < 40 for items, width, reach in passes if width > reach)
+
+
 def test_a_chain_in_which_each_pair_depends_on_the_one_before(spark):
     times = [sum(range(200, 200 + step)) for step in range(60)]
     events = [("e", at(time), 10) for time in times[::2]]
