@@ -127,20 +127,22 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
 def dashboard_rollup(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows, distinct ids and revenue for every combination of day, source and mode.
 
-    A row's day is its order's, else its purchase's.
+    A row's day is its order's, else its purchase's. The two cases are summed apart, so that a
+    placeholder id's days on one side never multiply with those on the other. Pass stored purchases.
     """
-    totals = reconciled_totals(
-        purchases,
-        ledger,
-        {"event_day": utc_date("event_timestamp_utc"), "utm_source": F.col("utm_source")},
-        {"order_day": utc_date("created_at_utc")},
+    source, dated = {"utm_source": F.col("utm_source")}, F.col("created_at_utc").isNotNull()
+    by_order = reconciled_totals(purchases, ledger, source, {"day": utc_date("created_at_utc")})
+    by_event = reconciled_totals(
+        purchases, ledger, {**source, "day": utc_date("event_timestamp_utc")}, {"dated": dated}
+    )
+    totals = by_order.dropna(subset="day").unionByName(
+        by_event.where(~F.col("dated").eqNullSafe(True)).drop("dated")
     )
     # Most ids have one row of totals and cannot be counted twice. Only the others keep their id
     # through the cube, which spares shuffling every id eight times.
     alone = F.count("*").over(Window.partitionBy("transaction_id")) == 1
     cells = totals.withColumns(
         {
-            "day": F.coalesce("order_day", "event_day"),
             "source": F.coalesce("utm_source", F.lit(rules.DEFAULT_CHANNEL["source"])),
             "lone_id": alone & F.col("transaction_id").isNotNull(),
             "shared_id": F.when(~alone, F.col("transaction_id")),

@@ -2,15 +2,20 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.functions.amounts import CENT, money_total, rounded_percent, total
+from ledgerlens.functions.amounts import CENT, money_total, percent, rounded_percent, total
 from ledgerlens.functions.labels import channel, is_reversed
 from ledgerlens.functions.ordering import first_by
+from ledgerlens.functions.text import normalize_id
+from ledgerlens.functions.times import utc_date
 from ledgerlens.operators.ordered import number_rows
-from ledgerlens.operators.totals import as_totals, per_transaction
+from ledgerlens.operators.skew import lookup, slice_rows
+from ledgerlens.operators.totals import as_totals, per_transaction, reconciled_totals
+from ledgerlens.sources.scratch import stash
 
 
 def default_channel(rows: DataFrame) -> DataFrame:
@@ -33,9 +38,16 @@ def phantom_exposure(classified: DataFrame) -> DataFrame:
 
 
 def rank_channels(health: DataFrame) -> DataFrame:
-    """Sort channels by phantom revenue, the largest first, and number them as ``leak_rank``."""
-    ranked, _ = number_rows(health, [F.desc("phantom_revenue_leak"), *rules.CHANNEL], "leak_rank")
-    return ranked
+    """Sort channels by phantom revenue, the largest first, and number them as ``leak_rank``.
+
+    A report that fits one slice of rows is numbered as it is fetched, a longer one in many tasks.
+    """
+    spark, order = health.sparkSession, [F.desc("phantom_revenue_leak"), *rules.CHANNEL]
+    leaders = health.orderBy(*order).limit(slice_rows(spark) + 1).toArrow()
+    if len(leaders) > slice_rows(spark):
+        return number_rows(health, order, "leak_rank")[0]
+    ranks = pa.array(range(1, len(leaders) + 1), pa.int64())
+    return spark.createDataFrame(leaders.append_column("leak_rank", ranks))
 
 
 def deduplicated_channel_health(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -83,12 +95,18 @@ def suppression_adjusted_revenue(
     """Each channel's kept revenue, and its estimated share of the revenue that went untracked.
 
     Blocking depends on the browser and changed at the cutover. So the untracked revenue of each
-    browser and period is shared out like its tracked orders, in whole cents. Where nothing was
-    tracked, it is left out.
+    browser and period is shared out like its tracked orders; where it has none, like all tracked
+    orders; and without any, to the default channel. The estimates add up to the cent. Ids are
+    compared with their usual damage undone, and placeholder ids are left out.
     """
+
+    def repaired(rows: DataFrame, key: str) -> DataFrame:
+        named = rows.where(~F.col(key).isin(*rules.PLACEHOLDER_IDS))
+        return named.withColumn(key, normalize_id(F.col(key))).where(F.col(key) != "")
+
     tallies = per_transaction(
-        purchases,
-        ledger,
+        repaired(purchases, "transaction_id"),
+        repaired(ledger, "order_id"),
         kept=first_by(["event_timestamp_utc", *rules.CAMPAIGN_TAGS], F.col("is_purchase")),
         browser=F.min("browser"),
         after_cutover=F.min("created_at_utc") >= cutover,
@@ -105,21 +123,83 @@ def suppression_adjusted_revenue(
             total("net", ~tracked).alias("unseen"),
         )
     )
-    stratum = Window.partitionBy("browser", "after_cutover")
-    cents = F.call_function("div", F.col("pool") * 100 * F.col("orders"), F.col("all_orders"))
     return (
-        cells.withColumn("pool", F.sum("unseen").over(stratum))
-        .withColumn("all_orders", F.sum("orders").over(stratum))
-        .where(F.col("orders") > 0)
+        _shared_out(_pools(cells))
         .groupBy(*rules.CHANNEL)
         .agg(
-            F.sum("orders").alias("tracked_orders"),
-            money_total("seen").alias("ledger_revenue"),
-            money_total(cents * F.lit(CENT)).alias("estimated_untracked_revenue"),
+            total("orders", F.col("pool").isNull()).alias("tracked_orders"),
+            money_total("seen", F.col("pool").isNull()).alias("ledger_revenue"),
+            money_total(F.col("cents") * F.lit(CENT)).alias("estimated_untracked_revenue"),
+        )
+    )
+
+
+def _pools(cells: DataFrame) -> DataFrame:
+    """Each channel in the ``pool`` of every browser and period, and in the overall one, null.
+
+    Untracked revenue lies in its own pool if that has a tracked order, and else in the overall one.
+    """
+    own = F.struct("browser", "after_cutover")
+    blocked = F.sum("orders").over(Window.partitionBy("browser", "after_cutover")) == 0
+    return (
+        cells.withColumn("blocked", blocked)
+        .withColumn("pool", F.explode(F.array(own, F.lit(None))))
+        .groupBy("pool", *rules.CHANNEL)
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("seen").alias("seen"),
+            total("unseen", F.col("blocked") == F.col("pool").isNull()).alias("unseen"),
         )
     )
 
 
+def _shared_out(pools: DataFrame) -> DataFrame:
+    """Add each channel's ``cents`` of its pool. Rounding the running total loses no cent."""
+    pool = Window.partitionBy("pool")
+    nothing_tracked = F.col("pool").isNull() & (F.sum("orders").over(pool) == 0)
+    weight = F.when(nothing_tracked, 1).otherwise(F.col("orders"))
+    weighed = pools.withColumn("weight", weight).withColumns(
+        {
+            "pool_cents": (F.sum("unseen").over(pool) * 100).cast("decimal(24,0)"),
+            "pool_weight": F.sum("weight").over(pool),
+            "so_far": F.sum("weight").over(pool.orderBy(*rules.CHANNEL)),
+        }
+    )
+
+    def due(weight: Column) -> Column:
+        return F.call_function("div", F.col("pool_cents") * weight, F.col("pool_weight"))
+
+    cents = due(F.col("so_far")) - due(F.col("so_far") - F.col("weight"))
+    return weighed.where(F.col("weight") > 0).withColumn("cents", cents)
+
+
+def gated_channel_report(purchases: DataFrame, ledger: DataFrame, failing: DataFrame) -> DataFrame:
+    """The measures of :func:`channel_health` without the purchases of the ``failing`` days.
+
+    There is a row for every channel and one that ``is_total``. Each counts its withheld purchases,
+    and its measures are null if it has no other. Pass stored purchases and days.
+    """
+    days = failing.select("day", F.lit(True).alias("withheld"))
+    dated = purchases.withColumn("day", utc_date("event_timestamp_utc"))
+    marked = lookup(dated, days, ["day"], fact_count=days.count())
+    tags = {name: F.col(name) for name in rules.CAMPAIGN_TAGS}
+    passed = reconciled_totals(marked.where(F.col("withheld").isNull()), ledger, tags)
+    rows = _reported(passed.dropna(subset="transaction_id")).unionByName(
+        marked.where("withheld").select(*tags, "withheld"), allowMissingColumns=True
+    )
+    sums = {
+        "withheld_purchases": F.count("withheld"),
+        **{name: F.when(F.count("mode") > 0, sum_) for name, sum_ in _health_sums().items()},
+    }
+    by_channel = stash(rows.groupBy(*channel()).agg(*[sums[name].alias(name) for name in sums]))
+    overall = by_channel.agg(*[F.sum(name).alias(name) for name in sums])
+    report = by_channel.unionByName(overall, allowMissingColumns=True)
+    error = percent(F.col("phantom_revenue_leak"), F.col("ga4_reported_revenue"))
+    return report.fillna({"withheld_purchases": 0}).select(
+        F.col("source").isNull().alias("is_total"), "*", error.alias("over_attribution_error_pct")
+    )
+
+
 def restate_channel_leak(
     purchases: DataFrame, ledger: DataFrame, latest_updates: DataFrame
 ) -> DataFrame:
@@ -147,16 +227,19 @@ def _reported(classified: DataFrame) -> DataFrame:
     return as_totals(classified).where(F.col("mode") != rules.SUPPRESSED)
 
 
+def _health_sums() -> dict[str, Column]:
+    return {
+        "ga4_reported_conversions": total("priced_rows"),
+        "ga4_reported_revenue": total("tracked_revenue"),
+        "true_conversions": total("row_count", F.col("mode") == rules.VERIFIED),
+        "phantom_revenue_leak": total("tracked_revenue", F.col("mode") == rules.PHANTOM),
+    }
+
+
 def _health_measures() -> list[Column]:
-    reported = total("tracked_revenue")
-    leak = total("tracked_revenue", F.col("mode") == rules.PHANTOM)
-    return [
-        total("priced_rows").alias("ga4_reported_conversions"),
-        reported.alias("ga4_reported_revenue"),
-        total("row_count", F.col("mode") == rules.VERIFIED).alias("true_conversions"),
-        leak.alias("phantom_revenue_leak"),
-        rounded_percent(leak, reported, 2).alias("over_attribution_error_pct"),
-    ]
+    sums = _health_sums()
+    error = rounded_percent(sums["phantom_revenue_leak"], sums["ga4_reported_revenue"], 2)
+    return [*(sums[name].alias(name) for name in sums), error.alias("over_attribution_error_pct")]
 
 
 def _channel_transactions(purchases: DataFrame, ledger: DataFrame) -> DataFrame:

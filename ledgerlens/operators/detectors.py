@@ -95,14 +95,17 @@ def duplicate_fire_causes(purchases: DataFrame) -> DataFrame:
 
 
 def unreported_refunds(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The phantom ids for which the tracker has no refund event, and so still shows revenue."""
+    """The phantom ids for which the tracker has no refund event, and so still shows revenue.
+
+    Placeholder ids are left out, since their rows are different sales.
+    """
     sales = events.where(F.col("event_name").isin(rules.PURCHASE_EVENT, rules.REFUND_EVENT)).select(
         "event_name",
         param("transaction_id").alias("transaction_id"),
         tracked_revenue().alias("value"),
     )
     tallies = per_transaction(
-        sales.dropna(subset="transaction_id"),
+        sales.where(~F.col("transaction_id").isin(*rules.PLACEHOLDER_IDS)),
         ledger,
         refunds=F.count_if(~is_purchase_event()),
         tracked_revenue=total("value"),

@@ -5,6 +5,8 @@ Messages are ordered by ``updated_at_utc``, then ``update_id``, never by when th
 
 from datetime import datetime
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from ledgerlens.functions.amounts import parse_price, total
 from ledgerlens.functions.labels import is_reversed
 from ledgerlens.functions.times import parse_iso_time, seconds_between
 from ledgerlens.operators.ordered import Timeline, sorted_blocks
+from ledgerlens.operators.skew import lookup
+from ledgerlens.sources.scratch import stash
 
 UPDATE_COLUMNS = (
     "update_id",
@@ -45,15 +49,16 @@ def check_updates(messages: DataFrame) -> DataFrame:
     return timed.withColumn("problem", problem)
 
 
-def typed_updates(checked: DataFrame) -> DataFrame:
+def typed_updates(checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Checked messages as ``UPDATE_COLUMNS`` and ``problem``. A junk price is just null."""
     priced = checked.withColumn("total_price", parse_price(F.col("total_price")))
-    return priced.select(*UPDATE_COLUMNS, "problem")
+    return priced.select(*UPDATE_COLUMNS, *carry, "problem")
 
 
-def valid_updates(messages: DataFrame) -> DataFrame:
-    """The typed messages without a problem. Copies stay."""
-    return typed_updates(check_updates(messages)).where(F.col("problem").isNull()).drop("problem")
+def valid_updates(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The typed messages without a problem, and their columns in ``carry``. Copies stay."""
+    typed = typed_updates(check_updates(messages), carry)
+    return typed.where(F.col("problem").isNull()).drop("problem")
 
 
 def invalid_updates(messages: DataFrame) -> DataFrame:
@@ -73,6 +78,14 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest.select("order_id", "latest.*")
 
 
+def current_ledger(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """The snapshot with each order's latest valid update in place of its rows."""
+    columns = ("order_id", "total_price", "financial_status", "created_at_utc")
+    latest = stash(latest_updates(updates).select(*columns))
+    kept = lookup(snapshot, latest.select("order_id"), ["order_id"], "left_anti")
+    return kept.unionByName(latest, allowMissingColumns=True)
+
+
 def order_status_history(updates: DataFrame) -> DataFrame:
     """One row per run of equal status in each order's valid updates, with its period.
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
@@ -10,7 +10,6 @@ from ledgerlens.operators import audits, staging
 from ledgerlens.operators.stored import PurchasesByDate
 from ledgerlens.plans import inputs
 from ledgerlens.sources import shards
-from ledgerlens.sources.scratch import stash_counted
 from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_table, table_path
 
@@ -39,20 +38,17 @@ def run_staging(
 ) -> DataFrame:
     """Replace ``purchases`` with those in a date range of the daily shards at a path.
 
-    Staging takes the first entry of a repeated parameter key. Purchase events for which that
-    choice had to be made are listed in ``repeated_keys``, and their number is logged.
+    Staging takes the first entry of a repeated parameter key. The stored table names such keys in
+    one more column. Those purchases are listed in ``repeated_keys``, and their number is logged.
     """
     ambiguous = staging.ambiguous_keys(staging.PURCHASE_PARAMS).alias("repeated_keys")
-    flat = staging.purchase_events(shards.scan_events(spark, events, start, end), carry=[ambiguous])
-    is_ambiguous = F.col("repeated_keys") != ""
-    flat, counts = stash_counted(flat, ambiguous=is_ambiguous)
-    materialize(flat.where(is_ambiguous), f"{out_dir}/repeated_keys")
-    if counts["ambiguous"]:
-        _log.warning(
-            "%d purchases repeat a key; see %s/repeated_keys", counts["ambiguous"], out_dir
-        )
-    purchases = flat.dropna(subset="transaction_id").select(*staging.PURCHASE_COLUMNS)
-    return materialize(purchases, f"{out_dir}/purchases")
+    flat = staging.stage_purchases(shards.scan_events(spark, events, start, end), carry=[ambiguous])
+    stored, counts = materialize(flat, f"{out_dir}/purchases"), Observation()
+    listed = stored.where(F.col("repeated_keys") != "").observe(counts, F.count("*").alias("rows"))
+    materialize(listed, f"{out_dir}/repeated_keys")
+    if count := counts.get["rows"]:
+        _log.warning("%d purchases repeat a key; see %s/repeated_keys", count, out_dir)
+    return stored.select(*staging.PURCHASE_COLUMNS)
 
 
 def stage_purchases(

@@ -2,24 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import datetime, time, timezone
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens import rules
+from ledgerlens import rules, schemas
 from ledgerlens.operators import channels, reconcile
+from ledgerlens.operators.order_feed import current_ledger, valid_updates
 from ledgerlens.operators.staging import stage_purchases
 from ledgerlens.operators.stored import RunningReconciliation
+from ledgerlens.operators.warehouse import CLASSIFIED_VIEW, Warehouse, publish_reports
 from ledgerlens.plans import inputs
 from ledgerlens.plans.events import run_staging
 from ledgerlens.sources.scratch import stash
 from ledgerlens.sources.shards import read_events, shard_date
-from ledgerlens.sources.sinks import materialize, publish_view
+from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_ledger, table_path
-
-CLASSIFIED_VIEW = "classified_orders"
-CHANNEL_VIEW = "channel_health"
+from ledgerlens.sources.views import name_rows, stored_table
 
 
 def run_reconciliation(
@@ -41,7 +42,8 @@ def run_reconciliation(
     """
     purchases = run_staging(spark, events, out_dir, start=start, end=end)
     joined = reconcile.reconcile(purchases, read_ledger(spark, ledger, ledger_format))
-    return _publish(materialize(joined, f"{out_dir}/reconciliation"), view_prefix)
+    _, health = _store_and_publish(joined, out_dir, view_prefix)
+    return channels.rank_channels(health)
 
 
 def reconcile_to_channel_health(
@@ -71,10 +73,17 @@ def reconcile_orders(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return materialize(_reconciled(spark, data_dir), path)
 
 
-def classify_integrity(spark: SparkSession, data_dir: str, *, view_prefix: str = "") -> DataFrame:
-    """Publish every reconciled row with its status and revenue difference as a view."""
-    classified = reconcile.classify_integrity(_reconciled(spark, data_dir))
-    return publish_view(classified, view_prefix + CLASSIFIED_VIEW)
+def classify_integrity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, view_prefix: str = ""
+) -> DataFrame:
+    """Publish every reconciled row with its status and revenue difference as a view.
+
+    A view in the catalog needs a table under it, so only then is ``reconciliation`` stored.
+    """
+    reconciled = _reconciled(spark, data_dir)
+    if "." in view_prefix:
+        return _store_and_publish(reconciled, inputs.output_folder(spark, out_dir), view_prefix)[0]
+    return name_rows(reconcile.classify_integrity(reconciled), view_prefix + CLASSIFIED_VIEW)
 
 
 def label_join_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +102,54 @@ def add_revenue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, view_prefix: str = "all_"
 ) -> DataFrame:
-    """Publish both views over all dates, and return the channel view as SQL clients read it."""
-    _publish(reconcile_orders(spark, data_dir, out_dir), view_prefix)
-    return spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": view_prefix + CHANNEL_VIEW})
+    """Publish both views over all dates, and rank what the channel view shows to SQL clients."""
+    out_dir = inputs.output_folder(spark, out_dir)
+    _, health = _store_and_publish(_reconciled(spark, data_dir), out_dir, view_prefix)
+    return channels.rank_channels(health)
+
+
+def run_warehouse_load(
+    spark: SparkSession,
+    events: str,
+    ledger: str,
+    out_dir: str,
+    database: str,
+    *,
+    intraday: str | None = None,
+    updates: str | None = None,
+) -> DataFrame:
+    """Load a new edition into a warehouse that dashboards keep reading; return its channel view.
+
+    ``intraday`` adds the provisional purchases of the dates without a finished shard, and
+    ``updates`` brings the ledger up to date with the shop's change feed.
+    """
+    daily, orders = read_events(spark, events), read_ledger(spark, ledger)
+    purchases = stage_purchases(daily)
+    if intraday:
+        finished = [row.event_date for row in daily.select("event_date").distinct().collect()]
+        provisional = read_events(spark, intraday).where(~F.col("event_date").isin(finished))
+        purchases = purchases.union(stage_purchases(provisional))
+    if updates:
+        messages = spark.read.schema(schemas.TABLES["order_updates"]).parquet(updates)
+        orders = current_ledger(orders, valid_updates(messages))
+    warehouse = Warehouse(spark, database, out_dir)
+    warehouse.load(purchases, orders)
+    return warehouse.channel_health()
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, database: str = "warehouse"
+) -> DataFrame:
+    """Load a warehouse from the snapshots, then from the live feeds, and show both editions."""
+    events, ledger, intraday, updates = (
+        table_path(data_dir, name)
+        for name in ("web_events", "ledger_orders", "intraday_events", "order_updates")
+    )
+    load = partial(
+        run_warehouse_load, spark, events, ledger, inputs.output_folder(spark, out_dir), database
+    )
+    first = load().select(F.lit(1).alias("edition"), "*")
+    return first.union(load(intraday=intraday, updates=updates).select(F.lit(2), "*"))
 
 
 def reconcile_within(
@@ -165,10 +219,10 @@ def _reconciled(
     )
 
 
-def _publish(reconciled: DataFrame, prefix: str) -> DataFrame:
-    classified = publish_view(reconcile.classify_integrity(reconciled), prefix + CLASSIFIED_VIEW)
-    ranked = channels.rank_channels(channels.channel_health(classified))
-    return publish_view(ranked, prefix + CHANNEL_VIEW)
+def _store_and_publish(reconciled: DataFrame, out_dir: str, prefix: str) -> list[DataFrame]:
+    spark, path = reconciled.sparkSession, f"{out_dir}/reconciliation"
+    materialize(reconciled, path)
+    return publish_reports(spark, stored_table(spark, path), prefix)
 
 
 def _midnight(day: str | None) -> datetime | None:

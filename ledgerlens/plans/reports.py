@@ -11,16 +11,21 @@ from ledgerlens.operators.order_feed import latest_updates
 from ledgerlens.operators.totals import reconciled_totals
 from ledgerlens.plans import inputs
 from ledgerlens.sources.scratch import stash
-from ledgerlens.sources.sinks import materialize, publish_view
+from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.views import publish_table
 
 
 def run_reports(spark: SparkSession, purchases: str, ledger: str, out_dir: str) -> DataFrame:
     """Store the standard reports on a staged purchases table, and return the gate's verdict.
 
-    This is the cheap way to get many reports: the event log is read once, by staging.
+    This is the cheap way to get many reports: the event log is read once, by staging. The gates
+    come first. Only ``channel_report`` and ``headline`` are meant for publication; the other tables
+    cover the failing days too, for those who investigate them.
     """
     sides = spark.read.parquet(purchases), read_ledger(spark, ledger)
+    verdict = materialize(monitoring.divergence_gate(*sides), f"{out_dir}/divergence_gate")
+    _publish_passing_days(*sides, out_dir, rules.DIVERGENCE_THRESHOLD_PCT)
     groups = ("session_source", "session_medium", *rules.CAMPAIGN_TAGS)
     totals = stash(reconciled_totals(*sides, {name: F.col(name) for name in groups}))
     reports = {
@@ -34,7 +39,7 @@ def run_reports(spark: SparkSession, purchases: str, ledger: str, out_dir: str)
     }
     for name, report in reports.items():
         materialize(report, f"{out_dir}/{name}")
-    return materialize(monitoring.divergence_gate(*sides), f"{out_dir}/divergence_gate")
+    return verdict
 
 
 def default_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +127,11 @@ def dashboard_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, view_prefix: str = ""
 ) -> DataFrame:
     """Replace and publish ``leak_dashboard``: all subtotals by day, source and mode."""
-    rollup = balances.dashboard_rollup(*inputs.both_sides(spark, data_dir))
-    stored = materialize(rollup, f"{inputs.output_folder(spark, out_dir)}/leak_dashboard")
-    return publish_view(stored, f"{view_prefix}leak_dashboard")
+    purchases, ledger = inputs.both_sides(spark, data_dir)
+    narrow = purchases.select("transaction_id", "ga4_revenue", "event_timestamp_utc", "utm_source")
+    path = f"{inputs.output_folder(spark, out_dir)}/leak_dashboard"
+    materialize(balances.dashboard_rollup(stash(narrow), ledger), path)
+    return publish_table(spark, f"{view_prefix}leak_dashboard", path)
 
 
 def divergence_gate(
@@ -155,6 +162,23 @@ def gated_kpi_publish(
     return days
 
 
+def gated_channel_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold_pct: float = rules.DIVERGENCE_THRESHOLD_PCT,
+) -> DataFrame:
+    """Publish ``channel_report`` and ``headline`` from only the days whose counts agree.
+
+    The other days are stored first, in ``failing_days``. All three tables are replaced, so the
+    figures of a day that passed earlier and fails now are withdrawn.
+    """
+    purchases, ledger = inputs.both_sides(spark, data_dir)
+    out_dir = inputs.output_folder(spark, out_dir)
+    return _publish_passing_days(stash(purchases), ledger, out_dir, threshold_pct)
+
+
 def leak_drift(
     spark: SparkSession, data_dir: str, *, cutover: datetime = rules.CUTOVER
 ) -> DataFrame:
@@ -177,6 +201,18 @@ def suppression_by_browser(
     return monitoring.suppression_by_browser(inputs.purchases(spark, data_dir), orders, cutover)
 
 
+def _publish_passing_days(
+    purchases: DataFrame, ledger: DataFrame, out_dir: str, threshold_pct: float
+) -> DataFrame:
+    alerts = monitoring.daily_gate(purchases, ledger, threshold_pct).where("alert")
+    counts = alerts.dropna(subset="day").select("day", "purchase_count", "order_count")
+    failing = materialize(counts, f"{out_dir}/failing_days")
+    report = channels.gated_channel_report(purchases, ledger, failing)
+    materialize(report.where(~F.col("is_total")).drop("is_total"), f"{out_dir}/channel_report")
+    materialize(report.where("is_total").drop("is_total", *rules.CHANNEL), f"{out_dir}/headline")
+    return report
+
+
 def _totals(spark: SparkSession, data_dir: str, *purchase_columns: str) -> DataFrame:
     groups = {name: F.col(name) for name in purchase_columns}
     return reconciled_totals(*inputs.both_sides(spark, data_dir), groups)

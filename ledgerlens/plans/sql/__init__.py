@@ -13,10 +13,13 @@ _FOLDER = files(__package__)
 _SHARED = (
     "flat_events",
     "flat_intraday",
+    "addressed_events",
     "purchases",
     "reconciled",
+    "clock_offsets",
     "checked_updates",
     "latest_updates",
+    "current_ledger",
     "identified_hits",
     "forwarded_hits",
     "cleaned_export",

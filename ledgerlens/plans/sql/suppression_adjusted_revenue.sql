@@ -1,25 +1,36 @@
-WITH standing AS (
-    SELECT order_id, min(browser) AS browser, ifnull(sum(total_price), 0) AS net,
-           min(created_at_utc) >= TIMESTAMPTZ '2021-01-16 00:00:00+00' AS after_cutover
-    FROM ledger_orders
-    WHERE order_id IS NOT NULL
-    GROUP BY 1
-    HAVING count(*) FILTER (financial_status IN ('voided', 'refunded', 'cancelled')) = 0
-), credited AS (
-    SELECT source, medium, campaign, count(*) AS orders, sum(net) AS revenue,
-           (100 * ifnull(sum(sum(net)) FILTER (source IS NULL) OVER alike, 0))::HUGEINT * count(*)
-               // nullif(sum(count(source)) OVER alike, 0) AS allotted_cents
+WITH spellings AS (
+    SELECT id, translate(regexp_replace(id, '^[ \t\r\n]*#?|[ \t\r\n]+$', '', 'g'),
+                         'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS sale
+    FROM (SELECT order_id AS id FROM ledger_orders UNION SELECT transaction_id FROM purchases)
+    WHERE sale <> '' AND id <> '(not set)'
+), standing AS (
+    SELECT *
+    FROM (SELECT sale, ifnull(sum(total_price), 0) AS net,
+                 dense_rank() OVER (ORDER BY min(browser),
+                                    min(created_at_utc) >= TIMESTAMPTZ '2021-01-16 00:00:00+00') AS stratum
+          FROM ledger_orders JOIN spellings ON id = order_id
+          GROUP BY sale
+          HAVING count(*) FILTER (financial_status IN ('voided', 'refunded', 'cancelled')) = 0)
+    LEFT JOIN (SELECT DISTINCT ON (sale) sale, source, medium, campaign
+               FROM purchases JOIN spellings ON id = transaction_id
+               ORDER BY event_timestamp, utm_source, utm_medium, utm_campaign) USING (sale)
+), pools AS (
+    -- Pool 0 takes the strata without a tracked order.
+    SELECT if(stratum IN (SELECT stratum FROM standing WHERE source IS NOT NULL), stratum, 0) AS pool,
+           (100 * sum(net))::HUGEINT AS cents
     FROM standing
-    LEFT JOIN (SELECT DISTINCT ON (transaction_id) transaction_id, source, medium, campaign
-               FROM purchases
-               ORDER BY event_timestamp, utm_source, utm_medium, utm_campaign)
-         ON transaction_id = order_id
-    GROUP BY browser, after_cutover, source, medium, campaign
-    WINDOW alike AS (PARTITION BY browser, after_cutover)
+    WHERE source IS NULL
+    GROUP BY 1
+), allotted AS (
+    -- Every tracked order of a pool gets an equal part, in the order of the channels.
+    SELECT ifnull(source, 'direct') AS source, ifnull(medium, 'none') AS medium,
+           ifnull(campaign, 'not set') AS campaign,
+           cents * row_number() OVER turn // count(*) OVER (PARTITION BY pool)
+               - cents * (row_number() OVER turn - 1) // count(*) OVER (PARTITION BY pool) AS part
+    FROM pools LEFT JOIN standing s ON s.source IS NOT NULL AND pool IN (0, stratum)
+    WINDOW turn AS (PARTITION BY pool ORDER BY s.source, s.medium, s.campaign)
 )
-SELECT source, medium, campaign, sum(orders)::BIGINT AS tracked_orders,
-       sum(revenue) AS ledger_revenue,
-       (sum(allotted_cents)::DECIMAL(30, 0) * 0.01)::DECIMAL(38, 2) AS estimated_untracked_revenue
-FROM credited
-WHERE source IS NOT NULL
+SELECT source, medium, campaign, count(net) AS tracked_orders, ifnull(sum(net), 0) AS ledger_revenue,
+       (ifnull(sum(part), 0)::DECIMAL(30, 0) * 0.01)::DECIMAL(38, 2) AS estimated_untracked_revenue
+FROM (SELECT * FROM standing WHERE source IS NOT NULL UNION ALL BY NAME SELECT * FROM allotted)
 GROUP BY 1, 2, 3

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlens.sources.folders import exists, is_file, list_names
+from ledgerlens.sources.scratch import stash, stash_scope
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
@@ -21,9 +22,16 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def materialize(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return the stored table."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Replace the Parquet table at ``path`` with ``rows`` and return the stored table.
+
+    An old table is not touched until the new rows are complete, so it survives a job that fails.
+    It is absent while they are copied in; readers who cannot wait use a ``Warehouse``.
+    """
+    spark = rows.sparkSession
+    check_replaceable(spark, path)
+    with stash_scope(spark):
+        complete = stash(rows) if list_names(spark, path) else rows
+        complete.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_like(rows, path)
 
 
@@ -51,18 +59,3 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops joins with it."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Name rows for SQL clients, and return what they will see.
-
-    A plain name is a view that lasts as long as the application: ``name`` in this session and
-    ``global_temp.name`` in all others. A name like ``database.name`` must outlast it, so the rows
-    replace that table of the catalog.
-    """
-    if "." in name:
-        rows.write.mode("overwrite").saveAsTable(name)
-        return rows.sparkSession.table(name)
-    rows.createOrReplaceTempView(name)
-    rows.createOrReplaceGlobalTempView(name)
-    return rows

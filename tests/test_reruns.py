@@ -69,9 +69,10 @@ def test_reports_on_staged_purchases_equal_those_on_the_event_log(spark, awkward
     events.stage_purchases(spark, awkward_dir, str(tmp_path), start="20200101", end="20220101")
     orders = f"{awkward_dir}/ledger_orders.parquet"
     reports.run_reports(spark, f"{tmp_path}/purchases", orders, f"{tmp_path}/reports")
-    names = [folder.name for folder in (tmp_path / "reports").iterdir()]
-    assert len(names) == 8
-    for name in names:
+    names = {folder.name for folder in (tmp_path / "reports").iterdir()}
+    gated = {"failing_days", "channel_report", "headline"}
+    assert gated < names and len(names - gated) == 8
+    for name in names - gated:
         assert_same(stored(spark, tmp_path / "reports", name), expected(name, awkward_dir))
 
 

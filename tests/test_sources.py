@@ -12,10 +12,12 @@ from ledgerlens.session import settings
 from ledgerlens.sources import csv_files, shards
 from ledgerlens.sources.folders import exists
 from ledgerlens.sources.scratch import shared_folder, stash, stash_scope
-from ledgerlens.sources.sinks import materialize, publish_view
+from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_ledger
 from ledgerlens.sources.upserts import UpsertTable
+from ledgerlens.sources.views import publish_table, publish_view
 from tests.compare import assert_same
+from tests.plans import shuffled_rows
 from tests.rows import START, event, frame, order, tuples
 
 DAY = 86_400
@@ -52,16 +54,22 @@ def test_an_export_from_elsewhere_is_read_as_text(spark, tmp_path, line_end):
     assert tuples(cells) == [("007", " 12"), ("a,b", None), ("c", "5")]
 
 
+@pytest.mark.parametrize("splittable", [False, True])
+def test_each_file_has_its_own_line_ending(spark, tmp_path, splittable):
+    (tmp_path / "a [1], 50%.csv").write_bytes(b'id,amount\r\nA,1\r\nB,"2"\r\n')
+    (tmp_path / "b {x}.csv").write_bytes(b"id , amount\nC,3\nD,4")
+    (tmp_path / "c.csv").write_bytes(b"id,amount\r\nE,\r\n")
+    cells = csv_files.read_transactions_csv(spark, str(tmp_path), splittable)
+    assert tuples(cells) == [("A", "1"), ("B", "2"), ("C", "3"), ("D", "4"), ("E", None)]
+
+
 @pytest.mark.parametrize("status, splittable", [('a,"b"\r', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(
-    spark, tmp_path, monkeypatch, status, splittable
-):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+def test_a_file_is_split_only_on_request(spark, tmp_path, status, splittable):
     orders = [order(key, status=status) for key in (None, "", " #1")] * 50
     ledger = frame(spark, schemas.LEDGER, orders + [{}]).coalesce(1)
     csv_files.write_ledger_csv(ledger, str(tmp_path))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read_back = csv_files.read_ledger_csv(spark, str(tmp_path))
+        read_back = csv_files.read_ledger_csv(spark, str(tmp_path), splittable)
         assert_same(read_back, ledger)
         assert (read_back.rdd.getNumPartitions() > 1) == splittable
 
@@ -106,17 +114,27 @@ def test_other_peoples_files_are_never_replaced(spark, tmp_path, write):
     assert notes.read_text() == "keep me"
 
 
+def test_a_job_that_fails_leaves_the_old_table(spark, tmp_path):
+    materialize(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="on purpose"):
+        materialize(spark.range(3).where(F.raise_error("on purpose").isNull()), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 def test_a_view_is_visible_to_other_sessions(spark):
-    publish_view(spark.range(3), "three_rows")
+    publish_view(spark, "three_rows", "SELECT * FROM range(3)")
     assert spark.newSession().sql("SELECT * FROM global_temp.three_rows").count() == 3
 
 
-def test_a_qualified_name_is_published_to_the_catalog(spark):
+def test_a_qualified_name_is_a_catalog_view_over_the_stored_table(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS reports")
-    for count in (2, 3):
-        publish_view(spark.range(count), "reports.some_rows")
-    assert not spark.catalog.getTable("reports.some_rows").isTemporary
-    assert spark.sql("SELECT * FROM reports.some_rows").count() == 3
+    path, client = str(tmp_path / "odd `name`"), spark.newSession()
+    materialize(spark.range(2), path)
+    publish_table(spark, "reports.some_rows", path)
+    assert spark.catalog.getTable("reports.some_rows").tableType == "VIEW"
+    assert client.sql("SELECT * FROM reports.some_rows").count() == 2
+    materialize(spark.range(3), path)
+    assert client.sql("SELECT * FROM reports.some_rows").count() == 3
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -178,4 +196,33 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert table.read().count() == 50_005
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert in_use == {"_commit=1", "_commit=8"}
-    assert table.superseded_folders() == [f"{tmp_path}/_commit={n}" for n in range(2, 8)]
+    assert table.superseded_folders() == [f"{tmp_path}/_versions/_commit={n}" for n in (5, 6, 7)]
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
+    def writer():
+        return UpsertTable(spark, str(tmp_path), "id long, n int", ["id"], 2, keep_labels=False)
+
+    writer().upsert(frame(spark, "id long, n int", [(0, 0)]))
+    table = writer()
+    for number in range(8):
+        table.upsert(frame(spark, "id long, n int", [(1, number)]), f"batch {number}")
+    assert tuples(table.read()) == [(0, 0), (1, 7)] and table.labels()[-1] == "batch 7"
+    assert len(list(tmp_path.glob("_commits/0*"))) == len(list(tmp_path.glob("_versions/*"))) == 5
+    assert (tmp_path / "_versions/_commit=1").exists()
+
+
+def test_a_merge_shuffles_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path):
+    def shuffled(history: int) -> int:
+        rows = spark.range(history).withColumn("n", F.lit(1).cast("long"))
+        table = UpsertTable(spark, f"{tmp_path}/{history}", rows.schema, ["id"])
+        for write in (table.replace, table.upsert, table.upsert):
+            write(rows)
+        merged = table.merged_with(stash(rows.where("id < 100")), n=F.sum("n"))
+        assert sorted(merged.collect()) == [(key, 2) for key in range(100)]
+        return shuffled_rows(merged)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled(5_000) == shuffled(50_000) < 1000
