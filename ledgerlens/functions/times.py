@@ -53,6 +53,12 @@ def _parse(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast("timestamp_ltz"))
 
 
+def parse_shard_date(text: Column) -> Column:
+    """Read exactly ``20210105``; anything else is null."""
+    dashed = F.regexp_replace(text, r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
+    return F.when(text.rlike(r"\A(?!0000)\d{8}\z"), dashed.try_cast("date"))
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read exactly ``2021-01-05T10:00:00Z``; anything else is null."""
     return _parse(text, f"{_DATE}T{_CLOCK}Z")

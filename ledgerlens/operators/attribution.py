@@ -14,51 +14,132 @@ from ledgerlens.functions.ordering import nulls_last
 from ledgerlens.functions.params import param, tracked_revenue
 from ledgerlens.functions.text import url_decode, url_host, url_query_value
 from ledgerlens.functions.times import DAY, MINUTE, floor_div
+from ledgerlens.operators.detectors import REFERRER_PARAM
 from ledgerlens.operators.ordered import Timeline
-from ledgerlens.operators.skew import repeat_rows
+from ledgerlens.operators.referrers import with_paid_source
+from ledgerlens.operators.skew import possibly_matching, repeat_rows
+from ledgerlens.operators.staging import stage_purchases
+from ledgerlens.sources.scratch import stash
 
 _BLOCK = 5 * MINUTE
+_URL_TAGS = ("url_source", "url_medium", "url_campaign")
 
 
 def recover_utm_from_url(events: DataFrame) -> DataFrame:
     """The untagged events whose page address names a source, with the tags found there."""
-    address = param("page_location")
-    untagged = events.where(~is_tagged(param("utm_source")) & address.contains("utm_source="))
-    written = {f"url_{part}": url_query_value(address, f"utm_{part}") for part in rules.CHANNEL}
-    tags = F.struct(*[url_decode(F.col(name)).alias(name) for name in written])
-    # A filter does not pass a generator. Pushed further down, it would parse each address again
-    # for every mention of the source.
-    recovered = untagged.withColumns(written).select(
-        "event_timestamp", "event_name", "user_pseudo_id", F.inline(F.array(tags))
-    )
-    return recovered.where(is_tagged(F.col("url_source")))
+    recovered = _with_url_tags(events.where(_may_have_url_tags()))
+    listed = recovered.select("event_timestamp", "event_name", "user_pseudo_id", *_URL_TAGS)
+    return listed.where(is_tagged(F.col("url_source")))
 
 
 def recover_last_touch(events: DataFrame, lookback_days: int = 30) -> DataFrame:
     """Give each untagged purchase its visitor's latest tagged event within the lookback."""
-    at = F.col("event_timestamp")
-    tagged = is_tagged(F.col("utm_source"))
-    visitor_known = F.col("user_pseudo_id").isNotNull()
-    # Touches and purchases share one time line. It holds no touch without a visitor, so the
-    # purchases without one can share a line of their own and find nothing on it.
-    relevant = _flatten(events).where(F.when(tagged, visitor_known).otherwise(_is_purchase()))
-    timeline = relevant.groupBy(*relevant.columns).agg(F.count("*").alias("copies"))
-    timeline = timeline.withColumns({"visitor": F.struct("user_pseudo_id"), "age": -at})
-    # With the count in the touch, blocks and their summaries read the same shuffle of one scan.
-    touch = F.when(tagged, nulls_last(["age", *rules.CAMPAIGN_TAGS, "copies"]))
-    touched = Timeline(["visitor"], at, _BLOCK, wanted=~tagged).minima(timeline, latest=touch)
-
-    recent = F.when(-F.col("latest.age") >= at - lookback_days * DAY, F.col("latest"))
-    credited = touched.select(
+    flat = _flatten(events.where(is_purchase_event()))
+    untagged = flat.where(_is_purchase() & ~is_tagged(F.col("utm_source")))
+    return _with_touch(untagged.drop(*rules.CAMPAIGN_TAGS), _flatten(events), lookback_days).select(
         "transaction_id",
         "user_pseudo_id",
-        F.timestamp_micros(at).alias("event_timestamp_utc"),
+        F.timestamp_micros("event_timestamp").alias("event_timestamp_utc"),
         "ga4_revenue",
-        F.timestamp_micros(-recent["age"]).alias("touch_at"),
-        *[recent[f"utm_{part}"].alias(f"touch_{part}") for part in rules.CHANNEL],
-        "copies",
+        F.timestamp_micros(-F.col("touch.age")).alias("touch_at"),
+        *[F.col(f"touch.utm_{part}").alias(f"touch_{part}") for part in rules.CHANNEL],
+    )
+
+
+def recovered_channel_revenue(
+    events: DataFrame, paid_referrers: DataFrame, lookback_days: int = 30
+) -> DataFrame:
+    """Each channel's purchases and revenue before and after lost campaign tags are repaired.
+
+    An untagged event takes the tags in its address. A purchase that is still untagged takes those
+    of its last touch, or without one the paid channel that referred it. The totals do not change.
+    """
+    own = F.struct(*[param(tag).alias(tag) for tag in rules.CAMPAIGN_TAGS])
+    in_url = F.struct(*[F.col(f"url_{part}").alias(f"utm_{part}") for part in rules.CHANNEL])
+    mended = F.when(is_tagged(F.col("url_source")), in_url).otherwise(own).alias("after")
+    visit = ("user_pseudo_id", "event_timestamp")
+
+    sales = _with_url_tags(events.where(is_purchase_event()))
+    staged = stage_purchases(sales, REFERRER_PARAM, carry=[*visit, own.alias("before"), mended])
+    referred = F.when(F.col("session_source") == rules.DIRECT_TRAFFIC, F.col("paid_source"))
+    purchases = stash(
+        with_paid_source(staged, paid_referrers).select(
+            *visit, "ga4_revenue", "before", "after", referred.alias("paid")
+        )
+    )
+    is_mended = is_tagged(F.col("after.utm_source"))
+    touches = _with_url_tags(events).select(*visit, mended).select(*visit, "after.*")
+    no_tag = F.lit(None).cast("string")
+    paid = F.when(F.col("paid").isNotNull(), F.array("paid", no_tag, no_tag))
+
+    def tags(name: str) -> Column:
+        listed = F.array(*[F.col(name)[tag] for tag in rules.CAMPAIGN_TAGS])
+        return F.when(F.col(name).isNotNull(), listed)
+
+    touched = _with_touch(purchases.where(~is_mended), touches, lookback_days)
+    credit = F.coalesce(tags("touch"), paid, tags("after"))
+    moves = touched.select("ga4_revenue", tags("before"), credit)
+    stays = purchases.where(is_mended).select("ga4_revenue", tags("before"), tags("after"))
+    return _channel_moves(moves.union(stays).toDF("revenue", "before", "after"))
+
+
+def _channel_moves(moves: DataFrame) -> DataFrame:
+    """Sum purchases by the arrays of tags that they had ``before`` and have ``after``."""
+    defaults = F.lit(list(rules.DEFAULT_CHANNEL.values()))
+    before, after = (
+        F.zip_with(end, defaults, lambda tag, default: F.coalesce(tag, default))
+        for end in ("before", "after")
     )
-    return repeat_rows(credited, "copies")
+    ends = moves.select(
+        "revenue",
+        (before != after).alias("moved"),
+        F.posexplode(F.array(before, after)).alias("end", "channel"),
+    )
+    is_before, is_after = F.col("end") == 0, F.col("end") == 1
+    parts = [F.col("channel")[index].alias(part) for index, part in enumerate(rules.CHANNEL)]
+    return ends.groupBy(*parts).agg(
+        F.count_if(is_before).alias("purchases_before"),
+        F.count_if(is_after).alias("purchases_after"),
+        total("revenue", is_before).alias("revenue_before"),
+        total("revenue", is_after).alias("revenue_after"),
+        total("revenue", is_after & F.col("moved")).alias("revenue_in"),
+        total("revenue", is_before & F.col("moved")).alias("revenue_out"),
+    )
+
+
+def _may_have_url_tags() -> Column:
+    return ~is_tagged(param("utm_source")) & param("page_location").contains("utm_source=")
+
+
+def _with_url_tags(events: DataFrame) -> DataFrame:
+    """Add the ``_URL_TAGS`` in the address of each untagged event."""
+    address = F.when(_may_have_url_tags(), param("page_location"))
+    written = {f"url_{part}": url_query_value(address, f"utm_{part}") for part in rules.CHANNEL}
+    tags = F.struct(*[url_decode(F.col(name)).alias(name) for name in written])
+    # A filter does not pass a generator. Pushed further down, it would parse each address again
+    # for every mention of the source.
+    return events.withColumns(written).select(*events.columns, F.inline(F.array(tags)))
+
+
+def _with_touch(purchases: DataFrame, events: DataFrame, lookback_days: int) -> DataFrame:
+    """Add ``touch``: the tags and the negated time ``age`` of the visitor's latest tagged event.
+
+    Touches and purchases share one time line per visitor. The events of all visitors without such a
+    purchase are filtered out before the shuffle.
+    """
+    at, visitor = F.col("event_timestamp"), ["user_pseudo_id"]
+    asking = stash(purchases.groupBy(*purchases.columns).agg(F.count("*").alias("copies")))
+    tagged = events.dropna(subset=visitor).where(is_tagged(F.col("utm_source")))
+    touch = nulls_last(["age", *rules.CAMPAIGN_TAGS]).alias("offer")
+    offers = possibly_matching(tagged, asking, visitor).withColumn("age", -at)
+    touches = stash(offers.select(*visitor, at, touch).distinct())
+    # No touch lacks a visitor, so the purchases without one share a line and find nothing on it.
+    line = asking.unionByName(touches, allowMissingColumns=True)
+    line = line.withColumn("visitor", F.struct(*visitor))
+    timeline = Timeline(["visitor"], at, _BLOCK, wanted=F.col("copies").isNotNull())
+    recent = F.when(-F.col("latest.age") >= at - lookback_days * DAY, F.col("latest"))
+    touched = timeline.minima(line, latest=F.col("offer"))
+    return repeat_rows(touched.select(*asking.columns, recent.alias("touch")), "copies")
 
 
 def session_revenue(events: DataFrame, gap_minutes: int = 30) -> DataFrame:

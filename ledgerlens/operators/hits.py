@@ -18,6 +18,7 @@ from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.totals import per_transaction
 
 ANALYTICS, ADVERTISING = "analytics", "advertising"
+DELIVER = "deliver"
 
 # What an anonymized copy must not carry.
 IDENTIFYING_COLUMNS = ("user_pseudo_id", "server_cookie_id", "ip_address", "user_properties")
@@ -207,6 +208,38 @@ def conversion_retractions(hits: DataFrame, latest_updates: DataFrame) -> DataFr
     )
 
 
+def verified_conversions(ledger: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row per order id, whose ``outcome`` is ``deliver`` or the first reason to hold it back.
+
+    A delivered order has its lowest price as value, and the event of its earliest consented hit.
+    Placeholder ids are left out.
+    """
+    granted = F.when(is_granted("ad_storage"), F.col("event_timestamp"))
+    seen = _conversion_hits(hits).select("transaction_id", granted.alias("granted"))
+    named = ledger.where(~F.col("order_id").isin(*rules.PLACEHOLDER_IDS))
+    orders = per_transaction(
+        seen, named, price=F.min("total_price"), event_timestamp=F.min("granted")
+    )
+    outcome = (
+        F.when(F.col("reversed_rows") > 0, "reversed")
+        .when(or_zero("price") <= 0, "unpriced")
+        .when(F.col("purchase_rows") == 0, "untracked")
+        .when(F.col("event_timestamp").isNull(), "no_consent")
+        .otherwise(DELIVER)
+    )
+    conversion = {
+        "event_id": F.col("event_id"),
+        "converted_at": F.timestamp_micros("event_timestamp"),
+        "conversion_value": F.col("price"),
+    }
+    events = assign_event_id(orders.withColumn("event_name", F.lit(rules.PURCHASE_EVENT)))
+    return events.where(F.col("order_rows") > 0).select(
+        F.col("transaction_id").alias("order_id"),
+        outcome.alias("outcome"),
+        *[F.when(outcome == DELIVER, value).alias(name) for name, value in conversion.items()],
+    )
+
+
 def _conversion_hits(hits: DataFrame) -> DataFrame:
     identified = F.col("transaction_id").isNotNull() & F.col("event_timestamp").isNotNull()
     return hits.where(is_purchase_event() & identified)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules
 from ledgerlens.functions.amounts import or_zero, total
-from ledgerlens.functions.times import HOUR, MINUTE, SECOND, floor_div, window_reach
+from ledgerlens.functions.labels import failure_mode, is_reversed
+from ledgerlens.functions.times import HOUR, MINUTE, SECOND, floor_div, micros_between, window_reach
 from ledgerlens.operators.ordered import Timeline
+from ledgerlens.operators.reconcile import reconcile_within
 from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.totals import per_transaction
 from ledgerlens.sources.scratch import stash
@@ -47,6 +49,46 @@ def estimate_clock_offset(
     )
 
 
+def clock_offsets(
+    purchases: DataFrame, ledger: DataFrame, seconds: int = rules.MATCH_WINDOW_SECONDS
+) -> DataFrame:
+    """:func:`estimate_clock_offset` for every stream; one without evidence is not shifted."""
+    streams = purchases.select("stream_id").distinct()
+    estimates = estimate_clock_offset(purchases, ledger, seconds)
+    return streams.join(estimates, "stream_id", "left").fillna(0, estimates.columns[1:])
+
+
+def reconcile_corrected(
+    purchases: DataFrame,
+    ledger: DataFrame,
+    offsets: DataFrame,
+    seconds: int = rules.MATCH_WINDOW_SECONDS,
+) -> DataFrame:
+    """Reconcile within the window after adding each stream's stored ``offset_hours`` to its times.
+
+    A pair is ``rescued`` if it would have been two discrepancies without the shift.
+    """
+    hours = offsets.select("stream_id", "offset_hours")
+    shift = F.col("offset_hours").cast("bigint") * HOUR
+    shifted = lookup(purchases, hours, ["stream_id"], fact_count=offsets.count()).withColumn(
+        "event_timestamp_utc", F.timestamp_micros(F.unix_micros("event_timestamp_utc") + shift)
+    )
+    rows = reconcile_within(shifted, ledger, seconds, carry=hours.columns)
+    tracked, ordered = F.col("ga4_transaction_id"), F.col("shopify_order_id")
+    unshifted_gap = micros_between("event_timestamp_utc", "shopify_created_at_utc") + shift
+    return rows.select(
+        tracked.alias("transaction_id"),
+        *hours.columns,
+        F.col("event_timestamp_utc").alias("corrected_at"),
+        "ga4_revenue",
+        ordered.alias("order_id"),
+        F.col("shopify_created_at_utc").alias("created_at_utc"),
+        F.col("shopify_total_price").alias("total_price"),
+        failure_mode(tracked.isNotNull(), ordered.isNotNull(), is_reversed()).alias("mode"),
+        (F.abs(unshifted_gap) >= window_reach(seconds)).eqNullSafe(True).alias("rescued"),
+    )
+
+
 def match_window_sweep(
     purchases: DataFrame, ledger: DataFrame, windows: Sequence[int] = SWEEP_WINDOWS
 ) -> DataFrame:

@@ -16,6 +16,14 @@ def recover_utm_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.recover_utm_from_url(read_table(spark, data_dir, "web_events"))
 
 
+def recovered_channel_revenue(
+    spark: SparkSession, data_dir: str, *, lookback_days: int = 30
+) -> DataFrame:
+    """Repair lost campaign tags and report how much revenue moves into and out of each channel."""
+    tables = (read_table(spark, data_dir, name) for name in ("web_events", "paid_referrers"))
+    return attribution.recovered_channel_revenue(*tables, lookback_days)
+
+
 def utm_loss_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the funnel steps and hosts at which sessions lose their campaign tags."""
     return attribution.utm_loss_points(read_table(spark, data_dir, "web_events"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ledgerlens import rules
 from ledgerlens.functions.amounts import or_zero
 from ledgerlens.operators import hits
-from ledgerlens.operators.order_feed import latest_updates
+from ledgerlens.operators.order_feed import current_ledger, latest_updates
 from ledgerlens.plans import inputs
+from ledgerlens.sources.scratch import stash
 from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_table
 
@@ -75,5 +76,21 @@ def conversion_retractions(
     return materialize(retractions, f"{inputs.output_folder(spark, out_dir)}/retractions")
 
 
+def verified_conversion_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace ``conversions``, which bidding may learn from, and ``held_back``, with the reasons.
+
+    Both follow the ledger as the change feed leaves it, so a rerun withdraws a reversed order.
+    """
+    out_dir = inputs.output_folder(spark, out_dir)
+    ledger = current_ledger(inputs.ledger(spark, data_dir), inputs.valid_updates(spark, data_dir))
+    orders = stash(hits.verified_conversions(ledger, _hit_log(spark, data_dir)))
+    is_delivered = F.col("outcome") == hits.DELIVER
+    materialize(orders.where(is_delivered).drop("outcome"), f"{out_dir}/conversions")
+    materialize(orders.where(~is_delivered).select("order_id", "outcome"), f"{out_dir}/held_back")
+    return orders
+
+
 def _hit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tag_hits")

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import rules
-from ledgerlens.operators import detectors
+from ledgerlens.operators import cases, detectors
+from ledgerlens.operators.order_feed import valid_updates
+from ledgerlens.operators.staging import stage_purchases
 from ledgerlens.plans import inputs
 from ledgerlens.sources.scratch import stash
+from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_table
 
 _PURCHASE = ("transaction_id", "event_timestamp_utc", "ga4_revenue")
@@ -95,3 +98,11 @@ def sample_discrepancies(
 def _with_referrers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     sides = inputs.both_sides(spark, data_dir, extra_params=detectors.REFERRER_PARAM)
     return *sides, read_table(spark, data_dir, "paid_referrers")
+
+
+def discrepancy_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace ``cases``: when each discrepancy showed, how long it stood and what closed it."""
+    intraday = stage_purchases(read_table(spark, data_dir, "intraday_events"))
+    updates = valid_updates(read_table(spark, data_dir, "order_updates"), carry=["received_at"])
+    found = cases.discrepancy_cases(inputs.purchases(spark, data_dir).union(intraday), updates)
+    return materialize(found, f"{inputs.output_folder(spark, out_dir)}/cases")

@@ -9,6 +9,7 @@ from ledgerlens.operators import matching, timing
 from ledgerlens.operators.staging import purchase_events
 from ledgerlens.plans import inputs
 from ledgerlens.sources.scratch import stash
+from ledgerlens.sources.sinks import materialize
 from ledgerlens.sources.tables import read_table
 
 
@@ -17,6 +18,27 @@ def estimate_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.estimate_clock_offset(*inputs.both_sides(spark, data_dir, carry=["stream_id"]))
 
 
+def reconcile_corrected_clocks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    seconds: int = rules.MATCH_WINDOW_SECONDS,
+) -> DataFrame:
+    """Correct each stream's clock and reconcile within the window, so that time zones do no harm.
+
+    Replaces ``clock_offsets``, the record of what was applied, and ``reconciliation``.
+    """
+    out_dir = inputs.output_folder(spark, out_dir)
+    events, ledger = inputs.both_sides(spark, data_dir, carry=["stream_id"])
+    columns = ("transaction_id", "event_timestamp_utc", "ga4_revenue", "stream_id")
+    purchases = stash(events.select(*columns))
+    estimates = timing.clock_offsets(purchases, ledger, seconds)
+    offsets = materialize(estimates, f"{out_dir}/clock_offsets")
+    rows = timing.reconcile_corrected(purchases, ledger, offsets, seconds)
+    return materialize(rows, f"{out_dir}/reconciliation")
+
+
 def match_window_sweep(
     spark: SparkSession, data_dir: str, *, windows: Sequence[int] = timing.SWEEP_WINDOWS
 ) -> DataFrame:

@@ -1,12 +1,4 @@
 SELECT event_timestamp, event_name, user_pseudo_id,
        tags[1] AS url_source, tags[2] AS url_medium, tags[3] AS url_campaign
-FROM (SELECT *,
-             split_part(page_location, '#', 1) AS address,
-             string_split(if(contains(address, '?'), address[strpos(address, '?') + 1:], ''), '&') AS pieces,
-             [[piece[len(name) + 1:] FOR piece IN pieces IF starts_with(piece, name) AND piece <> name][1]
-              FOR name IN ['utm_source=', 'utm_medium=', 'utm_campaign=']] AS written,
-             [if(regexp_full_match(tag, '([^%]|%[0-9A-Fa-f]{2})*'), url_decode(replace(tag, '+', ' ')), tag)
-              FOR tag IN written] AS tags
-      FROM flat_events
-      WHERE NOT tagged)
-WHERE tags[1] <> '(not set)'
+FROM addressed_events
+WHERE repaired

@@ -1,11 +1,17 @@
 """Filters and column choices reach the scan, and counting reports shuffle as little as they can."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from ledgerlens.plans import detection, inputs, reports
-from tests.plans import plan_of
+from ledgerlens.operators import balances, faults
+from ledgerlens.operators.staging import stage_purchases
+from ledgerlens.plans import attribution, control, detection, events, inputs, reports
+from tests.plans import plan_of, recording_writes, shuffled_rows
+from tests.rows import add_files, event, frame, order, purchase
+
+DAY = 86_400
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +52,37 @@ def test_reports_per_id_need_no_join(spark, shop, job, shuffles):
 def test_sampling_keeps_only_the_leaders_on_the_map_side(spark, shop):
     plan = plan_of(detection.sample_discrepancies(spark, shop))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "job, sorts",
+    [(control.impute_revenue, 0), (control.mark_reversals, 0), (control.inject_faults, 2)],
+)
+def test_control_jobs_sort_no_more_than_they_must(spark, shop, job, sorts):
+    with patch.object(faults, "number_rows", wraps=faults.number_rows) as sort:
+        job(spark, shop)
+    assert sort.call_count == sorts
+
+
+def test_staging_writes_the_purchases_once(spark, shop):
+    with recording_writes() as written:
+        staged = events.stage_purchases(spark, shop).count()
+    [steps] = written.values()
+    assert len(steps) == 2 and steps[0].count() == staged > 10 * steps[1].count()
+
+
+def test_only_the_touches_of_visitors_with_an_untagged_purchase_are_kept(spark, tmp_path):
+    touches = [event(visitor=f"v{number}", params={"utm_source": "ads"}) for number in range(500)]
+    folder = add_files(tmp_path, web_events=[*touches, purchase("A", seconds=1, visitor="v7")])
+    with recording_writes() as written:
+        assert attribution.recover_last_touch(spark, folder).first().touch_source == "ads"
+    [steps] = written.values()
+    assert [(len(step.collect()), shuffled_rows(step) < 5) for step in steps] == [(1, True)] * 2
+
+
+def test_the_days_of_a_placeholder_id_do_not_multiply_in_the_rollup(spark):
+    moments = [day * DAY for day in range(200)]
+    tracked = frame(spark, "web_events", [purchase("", 1, moment) for moment in moments])
+    ledger = frame(spark, "ledger_orders", [order("", seconds=moment) for moment in moments])
+    rollup = balances.dashboard_rollup(stage_purchases(tracked), ledger)
+    assert max(row.row_count for row in rollup.collect()) == 200 * 200 > 10 * shuffled_rows(rollup)
