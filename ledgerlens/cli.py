@@ -6,20 +6,19 @@ import logging
 import typing
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 
-from ledgerlens.plans.catalog import jobs
+from ledgerlens.plans.catalog import AREAS, jobs
 from ledgerlens.session import build_session
 from ledgerlens.sources.scratch import stash_scope
 from ledgerlens.sources.sinks import materialize
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
-    parser = argparse.ArgumentParser(
-        prog="ledgerlens", description="Check tracked purchases against the order ledger."
-    )
+def build_parser(areas: Sequence[ModuleType] = AREAS) -> argparse.ArgumentParser:
+    """One subcommand per job of the given modules."""
+    parser = argparse.ArgumentParser(prog="ledgerlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -31,16 +30,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
     """Run one job, and print or store its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(areas).parse_args(argv))
     name, master, save, show = (arguments.pop(key) for key in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
 
     spark = build_session(master)
     with stash_scope(spark):
-        result = jobs()[name](spark, **arguments)
+        result = jobs(areas)[name](spark, **arguments)
         if save:
             result = materialize(result, f"{save}/{name}")
         if show:

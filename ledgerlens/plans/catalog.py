@@ -1,7 +1,8 @@
 """Find the jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,11 +37,11 @@ AREAS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules."""
     return {
         name: member
-        for area in AREAS
+        for area in areas
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
     }
