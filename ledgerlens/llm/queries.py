@@ -132,14 +132,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def domain_mix(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def domain_mix(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, label: str = DOMAIN_LABEL
+) -> DataFrame:
     """Give each document the rate and number of copies that bring the domains to their targets.
 
-    ``domain`` is its likeliest domain and ``membership`` the probability of that. The last two
-    columns are the tokens that the mix should give that domain, and those it is expected to give.
+    The domains are the values of the column ``label``. ``domain`` is a document's likeliest one and
+    ``membership`` the probability of that. The last two columns are the tokens that the mix should
+    give that domain, and those it is expected to give.
     """
-    docs = _read(spark, data_dir, "documents", "doc_id", "text", "source", DOMAIN_LABEL)
-    model = fit_domain_model(docs, DOMAIN_LABEL)
+    docs = _read(spark, data_dir, "documents", "*")
+    model = fit_domain_model(docs, label)
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     plan, rates = plan_mix(docs, model, tokenizer, keep=["doc_id", "source"])
     likeliest = F.array_position("posterior", F.array_max("posterior")) - 1
