@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerlens.llm.repeats import remove_repeats
 from ledgerlens.llm.simhash import drop_near_duplicates
 from ledgerlens.llm.training import is_held_out
 from ledgerlens.llm.vocabulary import tokenizer_file
+from ledgerlens.session import build_session
 from ledgerlens.sources.scratch import discard, stash, stash_scope
 from ledgerlens.sources.tables import table_path
 
@@ -74,3 +77,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         if before is not source:
             discard(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the encoded documents, as Parquet")
+    arguments, spark = parser.parse_args(), build_session()
+    with stash_scope(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
