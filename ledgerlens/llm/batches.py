@@ -1,5 +1,6 @@
 """Run numpy code over a column in slices of bounded size, beside the columns a table has."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.llm.ragged import run_starts
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 Fields = Mapping[str, object]
@@ -53,6 +54,9 @@ def annotate(
         for values in worker(parts):
             columns = [_as_type(values[field.name], field.type) for field in arrow_fields]
             yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        # The Python process lives on, and may sit idle beside the one that runs the next task.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     # The optimizer would repeat a deterministic function in every filter on its result.
     function = F.arrow_udf(compute, schema).asNondeterministic()

@@ -13,6 +13,7 @@ Token ids are replaced by their frequency rank, so that the commonest take one b
     corpus. It is written last. A file that it does not list is left from a lost task.
 """
 
+import os
 import struct
 import uuid
 import zlib
@@ -118,6 +119,8 @@ def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFra
     id_type = np.min_scalar_type(len(sizes) - 1)
 
     def encode_slices(texts: Iterator[pa.Array]) -> Iterator[Fields]:
+        # A task has one core, and each thread of the library would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_buffer(config)
         tokenizer.no_truncation()
         tokenizer.no_padding()
