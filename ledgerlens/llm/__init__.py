@@ -1,8 +1,8 @@
 """Prepare a text corpus for training language models: filter, deduplicate, mix and tokenize it.
 
-The operators take a DataFrame of documents and keep its columns. A column that has the name of one
-of their results is replaced. ``queries`` applies them to a folder of tables. Nothing else in the
-library imports this subpackage.
+The operators take a DataFrame of documents and add columns to it or, where they shuffle, return its
+rows as a struct ``row`` beside their results. ``queries`` applies them to a folder of tables.
+Nothing else in the library imports this subpackage.
 """
 
 import sys

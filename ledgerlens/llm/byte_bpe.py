@@ -23,6 +23,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", packed: bool =
     ``ids`` is an array of integers or, if ``packed``, a binary value of little-endian 32-bit ids,
     which is cheaper to move. There are no special tokens. A null or empty text has no ids. Rows are
     independent, so repeated rows get equal ids.
+    A long text is never cut, no rows give no rows, and a column named like a result is replaced.
     """
     merges = read_rank_file(ranks_path)
 
@@ -41,7 +42,7 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of a column of ids in either form that :func:`encode` gives.
 
     Null in place of the ids gives the empty text. A null or unknown id, and bytes that form no
-    character, become U+FFFD.
+    character, become U+FFFD. No rows give no rows, and a column ``decoded`` is replaced.
     """
     merges = read_rank_file(ranks_path)
 

@@ -123,6 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     had nothing to learn from. The score ranks predictions; it is not a calibrated probability.
+    Repeated rows get equal results, and a tie goes to the first name in alphabetical order.
+    A long text is never cut, no rows give no rows, and a column named like a result is replaced.
     """
 
     def predict(slices: Iterator[pa.Array]) -> Iterator[Fields]:

@@ -137,6 +137,7 @@ def plan_mix(
     ``row`` is a struct of the columns in ``keep``. ``copies`` is the rate rounded up or down by a
     draw from the id, the text and the seed, so it is the same in every run and for repeated rows.
     A null or empty text has no tokens and does not affect the fit.
+    A long text is never cut, no rows give no rows, and the columns of ``row`` may have any name.
     """
     draw = F.pmod(F.xxhash64(doc_id, text, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
     rows = docs.select(F.struct(*keep).alias("row"), draw.alias("draw"), F.col(text).alias("text"))

@@ -30,7 +30,8 @@ def nearest_neighbours(
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
     id. The row with the query's own id and vector is left out. Rows that are equal in both count as
-    one, and those that are not usable take no part. A wider beam finds more and costs more.
+    one, and those that are not usable take no part. With fewer than ``k`` candidates a query gets
+    them all, and without any, no row. Other columns are ignored. A wider beam finds more.
     """
     asked = stash(usable_rows(queries, vec_id, embedding).dropDuplicates(["id", "node"]))
     asked = asked.withColumnsRenamed({"id": "query_id", "node": "query", "vector": "wanted"})

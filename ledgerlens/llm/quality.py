@@ -87,6 +87,7 @@ def judge_quality(
     ``base_failed`` marks a text of under ``MIN_WORDS`` words or with over ``MAX_REPEAT_PERCENT`` of
     them in repeated phrases. Any other is ``kept`` if it reaches ``min_score``. A null text has no
     words, so its counts are 0 and it fails. Repeated rows get equal results.
+    A long text is never cut, no rows give no rows, and a column named like a result is replaced.
     """
 
     def judge(parts: Iterator[pa.Array]) -> Iterator[Fields]:

@@ -39,6 +39,7 @@ def near_duplicate_groups(
     in at most ``max_distance`` bits, and ``component_id`` is the smallest id that links lead to.
     Exactly one row with that id ``is_first``, even among repeated rows. Texts without a word, null
     ones included, have the fingerprint 0 and so form one group. A null id counts as the largest.
+    A long text is never cut, no rows give no rows, and the columns of ``row`` may have any name.
     """
     texts = docs.select(
         F.struct(*keep).alias("row"), F.col(doc_id).alias("id"), whole_bytes(text).alias("text")

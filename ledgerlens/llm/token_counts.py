@@ -22,6 +22,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
 
     No begin or end token is added. A special token's string inside a text counts as one token.
     A null text counts as empty. Rows are independent, so repeated rows get equal counts.
+    A long text is never cut, no rows give no rows, and a column named like a result is replaced.
     """
     merges = read_tokenizer_json(tokenizer_path)
     merger, specials = ArrayMerger(merges), merges.specials

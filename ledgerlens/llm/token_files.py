@@ -45,6 +45,7 @@ BLOCK_HEADER = "<4sIII"
 BLOCK_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
 _RANKS = "rank int, token_id int, count long"
+_BLOCKS = "position long, file string, offset long, size long, n_tokens long"
 _INDEX = "file string, offset long, size long, start long"
 _PIECES_PER_CALL = 256
 _BLOCKS_PER_TASK = 32
@@ -63,8 +64,9 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` and write the corpus in order of ``doc_id``.
 
     A null text is empty and so holds the end id alone. Null ids come first. Rows with equal ids are
-    all written, in the order of a hash of their text. No rows give an empty corpus. The folder must
-    be new, and on a file system that both Spark and pyarrow can reach from every executor.
+    all written, in the order of a hash of their text. A long text is never cut, other columns are
+    ignored, and no rows give an empty corpus. The folder must be new, and on a file system that
+    both Spark and pyarrow can reach from every executor.
     """
     spark = docs.sparkSession
     if exists(spark, folder):
@@ -77,10 +79,9 @@ def write_token_files(
     spark.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(f"{folder}/ranks")
     shards = f"{qualified(spark, folder)}/shards"
     write = partial(_write_shards, shards, ranks["token_id"].to_numpy(), id_type)
-    blocks = stash(
-        tokens.mapInArrow(write, "position long, file string, offset long, size long, n_tokens long")
-    )
-    running = Timeline([], F.col("position"), _ROWS_PER_PARTITION).sums(blocks, end=F.col("n_tokens"))
+    blocks = stash(tokens.mapInArrow(write, _BLOCKS))
+    in_order = Timeline([], F.col("position"), _ROWS_PER_PARTITION)
+    running = in_order.sums(blocks, end=F.col("n_tokens"))
     start = (F.col("end") - F.col("n_tokens")).alias("start")
     running.select("file", "offset", "size", start).write.parquet(f"{folder}/index")
     discard(tokens, blocks)
@@ -110,8 +111,9 @@ def _in_order(docs: DataFrame) -> DataFrame:
 
 
 def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
-    """Add ``ids`` as a binary value in the narrowest type that holds them, which is returned too."""
-    config, specials = Path(tokenizer_path).read_bytes(), read_tokenizer_json(tokenizer_path).specials
+    """Add ``ids`` as a binary value in the narrowest type that holds them; returns that too."""
+    config = Path(tokenizer_path).read_bytes()
+    specials = read_tokenizer_json(tokenizer_path).specials
     vocabulary = Tokenizer.from_buffer(config).get_vocab()
     sizes = np.zeros(max(end_id, *vocabulary.values()) + 1, np.int32)
     for token, token_id in vocabulary.items():

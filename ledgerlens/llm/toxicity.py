@@ -104,6 +104,7 @@ def score_toxicity(
     Those are the sentences that reach ``threshold`` on their own, in order, each with its ``start``
     and ``end`` in bytes, its ``score`` and its text. A null or empty text scores 0. Rows are
     independent, so repeated rows get equal results.
+    A long text is never cut, no rows give no rows, and a column named like a result is replaced.
     """
 
     def score(parts: Iterator[pa.Array]) -> Iterator[Fields]:
