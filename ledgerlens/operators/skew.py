@@ -10,6 +10,7 @@ Counting reads an input a second time, so pass stored or otherwise cheap inputs.
 
 import math
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.amounts import total
 from ledgerlens.functions.times import floor_div
 
 SLICE_ROWS_SETTING = "spark.ledgerlens.sliceRows"
@@ -24,6 +26,7 @@ DEFAULT_SLICE_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 20_000
 MAX_BROADCAST_SLICES = 5
+MAX_BROADCAST_BYTES = 32 << 20
 BLOOM_WORDS = 1 << 21
 
 _CELLS_PER_TASK = 50
@@ -80,16 +83,17 @@ def lookup(
     how: str = "left",
     fact_count: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``facts``, which holds at most one row per key and is read once.
+    """Join ``rows`` to ``facts``, which holds at most one row per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows of a hot key are dealt
     into slices and its fact is copied to each; without a hot key this is a plain join. A caller
-    that has counted the facts may pass ``fact_count``; if they fit a few slices they are broadcast,
-    so pass it only for facts of small, fixed width.
+    that has counted the facts may pass ``fact_count``; if they fit a few slices and
+    ``MAX_BROADCAST_BYTES``, they are broadcast instead.
     """
     keys = list(keys)
     per_slice = slice_rows(rows.sparkSession)
-    if fact_count is not None and fact_count <= MAX_BROADCAST_SLICES * per_slice:
+    few = fact_count is not None and fact_count <= MAX_BROADCAST_SLICES * per_slice
+    if few and _variable_bytes(facts) <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(facts), keys, how)
     elif (hot := _hot_keys(rows.select(*keys), per_slice)) is None:
         joined = rows.join(facts, keys, how)
@@ -101,6 +105,14 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def _variable_bytes(rows: DataFrame) -> int:
+    """The size of the columns whose width their type does not fix."""
+    varying = [name for name, kind in rows.dtypes if re.search("string|binary|array|map", kind)]
+    if not varying:
+        return 0
+    return rows.agg(total(F.octet_length(F.struct(*varying).cast("string")))).first()[0]
+
+
 def _hot_keys(keys: DataFrame, per_slice: int) -> DataFrame | None:
     """The keys, null ones included, that need several ``_slices``, if there are any."""
     split = keys.groupBy(*keys.columns).agg(_slices(F.count("*"), per_slice).alias("_slices"))

@@ -51,6 +51,14 @@ def test_lookup_without_a_hot_key_is_one_plain_join(crowded_spark):
     assert plan.count("Join") == 1 and "_salt" not in plan
 
 
+@pytest.mark.parametrize("width, broadcast", [(10, True), (10_000, False)])
+def test_few_facts_are_broadcast_only_if_small(crowded_spark, monkeypatch, width, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    facts = crowded_spark.range(3).withColumn("path", F.lit("/" * width))
+    joined = skew.lookup(crowded_spark.range(50), facts, ["id"], fact_count=3)
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
 def test_the_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(skew, "BLOOM_WORDS", 256)
     passed = skew.possibly_matching(spark.range(50_000), spark.range(1000), ["id"])
