@@ -9,9 +9,13 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
 from ledgerlens.llm.ragged import Ragged, ranges
 
+_DIGEST_BYTES = 16
+_PIECES_AT_ONCE = 128
 _WINDOWS_AT_ONCE = 1 << 15
 _MIX_FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -48,12 +52,34 @@ def cut_pieces(strings: Ragged, width: int, stride: int) -> Pieces:
     return Pieces(owners, places, ends - starts, anchors[starts], periodic)
 
 
+def abridge(pieces: Ragged, chosen: np.ndarray, width: int, stride: int) -> Ragged:
+    """Write the anchor's run of each chosen piece as one short phrase, its 128-bit digest.
+
+    In a piece that is not periodic, the last such run of the first window is the last of every
+    window. So if all pieces of an anchor are abridged, their windows shrink alike and are equal
+    exactly where they were before.
+    """
+    texts, run = pieces.to_binary().to_pylist(), width - stride + 1
+    indices = np.flatnonzero(chosen & (run > _DIGEST_BYTES))
+    for some in np.array_split(indices, len(indices) // _PIECES_AT_ONCE + 1):
+        first_windows = pieces.values[pieces.offsets[some] + np.arange(width)[:, None]]
+        starts = stride - 1 - _hashes(first_windows, run)[::-1].argmin(axis=0)
+        for index, start in zip(some.tolist(), starts.tolist(), strict=True):
+            text, end = texts[index], start + run
+            texts[index] = text[:start] + xxhash.xxh3_128_digest(text[start:end]) + text[end:]
+    return Ragged.from_binary(pa.array(texts, pa.large_binary()))
+
+
+def _hashes(data: np.ndarray, run: int) -> np.ndarray:
+    return _over_runs(data.astype(np.uint64) + 1, run, _mix)
+
+
 def _anchors(data: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window at each byte: its anchor, and whether that is the hash of its last run."""
     anchors, recurs = np.zeros(len(data), np.uint64), np.zeros(len(data), bool)
     for start in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
         part = data[start : start + _WINDOWS_AT_ONCE + width - 1]
-        hashes = _over_runs(part.astype(np.uint64) + 1, width - stride + 1, _mix)
+        hashes = _hashes(part, width - stride + 1)
         least = _over_runs(hashes, stride, np.minimum)
         anchors[start : start + len(least)] = least
         recurs[start : start + len(least)] = least == hashes[stride - 1 :]

@@ -4,7 +4,8 @@ A window of ``min_bytes`` bytes is repeated if its suffix shares that many bytes
 sorted order. One index over the corpus could not be spread over a cluster, so the texts are cut
 into pieces by :mod:`ledgerlens.llm.anchors`. Equal windows lie in pieces of equal anchor, and so
 each task indexes the pieces of some anchors with :mod:`ledgerlens.llm.bwt`. Before any text moves,
-pieces whose anchor is unique are set aside and identical pieces are counted as one.
+pieces whose anchor is unique are set aside and identical pieces are counted as one. The run that
+all pieces of an anchor have in common enters the index as one short phrase.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.anchors import cut_pieces
+from ledgerlens.llm.anchors import abridge, cut_pieces
 from ledgerlens.llm.batches import SLICE_ROWS, Fields, annotate, slices, whole_bytes, whole_groups
 from ledgerlens.llm.bwt import build_index
 from ledgerlens.llm.ragged import Ragged, run_starts
@@ -32,7 +33,8 @@ PIECES_PER_ANCHOR = 1024
 _PIECES = (
     "key binary, start int, end int, copies long, anchor long, digest binary, periodic boolean"
 )
-_CANDIDATES = "key binary, start int, copies long, anchor long, crowded boolean, data binary"
+_CANDIDATES = """key binary, start int, copies long, anchor long, crowded boolean, periodic boolean,
+    data binary"""
 _SPANS = "key binary, start int, end int"
 _STRIDE_DIVISOR = 16
 _PIECES_PER_TASK = 4096
@@ -54,6 +56,7 @@ def find_repeats(
     goes, so repeated rows of that length lose all their text. ``spans`` are the longest removed
     runs as ``start`` and ``end`` in bytes, and ``kept`` the bytes before, between and after them.
     A null text is empty, and a text shorter than ``min_bytes`` stays whole.
+    A long text is searched whole, no rows give no rows, and ``row`` may hold columns of any name.
 
     The index files lie under ``work_dir``, by default the shared folder, for the length of a task.
     Pyarrow must be able to reach it. They are rewritten in every round, so it should be fast.
@@ -115,6 +118,7 @@ class _Search:
             uses.groupBy("anchor", "digest").agg(
                 F.sum("copies").alias("copies"),
                 F.min(F.struct("key", "start", "end")).alias("place"),
+                F.bool_or("periodic").alias("periodic"),
             ),
             copied=F.col("copies") > 1,
         )
@@ -126,7 +130,7 @@ class _Search:
         # Indexing costs far more per byte than Spark assumes when it sizes tasks.
         tasks = min(counts["rows"] // _PIECES_PER_TASK + 1, _MAX_TASKS)
         collections = candidates.where(~F.col("crowded")).repartition(tasks, "anchor")
-        match = partial(_match, self.width, self.work_dir)
+        match = partial(_match, self.width, self.stride, self.work_dir)
         matched = collections.sortWithinPartitions("anchor").mapInArrow(match, _SPANS)
         found = matched.union(whole.select("key", "start", "end"))
         if counts["crowded"]:
@@ -138,8 +142,7 @@ class _Search:
         is_shared = (F.sum("copies") > 1) | F.bool_or("periodic")
         anchors = pieces.groupBy("anchor").agg(is_shared.alias("is_shared"))
         shared, count = stash_counted(anchors.where("is_shared").select("anchor"))
-        chosen = lookup(pieces.drop("periodic"), shared, ["anchor"], "left_semi", count["rows"])
-        uses = stash(chosen)
+        uses = stash(lookup(pieces, shared, ["anchor"], "left_semi", count["rows"]))
         discard(pieces, shared)
         return uses
 
@@ -147,11 +150,13 @@ class _Search:
         """The bytes of all distinct pieces of the anchors that have a piece which occurs once."""
         crowded = (F.count("*") > self.pieces_per_anchor) & F.lit(self.stride > 1)
         anchors = distinct.groupBy("anchor").agg(
-            crowded.alias("crowded"), F.min("copies").alias("fewest")
+            crowded.alias("crowded"),
+            F.bool_or("periodic").alias("periodic"),
+            F.min("copies").alias("fewest"),
         )
         undecided, count = stash_counted(anchors.where(F.col("fewest") == 1).drop("fewest"))
-        wanted = lookup(distinct, undecided, ["anchor"], "inner", count["rows"])
-        request = F.struct("place.start", "place.end", "copies", "anchor", "crowded")
+        wanted = lookup(distinct.drop("periodic"), undecided, ["anchor"], "inner", count["rows"])
+        request = F.struct("place.start", "place.end", "copies", "anchor", "crowded", "periodic")
         by_text = wanted.groupBy("place.key").agg(F.collect_list(request).alias("requests"))
         texts = strings.select("key", "data").dropDuplicates(["key"])
         return texts.join(by_text, "key").mapInArrow(_fetch, _CANDIDATES)
@@ -196,13 +201,15 @@ def _cut(width: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _match(
-    width: int, work_dir: str, batches: Iterator[pa.RecordBatch]
+    width: int, stride: int, work_dir: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Index each batch of whole anchors, and list the runs of windows that have a match."""
     for batch in whole_groups(batches, "anchor"):
-        pieces = Ragged.from_binary(batch["data"])
+        full = Ragged.from_binary(batch["data"])
+        pieces = abridge(full, ~batch["periodic"].to_numpy(zero_copy_only=False), width, stride)
+        widths = (width - full.lengths + pieces.lengths).astype(np.int32)
         matches = build_index(pieces, work_dir).longest_matches(pieces)
-        windows = np.flatnonzero(matches.astype(np.int32) >= width)
+        windows = np.flatnonzero(matches >= np.repeat(widths, pieces.lengths))
         owners = pieces.offsets.searchsorted(windows, "right") - 1
         runs = run_starts(windows - np.arange(len(windows)), owners)
         origins = batch["start"].to_numpy() - pieces.offsets[:-1]
@@ -233,13 +240,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         requests = requests.append_column("owner", wanted.value_parent_indices())
         for part in pa.table(requests).to_batches(SLICE_ROWS):
             places = (part[name].to_numpy() for name in ("owner", "start", "end"))
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(part["owner"]),
-                    **{name: part[name] for name in ("start", "copies", "anchor", "crowded")},
-                    "data": pa.array(_excerpts(strings, *places), pa.binary()),
-                }
-            )
+            answers = part.drop_columns(["end", "owner"])
+            answers = answers.add_column(0, "key", batch["key"].take(part["owner"]))
+            yield answers.append_column("data", pa.array(_excerpts(strings, *places), pa.binary()))
 
 
 def _cut_out(parts: Iterator[pa.Array]) -> Iterator[Fields]:

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.anchors import cut_pieces
+from ledgerlens.llm.anchors import abridge, cut_pieces
 from ledgerlens.llm.bitslices import close_pairs
 from ledgerlens.llm.bwt import build_index
 from ledgerlens.llm.ragged import Ragged
@@ -150,6 +150,25 @@ def test_equal_windows_get_equal_anchors(strings, width, stride):
     assert places == [(i, at) for i, s in enumerate(strings) for at in range(len(s) - width + 1)]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_abridged_windows_are_equal_exactly_where_the_whole_ones_are(seed):
+    draw, width, stride = random.Random(seed), 30, 10
+    motifs = [bytes(draw.choices(b"ab", k=size)) for size in (1, 3, 7, 25)]
+    text = b"".join(draw.choice(motifs) * draw.randint(1, 9) for _ in range(150))
+    pieces = cut_pieces(Ragged.from_lists([text], "u1"), width, stride)
+    _, starts, counts, anchors, periodic = pieces
+    full = [text[start : start + count + width - 1] for start, count in zip(starts, counts)]
+    chosen = ~np.isin(anchors, anchors[periodic])
+    short = map(bytes, abridge(Ragged.from_lists(full, "u1"), chosen, width, stride))
+    pairs = {
+        (whole[at : at + width], abridged[at : at + len(abridged) - count + 1])
+        for whole, abridged, count in zip(full, short, counts, strict=True)
+        for at in range(count)
+    }
+    assert len(pairs) == len({whole for whole, _ in pairs}) == len({part for _, part in pairs})
+    assert any(len(part) < width for _, part in pairs)
+
+
 @pytest.mark.parametrize("pieces_per_anchor", [1024, 3])
 def test_repeats_of_odd_rows_and_a_hot_passage(crowded_spark, pieces_per_anchor):
     width, passage, own = 100, prose(30, seed=1), prose(40, seed=2)
