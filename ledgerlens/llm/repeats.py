@@ -25,7 +25,7 @@ from ledgerlens.llm.bwt import build_index
 from ledgerlens.llm.ragged import Ragged, run_starts
 from ledgerlens.operators.skew import lookup
 from ledgerlens.sources.folders import qualified
-from ledgerlens.sources.scratch import discard, shared_folder, stash, stash_counted
+from ledgerlens.sources.scratch import discard, shared_folder, stash, stash_counted, stash_scope
 
 MIN_BYTES = 400
 PIECES_PER_ANCHOR = 1024
@@ -55,8 +55,8 @@ def find_repeats(
     ``min_bytes`` that also starts anywhere else, in the same text or another. Every occurrence
     goes, so repeated rows of that length lose all their text. ``spans`` are the longest removed
     runs as ``start`` and ``end`` in bytes, and ``kept`` the bytes before, between and after them.
-    A null text is empty, and a text shorter than ``min_bytes`` stays whole.
-    A long text is searched whole, no rows give no rows, and ``row`` may hold columns of any name.
+    A null text is empty, and a text shorter than ``min_bytes`` stays whole. A long text is searched
+    whole, no rows give no rows, and the columns of ``row`` may have any name.
 
     The index files lie under ``work_dir``, by default the shared folder, for the length of a task.
     Pyarrow must be able to reach it. They are rewritten in every round, so it should be fast.
@@ -69,9 +69,10 @@ def find_repeats(
     folder = qualified(spark, work_dir or shared_folder(spark))
     search = _Search(min_bytes, max(min_bytes // 3, 1), pieces_per_anchor, folder)
 
-    found = search.spans(texts.select("key", "data", F.lit(1).cast("long").alias("copies")))
-    covers = F.array_sort(F.collect_list(F.array("start", "end"))).alias("covers")
-    by_text = stash(found.distinct().groupBy("key").agg(covers))
+    with stash_scope(spark) as spare:
+        found = search.spans(texts.select("key", "data", F.lit(1).cast("long").alias("copies")))
+        covers = F.array_sort(F.collect_list(F.array("start", "end"))).alias("covers")
+        by_text = spare(stash(found.distinct().groupBy("key").agg(covers)))
     joined = lookup(texts, by_text, ["key"])
     fields = "spans array<struct<start: long, end: long>>, kept array<binary>"
     cut = annotate(joined, F.struct("data", F.flatten("covers").alias("covers")), fields, _cut_out)
