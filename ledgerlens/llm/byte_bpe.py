@@ -17,24 +17,34 @@ from ledgerlens.llm.vocabulary import Merges, read_rank_file
 DECODE_CHUNK_IDS = 1 << 16
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    ranks_path: str,
+    text: str = "text",
+    packed: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
     """Add ``n_tokens`` and the token ``ids`` of each whole text, as ``tiktoken`` gives them.
 
     ``ids`` is an array of integers or, if ``packed``, a binary value of little-endian 32-bit ids,
     which is cheaper to move. There are no special tokens. A null or empty text has no ids. Rows are
     independent, so repeated rows get equal ids.
     A long text is never cut, no rows give no rows, and a column named like a result is replaced.
+
+    ``round_trip`` also adds ``decoded`` as :func:`decode` would, without a second Python process.
     """
     merges = read_rank_file(ranks_path)
 
     def encode_slices(slices: Iterator[pa.Array]) -> Iterator[Fields]:
-        transducer = Transducer(merges)
+        transducer, decoder = Transducer(merges), StreamDecoder(merges)
         encoder = PieceMemo(PreTokenizer(), lambda pieces: transducer.encode(pieces.to_pylist()))
         for ids in map(encoder.encode, slices):
             column = ids.to_binary() if packed else ids.to_list_array()
-            yield {"n_tokens": ids.lengths, "ids": column}
+            decoded = list(map(decoder.decode, ids)) if round_trip else None
+            yield {"n_tokens": ids.lengths, "ids": column, "decoded": decoded}
 
     fields = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    fields += ", decoded string" if round_trip else ""
     return annotate(docs, whole_text(text), fields, encode_slices)
 
 

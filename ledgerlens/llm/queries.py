@@ -56,8 +56,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, giving digests of its ids and of the decoded text."""
     ranks = tokenizer_file(TOKEN_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode(_texts(spark, data_dir), ranks, packed=True)
-    return byte_bpe.decode(encoded.drop("text"), ranks).select(
+    return byte_bpe.encode(_texts(spark, data_dir), ranks, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
