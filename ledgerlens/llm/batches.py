@@ -1,7 +1,10 @@
 """Run numpy code over a column in slices of bounded size, beside the columns a table has."""
 
 import gc
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import tee
+from operator import call
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +68,16 @@ def annotate(
     return rows.withColumn(result, function(source)).withColumns(added).drop(result)
 
 
+def side_by_side(*workers: Worker) -> Worker:
+    """One worker that gives the fields of several, so that they share one Python process."""
+
+    def work(parts: Iterator[pa.Array]) -> Iterator[Fields]:
+        running = map(call, workers, tee(parts, len(workers)))
+        return (ChainMap(*fields) for fields in zip(*running, strict=True))
+
+    return work
+
+
 def _as_type(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.batches import Fields, annotate, whole_text
+from ledgerlens.llm.batches import Fields, Worker, slices
 from ledgerlens.llm.ngrams import FEATURES, PROFILE_ROWS, Profiler
 from ledgerlens.llm.ragged import Ragged
 from ledgerlens.llm.training import SAMPLE_BYTES, sample_texts
@@ -57,20 +57,21 @@ def fit_domain_model(
     return DomainModel(domains, np.asfortranarray(weights))
 
 
-def domain_posteriors(docs: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
-    """Add ``posterior``: each whole text's probabilities, in the order of ``model.domains``.
+def domain_predictor(model: DomainModel) -> Worker:
+    """Gives ``posterior``: each whole text's probabilities, in the order of ``model.domains``.
 
-    A text that is null or has no letter belongs equally to all domains.
+    A text that has no letter belongs equally to all domains.
     """
 
-    def predict(slices: Iterator[pa.Array]) -> Iterator[Fields]:
+    def predict(parts: Iterator[pa.Array]) -> Iterator[Fields]:
         profiler = Profiler()
-        for texts in slices:
-            chances = model.posteriors(profiler.dense(texts))
+        for texts in parts:
+            profiles = map(profiler.dense, slices(texts, PROFILE_ROWS))
+            chances = np.vstack(list(map(model.posteriors, profiles)))
             rows = Ragged(chances.ravel(), np.arange(len(texts) + 1) * len(model.domains))
             yield {"posterior": rows.to_list_array()}
 
-    return annotate(docs, whole_text(text), "posterior array<double>", predict, PROFILE_ROWS)
+    return predict
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.domains import DomainModel, domain_posteriors
-from ledgerlens.llm.token_counts import count_tokens
+from ledgerlens.llm.batches import annotate, side_by_side, whole_text
+from ledgerlens.llm.domains import DomainModel, domain_predictor
+from ledgerlens.llm.token_counts import token_counter
 from ledgerlens.sources.scratch import stash
 
 # Keeps the error's weighting finite for a domain that has no tokens or cannot be told apart.
@@ -141,7 +142,8 @@ def plan_mix(
     """
     draw = F.pmod(F.xxhash64(doc_id, text, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
     rows = docs.select(F.struct(*keep).alias("row"), draw.alias("draw"), F.col(text).alias("text"))
-    measured = domain_posteriors(count_tokens(rows, tokenizer_path), model)
+    measure = side_by_side(token_counter(tokenizer_path), domain_predictor(model))
+    measured = annotate(rows, whole_text("text"), "n_tokens long, posterior array<double>", measure)
     stored = stash(measured.select("row", "draw", "n_tokens", "posterior"))
     rates = fit_rates(stored, model.domains, targets)
     rated = stored.withColumn("rate", rates.of("posterior"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.batches import Fields, annotate, whole_text
+from ledgerlens.llm.batches import Fields, Worker, annotate, whole_text
 from ledgerlens.llm.pretokens import PreTokenizer
 from ledgerlens.llm.ragged import Ragged, index_in_run
 from ledgerlens.llm.vocabulary import BYTES, Merges, read_tokenizer_json
@@ -24,6 +24,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     A null text counts as empty. Rows are independent, so repeated rows get equal counts.
     A long text is never cut, no rows give no rows, and a column named like a result is replaced.
     """
+    fields = "n_bytes long, n_tokens long"
+    return annotate(docs, whole_text(text), fields, token_counter(tokenizer_path))
+
+
+def token_counter(tokenizer_path: str) -> Worker:
+    """The task-side part of :func:`count_tokens`."""
     merges = read_tokenizer_json(tokenizer_path)
     merger, specials = ArrayMerger(merges), merges.specials
 
@@ -36,7 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
             tokens = usage.sums(symbols[usage.values])
             yield {"n_bytes": pc.binary_length(texts), "n_tokens": tokens}
 
-    return annotate(docs, whole_text(text), "n_bytes long, n_tokens long", count)
+    return count
 
 
 class ArrayMerger:
