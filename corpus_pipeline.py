@@ -48,8 +48,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by ``n_tokens`` and ``ids``, after checking that they decode to it."""
     texts = docs.select("doc_id", "lang", "source", "text")
-    ranks = tokenizer_file(TOKEN_RANKS)
-    coded = byte_bpe.decode(byte_bpe.encode(texts, ranks), ranks)
+    coded = byte_bpe.encode(texts, tokenizer_file(TOKEN_RANKS), round_trip=True)
     intact = F.col("decoded") == whole_text("text")
     ids = F.when(intact, F.col("ids")).otherwise(F.raise_error("token ids do not give their text"))
     return coded.select("doc_id", "lang", "source", "n_tokens", ids.alias("ids"))
