@@ -73,7 +73,8 @@ def find_repeats(
         found = search.spans(texts.select("key", "data", F.lit(1).cast("long").alias("copies")))
         covers = F.array_sort(F.collect_list(F.array("start", "end"))).alias("covers")
         by_text = spare(stash(found.distinct().groupBy("key").agg(covers)))
-    joined = lookup(texts, by_text, ["key"])
+    # The spans grow with the corpus, so they are joined the same way at every size.
+    joined = lookup(texts, by_text.hint("merge"), ["key"])
     fields = "spans array<struct<start: long, end: long>>, kept array<binary>"
     cut = annotate(joined, F.struct("data", F.flatten("covers").alias("covers")), fields, _cut_out)
     return cut.select("row", F.octet_length("data").cast("long").alias("n_bytes"), "spans", "kept")
