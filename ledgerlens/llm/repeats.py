@@ -6,6 +6,9 @@ into pieces by :mod:`ledgerlens.llm.anchors`. Equal windows lie in pieces of equ
 each task indexes the pieces of some anchors with :mod:`ledgerlens.llm.bwt`. Before any text moves,
 pieces whose anchor is unique are set aside and identical pieces are counted as one. The run that
 all pieces of an anchor have in common enters the index as one short phrase.
+
+Bloom filters of bounded size keep pieces and texts without a partner out of the exact joins. Both
+joins on the anchor are between stored tables, so adaptive execution splits a hot anchor.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +26,7 @@ from ledgerlens.llm.anchors import abridge, cut_pieces
 from ledgerlens.llm.batches import SLICE_ROWS, Fields, annotate, slices, whole_bytes, whole_groups
 from ledgerlens.llm.bwt import build_index
 from ledgerlens.llm.ragged import Ragged, run_starts
-from ledgerlens.operators.skew import lookup
+from ledgerlens.operators.skew import lookup, possibly_matching
 from ledgerlens.sources.folders import qualified
 from ledgerlens.sources.scratch import discard, shared_folder, stash, stash_counted, stash_scope
 
@@ -115,17 +118,13 @@ class _Search:
     def spans(self, strings: DataFrame) -> DataFrame:
         """Overlapping ``(key, start, end)`` that cover the repeats of ``(key, data, copies)``."""
         uses = self._pieces_with_shared_anchor(strings)
-        distinct, counts = stash_counted(
+        distinct = stash(
             uses.groupBy("anchor", "digest").agg(
                 F.sum("copies").alias("copies"),
                 F.min(F.struct("key", "start", "end")).alias("place"),
                 F.bool_or("periodic").alias("periodic"),
-            ),
-            copied=F.col("copies") > 1,
+            )
         )
-        copied = distinct.where(F.col("copies") > 1).select("digest")
-        whole = lookup(uses, copied, ["digest"], "left_semi", counts["copied"])
-
         candidates = self._candidates(strings, distinct)
         candidates, counts = stash_counted(candidates, crowded=F.col("crowded"))
         # Indexing costs far more per byte than Spark assumes when it sizes tasks.
@@ -133,7 +132,7 @@ class _Search:
         collections = candidates.where(~F.col("crowded")).repartition(tasks, "anchor")
         match = partial(_match, self.width, self.stride, self.work_dir)
         matched = collections.sortWithinPartitions("anchor").mapInArrow(match, _SPANS)
-        found = matched.union(whole.select("key", "start", "end"))
+        found = matched.union(_copied_pieces(uses, distinct))
         if counts["crowded"]:
             found = found.union(self._crowded_spans(candidates.where("crowded")))
         return found
@@ -142,8 +141,9 @@ class _Search:
         pieces = stash(strings.mapInArrow(partial(_cut, self.width, self.stride), _PIECES))
         is_shared = (F.sum("copies") > 1) | F.bool_or("periodic")
         anchors = pieces.groupBy("anchor").agg(is_shared.alias("is_shared"))
-        shared, count = stash_counted(anchors.where("is_shared").select("anchor"))
-        uses = stash(lookup(pieces, shared, ["anchor"], "left_semi", count["rows"]))
+        shared = stash(anchors.where("is_shared").select("anchor"))
+        likely = possibly_matching(pieces, shared, ["anchor"])
+        uses = stash(likely.join(shared, "anchor", "left_semi"))
         discard(pieces, shared)
         return uses
 
@@ -155,12 +155,14 @@ class _Search:
             F.bool_or("periodic").alias("periodic"),
             F.min("copies").alias("fewest"),
         )
-        undecided, count = stash_counted(anchors.where(F.col("fewest") == 1).drop("fewest"))
-        wanted = lookup(distinct.drop("periodic"), undecided, ["anchor"], "inner", count["rows"])
+        undecided = stash(anchors.where(F.col("fewest") == 1).drop("fewest"))
+        wanted = distinct.drop("periodic").join(undecided, "anchor")
         request = F.struct("place.start", "place.end", "copies", "anchor", "crowded", "periodic")
-        by_text = wanted.groupBy("place.key").agg(F.collect_list(request).alias("requests"))
-        texts = strings.select("key", "data").dropDuplicates(["key"])
-        return texts.join(by_text, "key").mapInArrow(_fetch, _CANDIDATES)
+        by_text = stash(wanted.groupBy("place.key").agg(F.collect_list(request).alias("requests")))
+        # Without a generator in between, the optimizer hashes the text anew for each filter bit.
+        keyed = strings.select(F.explode(F.array("key")).alias("key"), "data")
+        texts = possibly_matching(keyed, by_text, ["key"])
+        return texts.dropDuplicates(["key"]).join(by_text, "key").mapInArrow(_fetch, _CANDIDATES)
 
     def _crowded_spans(self, candidates: DataFrame) -> DataFrame:
         """Search the pieces of very common anchors as strings of their own, with longer anchors.
@@ -181,6 +183,17 @@ class _Search:
         return found.select(F.col("origin").alias("key"), *shifted)
 
 
+def _copied_pieces(uses: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The places of the pieces that occur more than once: all but those of the single ones.
+
+    Taking those away needs no join on the content, of which a common passage would be a hot key.
+    """
+    singles = distinct.where(F.col("copies") == 1).select("place.*", F.lit(False).alias("copied"))
+    places = singles.union(uses.select("key", "start", "end", F.lit(True)))
+    judged = places.groupBy("key", "start", "end").agg(F.bool_and("copied").alias("copied"))
+    return judged.where("copied").drop("copied")
+
+
 def _cut(width: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch.select(["data", "key", "copies"]).to_struct_array()):
