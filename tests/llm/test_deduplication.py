@@ -190,6 +190,16 @@ def test_repeats_of_odd_rows_and_a_hot_passage(crowded_spark, pieces_per_anchor)
     assert results == plain_repeats([(text or "").encode() for text in texts], width)
 
 
+def test_repeats_stay_exact_when_the_bloom_filters_are_full(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlens.operators.skew.BLOOM_WORDS", 1)
+    passage = prose(100, seed=1)
+    texts = [prose(120, 100 + i) + passage * (i % 2) for i in range(120)]
+    found = find_repeats(documents(spark, texts)).collect()
+    rows = sorted(found, key=lambda row: row.row.doc_id)
+    results = [(list(map(tuple, row.spans)), b"".join(row.kept)) for row in rows]
+    assert results == plain_repeats([text.encode() for text in texts], 400)
+
+
 def test_removing_repeats_leaves_whole_characters_and_other_rows(spark):
     passage = prose(100, seed=1)
     texts = [f"one {passage}é.", f"two\t{passage}è.", passage, None, "", "clean"]
