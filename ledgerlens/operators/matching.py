@@ -4,7 +4,7 @@ import math
 from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
@@ -12,7 +12,7 @@ from ledgerlens.functions.text import normalize_id
 from ledgerlens.functions.times import floor_div, window_reach
 from ledgerlens.operators import nearest_pairs
 from ledgerlens.operators.detectors import sensor_ghosts, suppressed_orders
-from ledgerlens.operators.skew import pair_rows, slice_rows
+from ledgerlens.operators.skew import lookup, pair_rows, slice_rows
 from ledgerlens.operators.totals import per_transaction
 from ledgerlens.sources.scratch import stash, stash_counted
 
@@ -62,7 +62,7 @@ def match_nearest(
     The result is that of taking the best free pair again and again, but no candidates are listed.
     Each amount's time line is cut into blocks that are settled in parallel. What the block edges
     leave in doubt goes to the next pass, whose blocks are shifted by half. While some block is
-    crowded, narrower ones are used, for as long as they thin it out.
+    crowded, narrower ones are used and cleared of their surplus, for as long as that thins it out.
     """
     reach = window_reach(seconds)
     tracked = events.select(
@@ -88,6 +88,8 @@ def match_nearest(
         waiting, width = outcome.where(~is_pair), _WINDOWS_PER_BLOCK * reach
         cuts = _cuts_needed(waiting, counts["open"], width) if last_cuts > 1 else 1
         last_cuts = cuts if cuts < last_cuts else 1
+        if last_cuts > 1:
+            waiting = _without_surplus(waiting, width // last_cuts, reach)
         settled = _settle_blocks(waiting, counts["open"], width // last_cuts, reach, shifted)
         outcome, counts = stash_counted(settled, open=~is_pair)
         pairs.append(outcome.where(is_pair))
@@ -111,6 +113,36 @@ def _cuts_needed(items: DataFrame, item_count: int, width: int) -> int:
     return min(math.ceil(blocks.agg(F.max("count")).first()[0] / per_slice), width)
 
 
+def _without_surplus(items: DataFrame, width: int, reach: int) -> DataFrame:
+    """Leave out items that are sure to stay unpaired, which changes no pair.
+
+    A block that holds one side alone is used up from its two ends. An item there is taken only
+    after all those between it and one end, whose partners are within its own reach too. So it stays
+    unpaired if it lies deeper in the block than it has possible partners.
+    """
+    placed = items.withColumn("span", floor_div(F.col("at"), reach))
+    keys = ["amount", "is_order", "span"]
+    nearby = F.explode(F.sequence(F.col("span") - 1, F.col("span") + 1))
+    partners = (
+        placed.groupBy(*keys)
+        .count()
+        .select("amount", (~F.col("is_order")).alias("is_order"), nearby.alias("span"), "count")
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("partners"))
+    )
+    block = Window.partitionBy("amount", "block")
+    ties = [F.asc_nulls_last(name) for name in nearest_pairs.TIE_BREAKERS]
+    places = [F.row_number().over(block.orderBy(way("at"), *ties)) for way in (F.asc, F.desc)]
+    has_both_sides = F.min("is_order").over(block) != F.max("is_order").over(block)
+    return (
+        lookup(placed, partners, keys, "inner")
+        .withColumn("block", floor_div(F.col("at"), width))
+        .withColumn("may_pair", has_both_sides | (F.least(*places) <= F.col("partners")))
+        .where("may_pair")
+        .select(*items.columns)
+    )
+
+
 def _settle_blocks(
     items: DataFrame, item_count: int, width: int, reach: int, shifted: bool
 ) -> DataFrame:

@@ -7,7 +7,8 @@ from itertools import groupby
 import pyarrow as pa
 
 ORDER_FIELDS = ("order_id", "order_at", "total_price")
-_SORT = ("amount", "at", "is_order", "order_id", "total_price", "transaction_id")
+TIE_BREAKERS = ("order_id", "total_price", "transaction_id")
+_SORT = ("amount", "at", "is_order", *TIE_BREAKERS)
 
 
 def settle_blocks(items: pa.Table, width: int, reach: int) -> pa.Table:

@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerlens import session
 from ledgerlens.operators import matching
 from ledgerlens.operators.matching import match_nearest
 from ledgerlens.operators.nearest_pairs import settle_blocks
+from ledgerlens.operators.skew import SLICE_ROWS_SETTING
 from ledgerlens.operators.staging import purchase_events
 from ledgerlens.plans.matching import match_leftovers_by_time
 from ledgerlens.sources.tables import read_table
@@ -21,6 +23,8 @@ from tests.rows import at, frame, tuples
 
 EVENTS = "transaction_id string, event_timestamp_utc timestamp, ga4_revenue bigint"
 ORDERS = "order_id string, created_at_utc timestamp, total_price decimal(18,2)"
+SIDES = """amount long, at long, is_order boolean, transaction_id string, order_id string,
+    total_price long"""
 
 
 def one_at_a_time(events, orders, reach=timedelta(seconds=301)) -> set[tuple]:
@@ -92,6 +96,43 @@ def test_a_burst_within_one_block_is_settled_in_narrow_blocks(crowded_spark):
     assert all(items < 40 for items, width, reach in passes if width > reach)
 
 
+@pytest.mark.parametrize("surplus", ["events", "orders"])
+def test_a_surplus_on_one_side_never_meets_in_one_block(spark, surplus):
+    burst = [(key, at(step / 4)) for step in range(300) for key in (None, "a", "b")]
+    few = [("x", at(second)) for second in (-200, -9, 30.1, 90, 91)]
+    events, orders = (burst, few) if surplus == "events" else (few, burst)
+    with (
+        session.settings(spark, {SLICE_ROWS_SETTING: "10"}),
+        patch.object(matching, "_settle_blocks", wraps=matching._settle_blocks) as settle,
+    ):
+        assert_matches(
+            spark,
+            [(key, time, 10) for key, time in events],
+            [(key or "c", time, Decimal(10)) for key, time in orders],
+        )
+    passes = [call.args[1:4] for call in settle.call_args_list]
+    assert all(items < 100 for items, width, reach in passes if width > reach)
+
+
+def test_leaving_out_the_surplus_keeps_every_item_that_has_a_pair(spark):
+    chance, reach = random.Random(5), 7
+
+    def side(amount: int, most: int) -> set[tuple]:
+        count = chance.randint(0, most)
+        return {(chance.choice("abc"), chance.randint(-20, 20), amount) for _ in range(count)}
+
+    rows, paired = [], set()
+    for amount in range(150):
+        events, orders = (side(amount, most) for most in chance.sample([8, 60], 2))
+        rows += [(amount, time, False, key, None, None) for key, time, _ in events]
+        rows += [(amount, time, True, None, key, amount) for key, time, _ in orders]
+        for order, order_at, _, event, event_at, _ in one_at_a_time(events, orders, reach):
+            paired.add((amount, event_at, False, event, None, None))
+            paired.add((amount, order_at, True, None, order, amount))
+    kept = matching._without_surplus(frame(spark, SIDES, rows), 5, reach).collect()
+    assert paired <= set(kept) and len(kept) < 0.9 * len(rows)
+
+
 def test_a_chain_in_which_each_pair_depends_on_the_one_before(spark):
     times = [sum(range(200, 200 + step)) for step in range(60)]
     events = [("e", at(time), 10) for time in times[::2]]
