@@ -25,9 +25,12 @@ CROWDED = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the session time zone shows."""
+    """A session far from UTC, so that any dependence on the session time zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
