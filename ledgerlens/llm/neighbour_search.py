@@ -1,7 +1,12 @@
-"""Find the nearest vectors of many queries by greedy search in a neighbour graph."""
+"""Find the nearest vectors of many queries by greedy search in a neighbour graph.
 
-from collections.abc import Callable
-from functools import reduce
+A beam of one width finds ever fewer of the true neighbours as the graph grows. So each search holds
+a sample of its answers against brute force, and widens all beams until enough of them are right.
+"""
+
+import logging
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +15,18 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.neighbour_graph import NeighbourGraph, first_of_each, to_matrix, usable_rows
 from ledgerlens.operators.skew import lookup
-from ledgerlens.sources.scratch import stash, stash_counted
+from ledgerlens.sources.scratch import discard, stash, stash_counted
 
 BEAM_WIDTH = 128
+# Measured on this many queries, this recall lies at least five standard errors above 0.9.
+PROBES = 512
+TARGET_RECALL = 0.95
+
+_log = logging.getLogger(__name__)
 
+_BLOCK_ROWS = 1024
+# Cosines this close differ by rounding only, so either row is a right answer.
+_TIE = 1e-14
 _ENTRIES_PER_QUERY = 4
 _WALKS = "query long, code binary, beam array<long>, distances array<float>, frontier array<long>"
 
@@ -31,24 +44,14 @@ def nearest_neighbours(
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
     id. The row with the query's own id and vector is left out. Rows that are equal in both count as
     one, and those that are not usable take no part. With fewer than ``k`` candidates a query gets
-    them all, and without any, no row. Other columns are ignored. A wider beam finds more.
+    them all, and without any, no row. Other columns are ignored.
+
+    The beam starts at ``beam_width`` and doubles until the recall reaches ``TARGET_RECALL`` on
+    ``PROBES`` distinct queries drawn by hash, or on all if there are fewer. Each recall is logged.
     """
     asked = stash(usable_rows(queries, vec_id, embedding).dropDuplicates(["id", "node"]))
     asked = asked.withColumnsRenamed({"id": "query_id", "node": "query", "vector": "wanted"})
-    distinct = asked.dropDuplicates(["query"])
-    beams = _walk(graph, distinct.select("query", "code"), max(beam_width, k + 1))
-
-    # One more than k is kept throughout, because one may turn out to be the query itself.
-    rows = graph.rows.select("node", "id", "vector").dropDuplicates(["node", "id"])
-    reached = beams.join(distinct.select("query", "wanted"), "query")
-    scored = (
-        reached.select("query", "wanted", F.explode("beam").alias("node"))
-        .join(first_of_each(rows, "node", "id", k + 1), "node")
-        .select("query", F.struct((-_cosine("wanted", "vector")).alias("loss"), "id", "node"))
-        .toDF("query", "match")
-    )
-    matches = F.array_sort(F.collect_list("match")).alias("matches")
-    best = first_of_each(scored, "query", "match", k + 1).groupBy("query").agg(matches)
+    best = _search(graph, asked.dropDuplicates(["query"]), k, max(beam_width, k + 1))
 
     def is_another(match: Column) -> Column:
         return (match["id"] != F.col("query_id")) | (match["node"] != F.col("query"))
@@ -63,32 +66,122 @@ def nearest_neighbours(
     )
 
 
-def _walk(graph: NeighbourGraph, queries: DataFrame, beam_width: int) -> DataFrame:
-    """Each query's final ``beam``: nodes none of whose neighbours is nearer than all of them.
+def _search(graph: NeighbourGraph, queries: DataFrame, k: int, beam_width: int) -> DataFrame:
+    """Each query's best ``matches``, from the first beam that reaches the target recall."""
+    # One more than k is kept throughout, because one may turn out to be the query itself.
+    rows = graph.rows.select("node", "id", "vector").dropDuplicates(["node", "id"])
+    rows = stash(first_of_each(rows, "node", "id", k + 1))
+    wanted = queries.select("query", "wanted")
+    exact = _exact_scores(rows, dict(wanted.orderBy(F.xxhash64("query")).take(PROBES)), k + 1)
 
-    All queries hop together. A hop joins the nodes that just entered a beam with their neighbours,
-    and the nearest of those displace others. A query that is itself a node also starts there.
-    """
+    walks, seeds = _at_entries(graph, queries.select("query", "code")), 0
+    while True:
+        walks = _walk(graph, walks, beam_width, seeds)
+        best = stash(_best_matches(walks.join(wanted, "query"), rows, k + 1))
+        recall = _recall(best, exact, k)
+        _log.info("recall %.3f on %d queries with a beam of %d", recall, len(exact), beam_width)
+        # A beam that was seeded with every node holds them all, so its answers are exact.
+        if recall >= TARGET_RECALL or seeds >= graph.nodes.count():
+            discard(rows)
+            return best
+        discard(best)
+        seeds = beam_width = 2 * beam_width
+        walks = walks.withColumn("frontier", F.col("beam"))
+
+
+def _best_matches(beams: DataFrame, rows: DataFrame, count: int) -> DataFrame:
+    scored = (
+        beams.select("query", "wanted", F.explode("beam").alias("node"))
+        .join(rows, "node")
+        .select("query", F.struct((-_cosine("wanted", "vector")).alias("loss"), "id", "node"))
+        .toDF("query", "match")
+    )
+    matches = F.array_sort(F.collect_list("match")).alias("matches")
+    return first_of_each(scored, "query", "match", count).groupBy("query").agg(matches)
+
+
+def _exact_scores(rows: DataFrame, probes: dict[int, list], count: int) -> dict[int, list]:
+    """Each probe's ``count`` highest cosines with any of the rows, highest first."""
+    if not probes:
+        return {}
+    scan = partial(_scan, list(probes), _unit_rows(pa.array(probes.values())), count)
+    scores = rows.select("vector").mapInArrow(scan, "query long, score double")
+    highest = first_of_each(scores, "query", F.desc("score"), count).groupBy("query")
+    return dict(highest.agg(F.sort_array(F.collect_list("score"), asc=False)).collect())
+
+
+def _scan(
+    queries: list[int], probes: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Compare all probes with one block of rows at a time, keeping only their highest cosines."""
+    best = np.empty((len(probes), 0))
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BLOCK_ROWS):
+            block = _unit_rows(batch["vector"].slice(start, _BLOCK_ROWS))
+            shared = min(probes.shape[1], block.shape[1])
+            scores = probes[:, :shared] @ block[:, :shared].T
+            best = np.sort(np.hstack([best, scores]), axis=1)[:, -count:]
+    yield pa.record_batch({"query": np.repeat(queries, best.shape[1]), "score": best.ravel()})
+
+
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    """A row of length one per vector, in double precision and padded with zeros to the longest."""
+    lengths = vectors.value_lengths().to_numpy()
+    filled = np.arange(lengths.max()) < lengths[:, None]
+    matrix = np.zeros(filled.shape)
+    matrix[filled] = vectors.flatten().to_numpy()
+    return matrix / np.hypot.reduce(abs(matrix), axis=1, keepdims=True)
+
+
+def _recall(best: DataFrame, exact: dict[int, list], k: int) -> float:
+    """The share of the probes' ``k`` true neighbours found, not counting a probe's own row."""
+    found = dict(best.where(F.col("query").isin(list(exact))).collect())
+    hits = total = 0
+    for query, scores in exact.items():
+        matches = found.get(query, [])
+        own = int(any(match.node == query for match in matches))
+        if true := scores[own : own + k]:
+            losses = np.array([match.loss for match in matches[own : own + k]], float)
+            hits += np.count_nonzero(-losses >= true[-1] - _TIE)
+            total += len(true)
+    return hits / total if total else 1.0
+
+
+def _at_entries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """Walks that are about to start. A query that is itself a node also starts there."""
     entries = F.expr(f"array({', '.join(map(str, graph.entries))})").cast("array<long>")
     first = F.pmod("query", F.lit(max(len(graph.entries) - _ENTRIES_PER_QUERY, 1))).cast("int") + 1
     starts = F.array_append(F.slice(entries, first, _ENTRIES_PER_QUERY), F.col("query"))
-    walks = queries.withColumns(
+    return queries.withColumns(
         {
             "beam": F.array().cast("array<long>"),
             "distances": F.array().cast("array<float>"),
             "frontier": starts,
         }
     )
+
+
+def _walk(graph: NeighbourGraph, walks: DataFrame, beam_width: int, seeds: int) -> DataFrame:
+    """Each walk with its final ``beam``: nodes none of whose neighbours is nearer than all of them.
+
+    All queries hop together. A hop joins the nodes that just entered a beam with their neighbours,
+    and the nearest of those displace others. The first hop also offers ``seeds`` nodes drawn by
+    hash, which opens parts of the graph that no link leads to.
+    """
     finished = []
     while True:
         frontier = walks.select("query", F.explode("frontier").alias("node"))
         with_self = F.array_append(F.coalesce("neighbours", F.array()), F.col("node"))
         steps = frontier.join(graph.edges, "node", "left").select("query", F.explode(with_self))
-        seen = steps.toDF("seen_by", "node").join(graph.nodes, "node").groupBy("seen_by")
-        moved = walks.groupBy("query").cogroup(seen).applyInArrow(_hop(beam_width), _WALKS)
+        seen = steps.toDF("seen_by", "node").join(graph.nodes, "node")
+        if seeds and not finished:
+            drawn = F.broadcast(graph.nodes.orderBy("node").limit(seeds))
+            seen = seen.unionByName(walks.select(F.col("query").alias("seen_by")).crossJoin(drawn))
+        both = walks.groupBy("query").cogroup(seen.groupBy("seen_by"))
+        moved = both.applyInArrow(_hop(beam_width), _WALKS)
         goes_on = F.size("frontier") > 0
         moved, count = stash_counted(moved, going_on=goes_on)
-        finished.append(moved.where(~goes_on).select("query", "beam"))
+        finished.append(moved.where(~goes_on))
         if not count["going_on"]:
             return reduce(DataFrame.union, finished)
         walks = moved.where(goes_on)

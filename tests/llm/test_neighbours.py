@@ -1,5 +1,8 @@
 """Graph search against brute force."""
 
+import logging
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -43,6 +46,26 @@ def test_descent_finds_the_true_neighbours_and_outside_queries_reach_every_clust
     assert recall(found, dict(enumerate(cosines(asked, points), 10_000))) >= 0.9
 
 
+def test_a_beam_too_narrow_for_the_table_is_widened_and_the_recall_is_logged(spark, caplog):
+    points = np.random.default_rng(2).normal(size=(1500, 32))
+    graph = build_graph(table(spark, points), degree=8)
+    with caplog.at_level(logging.INFO, "ledgerlens"):
+        found = nearest_neighbours(graph, table(spark, points[:60]), k=5, beam_width=16).collect()
+
+    scores = cosines(points[:60], points) - 9 * np.eye(60, len(points))
+    reached = recall(found, dict(enumerate(scores)))
+    assert reached >= 0.95
+    assert f"recall {reached:.3f} on 60 queries" in caplog.messages[-1]
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark):
+    points = np.random.default_rng(3).normal(size=(50, 8))
+    graph = build_graph(table(spark, points[:40]))
+    unlinked = replace(graph, edges=graph.edges.limit(0))
+    found = nearest_neighbours(unlinked, table(spark, points[40:], 100), k=5).collect()
+    assert recall(found, dict(enumerate(cosines(points[40:], points[:40]), 100))) == 1
+
+
 def test_ties_copies_and_unusable_vectors(crowded_spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(1, [0.0, 1.0]), (1, [0.0, 1.0]), (2, [4.0]), (3, [1.0, 1.0]), (None, [0.0, 1.0])]
