@@ -14,7 +14,7 @@ from ledgerlens.llm.batches import whole_text
 from ledgerlens.llm.domains import fit_domain_model
 from ledgerlens.llm.language import fit_language_model, keep_identified
 from ledgerlens.llm.mixing import apply_mix, plan_mix
-from ledgerlens.llm.queries import DOMAIN_LABEL, TOKEN_RANKS, TOKENIZER
+from ledgerlens.llm.queries import DOMAIN_LABEL, MIX_TARGETS, TOKEN_RANKS, TOKENIZER
 from ledgerlens.llm.repeats import remove_repeats
 from ledgerlens.llm.simhash import drop_near_duplicates
 from ledgerlens.llm.training import is_held_out
@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Thin out large domains and repeat rows of small ones. A repeated row keeps its id."""
-    plan, _ = plan_mix(docs, fit_domain_model(docs, DOMAIN_LABEL), tokenizer_file(TOKENIZER))
+    model = fit_domain_model(docs, DOMAIN_LABEL)
+    plan, _ = plan_mix(docs, model, tokenizer_file(TOKENIZER), MIX_TARGETS)
     return apply_mix(plan)
 
 

@@ -5,13 +5,15 @@ toxic) for some of them, and ``embeddings`` (vec_id, embedding), each as ``NAME.
 Vocabulary files are read from ``tokenizer_dir``, by default the variable ``TOKENIZER_DIR``.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, toxicity
 from ledgerlens.llm.domains import fit_domain_model
 from ledgerlens.llm.language import fit_language_model, identify_languages
-from ledgerlens.llm.mixing import plan_mix
+from ledgerlens.llm.mixing import Targets, plan_mix
 from ledgerlens.llm.neighbour_graph import build_graph
 from ledgerlens.llm.neighbour_search import nearest_neighbours
 from ledgerlens.llm.quality import fit_quality_model, judge_quality
@@ -28,6 +30,8 @@ TOKENIZER = "byte_bpe_50k.json"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 512
 DOMAIN_LABEL = "lang"
+# Any bound on the rates would leave a small enough domain short of its target.
+MIX_TARGETS = Targets(max_rate=math.inf)
 NEIGHBOURS = 5
 QUERY_ID_DIVISOR = 50
 
@@ -143,7 +147,7 @@ def domain_mix(
     docs = _read(spark, data_dir, "documents", "*")
     model = fit_domain_model(docs, label)
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
-    plan, rates = plan_mix(docs, model, tokenizer, keep=["doc_id", "source"])
+    plan, rates = plan_mix(docs, model, tokenizer, MIX_TARGETS, keep=["doc_id", "source"])
     likeliest = F.array_position("posterior", F.array_max("posterior")) - 1
     return plan.select(
         "row.*",

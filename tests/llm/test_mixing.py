@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from ledgerlens.llm import queries
 from ledgerlens.llm.domains import UNLABELLED, fit_domain_model
 from ledgerlens.llm.mixing import Targets, apply_mix, fit_rates, plan_mix
@@ -90,3 +91,19 @@ def test_the_mixing_job_flattens_the_domains(spark, data_root):
     wanted = (roots / roots.sum() * rows.n_tokens.sum()).tolist()
     assert domains.given.sum().tolist() == pytest.approx(wanted, rel=0.03)
     assert domains.domain_expected_tokens.max().tolist() == pytest.approx(wanted, rel=0.03)
+
+
+def test_the_job_and_the_stage_bring_a_rare_domain_to_its_target(spark, tmp_path):
+    langs = ["da"] * 1200 + ["es"] * 790 + ["xx"] * 10
+    rows = [(i, prose(60, i, LANGUAGES[lang]), "web", lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, f"{SOURCES}, lang string").coalesce(2)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    plan = queries.domain_mix(spark, str(tmp_path)).toArrow().to_pandas().set_index("doc_id")
+    roots = np.sqrt(plan.groupby("domain").n_tokens.sum())
+    wanted = roots["xx"] / roots.sum() * plan.n_tokens.sum()
+    rare = plan[plan.domain == "xx"]
+    assert (rare.rate * rare.n_tokens).sum() == pytest.approx(wanted, rel=0.01)
+
+    mixed = corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).where("lang = 'xx'").collect()
+    assert sum(plan.n_tokens[row.doc_id] for row in mixed) == pytest.approx(wanted, rel=0.05)
