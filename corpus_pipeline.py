@@ -15,7 +15,7 @@ from ledgerlens.llm.domains import fit_domain_model
 from ledgerlens.llm.language import fit_language_model, keep_identified
 from ledgerlens.llm.mixing import apply_mix, plan_mix
 from ledgerlens.llm.queries import DOMAIN_LABEL, MIX_TARGETS, TOKEN_RANKS, TOKENIZER
-from ledgerlens.llm.repeats import remove_repeats
+from ledgerlens.llm.repeats import PASSAGE_WORDS, remove_repeats
 from ledgerlens.llm.simhash import drop_near_duplicates
 from ledgerlens.llm.training import is_held_out
 from ledgerlens.llm.vocabulary import tokenizer_file
@@ -35,8 +35,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out the passages that still occur twice, and drop documents that were nothing else."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out the passages that still occur twice, and drop documents that were nothing else.
+
+    A passage is 400 bytes or more, or over 50 words.
+    """
+    left = remove_repeats(docs, min_words=PASSAGE_WORDS)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

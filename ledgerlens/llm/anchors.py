@@ -3,6 +3,8 @@
 A *window* is any run of ``width`` bytes. It holds ``stride`` shorter runs, and its *anchor* is the
 least of their hashes, which depends on the window's content alone (a minimizer: Roberts and
 others, 2004). Neighbouring windows mostly share it, and form a *piece*.
+
+Strings of wider symbols, such as the hashes of words, are cut alike, and measured in symbols.
 """
 
 from collections.abc import Callable
@@ -60,14 +62,15 @@ def abridge(pieces: Ragged, chosen: np.ndarray, width: int, stride: int) -> Ragg
     exactly where they were before.
     """
     texts, run = pieces.to_binary().to_pylist(), width - stride + 1
-    indices = np.flatnonzero(chosen & (run > _DIGEST_BYTES))
+    size = pieces.values.itemsize
+    indices = np.flatnonzero(chosen & (run * size > _DIGEST_BYTES))
     for some in np.array_split(indices, len(indices) // _PIECES_AT_ONCE + 1):
         first_windows = pieces.values[pieces.offsets[some] + np.arange(width)[:, None]]
         starts = stride - 1 - _hashes(first_windows, run)[::-1].argmin(axis=0)
-        for index, start in zip(some.tolist(), starts.tolist(), strict=True):
-            text, end = texts[index], start + run
+        for index, start in zip(some.tolist(), (starts * size).tolist(), strict=True):
+            text, end = texts[index], start + run * size
             texts[index] = text[:start] + xxhash.xxh3_128_digest(text[start:end]) + text[end:]
-    return Ragged.from_binary(pa.array(texts, pa.large_binary()))
+    return Ragged.from_binary(pa.array(texts, pa.large_binary()), pieces.values.dtype)
 
 
 def _hashes(data: np.ndarray, run: int) -> np.ndarray:

@@ -7,6 +7,9 @@ each task indexes the pieces of some anchors with :mod:`ledgerlens.llm.bwt`. Bef
 pieces whose anchor is unique are set aside and identical pieces are counted as one. The run that
 all pieces of an anchor have in common enters the index as one short phrase.
 
+No count of bytes stands for a count of words, so windows of ``min_words`` words get a search of
+their own. It is the same one, with words as its symbols.
+
 Bloom filters of bounded size keep pieces and texts without a partner out of the exact joins. Both
 joins on the anchor are between stored tables, so adaptive execution splits a hot anchor.
 """
@@ -26,11 +29,13 @@ from ledgerlens.llm.anchors import abridge, cut_pieces
 from ledgerlens.llm.batches import SLICE_ROWS, Fields, annotate, slices, whole_bytes, whole_groups
 from ledgerlens.llm.bwt import build_index
 from ledgerlens.llm.ragged import Ragged, run_starts
+from ledgerlens.llm.symbols import ByteSymbols, Symbols, WordSymbols
 from ledgerlens.operators.skew import lookup, possibly_matching
 from ledgerlens.sources.folders import qualified
 from ledgerlens.sources.scratch import discard, shared_folder, stash, stash_counted, stash_scope
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 51
 PIECES_PER_ANCHOR = 1024
 
 _PIECES = (
@@ -39,6 +44,7 @@ _PIECES = (
 _CANDIDATES = """key binary, start int, copies long, anchor long, crowded boolean, periodic boolean,
     data binary"""
 _SPANS = "key binary, start int, end int"
+_RUNS = "array<struct<start: long, end: long>>"
 _STRIDE_DIVISOR = 16
 _PIECES_PER_TASK = 4096
 _MAX_TASKS = 200_000
@@ -51,6 +57,8 @@ def find_repeats(
     text: str = "text",
     work_dir: str | None = None,
     pieces_per_anchor: int = PIECES_PER_ANCHOR,
+    min_words: int | None = None,
+    cut_passages: bool = False,
 ) -> DataFrame:
     """One row per document: ``row``, ``n_bytes``, the removed ``spans`` and the ``kept`` runs.
 
@@ -61,29 +69,46 @@ def find_repeats(
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. A long text is searched
     whole, no rows give no rows, and the columns of ``row`` may have any name.
 
+    ``min_words`` adds ``passages``, in the form of ``spans``: what is covered by runs of that many
+    words which also start anywhere else, however few bytes they take and whatever white space
+    parts the words. They are only listed, unless ``cut_passages`` makes them part of ``spans``.
+    Both kinds of run are judged on the input.
+
     The index files lie under ``work_dir``, by default the shared folder, for the length of a task.
     Pyarrow must be able to reach it. They are rewritten in every round, so it should be fast.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     spark = docs.sparkSession
     texts = docs.select(F.struct(*keep).alias("row"), whole_bytes(text).alias("data"))
     texts = texts.withColumn("key", _content_key("data"))
     folder = qualified(spark, work_dir or shared_folder(spark))
-    search = _Search(min_bytes, max(min_bytes // 3, 1), pieces_per_anchor, folder)
+    strings = texts.select("key", "data", F.lit(1).cast("long").alias("copies"))
+
+    def search(symbols: type[Symbols], width: int) -> DataFrame:
+        finder = _Search(symbols, width, max(width // 3, 1), pieces_per_anchor, folder)
+        return finder.spans(strings).withColumn("by_words", F.lit(int(symbols is WordSymbols)))
 
     with stash_scope(spark) as spare:
-        found = search.spans(texts.select("key", "data", F.lit(1).cast("long").alias("copies")))
-        covers = F.array_sort(F.collect_list(F.array("start", "end"))).alias("covers")
+        found = search(ByteSymbols, min_bytes)
+        if min_words:
+            found = found.union(search(WordSymbols, min_words))
+        covers = F.sort_array(F.collect_list(F.array("start", "end", "by_words"))).alias("covers")
         by_text = spare(stash(found.distinct().groupBy("key").agg(covers)))
     joined = lookup(texts, by_text, ["key"])
-    fields = "spans array<struct<start: long, end: long>>, kept array<binary>"
-    cut = annotate(joined, F.struct("data", F.flatten("covers").alias("covers")), fields, _cut_out)
-    return cut.select("row", F.octet_length("data").cast("long").alias("n_bytes"), "spans", "kept")
+    source = F.struct("data", F.flatten("covers").alias("covers"))
+    fields = f"spans {_RUNS}, kept array<binary>, passages {_RUNS}"
+    cut = annotate(joined, source, fields, partial(_cut_out, cut_passages))
+    results = ["spans", "kept", "passages"] if min_words else ["spans", "kept"]
+    return cut.select("row", F.octet_length("data").cast("long").alias("n_bytes"), *results)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, text: str = "text") -> DataFrame:
-    """The rows with the spans of :func:`find_repeats` cut out of their text.
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, text: str = "text", min_words: int | None = None
+) -> DataFrame:
+    """The rows with the spans and passages of :func:`find_repeats` cut out of their text.
 
     A character that a span cuts through goes whole, and a row whose text is used up is dropped.
     Rows without a span, null and empty texts among them, stay as they are.
@@ -95,7 +120,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, text: str = "tex
             yield {"rest": ["".join(run.decode(errors="ignore") for run in runs) for runs in texts]}
 
     is_cut = F.size("spans") > 0
-    found = find_repeats(docs, min_bytes, text=text)
+    found = find_repeats(docs, min_bytes, text=text, min_words=min_words, cut_passages=True)
     joined = annotate(found, F.when(is_cut, F.col("kept")), "rest string", join_runs)
     rest = F.when(is_cut, F.col("rest")).otherwise(F.col("row")[text])
     left = joined.where(~is_cut | (F.col("rest") != ""))
@@ -108,8 +133,9 @@ def _content_key(data: str) -> Column:
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds the repeated windows of ``width`` bytes, in pieces of up to ``stride`` windows."""
+    """Finds the repeated windows of ``width`` symbols, in pieces of up to ``stride`` windows."""
 
+    symbols: type[Symbols]
     width: int
     stride: int
     pieces_per_anchor: int
@@ -130,7 +156,7 @@ class _Search:
         # Indexing costs far more per byte than Spark assumes when it sizes tasks.
         tasks = min(counts["rows"] // _PIECES_PER_TASK + 1, _MAX_TASKS)
         collections = candidates.where(~F.col("crowded")).repartition(tasks, "anchor")
-        match = partial(_match, self.width, self.stride, self.work_dir)
+        match = partial(_match, self.symbols, self.width, self.stride, self.work_dir)
         matched = collections.sortWithinPartitions("anchor").mapInArrow(match, _SPANS)
         found = matched.union(_copied_pieces(uses, distinct))
         if counts["crowded"]:
@@ -138,7 +164,8 @@ class _Search:
         return found
 
     def _pieces_with_shared_anchor(self, strings: DataFrame) -> DataFrame:
-        pieces = stash(strings.mapInArrow(partial(_cut, self.width, self.stride), _PIECES))
+        cut = partial(_cut, self.symbols, self.width, self.stride)
+        pieces = stash(strings.mapInArrow(cut, _PIECES))
         is_shared = (F.sum("copies") > 1) | F.bool_or("periodic")
         anchors = pieces.groupBy("anchor").agg(is_shared.alias("is_shared"))
         shared = stash(anchors.where("is_shared").select("anchor"))
@@ -194,18 +221,19 @@ def _copied_pieces(uses: DataFrame, distinct: DataFrame) -> DataFrame:
     return judged.where("copied").drop("copied")
 
 
-def _cut(width: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    symbols: type[Symbols], width: int, stride: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch.select(["data", "key", "copies"]).to_struct_array()):
-            strings = Ragged.from_binary(rows.field("data"))
-            pieces = cut_pieces(strings, width, stride)
+            texts = symbols(rows.field("data"))
+            pieces = cut_pieces(texts.strings, width, stride)
             ends = pieces.start + pieces.windows + width - 1
-            contents = _excerpts(strings, pieces.owner, pieces.start, ends)
+            contents = _excerpts(texts.strings, pieces.owner, pieces.start, ends)
             yield pa.record_batch(
                 {
                     "key": rows.field("key").take(pieces.owner),
-                    "start": pieces.start.astype(np.int32),
-                    "end": ends.astype(np.int32),
+                    **texts.locate(pieces.owner, pieces.start, ends),
                     "copies": rows.field("copies").take(pieces.owner),
                     "anchor": pieces.anchor,
                     "digest": pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary()),
@@ -215,25 +243,32 @@ def _cut(width: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _match(
-    width: int, stride: int, work_dir: str, batches: Iterator[pa.RecordBatch]
+    symbols: type[Symbols],
+    width: int,
+    stride: int,
+    work_dir: str,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Index each batch of whole anchors, and list the runs of windows that have a match."""
     for batch in whole_groups(batches, "anchor"):
-        full = Ragged.from_binary(batch["data"])
+        texts = symbols(batch["data"])
+        full = texts.strings
         pieces = abridge(full, ~batch["periodic"].to_numpy(zero_copy_only=False), width, stride)
         widths = (width - full.lengths + pieces.lengths).astype(np.int32)
-        matches = build_index(pieces, work_dir).longest_matches(pieces)
+        spelled, size = symbols.spell(pieces)
+        matches = build_index(spelled, work_dir).longest_matches(spelled)[::size] // size
         windows = np.flatnonzero(matches >= np.repeat(widths, pieces.lengths))
         owners = pieces.offsets.searchsorted(windows, "right") - 1
         runs = run_starts(windows - np.arange(len(windows)), owners)
-        origins = batch["start"].to_numpy() - pieces.offsets[:-1]
-        starts = windows[runs] + origins[owners[runs]]
+        owners = owners[runs]
+        starts = windows[runs] - pieces.offsets[owners]
         ends = starts + np.diff(runs, append=len(windows)) + width - 1
+        places, origins = texts.locate(owners, starts, ends), batch["start"].to_numpy()[owners]
         yield pa.record_batch(
             {
-                "key": batch["key"].take(owners[runs]),
-                "start": starts.astype(np.int32),
-                "end": ends.astype(np.int32),
+                "key": batch["key"].take(owners),
+                "start": origins + places["start"],
+                "end": origins + places["end"],
             }
         )
 
@@ -259,19 +294,26 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield answers.append_column("data", pa.array(_excerpts(strings, *places), pa.binary()))
 
 
-def _cut_out(parts: Iterator[pa.Array]) -> Iterator[Fields]:
+def _cut_out(cut_passages: bool, parts: Iterator[pa.Array]) -> Iterator[Fields]:
     """Merge each text's sorted starts and ends into spans, and take the bytes outside them."""
     for part in parts:
-        all_spans, all_kept = [], []
+        all_spans, all_kept, all_passages = [], [], []
         covers = Ragged.from_list_array(part.field("covers"))
         for data, cover in zip(part.field("data").to_pylist(), covers, strict=True):
-            spans = []
-            for start, end in cover.reshape(-1, 2).tolist():
-                if spans and start <= spans[-1][1]:
-                    spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
-                else:
-                    spans.append((start, end))
+            runs = cover.reshape(-1, 3).tolist()
+            spans = _merged((a, b) for a, b, by_words in runs if cut_passages or not by_words)
             gaps = pairwise([(0, 0), *spans, (len(data), len(data))])
             all_spans.append(spans)
             all_kept.append([data[end:start] for (_, end), (start, _) in gaps])
-        yield {"spans": all_spans, "kept": all_kept}
+            all_passages.append(_merged((a, b) for a, b, by_words in runs if by_words))
+        yield {"spans": all_spans, "kept": all_kept, "passages": all_passages}
+
+
+def _merged(runs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    spans = []
+    for start, end in runs:
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
+        else:
+            spans.append((start, end))
+    return spans

@@ -19,17 +19,21 @@ class Words:
     @classmethod
     def find(cls, texts: Ragged, in_word: np.ndarray) -> "Words":
         """Words are the longest runs of bytes within a text for which ``in_word`` holds."""
-        continues = np.zeros(len(in_word) + 1, bool)
-        continues[1:-1] = in_word[1:] & in_word[:-1]
-        continues[texts.offsets] = False
-        starts = np.flatnonzero(in_word & ~continues[:-1])
-        ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+        starts, ends = word_bounds(texts, in_word)
         words_and_gaps = Ragged(texts.values, np.append(0, np.column_stack([starts, ends])))
         coded = words_and_gaps.to_binary().take(2 * np.arange(len(starts)) + 1).dictionary_encode()
         ids = Ragged(coded.indices.to_numpy(), starts.searchsorted(texts.offsets))
         return cls(coded.dictionary.cast(pa.large_string()), ids, starts)
 
 
+def word_bounds(texts: Ragged, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends among the bytes of all texts."""
+    continues = np.zeros(len(in_word) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[texts.offsets] = False
+    return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+
 def cut_after(texts: Ragged, is_end: np.ndarray) -> tuple[Ragged, Ragged]:
     """Cut texts after the marked bytes. Returns the parts, and each text's indices of parts."""
     cuts = np.append(True, is_end)

@@ -62,6 +62,24 @@ def plain_repeats(texts: list[bytes], width: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def plain_passages(texts: list[bytes], width: int) -> list[list]:
+    """Each text's spans of repeated runs of words."""
+
+    def windows(text: bytes) -> list[tuple]:
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", text))
+        runs = (words[at : at + width] for at in range(len(words) - width + 1))
+        return [(tuple(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs]
+
+    counts, results = Counter(run for text in texts for run, _, _ in windows(text)), []
+    for text in texts:
+        covered = np.zeros(len(text), bool)
+        for run, start, end in windows(text):
+            covered[start:end] |= counts[run] > 1
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        results.append(list(map(tuple, edges.tolist())))
+    return results
+
+
 def crowd(centre: int, size: int, draw: random.Random, bits: int = 64) -> list[int]:
     flips = (draw.sample(range(bits), draw.randint(0, 7)) for _ in range(size))
     return [centre ^ sum(1 << bit for bit in chosen) for chosen in flips]
@@ -190,6 +208,37 @@ def test_repeats_of_odd_rows_and_a_hot_passage(crowded_spark, pieces_per_anchor)
     assert results == plain_repeats([(text or "").encode() for text in texts], width)
 
 
+@pytest.mark.parametrize(("width", "pieces_per_anchor"), [(51, 1024), (24, 3)])
+def test_repeated_words_of_odd_rows_and_a_hot_passage(crowded_spark, width, pieces_per_anchor):
+    passage, own = prose(70, seed=1), prose(60, seed=2)
+    exact, short, glued = prose(width, seed=3), prose(width - 1, seed=4), prose(width, seed=5)
+    texts = [
+        *ODD_TEXTS,
+        *(f"{prose(20, 100 + i)} {passage} {prose(i, 200 + i)}" for i in range(15)),
+        passage.replace(" ", " \r\n\t"),
+        *[prose(55, seed=6)] * 10,
+        f"{own} | {own}",
+        *(f"{mark} {part} {mark}" for part in (exact, short) for mark in "éè"),
+        *(f"{mark}{glued}" for mark in "12"),
+        *("x " * width, "y " * (width + 1), "1 " + "a b " * 90 + "2", f"{prose(7, 8)} " * 30),
+        f"{prose(20_000, seed=7)} {passage}",
+    ]
+    # The last text is made up for the test, and deliberately not UTF-8.
+    data = [*((text or "").encode() for text in texts), b"\xff\xc3 " + passage.encode()]
+    docs = crowded_spark.createDataFrame(list(enumerate(data)), "doc_id long, text binary")
+    found = find_repeats(docs.coalesce(2), pieces_per_anchor=pieces_per_anchor, min_words=width)
+    rows = sorted(found.collect(), key=lambda row: row.row.doc_id)
+    assert [list(map(tuple, row.passages)) for row in rows] == plain_passages(data, width)
+    results = [(list(map(tuple, row.spans)), b"".join(row.kept)) for row in rows]
+    assert results == plain_repeats(data, 400)
+
+
+def test_texts_without_words_have_no_passages(spark):
+    texts = [None, "", " \n"]
+    left = remove_repeats(documents(spark, texts), min_words=1)
+    assert [row.text for row in by_id(left)] == texts
+
+
 def test_repeats_stay_exact_when_the_bloom_filters_are_full(spark, monkeypatch):
     monkeypatch.setattr("ledgerlens.operators.skew.BLOOM_WORDS", 1)
     passage = prose(100, seed=1)

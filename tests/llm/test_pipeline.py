@@ -45,6 +45,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(decoder.decode(r.ids) == left[r.doc_id].encode() for r in results["bpe_encoding"])
 
 
+def test_passages_of_over_50_words_are_cut_however_few_bytes_they_take(spark):
+    over, just = (" ".join(f"{mark}{i}" for i in range(n)) for mark, n in (("a", 51), ("b", 50)))
+    rewrapped, few_long_words = over.replace(" ", "\n"), prose(100, 1).replace(" ", "_")
+    assert len(over) < 400 < len(few_long_words) and len(few_long_words.split()) < 50
+    texts = [f"one {over} two", f"three\t{rewrapped}", over, f"four {just}", f"{just} five"]
+    texts += [f"six-{few_long_words}", f"seven+{few_long_words}"]
+    rows = [(i, text, "en", "web", None) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+
+    left = corpus_pipeline.cut_repeated_passages(spark, docs.coalesce(2), "unused").collect()
+    expected = {0: "one  two", 1: "three\t", 3: texts[3], 4: texts[4], 5: "six-", 6: "seven+"}
+    assert {row.doc_id: row.text for row in left} == expected
+
+
 @pytest.mark.parametrize("count", [0, 5])
 def test_a_run_leaves_only_its_result_behind(spark, tmp_path, count):
     rows = [(i, prose(50, i), "en", "web", None) for i in range(count)]
