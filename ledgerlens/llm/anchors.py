@@ -35,13 +35,18 @@ class Pieces(NamedTuple):
     periodic: np.ndarray
 
 
-def cut_pieces(strings: Ragged, width: int, stride: int) -> Pieces:
-    """Deal every window of the strings to one piece of at most ``stride`` windows."""
+def cut_pieces(strings: Ragged, width: int, stride: int, aperiodic: bool = False) -> Pieces:
+    """Deal every window of the strings to one piece of at most ``stride`` windows.
+
+    With ``aperiodic``, a new piece begins wherever an anchor recurs, so all can be abridged.
+    """
     anchors, recurs = _anchors(strings.values, width, stride)
     limits = np.maximum(strings.offsets[1:] - width + 1, strings.offsets[:-1])
     cuts = np.ones(len(anchors) + 1, bool)
     cuts[1:-1] = anchors[1:] != anchors[:-1]
     cuts[strings.offsets] = cuts[limits] = True
+    if aperiodic:
+        cuts[:-1] |= recurs
     bounds = np.flatnonzero(cuts)
     owners = strings.offsets.searchsorted(bounds[:-1], "right") - 1
 
@@ -74,7 +79,12 @@ def abridge(pieces: Ragged, chosen: np.ndarray, width: int, stride: int) -> Ragg
 
 
 def _hashes(data: np.ndarray, run: int) -> np.ndarray:
-    return _over_runs(data.astype(np.uint64) + 1, run, _mix)
+    # Runs that fit in 64 bits stand for themselves, which is far cheaper than mixing them.
+    covered = 1
+    while data.itemsize < 8 and 2 * covered <= run:
+        wider = data.astype(f"u{2 * data.itemsize}")
+        data, covered = wider[:-covered] << 8 * data.itemsize | wider[covered:], 2 * covered
+    return _over_runs(data + np.uint64(1), run, _mix, covered)
 
 
 def _anchors(data: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,9 +99,8 @@ def _anchors(data: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.
     return anchors.view(np.int64), recurs
 
 
-def _over_runs(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
-    """Combine every run of ``length`` values, by doubling the length covered."""
-    covered = 1
+def _over_runs(values: np.ndarray, length: int, combine: Callable, covered: int = 1) -> np.ndarray:
+    """Combine every run of ``length`` values, by doubling the length that each has ``covered``."""
     while covered < length:
         step = min(covered, length - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step

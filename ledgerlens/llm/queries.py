@@ -7,7 +7,7 @@ Vocabulary files are read from ``tokenizer_dir``, by default the variable ``TOKE
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, toxicity
@@ -17,7 +17,7 @@ from ledgerlens.llm.mixing import Targets, plan_mix
 from ledgerlens.llm.neighbour_graph import build_graph
 from ledgerlens.llm.neighbour_search import nearest_neighbours
 from ledgerlens.llm.quality import fit_quality_model, judge_quality
-from ledgerlens.llm.repeats import find_repeats
+from ledgerlens.llm.repeats import PASSAGE_WORDS, find_repeats
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import read_token_files, write_token_files
@@ -120,18 +120,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut repeated passages out of each document, giving their size and a digest of the rest."""
-    removed = F.aggregate(
-        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
-    )
+    """Cut repeated passages out of each document, giving their size and a digest of the rest.
+
+    What is cut is 400 bytes or longer. ``n_passage_bytes`` counts the bytes in repeated passages of
+    over 50 words, which may be shorter than that, and ``has_repeated_passage`` flags them.
+    """
+
+    def size_of(spans: str) -> Column:
+        return F.aggregate(
+            spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+        )
+
     # The casts only relabel the bytes, which need not be whole characters.
     rest = F.array_join(F.col("kept").cast("array<string>"), "").cast("binary")
-    return find_repeats(_texts(spark, data_dir), keep=["doc_id"]).select(
+    return find_repeats(_texts(spark, data_dir), keep=["doc_id"], min_words=PASSAGE_WORDS).select(
         "row.doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        size_of("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(rest, 256).alias("kept_sha256"),
+        size_of("passages").alias("n_passage_bytes"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

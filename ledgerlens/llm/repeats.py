@@ -4,8 +4,8 @@ A window of ``min_bytes`` bytes is repeated if its suffix shares that many bytes
 sorted order. One index over the corpus could not be spread over a cluster, so the texts are cut
 into pieces by :mod:`ledgerlens.llm.anchors`. Equal windows lie in pieces of equal anchor, and so
 each task indexes the pieces of some anchors with :mod:`ledgerlens.llm.bwt`. Before any text moves,
-pieces whose anchor is unique are set aside and identical pieces are counted as one. The run that
-all pieces of an anchor have in common enters the index as one short phrase.
+pieces whose anchor is unique are set aside and identical pieces are counted as one. A task cuts its
+pieces once more, with longer anchors, and each anchor's run enters the index as one short phrase.
 
 No count of bytes stands for a count of words, so windows of ``min_words`` words get a search of
 their own. It is the same one, with words as its symbols.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.anchors import abridge, cut_pieces
 from ledgerlens.llm.batches import SLICE_ROWS, Fields, annotate, slices, whole_bytes, whole_groups
 from ledgerlens.llm.bwt import build_index
-from ledgerlens.llm.ragged import Ragged, run_starts
+from ledgerlens.llm.ragged import Ragged, ranges, run_starts
 from ledgerlens.llm.symbols import ByteSymbols, Symbols, WordSymbols
 from ledgerlens.operators.skew import lookup, possibly_matching
 from ledgerlens.sources.folders import qualified
@@ -41,12 +41,13 @@ PIECES_PER_ANCHOR = 1024
 _PIECES = (
     "key binary, start int, end int, copies long, anchor long, digest binary, periodic boolean"
 )
-_CANDIDATES = """key binary, start int, copies long, anchor long, crowded boolean, periodic boolean,
-    data binary"""
+_CANDIDATES = "key binary, start int, copies long, anchor long, crowded boolean, data binary"
 _SPANS = "key binary, start int, end int"
 _RUNS = "array<struct<start: long, end: long>>"
 _STRIDE_DIVISOR = 16
+_PART_DIVISOR = 8
 _PIECES_PER_TASK = 4096
+_PIECES_PER_INDEX = 1024
 _MAX_TASKS = 200_000
 
 
@@ -96,7 +97,7 @@ def find_repeats(
         if min_words:
             found = found.union(search(WordSymbols, min_words))
         covers = F.sort_array(F.collect_list(F.array("start", "end", "by_words"))).alias("covers")
-        by_text = spare(stash(found.distinct().groupBy("key").agg(covers)))
+        by_text = spare(stash(found.repartition("key").groupBy("key").agg(covers)))
     joined = lookup(texts, by_text, ["key"])
     source = F.struct("data", F.flatten("covers").alias("covers"))
     fields = f"spans {_RUNS}, kept array<binary>, passages {_RUNS}"
@@ -148,7 +149,6 @@ class _Search:
             uses.groupBy("anchor", "digest").agg(
                 F.sum("copies").alias("copies"),
                 F.min(F.struct("key", "start", "end")).alias("place"),
-                F.bool_or("periodic").alias("periodic"),
             )
         )
         candidates = self._candidates(strings, distinct)
@@ -178,13 +178,11 @@ class _Search:
         """The bytes of all distinct pieces of the anchors that have a piece which occurs once."""
         crowded = (F.count("*") > self.pieces_per_anchor) & F.lit(self.stride > 1)
         anchors = distinct.groupBy("anchor").agg(
-            crowded.alias("crowded"),
-            F.bool_or("periodic").alias("periodic"),
-            F.min("copies").alias("fewest"),
+            crowded.alias("crowded"), F.min("copies").alias("fewest")
         )
         undecided = stash(anchors.where(F.col("fewest") == 1).drop("fewest"))
-        wanted = distinct.drop("periodic").join(undecided, "anchor")
-        request = F.struct("place.start", "place.end", "copies", "anchor", "crowded", "periodic")
+        wanted = distinct.join(undecided, "anchor")
+        request = F.struct("place.start", "place.end", "copies", "anchor", "crowded")
         by_text = stash(wanted.groupBy("place.key").agg(F.collect_list(request).alias("requests")))
         # Without a generator in between, the optimizer hashes the text anew for each filter bit.
         keyed = strings.select(F.explode(F.array("key")).alias("key"), "data")
@@ -250,18 +248,12 @@ def _match(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Index each batch of whole anchors, and list the runs of windows that have a match."""
-    for batch in whole_groups(batches, "anchor"):
+    portions = (part for batch in batches for part in pa.table(batch).to_batches(_PIECES_PER_INDEX))
+    for batch in whole_groups(portions, "anchor"):
         texts = symbols(batch["data"])
-        full = texts.strings
-        pieces = abridge(full, ~batch["periodic"].to_numpy(zero_copy_only=False), width, stride)
-        widths = (width - full.lengths + pieces.lengths).astype(np.int32)
-        spelled, size = symbols.spell(pieces)
-        matches = build_index(spelled, work_dir).longest_matches(spelled)[::size] // size
-        windows = np.flatnonzero(matches >= np.repeat(widths, pieces.lengths))
-        owners = pieces.offsets.searchsorted(windows, "right") - 1
+        owners, windows = _repeated_windows(texts, width, stride, work_dir)
         runs = run_starts(windows - np.arange(len(windows)), owners)
-        owners = owners[runs]
-        starts = windows[runs] - pieces.offsets[owners]
+        owners, starts = owners[runs], windows[runs]
         ends = starts + np.diff(runs, append=len(windows)) + width - 1
         places, origins = texts.locate(owners, starts, ends), batch["start"].to_numpy()[owners]
         yield pa.record_batch(
@@ -271,6 +263,40 @@ def _match(
                 "end": origins + places["end"],
             }
         )
+    # This process sits idle beside those that cut the texts afterwards.
+    pa.default_memory_pool().release_unused()
+
+
+def _repeated_windows(
+    texts: Symbols, width: int, stride: int, work_dir: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and place of each window that the index finds twice, in ascending order.
+
+    The index is rewritten once per column, so a string costs the square of its length. The texts
+    therefore enter it as short parts, whose anchors span nearly the whole window.
+    """
+    stride = max(stride // _PART_DIVISOR, 1)
+    owners, starts, counts, anchors, _ = cut_pieces(texts.strings, width, stride, aperiodic=True)
+    _, anchor_ids, uses = np.unique(anchors, return_inverse=True, return_counts=True)
+    owners, starts, counts = np.stack([owners, starts, counts])[:, uses[anchor_ids] > 1]
+    if not len(owners):
+        return owners, starts
+    excerpts = _excerpts(texts.strings, owners, starts, starts + counts + width - 1)
+    coded = pa.array(excerpts, pa.large_binary()).dictionary_encode()
+    distinct = Ragged.from_binary(coded.dictionary, texts.strings.values.dtype)
+    parts = abridge(distinct, np.ones(len(distinct), bool), width, stride)
+
+    # A third copy of a part would add no match to the index.
+    part_ids = coded.indices.to_numpy()
+    copies = np.minimum(np.bincount(part_ids), 2)
+    indexed = parts.take(np.repeat(np.arange(len(parts)), copies))
+    spelled, size = texts.spell(indexed)
+    matches = build_index(spelled, work_dir).longest_matches(spelled)[::size] // size
+
+    origins = indexed.offsets[np.cumsum(copies) - 1][part_ids]
+    widths = parts.lengths[part_ids] - counts + 1
+    is_repeated = matches[ranges(origins, counts)] >= np.repeat(widths, counts)
+    return np.repeat(owners, counts)[is_repeated], ranges(starts, counts)[is_repeated]
 
 
 def _excerpts(

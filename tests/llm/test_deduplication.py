@@ -239,6 +239,20 @@ def test_texts_without_words_have_no_passages(spark):
     assert [row.text for row in by_id(left)] == texts
 
 
+def test_long_passages_and_periodic_text_are_indexed_in_few_rounds(spark, monkeypatch):
+    def index_short_strings(strings, work_dir):
+        if strings.lengths.max() > 50:
+            raise ValueError("the index would be rewritten over 50 times")
+        return build_index(strings, work_dir)
+
+    monkeypatch.setattr("ledgerlens.llm.repeats.build_index", index_short_strings)
+    texts = [f"{prose(50, i)}{prose(150, 9)}{prose(50, 10 + i)}" for i in range(4)]
+    texts += [f"<{unit * (700 // len(unit))}>" for unit in ("=", "ab", "spam ", prose(9, 20))]
+    rows = by_id(find_repeats(documents(spark, texts)).select("row.doc_id", "spans", "kept"))
+    results = [(list(map(tuple, row.spans)), b"".join(row.kept)) for row in rows]
+    assert results == plain_repeats([text.encode() for text in texts], 400)
+
+
 def test_repeats_stay_exact_when_the_bloom_filters_are_full(spark, monkeypatch):
     monkeypatch.setattr("ledgerlens.operators.skew.BLOOM_WORDS", 1)
     passage = prose(100, seed=1)
@@ -274,7 +288,18 @@ def test_the_deduplication_jobs_match_brute_force(spark, data_root):
     assert [row.component_id for row in groups] == plain_components(fingerprints)
 
     data = [text.encode() for text in texts]
+    sizes = [sum(end - start for start, end in spans) for spans in plain_passages(data, 51)]
     assert [row[1:] for row in by_id(queries.repeated_passages(spark, folder))] == [
-        (len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest())
-        for text, (spans, kept) in zip(data, plain_repeats(data, 400), strict=True)
+        (len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest(), size, size > 0)
+        for text, (spans, kept), size in zip(data, plain_repeats(data, 400), sizes, strict=True)
     ]
+
+
+def test_the_job_reports_a_passage_of_51_short_words_and_leaves_it_in(spark, tmp_path):
+    passage = " ".join(map(str, range(51)))
+    texts = [f"one {passage}", f"{passage} two", passage.removeprefix("0")]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.repeated_passages(spark, str(tmp_path)))
+    assert [row.n_passage_bytes for row in rows] == [len(passage), len(passage), 0]
+    assert [row.has_repeated_passage for row in rows] == [True, True, False]
+    assert [row.n_removed for row in rows] == [0, 0, 0]
